@@ -39,8 +39,11 @@ class LiveTable:
         )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in all that ``stream`` has by now and return the table."""
+        """Take in all that ``stream`` has by now, which may be nothing, and return the table."""
         self.follow(stream).awaitTermination()
+        if not self.table.exists():
+            nothing = stream.sparkSession.createDataFrame([], self.aggregate(stream).schema)
+            self.publish(nothing, Load("start"))
         return self.read()
 
     def read(self) -> DataFrame:
