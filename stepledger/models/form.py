@@ -86,12 +86,19 @@ def unusual_plays(
     """The attempts at least ``threshold`` standard deviations above the player's form.
 
     Form is the player's median at the chart's level, and the spread comes from their upper quartile,
-    so failed plays and a few faked ones move neither. Resends count once. With fewer than
-    ``min_plays`` plays at a level, the nearest easier level that has them stands in as
-    ``form_level``; without one there is nothing to judge by.
+    so failed plays and a few faked ones move neither. An attempt and its resends are one row, with
+    their number in ``copies``. With fewer than ``min_plays`` plays at a level, the nearest easier
+    level that has them stands in as ``form_level``; without one there is nothing to judge by.
     """
     keys = [*PLAYER_SEASON, "level"]
-    plays = with_chart(scores, charts, "level").where("level IS NOT NULL AND ex >= 0")
+    attempt = [*PLAYER_CHART, "level", "date_added", "ex", "points"]
+    plays = materialize(
+        with_chart(scores, charts, "level")
+        .where("level IS NOT NULL AND ex >= 0")
+        .groupBy(attempt)
+        .agg(F.count("*").alias("copies")),
+        "distinct-plays",
+    )
     quantiles = F.percentile_approx("ex", [0.5, 0.75])
     own_form = F.struct(
         F.col("level").alias("form_level"),
@@ -101,10 +108,7 @@ def unusual_plays(
     )
     nearest = F.last("form", ignorenulls=True).over(Window.partitionBy(PLAYER_SEASON).orderBy("level"))
     forms = (
-        plays.where("ex <= 100")
-        .select(*keys, "date_added", "ex")
-        .distinct()
-        .groupBy(keys)
+        plays.groupBy(keys)
         .agg(F.when(F.count("*") >= min_plays, own_form).alias("form"))
         .select(*keys, nearest.alias("form"))
         .select(*keys, "form.*")
@@ -114,11 +118,8 @@ def unusual_plays(
     return (
         plays.join(forms, keys)
         .select(
-            *PLAYER_CHART,
-            "level",
-            "date_added",
-            "ex",
-            "points",
+            *attempt,
+            "copies",
             "usual_ex",
             "form_level",
             "form_plays",

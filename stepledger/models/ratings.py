@@ -71,32 +71,31 @@ def _solve_directly(centred: DataFrame, charts: DataFrame, penalty: float) -> Da
     Each task sums its players' share of those equations. The shares are added up equation by
     equation across the cluster, and only the finished system of a season meets in one task.
     """
-    players_per_product = _PLAYERS_PER_PRODUCT
 
     def as_batch(equations):
         seasons, numbers = zip(*equations)
         terms = [values.tobytes() for values in equations.values()]
         return pa.record_batch({"tournament_year": seasons, "number": numbers, "terms": terms})
 
+    def add_players(system, players):
+        counts = players["numbers"].map(len).to_numpy()
+        weight = 1 / (counts + penalty)
+        owner = np.repeat(np.arange(len(players)), counts)
+        numbers, column = np.unique(np.concatenate(players["numbers"].to_numpy()), return_inverse=True)
+        above = np.concatenate(players["above"].to_numpy())
+        played = np.zeros((len(players), len(numbers)))
+        played[owner, column] = np.sqrt(weight)[owner]
+        system[np.ix_(numbers, numbers)] += np.diag(np.bincount(column)) - played.T @ played
+        system[numbers, -1] += np.bincount(column, above - (np.bincount(owner, above) * weight)[owner])
+
     def sum_players(batches):
         systems = {}
         for batch in batches:
             for (season, size), players in batch.to_pandas().groupby(["tournament_year", "size"]):
                 if season not in systems:
                     systems[season] = np.zeros((size, size + 1))
-                for start in range(0, len(players), players_per_product):
-                    some = players.iloc[start : start + players_per_product]
-                    counts = some["numbers"].map(len).to_numpy()
-                    owner = np.repeat(np.arange(len(some)), counts)
-                    number = np.concatenate(some["numbers"].to_numpy())
-                    above = np.concatenate(some["above"].to_numpy())
-                    weight = 1 / (counts + penalty)
-                    played = np.zeros((len(some), size))
-                    played[owner, number] = np.sqrt(weight)[owner]
-                    unexplained = above - (np.bincount(owner, above) * weight)[owner]
-                    systems[season][:, :size] -= played.T @ played
-                    systems[season][np.diag_indices(size)] += np.bincount(number, minlength=size)
-                    systems[season][:, size] += np.bincount(number, unexplained, size)
+                for start in range(0, len(players), _PLAYERS_PER_PRODUCT):
+                    add_players(systems[season], players.iloc[start : start + _PLAYERS_PER_PRODUCT])
         for season, system in systems.items():
             yield as_batch({(season, number): terms for number, terms in enumerate(system)})
 

@@ -1,16 +1,17 @@
 """Charts to try next: the popular ones at and around the levels a player already plays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepledger.functions.arrays import evaluate_once
 from stepledger.operators.catalog import chart_attributes
 from stepledger.operators.ordering import top_rows
 from stepledger.rules import PLAYER_CHART, PLAYER_SEASON, SEASON_CHART
 from stepledger.sources.workspace import materialize
 
-# A played chart speaks for its own level and, along a bell curve, for the levels beside it. The
-# small constant leaves popularity to decide where the history says nothing.
-_TASTE = "aggregate(levels, 0.001D, (taste, played) -> taste + coalesce(exp(-pow(played - level, 2) / 2), 0))"
+# A little taste for every level and half a player for every chart, so that nothing scores zero.
+_BASE_TASTE = 0.001
+_BASE_PLAYERS = 0.5
 
 
 class ChartRecommender:
@@ -31,36 +32,44 @@ class ChartRecommender:
             .groupBy(SEASON_CHART)
             .agg(F.count("*").alias("players"))
         )
-        rung = F.expr("struct(-players AS order, chart_id, players)")
-        self._ladders = materialize(
+        weight = F.col("players") + _BASE_PLAYERS
+        self._charts = materialize(
             catalog.join(audiences, SEASON_CHART, "left")
             .fillna(0, ["players"])
-            .groupBy("tournament_year", "level")
-            .agg(
-                F.sort_array(F.collect_list(rung)).alias("ladder"),
-                F.expr("sum(players + 0.5D) AS level_players"),
-            ),
-            "level-ladders",
+            .withColumn("share", weight / F.sum(weight).over(Window.partitionBy("tournament_year", "level"))),
+            "chart-audiences",
         )
 
     def recommend(self, count: int = 10) -> DataFrame:
-        """Rank by the player's taste for the level times the chart's share of that level's players."""
-        return self._best("taste * (players + 0.5D) / level_players", count)
+        """Rank by the player's taste for the level times the chart's share of that level's plays.
+
+        A played chart adds to the taste for its own level and, along a bell curve, those beside it.
+        """
+
+        def add_chart(taste: Column, level: Column) -> Column:
+            distance = (level - F.col("level")).cast("double")
+            return taste + F.coalesce(F.exp(distance * distance / -2), F.lit(0.0))
+
+        return self._best(F.aggregate(F.sort_array("levels"), F.lit(_BASE_TASTE), add_chart), "share", count)
 
     def most_popular(self, count: int = 10) -> DataFrame:
         """The baseline: rank by the number of players alone."""
-        return self._best("players", count)
+        return self._best(F.lit(1), "players", count, by_level=False)
 
-    def _best(self, score: str, count: int) -> DataFrame:
-        """Within a level the order is the same for everyone, so only its first few can win."""
-        untried = f"filter(slice(ladder, 1, size(played) + {count}), c -> NOT array_contains(played, c.chart_id))"
+    def _best(self, taste: Column, appeal: str, count: int, *, by_level: bool = True) -> DataFrame:
+        """A ladder's order is the same for everyone, so only its first few untried charts can win."""
+        ladders = self._charts.groupBy("tournament_year", *(["level"] if by_level else [])).agg(
+            F.expr("sort_array(collect_list(struct(-players, chart_id))).chart_id AS ladder")
+        )
+        untried = F.array_except(F.slice("ladder", 1, F.size("played") + count), "played")
         candidates = (
-            self._players.repartition(*PLAYER_SEASON)
-            .join(self._ladders, "tournament_year")
-            .withColumn("taste", F.expr(_TASTE))
-            .selectExpr(*PLAYER_SEASON, "taste", "level_players", f"inline(slice({untried}, 1, {count}))")
+            self._players.join(ladders, "tournament_year")
+            .withColumn("first_few", evaluate_once(F.slice(untried, 1, count)))
+            .withColumn("taste", taste)
+            .select(*PLAYER_SEASON, "taste", F.explode("first_few").alias("chart_id"))
+            .join(self._charts, SEASON_CHART)
         )
-        best = top_rows(candidates, PLAYER_SEASON, [F.expr(score).desc(), "chart_id"], count)
+        best = top_rows(candidates, PLAYER_SEASON, [F.desc(F.col("taste") * F.col(appeal)), "chart_id"], count)
         return best.selectExpr(*PLAYER_SEASON, "rank AS place", "chart_id")
 
 

@@ -36,7 +36,7 @@ def compare_levels(
     of unknown difficulty, so it is not compared with the other season's.
     """
     year = F.col("tournament_year")
-    comparable = statistics.where((year == base) | ((year == other) & F.col("level").isNotNull()))
+    comparable = only_seasons(statistics, base, other).where((year == base) | F.col("level").isNotNull())
     values = [
         in_season(name, season).alias(f"{name}_{season}")
         for season in (base, other)

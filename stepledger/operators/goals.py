@@ -1,8 +1,9 @@
 """What a player has left to collect in a season."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepledger.functions.arrays import evaluate_once
 from stepledger.operators.catalog import chart_attributes, with_chart
 from stepledger.rules import COUNTING_CHARTS, PLAYER_SEASON, SEASON_CHART
 
@@ -61,17 +62,18 @@ def song_points_targets(
         )
         .withColumn("played", F.col("replays.chart_id"))
     )
-    untried = f"""transform(
-        filter(slice(ladder, 1, size(played) + {targets}), c -> NOT array_contains(played, c.chart_id)),
-        c -> struct(c.chart_id AS chart_id, bigint(NULL) AS current_points, c.max_points AS max_points)
-    )"""
-    by_gain = f"""transform(
-        concat(replays, slice({untried}, 1, {targets})),
-        c -> struct(coalesce(greatest(c.current_points, last_counting), 0) - c.max_points AS loss, c AS chart)
-    )"""
+    enough_rungs = F.slice("ladder", 1, F.size("played") + targets)
+    untried = F.filter("rungs", lambda rung: ~F.array_contains("played", rung["chart_id"]))
+
+    def with_loss(chart: Column) -> Column:
+        replaced = F.coalesce(F.greatest(chart["current_points"], "last_counting"), F.lit(0))
+        return F.struct((replaced - chart["max_points"]).alias("loss"), chart.alias("chart"))
+
+    candidates = F.transform(F.concat("replays", F.slice(untried, 1, targets)), with_loss)
     return (
         players.join(_ladders(catalog), ["tournament_year", "level"])
-        .select(*PLAYER_SEASON, F.inline(F.slice(F.sort_array(F.expr(by_gain)), 1, targets)))
+        .withColumn("rungs", evaluate_once(enough_rungs))
+        .select(*PLAYER_SEASON, F.inline(F.slice(F.sort_array(candidates), 1, targets)))
         .where("loss < 0")
         .selectExpr(*PLAYER_SEASON, "chart.*", "-loss AS gain")
     )
@@ -79,17 +81,12 @@ def song_points_targets(
 
 def _ladders(catalog: DataFrame) -> DataFrame:
     """For each season and level, the charts up to that level, most valuable first."""
-    rung = F.when(
-        F.col("max_points").isNotNull(),
-        F.struct((-F.col("max_points")).alias("order"), "chart_id", "max_points"),
-    )
+    unplayed = "struct(chart_id, bigint(NULL) AS current_points, max_points)"
+    rung = F.expr(f"IF(max_points IS NULL, NULL, struct(-max_points, {unplayed} AS chart))")
     up_to_level = Window.partitionBy("tournament_year").orderBy("level")
+    ladder = F.sort_array(F.flatten(F.collect_list("rungs").over(up_to_level)))["chart"]
     return (
         catalog.groupBy("tournament_year", "level")
         .agg(F.collect_list(rung).alias("rungs"))
-        .select(
-            "tournament_year",
-            "level",
-            F.sort_array(F.flatten(F.collect_list("rungs").over(up_to_level))).alias("ladder"),
-        )
+        .select("tournament_year", "level", ladder.alias("ladder"))
     )

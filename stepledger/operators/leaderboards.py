@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepledger.operators.metrics import point_totals
 from stepledger.operators.ordering import top_rows, with_rank
 from stepledger.operators.progression import song_points_progression
 from stepledger.rules import BOARD_PLACES, COUNTING_CHARTS, PLAYER_CHART, PLAYER_SEASON, SEASON_CHART
@@ -14,17 +15,7 @@ def season_leaderboard(best_scores: DataFrame, limit: int = COUNTING_CHARTS) ->
 
     Ties share a rank. A player who sat out the previous season has no ``previous_rank``.
     """
-    place = F.row_number().over(Window.partitionBy(PLAYER_SEASON).orderBy(F.desc("points")))
-    totals = materialize(
-        best_scores.where("points IS NOT NULL")
-        .withColumn("place", place)
-        .groupBy(PLAYER_SEASON)
-        .agg(
-            F.sum(F.when(F.col("place") <= limit, F.col("points"))).alias("song_points"),
-            F.sum("points").alias("total_points"),
-        ),
-        "season-totals",
-    )
+    totals = materialize(point_totals(best_scores.where("points IS NOT NULL"), limit), "season-totals")
     season_numbers = totals.agg(F.sort_array(F.collect_set("tournament_year")).alias("labels")).select(
         F.posexplode("labels").alias("season_number", "tournament_year")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepledger.operators.ordering import top_rows
@@ -34,6 +34,16 @@ def song_points(best_scores: DataFrame, limit: int = COUNTING_CHARTS) -> DataFra
     return counting.groupBy(PLAYER_SEASON).agg(F.sum("points").alias("song_points"))
 
 
+def point_totals(best_scores: DataFrame, limit: int = COUNTING_CHARTS) -> DataFrame:
+    """``song_points`` and ``total_points`` in one pass. A player's window holds one row per chart."""
+    place = F.row_number().over(Window.partitionBy(PLAYER_SEASON).orderBy(F.desc("points")))
+    return (
+        best_scores.withColumn("counting", F.when(place <= limit, F.col("points")))
+        .groupBy(PLAYER_SEASON)
+        .agg(F.sum("counting").alias("song_points"), F.sum("points").alias("total_points"))
+    )
+
+
 def play_days(scores: DataFrame) -> DataFrame:
     """A player's sessions: the days they played, with the undated plays as one more."""
     return scores.groupBy(*PLAYER_SEASON, "score_date").agg(F.count("*").alias("num_submissions"))
@@ -54,18 +64,6 @@ def submission_count(scores: DataFrame) -> DataFrame:
     return scores.groupBy(PLAYER_SEASON).agg(F.count("*").alias("submission_count"))
 
 
-def side_by_side(*figures: DataFrame) -> DataFrame:
-    """Combine tables of figures per player and season, with nulls where one has no row.
-
-    This is a full outer join of any number of tables, as one aggregate without a sort.
-    """
-    stacked = figures[0]
-    for table in figures[1:]:
-        stacked = stacked.unionByName(table, allowMissingColumns=True)
-    names = [name for name in stacked.columns if name not in PLAYER_SEASON]
-    return stacked.groupBy(PLAYER_SEASON).agg(*[F.max(name).alias(name) for name in names])
-
-
 def season_metrics(scores: DataFrame, best_scores: DataFrame) -> DataFrame:
     """A scorecard of five figures per player and season, reading each input once."""
     days = scores.groupBy(*PLAYER_SEASON, "score_date").agg(

@@ -30,9 +30,43 @@ def daily_best(scores: DataFrame) -> DataFrame:
     return dated.groupBy(*PLAYER_CHART, "score_date").agg(F.max("points").alias("points"))
 
 
+def running_top_lists(daily: DataFrame, mark: Column, limit: int, **of_day: Column) -> DataFrame:
+    """For each ``date_played``, ``top``: the ``limit`` highest of the charts' best marks so far.
+
+    ``daily`` has one row per chart and day, so a player's share of the shuffle is bounded by the
+    catalogue and the calendar. The array that is folded holds at most ``limit`` changes per day.
+    Keywords add columns: aggregates over those changes, in which ``gained`` is a new best or null.
+    """
+    earlier_days = Window.partitionBy(PLAYER_CHART).orderBy("score_date").rowsBetween(Window.unboundedPreceding, -1)
+    changes = (
+        daily.repartition(*PLAYER_SEASON)
+        .withColumns({"mark": mark, "old": F.max(mark).over(earlier_days)})
+        .selectExpr("*", "IF(old IS NULL OR mark > old, mark, NULL) AS gained", "IF(mark > old, old, NULL) AS beaten")
+    )
+    aggregates = {"gained": F.collect_list("gained"), "beaten": F.collect_list("beaten"), **of_day}
+    seasons = (
+        top_rows(changes, [*PLAYER_SEASON, "score_date"], [F.desc("gained")], limit)
+        .groupBy(*PLAYER_SEASON, "score_date")
+        .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+        .groupBy(PLAYER_SEASON)
+        .agg(F.sort_array(F.collect_list(F.struct("score_date", *aggregates))).alias("days"))
+    )
+
+    def next_day(lists: Column, day: Column) -> Column:
+        yesterday = F.coalesce(F.try_element_at(lists, F.lit(-1)), F.array())
+        standing = F.aggregate(day["beaten"], yesterday, remove_one)
+        return F.concat(lists, F.array(largest(F.concat(standing, day["gained"]), limit)))
+
+    no_lists = F.array().cast(f"array<array<{changes.schema['mark'].dataType.simpleString()}>>")
+    lists = F.aggregate("days", no_lists, next_day).alias("top")
+    return seasons.select(*PLAYER_SEASON, F.inline(F.arrays_zip("days", lists))).selectExpr(
+        *PLAYER_SEASON, "days.score_date AS date_played", "top", *[f"days.{name}" for name in of_day]
+    )
+
+
 def song_points_progression(scores: DataFrame, limit: int = COUNTING_CHARTS) -> DataFrame:
     """``running_sp`` at the end of every day a player played, improved or not."""
-    lists = _running_top_lists(daily_best(scores), F.col("points"), limit)
+    lists = running_top_lists(daily_best(scores), F.col("points"), limit)
     return lists.select(*PLAYER_SEASON, "date_played", total(F.col("top")).alias("running_sp"))
 
 
@@ -104,7 +138,7 @@ def counting_chart_spells(scores: DataFrame, limit: int = COUNTING_CHARTS) -> Da
     day_before = F.lag("listed").over(Window.partitionBy(PLAYER_SEASON).orderBy("date_played"))
     moved = F.concat(F.array_except("listed", "before"), F.array_except("before", "listed"))
     moves = (
-        _running_top_lists(usable, mark, limit)
+        running_top_lists(usable, mark, limit)
         .select(*PLAYER_SEASON, "date_played", F.col("top.inverted_id").alias("listed"))
         .withColumn("before", F.coalesce(day_before, F.array()))
         .select(*PLAYER_SEASON, "date_played", F.explode(moved).alias("inverted_id"))
@@ -161,47 +195,3 @@ def personal_best_history(scores: DataFrame) -> DataFrame:
         .where("previous_best IS NULL OR points > previous_best")
         .withColumn("gain", F.expr("points - previous_best"))
     )
-
-
-def _running_top_lists(daily: DataFrame, mark: Column, limit: int) -> DataFrame:
-    """For each play day, ``top``: the ``limit`` highest of the charts' best marks so far.
-
-    ``daily`` has one row per chart and day, so a player's share of the shuffle is bounded by the
-    catalogue and the calendar. Their array holds at most ``limit`` changes for each day.
-    """
-    earlier_days = (
-        Window.partitionBy(PLAYER_CHART)
-        .orderBy("score_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    changes = (
-        daily.repartition(*PLAYER_SEASON)
-        .withColumn("mark", mark)
-        .withColumn("old", F.max("mark").over(earlier_days))
-        .selectExpr(
-            *PLAYER_SEASON,
-            "score_date",
-            "IF(old IS NULL OR mark > old, mark, NULL) AS gained",
-            "IF(mark > old, old, NULL) AS beaten",
-        )
-    )
-    seasons = (
-        top_rows(changes, [*PLAYER_SEASON, "score_date"], [F.desc("gained")], limit)
-        .groupBy(*PLAYER_SEASON, "score_date")
-        .agg(F.collect_list("gained").alias("gained"), F.collect_list("beaten").alias("beaten"))
-        .groupBy(PLAYER_SEASON)
-        .agg(F.collect_list(F.struct("score_date", "gained", "beaten")).alias("days"))
-    )
-
-    def next_day(lists: Column, day: Column) -> Column:
-        yesterday = F.coalesce(F.try_element_at(lists, F.lit(-1))["top"], F.array())
-        standing = F.aggregate(day["beaten"], yesterday, remove_one)
-        top = largest(F.concat(standing, day["gained"]), limit)
-        today = F.struct(day["score_date"].alias("date_played"), top.alias("top"))
-        return F.concat(lists, F.array(today))
-
-    mark_type = changes.schema["gained"].dataType.simpleString()
-    no_lists = F.array().cast(f"array<struct<date_played: date, top: array<{mark_type}>>>")
-    return seasons.select(
-        *PLAYER_SEASON, F.inline(F.aggregate(F.sort_array("days"), no_lists, next_day))
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stepledger.functions.arrays import evaluate_once
 from stepledger.functions.dates import play_date
 from stepledger.operators.catalog import with_chart
-from stepledger.operators.metrics import season_metrics, side_by_side, song_points
+from stepledger.operators.metrics import point_totals
 from stepledger.operators.snapshots import best_as_of, counting_charts
 from stepledger.rules import COUNTING_CHARTS, PERFECT_EX, PLAYER_CHART, PLAYER_SEASON
 
@@ -83,23 +83,25 @@ def top_score_mismatches(scores: DataFrame, best_scores: DataFrame) -> DataFrame
     )
 
 
-def check_figures(stated: DataFrame, figures: DataFrame, *, keep_unknown: bool = True) -> DataFrame:
+def check_figures(stated: DataFrame, figures: DataFrame) -> DataFrame:
     """Add ``actual`` and ``ok`` to each stated figure. Null equals only null.
 
-    ``figures`` has one row per player and season, with a column for each of ``STATED_METRICS``.
-    A claim about another metric or season has a null ``actual``, or is left out on request.
+    ``figures`` has a column for each of ``STATED_METRICS``, with at most one value per player and
+    season. A claim about any other metric or season has a null ``actual``.
     """
-    actual = figures.unpivot(PLAYER_SEASON, STATED_METRICS, "metric", "actual")
-    matched = stated.join(actual, [*PLAYER_SEASON, "metric"], "left" if keep_unknown else "inner")
-    return matched.withColumn("ok", F.expr("expected <=> actual"))
+    actual = figures.unpivot(PLAYER_SEASON, STATED_METRICS, "metric", "actual").where("actual IS NOT NULL")
+    return stated.join(actual, [*PLAYER_SEASON, "metric"], "left").withColumn("ok", F.expr("expected <=> actual"))
 
 
 def expected_totals(stated: DataFrame, scores: DataFrame, best_scores: DataFrame) -> DataFrame:
     """``check_figures`` against the feed. A season without attempts has no session count."""
-    scorecards = season_metrics(scores, best_scores).withColumn(
-        "session_count", F.nullif("session_count", F.lit(0))
+    activity = (
+        scores.groupBy(*PLAYER_SEASON, "score_date")
+        .agg(F.max("ex").alias("ex"))
+        .groupBy(PLAYER_SEASON)
+        .agg(F.max("ex").alias("max_ex"), F.count("*").alias("session_count"))
     )
-    return check_figures(stated, side_by_side(scorecards, song_points(best_scores)))
+    return check_figures(stated, activity.unionByName(point_totals(best_scores), allowMissingColumns=True))
 
 
 def song_points_crosscheck(

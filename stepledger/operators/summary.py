@@ -86,10 +86,10 @@ def summary_preview(scores: DataFrame, charts: DataFrame, rows: int = 100) -> Da
     """The first ``rows`` rows of ``chart_summary`` by player, season and id.
 
     Every player with a score has a summary row, so these rows all belong to the first ``rows``
-    players. Finding those first saves shuffling everybody else's attempts.
+    players. Finding those first lets the second scan skip everybody else's attempts.
     """
     leading = scores.select("player_id").distinct().orderBy("player_id").limit(rows)
-    summary = chart_summary(scores.join(leading, "player_id", "left_semi"), charts)
+    summary = chart_summary(scores.where(F.col("player_id") <= leading.agg(F.max("player_id")).scalar()), charts)
     return summary.orderBy(*PLAYER_SEASON, "id").limit(rows)
 
 

@@ -51,7 +51,8 @@ def audit_exports(
     """Check each export against its player's stated figures, and store the ``failed_figures``."""
     totals = flatten.newest(flatten.totals(exports, seasons))
     figures = materialize(totals.select(*PLAYER_SEASON, *quality.STATED_METRICS), "export-figures")
-    checked = quality.check_figures(stated, figures, keep_unknown=False)
+    claims = stated.where(F.col("metric").isin(quality.STATED_METRICS)).join(figures, PLAYER_SEASON, "left_semi")
+    checked = quality.check_figures(claims, figures)
     tally = checked.groupBy(PLAYER_SEASON).agg(
         F.count("*").alias("figures_checked"), F.count_if(~F.col("ok")).alias("figures_failed")
     )

@@ -57,10 +57,10 @@ class BestScores:
         """Insert the best attempt on charts without a row, and replace rows with fewer points."""
         complete = scores.dropna(subset=["chart_id", "ex", "points"])
         order = [F.desc("points"), F.desc("ex"), F.asc_nulls_last("date_added")]
-        stored = self.table.read().selectExpr(*PLAYER_CHART, "points AS stored_points", "outcome")
+        candidates = materialize(top_rows(complete, PLAYER_CHART, order, 1).select(*self._COLUMNS), "candidates")
+        stored = self.table.lookup(candidates.select(PLAYER_CHART))
         self.table.upsert(
-            top_rows(complete, PLAYER_CHART, order, 1)
-            .join(stored, PLAYER_CHART, "left")
+            candidates.join(stored.selectExpr(*PLAYER_CHART, "points AS stored_points", "outcome"), PLAYER_CHART, "left")
             .where("stored_points IS NULL OR points > stored_points")
             .selectExpr(*self._COLUMNS, "IF(outcome IS NULL, 'inserted', 'updated') AS outcome")
         )
@@ -110,7 +110,8 @@ def newer_than_stored(rows: DataFrame, table: KeyedTable) -> DataFrame:
     """The rows whose ``export_id`` beats the one that ``table`` holds for their player and season."""
     if not table.exists():
         return rows
-    stored = table.read().selectExpr(*PLAYER_SEASON, "export_id AS stored_id")
+    rows = materialize(rows, "arrivals")
+    stored = table.lookup(rows.select(PLAYER_SEASON)).selectExpr(*PLAYER_SEASON, "export_id AS stored_id")
     return (
         rows.join(stored, PLAYER_SEASON, "left")
         .where("stored_id IS NULL OR export_id > stored_id")

@@ -38,6 +38,7 @@ class StoredTable:
     """A table that is replaced as a whole or appended to."""
 
     partition_by: Sequence[str] = ()
+    key: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -82,10 +83,11 @@ class StoredTable:
         return sorted({f"{self.path}/data/{name}" for name in written} - set(self.folders()))
 
     def _latest(self) -> dict:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        if not names:
-            return {"version": 0, "parts": [], "loads": {}}
-        return json.loads(self._commits.read_text(names[-1]))
+        layout = {"partition_by": list(self.partition_by), "key": list(self.key)}
+        commit = _newest_commit(self._commits) or {"version": 0, "layout": layout, "parts": [], "loads": {}}
+        if commit["layout"] != layout:
+            raise ValueError(f"the table at {self.path} has the layout {commit['layout']}, not {layout}")
+        return commit
 
     def _committed(self) -> dict:
         commit = self._latest()
@@ -97,7 +99,10 @@ class StoredTable:
         schema = StructType.fromJson(commit["schema"])
         folders = [f"{self.path}/data/{part['folder']}" for part in parts]
         rows = self.spark.read.schema(schema).parquet(*folders)
-        return rows.select(schema.names) if self.partition_by else rows
+        if not self.partition_by:
+            return rows
+        # Spark moves partition columns to the end, and reads an empty label back as null.
+        return rows.fillna("", list(self.partition_by)).select(schema.names)
 
     def _commit(self, base: dict, rows: DataFrame, load: Load | None, **notes) -> None:
         version = base["version"] + 1
@@ -109,6 +114,7 @@ class StoredTable:
             loads[load.source] = load.number
         commit = {
             "version": version,
+            "layout": base["layout"],
             "schema": rows.schema.jsonValue(),
             "parts": [*base["parts"], {"folder": folder, **notes}],
             "loads": loads,
@@ -189,6 +195,14 @@ class KeyedTable(StoredTable):
         return rows.drop("_part", "_age")
 
 
+def open_table(spark: SparkSession, path: str) -> StoredTable:
+    """The stored table at ``path``, of whichever kind it was written as."""
+    layout = _newest_commit(Folder(spark, f"{path}/commits")).get("layout", {})
+    if layout.get("key"):
+        return KeyedTable(spark, path, layout["key"])
+    return SeasonTable(spark, path) if layout.get("partition_by") else StoredTable(spark, path)
+
+
 def store(
     rows: DataFrame, folder: str, name: str, kind: type[StoredTable] = StoredTable
 ) -> DataFrame:
@@ -211,6 +225,11 @@ def store_all(
         return {name: write.result() for name, write in writes.items()}
 
 
+def _newest_commit(commits: Folder) -> dict:
+    names = [name for name in commits.names() if name.endswith(".json")]
+    return json.loads(commits.read_text(names[-1])) if names else {}
+
+
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in keys.columns]
     return rows.alias("stored").join(keys.alias("wanted"), same, how)

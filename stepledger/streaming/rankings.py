@@ -8,13 +8,11 @@ as in the batch jobs.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepledger.functions.arrays import evaluate_once, total
 from stepledger.operators.leaderboards import chart_leaders
-from stepledger.operators.ordering import top_rows
-from stepledger.operators.progression import daily_best, song_points_progression
+from stepledger.operators.progression import running_top_lists
 from stepledger.operators.snapshots import best_points, counting_charts
 from stepledger.rules import BOARD_PLACES, COUNTING_CHARTS, PLAYER_CHART, PLAYER_SEASON, SEASON_CHART
-from stepledger.sources.store import Load
-from stepledger.sources.workspace import cached
 from stepledger.streaming.live_table import LiveTable
 
 
@@ -51,7 +49,7 @@ class LiveSongPoints(LiveTable):
 class LiveProgression(LiveTable):
     """Each player's song points per play day. A late play corrects its day and all later ones.
 
-    Every stored day also lists that day's own best charts, from which the series can be redone.
+    Every stored day also lists the new bests that were set on it, from which the series can be redone.
     """
 
     key = (*PLAYER_SEASON, "date_played")
@@ -61,28 +59,34 @@ class LiveProgression(LiveTable):
         self.limit = limit
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*PLAYER_CHART, "score_date", "points")
+        return stream.where("score_date IS NOT NULL").select(*PLAYER_CHART, "score_date", "points")
 
-    def publish(self, batch: DataFrame, load: Load) -> None:
-        if not self.table.exists():
-            self.table.upsert(self._days(batch), load)
-            return
-        with cached(self.table.lookup(batch.select(PLAYER_SEASON).distinct())) as stored:
-            earlier = stored.selectExpr(*PLAYER_SEASON, "date_played AS score_date", "inline(listed)")
-            self.table.upsert(self._days(batch.unionByName(earlier)).subtract(stored), load)
+    def changes(self, batch: DataFrame) -> DataFrame:
+        rows = batch.selectExpr("*", "bigint(NULL) AS stored_points", "bigint(NULL) AS stored_sp")
+        if self.table.exists():
+            stored = self.table.lookup(batch.select(PLAYER_SEASON).distinct()).selectExpr(
+                *PLAYER_SEASON, "date_played AS score_date", "running_sp AS stored_sp", "inline_outer(new_bests)"
+            )
+            rows = rows.unionByName(stored.withColumn("stored_points", F.col("points")))
+        daily = rows.groupBy(*PLAYER_CHART, "score_date").agg(
+            *[F.max(name).alias(name) for name in ("points", "stored_points", "stored_sp")]
+        )
+        days = running_top_lists(
+            daily,
+            F.col("points"),
+            self.limit,
+            new_bests=F.expr("collect_list(IF(gained IS NULL, NULL, struct(chart_id, points)))"),
+            has_news=F.expr("bool_or(gained IS NOT NULL AND NOT (points <=> stored_points))"),
+            stored_sp=F.max("stored_sp"),
+        )
+        return (
+            days.withColumn("running_sp", evaluate_once(total(F.col("top"))))
+            .where("has_news OR stored_sp IS NULL OR running_sp <> stored_sp")
+            .select(*self.key, "running_sp", "new_bests")
+        )
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("listed")
-
-    def _days(self, scores: DataFrame) -> DataFrame:
-        day = [*PLAYER_SEASON, "score_date"]
-        lists = (
-            top_rows(daily_best(scores), day, [F.desc("points"), "chart_id"], self.limit)
-            .groupBy(day)
-            .agg(F.sort_array(F.collect_list(F.struct("chart_id", "points"))).alias("listed"))
-            .withColumnRenamed("score_date", "date_played")
-        )
-        return song_points_progression(scores, self.limit).join(lists, list(self.key))
+        return self.table.read().drop("new_bests")
 
 
 class LiveChartLeaderboards(LiveTable):

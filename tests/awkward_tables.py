@@ -57,6 +57,8 @@ UNREADABLE_BODIES = [
     '{"charts": [{"id": 1, "meter": ""}]}',
     '{"charts": [{"id": 1, "title": 1999}]}',
     '{"charts": [{"id": 1, "artist": {"name": "x"}}]}',
+    '{"charts": [{"id": 1, "pack": [\n1,\n2\n]}]}',
+    '{"charts": [{"id": 1, "title": "Oak"}, null, {"id": 2, "subtitle": -1.5e3 }]}',
     '{"charts": [{"id": 1, "minBpm": "NaN"}]}',
     '{"charts": [{"id": 1, "isNoCmod": 0}]}',
     '{"charts": [{"id": 1, "topScore": []}]}',
@@ -96,7 +98,7 @@ class _Maker:
         return usual if self.dice.random() < 0.88 else self.dice.choice(odd or [None])
 
     def title(self):
-        return self.one_of("Élan", " élan ", "ÉLAN", "Élan\t", 'Say "hi"\n', "ロド", "", "Oak", None)
+        return self.one_of("Élan", " élan ", "ÉLAN", "Élan\t", 'Say "hi"\n', "ロド", "", "1999", "[]", None)
 
     def score(self, season):
         day = date(SEASONS[season], 4, 12) + timedelta(self.one_of(*range(9), 11, 12, 13, -33))

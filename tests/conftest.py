@@ -1,11 +1,13 @@
 """One Spark session for all tests, and the folders of tables they run on."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from stepledger.session import local_session
+from stepledger.sources.filesystem import Folder
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -41,3 +43,25 @@ def folders(tmp_path_factory):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stopping():
+    """Make a job die at a commit to the named tables: before it, or right ``after`` it."""
+
+    @contextmanager
+    def stop(*tables, after=False):
+        create_text = Folder.create_text
+
+        def create_or_stop(folder, name, text):
+            hit = folder.uri().split("/")[-2] in tables
+            if after or not hit:
+                create_text(folder, name, text)
+            if hit:
+                raise InterruptedError("stopped by the test")
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "create_text", create_or_stop)
+            yield
+
+    return stop
