@@ -10,6 +10,10 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Export files are tiny; the default cost of 4 MB would give each task only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
+    # Sketches per day or level are small; by default a task sorts its input beyond 128 of them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # One job can use more than the 100 generated classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

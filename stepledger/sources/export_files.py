@@ -14,8 +14,9 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stepledger.rules import EXPORT_LABELS
 from stepledger.sources.export_json import parse_exports
@@ -23,28 +24,23 @@ from stepledger.sources.filesystem import Folder
 
 _FILE_NAME = "export-{}_player-{}_season-{}.json"
 _LABELS = r"^export-(-?\d+)_player-(-?\d+)_season-(.*)\.json$"
-_READ_OPTIONS = {
-    "wholetext": "true",
-    "recursiveFileLookup": "true",
-    "pathGlobFilter": _FILE_NAME.format("*", "*", "*"),
-}
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FILES_PER_SUBFOLDER = 10_000
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every export file below ``folder``, labelled by its name."""
-    return _parse_files(spark.read.format("text").options(**_READ_OPTIONS).load(folder))
+    return _parse_files(_load_files(spark.read, folder))
 
 
 def stream_export_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Like ``read_export_files``, as a stream of the files that appear in ``folder``."""
-    reader = spark.readStream.format("text").options(**_READ_OPTIONS)
-    return _parse_files(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
+    return _parse_files(_load_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder))
 
 
 def fingerprint_export_files(spark: SparkSession, folder: str) -> str:
     """A short text that changes when an export file comes, goes or changes size. Opens no file."""
-    listing = spark.read.format("binaryFile").options(**_READ_OPTIONS).load(folder)
+    listing = _load_files(spark.read, folder)
     files, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length))").first()
     return f"{files} files, digest {digest}"
 
@@ -54,11 +50,11 @@ def read_player_exports(
 ) -> DataFrame:
     """Parse one player's downloaded exports, whatever their names. ``files`` maps season to path."""
     bodies = [
-        spark.read.text(path, wholetext=True).select(
+        spark.read.load(path, "binaryFile").select(
             F.lit(number).cast("bigint").alias("export_id"),
             F.lit(player_id).cast("bigint").alias("player_id"),
             F.lit(str(season)).alias("tournament_year"),
-            F.col("value").alias("body"),
+            F.col("content").cast("string").alias("body"),
         )
         for number, (season, path) in enumerate(files.items(), start=1)
     ]
@@ -96,6 +92,11 @@ def write_export_files(exports: DataFrame, folder: str) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
+def _load_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    pattern = _FILE_NAME.format("*", "*", "*")
+    return reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern)
+
+
 def _parse_files(files: DataFrame) -> DataFrame:
     # Spark reports the name percent-encoded once more than it is on disk.
     name = F.col("_metadata.file_name")
@@ -104,6 +105,6 @@ def _parse_files(files: DataFrame) -> DataFrame:
         F.regexp_extract(name, _LABELS, 1).try_cast("bigint").alias("export_id"),
         F.regexp_extract(name, _LABELS, 2).try_cast("bigint").alias("player_id"),
         season.alias("tournament_year"),
-        F.col("value").alias("body"),
+        F.col("content").cast("string").alias("body"),
     )
     return parse_exports(labelled.dropna(subset=EXPORT_LABELS))

@@ -5,8 +5,8 @@ contradicts its declared type. Spark's JSON parser alone is more forgiving in tw
 
 * It stops after the first value and accepts a top-level array. The body is therefore parsed inside
   an envelope, which closes properly only around a single object.
-* It turns anything into text for a STRING field. If a text could have been something else, such as
-  ``1999`` or ``true``, the body is therefore parsed a second time to see the value's real type.
+* It turns anything into text for a STRING field. Text fields are therefore read as VARIANT,
+  checked, and only then cast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,6 @@ _ENTRY = (
 )
 _TEXT_FIELDS = ("title", "subtitle", "artist", "pack", "stepartist", "techDescription", "difficulty")
 
-_LIKE_OTHER_JSON = r"(?s)\A(?:[-+.\deE]++|true|false|\{.*\}|\[.*\])\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,12 +36,12 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 
     Every row stays. ``body`` is kept for unreadable exports only, so they can be quarantined.
     """
-    in_doubt = F.exists(_texts(F.col("entries")), lambda text: text.rlike(_LIKE_OTHER_JSON))
-    typed = F.from_json("body", f"charts ARRAY<{_ENTRY.format(text='VARIANT')}>", _STRICT_JSON)["charts"]
-    proper = F.forall(_texts(typed), lambda value: F.schema_of_variant(value).isin("STRING", "VOID"))
+    entries = F.col("entries")
+    proper = F.forall(_texts(entries), lambda value: value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID"))
+    charts = F.when(proper, entries.cast(f"ARRAY<{_ENTRY.format(text='STRING')}>"))
     return (
-        with_json_entries(exports, _ENTRY.format(text="STRING"))
-        .withColumn("charts", evaluate_once(F.when(~in_doubt | proper, F.col("entries"))))
+        with_json_entries(exports, _ENTRY.format(text="VARIANT"))
+        .withColumn("charts", evaluate_once(charts))
         .withColumn("body", F.when(F.col("charts").isNull(), F.col("body")))
         .drop("entries")
     )
@@ -61,7 +60,7 @@ def with_json_entries(exports: DataFrame, entry_type: str) -> DataFrame:
 
 
 def _texts(entries: Column) -> Column:
-    """The non-null values of all fields that are declared as text."""
+    """The values of all fields that are declared as text."""
     attempts = F.flatten(F.array_compact(entries["scores"]))
     dates = entries["topScore"]["dateAdded"], attempts["dateAdded"]
-    return F.array_compact(F.concat(*[entries[name] for name in _TEXT_FIELDS], *dates))
+    return F.concat(*[entries[name] for name in _TEXT_FIELDS], *dates)

@@ -10,6 +10,8 @@ from tests.support import assert_same_rows, rows, run_sql
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_statement(query)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
+# Columns that a result copies from its input, nulls included.
+NULLABLE_INPUTS = ["level", "date_added", "points"]
 
 
 @pytest.fixture(scope="module")
@@ -43,4 +45,5 @@ def test_estimate_or_model_copes_with_scarce_and_odd_rows(results, name, tables)
     actual = results[name, tables].result()
 
     assert not actual.num_rows or tables != "empty"
-    assert not actual.to_pandas().drop(columns="level", errors="ignore").isna().any(axis=None)
+    computed = actual.to_pandas().drop(columns=NULLABLE_INPUTS, errors="ignore")
+    assert not computed.isna().any(axis=None)
