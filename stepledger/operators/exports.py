@@ -50,6 +50,15 @@ def newest(rows: DataFrame) -> DataFrame:
     return top_rows(rows, PLAYER_SEASON, [F.desc("export_id")], 1).drop("rank")
 
 
+def newer_than(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """The rows whose ``export_id`` beats the one ``held`` for their player and season, if any."""
+    return (
+        rows.join(held.selectExpr(*PLAYER_SEASON, "export_id AS held_id"), PLAYER_SEASON, "left")
+        .where("held_id IS NULL OR export_id > held_id")
+        .select(rows.columns)
+    )
+
+
 def current(exports: DataFrame) -> DataFrame:
     """The export that speaks for each player and season: the newest readable one."""
     return newest(readable(exports))

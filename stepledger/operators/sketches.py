@@ -12,26 +12,28 @@ from stepledger.operators.catalog import with_chart
 from stepledger.operators.ordering import top_rows
 
 
-def active_players(scores: DataFrame, precision_bits: int = 14) -> DataFrame:
+def active_players(scores: DataFrame, precision_bits: int = 13) -> DataFrame:
     """Distinct players of each day, of the week ending with it, and of the season so far.
 
-    Each day gets one HyperLogLog sketch, and the longer periods are unions of those. The default
-    precision has a standard error of about 0.8% at 8 KB per sketch.
+    Each day gets one Theta sketch, and the longer periods are unions of those. A sketch keeps the
+    ``2 ** precision_bits`` lowest hashes: by default it is exact up to 8,192 players, and has a
+    standard error of 1.1% beyond. Unlike Spark's HyperLogLog sketch, it gives the same estimate
+    for any order and partitioning of the rows.
     """
     by_day = Window.partitionBy("tournament_year").orderBy(F.unix_date("score_date"))
-    union = F.hll_union_agg("sketch")
+    union = F.theta_union_agg("sketch", precision_bits)
     return (
         scores.where("score_date IS NOT NULL")
         .groupBy("tournament_year", "score_date")
         .agg(
             F.count("*").alias("num_submissions"),
-            F.hll_sketch_agg("player_id", precision_bits).alias("sketch"),
+            F.theta_sketch_agg("player_id", precision_bits).alias("sketch"),
         )
         .withColumns(
             {
-                "day_players": F.hll_sketch_estimate("sketch"),
-                "week_players": F.hll_sketch_estimate(union.over(by_day.rangeBetween(-6, 0))),
-                "season_players": F.hll_sketch_estimate(union.over(by_day)),
+                "day_players": F.theta_sketch_estimate("sketch"),
+                "week_players": F.theta_sketch_estimate(union.over(by_day.rangeBetween(-6, 0))),
+                "season_players": F.theta_sketch_estimate(union.over(by_day)),
             }
         )
         .drop("sketch")

@@ -12,37 +12,43 @@ from stepledger.operators.cleaning import within_season
 from stepledger.operators.summary import chart_summary
 from stepledger.rules import BASE_SEASON, EXPORT_LABELS, OTHER_SEASON, PLAYER_SEASON
 from stepledger.sources.store import SeasonTable, store, store_all
-from stepledger.sources.workspace import cached, materialize
+from stepledger.sources.workspace import materialize
 
 _LOAD_COUNTS = ["chart_entries", "score_rows", "cut_score_rows", "best_rows"]
 
 
-def ingest_exports(exports: DataFrame, seasons: DataFrame, output: str) -> DataFrame:
-    """Store ``charts``, ``scores``, ``best_scores`` and ``quarantine``, and report on each upload.
+def flat_tables(exports: DataFrame, seasons: DataFrame) -> dict[str, DataFrame]:
+    """Parse the exports once, and describe by name the tables that follow directly from them.
 
-    An upload is ``loaded``, ``superseded`` or ``unreadable``. Only loaded ones have counts.
+    In ``ingest_report`` an upload is ``loaded``, ``superseded`` or ``unreadable``, and only loaded
+    ones have counts. ``quarantine`` holds the unreadable ones with their text.
     """
     parsed = materialize(exports, "parsed-exports")
-    with cached(flatten.current(parsed)) as used:
-        counts = flatten.totals(used, seasons).select("export_id", *_LOAD_COUNTS)
-        status = (
-            F.when(F.col("chart_entries").isNotNull(), "loaded")
-            .when(F.col("is_readable"), "superseded")
-            .otherwise("unreadable")
-        )
-        report = (
-            parsed.selectExpr(*EXPORT_LABELS, "charts.id IS NOT NULL AS is_readable")
-            .join(counts, "export_id", "left")
-            .select(*EXPORT_LABELS, status.alias("status"), *_LOAD_COUNTS)
-        )
-        tables = {
-            "charts": flatten.chart_rows(used),
-            "scores": within_season(flatten.scores(used), seasons),
-            "best_scores": within_season(flatten.best_scores(used), seasons),
-            "quarantine": flatten.unreadable(parsed),
-            "ingest_report": report,
-        }
-        return store_all(tables, output, SeasonTable)["ingest_report"]
+    used = materialize(flatten.current(parsed), "used-exports")
+    totals = flatten.totals(used, seasons)
+    status = (
+        F.when(F.col("chart_entries").isNotNull(), "loaded")
+        .when(F.col("is_readable"), "superseded")
+        .otherwise("unreadable")
+    )
+    report = (
+        parsed.selectExpr(*EXPORT_LABELS, "charts.id IS NOT NULL AS is_readable")
+        .join(totals, EXPORT_LABELS, "left")
+        .select(*EXPORT_LABELS, status.alias("status"), *_LOAD_COUNTS)
+    )
+    return {
+        "charts": flatten.chart_rows(used),
+        "scores": within_season(flatten.scores(used), seasons),
+        "best_scores": within_season(flatten.best_scores(used), seasons),
+        "metrics": totals.select(*EXPORT_LABELS, *metrics.HEADLINE_METRICS),
+        "quarantine": flatten.unreadable(parsed),
+        "ingest_report": report,
+    }
+
+
+def ingest_exports(exports: DataFrame, seasons: DataFrame, output: str) -> DataFrame:
+    """Store the ``flat_tables`` by season, and return the report on each upload."""
+    return store_all(flat_tables(exports, seasons), output, SeasonTable)["ingest_report"]
 
 
 def audit_exports(

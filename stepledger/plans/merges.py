@@ -29,7 +29,10 @@ class ExportScores:
     def merge(self, exports: DataFrame, seasons: DataFrame) -> None:
         """Take in parsed uploads. Unreadable, older and repeated ones change nothing."""
         arrivals = flatten.newest(flatten.nested_scores(exports, seasons))
-        self.table.upsert(newer_than_stored(arrivals, self.table))
+        if self.table.exists():
+            arrivals = materialize(arrivals, "arrivals")
+            arrivals = flatten.newer_than(arrivals, self.table.lookup(arrivals.select(PLAYER_SEASON)))
+        self.table.upsert(arrivals)
 
     def read(self) -> DataFrame:
         """One row per stored attempt."""
@@ -58,9 +61,11 @@ class BestScores:
         complete = scores.dropna(subset=["chart_id", "ex", "points"])
         order = [F.desc("points"), F.desc("ex"), F.asc_nulls_last("date_added")]
         candidates = materialize(top_rows(complete, PLAYER_CHART, order, 1).select(*self._COLUMNS), "candidates")
-        stored = self.table.lookup(candidates.select(PLAYER_CHART))
+        stored = self.table.lookup(candidates.select(PLAYER_CHART)).selectExpr(
+            *PLAYER_CHART, "points AS stored_points", "outcome"
+        )
         self.table.upsert(
-            candidates.join(stored.selectExpr(*PLAYER_CHART, "points AS stored_points", "outcome"), PLAYER_CHART, "left")
+            candidates.join(stored, PLAYER_CHART, "left")
             .where("stored_points IS NULL OR points > stored_points")
             .selectExpr(*self._COLUMNS, "IF(outcome IS NULL, 'inserted', 'updated') AS outcome")
         )
@@ -104,16 +109,3 @@ class RunningSummary:
         )
         figures = summary.with_means(self.table.read())
         return figures.select(*PLAYER_CHART, *summary.FIGURES, outcome.alias("outcome"))
-
-
-def newer_than_stored(rows: DataFrame, table: KeyedTable) -> DataFrame:
-    """The rows whose ``export_id`` beats the one that ``table`` holds for their player and season."""
-    if not table.exists():
-        return rows
-    rows = materialize(rows, "arrivals")
-    stored = table.lookup(rows.select(PLAYER_SEASON)).selectExpr(*PLAYER_SEASON, "export_id AS stored_id")
-    return (
-        rows.join(stored, PLAYER_SEASON, "left")
-        .where("stored_id IS NULL OR export_id > stored_id")
-        .select(rows.columns)
-    )

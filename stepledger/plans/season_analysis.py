@@ -7,26 +7,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepledger.operators import exports as flatten
 from stepledger.operators.best_plays import top_plays
-from stepledger.operators.cleaning import within_season
-from stepledger.operators.metrics import HEADLINE_METRICS
 from stepledger.operators.progression import on_common_axis, song_points_progression
 from stepledger.operators.summary import chart_summary
-from stepledger.rules import EXPORT_LABELS
+from stepledger.plans.export_jobs import flat_tables
 from stepledger.sources.export_files import fingerprint_export_files, read_export_files
 from stepledger.sources.store import Load, SeasonTable, store_all
 from stepledger.sources.tables import season_calendar
-from stepledger.sources.workspace import cached, materialize
 
-OUTPUTS = ("charts", "scores", "best_scores", "metrics", "top_plays", "progression", "summary")
-_FROM_EXPORTS = ("quarantine", "charts", "scores", "best_scores", "metrics")
+_DERIVED = ("top_plays", "progression", "summary")
+OUTPUTS = ("charts", "scores", "best_scores", "metrics", *_DERIVED)
+RECORDS = ("quarantine", "ingest_report")
 
 
 def run_season_analysis(
     spark: SparkSession, input_folder: str, output: str, end_dates: Mapping[str, date | None]
 ) -> DataFrame:
-    """Store ``OUTPUTS`` and a ``quarantine`` under ``output``, and return each output's row count.
+    """Store ``OUTPUTS`` and the load's ``RECORDS`` under ``output``, and return each output's row count.
 
     ``end_dates`` gives the last day that counts in each season; other seasons have no cutoff.
     Every table records which files and end dates it was built from. A run that is started again
@@ -34,27 +31,15 @@ def run_season_analysis(
     """
     cutoffs = sorted(f"{season} ends {day}" for season, day in end_dates.items() if day)
     run = Load("; ".join([fingerprint_export_files(spark, input_folder), *cutoffs]))
-    tables = {name: SeasonTable(spark, f"{output}/{name}") for name in ("quarantine", *OUTPUTS)}
+    tables = {name: SeasonTable(spark, f"{output}/{name}") for name in OUTPUTS + RECORDS}
     missing = {name for name, table in tables.items() if not table.has(run)}
 
     def finish(results: dict[str, DataFrame]) -> None:
         wanted = {name: rows for name, rows in results.items() if name in missing}
         store_all(wanted, output, SeasonTable, run)
 
-    if missing.intersection(_FROM_EXPORTS):
-        seasons = season_calendar(spark, end_dates)
-        parsed = materialize(read_export_files(spark, input_folder), "parsed-exports")
-        with cached(flatten.current(parsed)) as used:
-            finish(
-                {
-                    "quarantine": flatten.unreadable(parsed),
-                    "charts": flatten.chart_rows(used),
-                    "scores": within_season(flatten.scores(used), seasons),
-                    "best_scores": within_season(flatten.best_scores(used), seasons),
-                    "metrics": flatten.totals(used, seasons).select(*EXPORT_LABELS, *HEADLINE_METRICS),
-                }
-            )
-
+    if missing.difference(_DERIVED):
+        finish(flat_tables(read_export_files(spark, input_folder), season_calendar(spark, end_dates)))
     charts = tables["charts"].read().where("is_first_listing")
     scores = tables["scores"].read()
     finish(

@@ -18,6 +18,12 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Throughput before pause times. Huge pages exist only on Linux, hence the first option.
+_LOCAL_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC "
+    "-XX:InitialRAMPercentage=6 -XX:MetaspaceSize=256m"
+)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on the master that ``spark-submit`` was given."""
@@ -31,6 +37,8 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": _LOCAL_JVM,
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),

@@ -24,6 +24,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def contains(self, name: str) -> bool:
+        """Whether ``name`` exists directly inside the folder."""
+        return self._system.exists(self._new_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._new_path(self._path, name))

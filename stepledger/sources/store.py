@@ -8,6 +8,7 @@ newest commit and never see half a write. Nothing is deleted. A table takes one
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -119,7 +120,7 @@ class StoredTable:
             "parts": [*base["parts"], {"folder": folder, **notes}],
             "loads": loads,
         }
-        self._commits.create_text(f"{version:010d}.json", json.dumps(commit))
+        self._commits.create_text(_commit_name(version), json.dumps(commit))
 
 
 class SeasonTable(StoredTable):
@@ -221,13 +222,26 @@ def store_all(
         writes = {}
         for name, rows in tables.items():
             table = kind(rows.sparkSession, f"{folder}/{name}")
-            writes[name] = pool.submit(inheritable_thread_target(table.spark)(table.replace), rows, load)
+            in_same_job_group = inheritable_thread_target(table.spark)
+            writes[name] = pool.submit(in_same_job_group(table.replace), rows, load)
         return {name: write.result() for name, write in writes.items()}
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _newest_commit(commits: Folder) -> dict:
-    names = [name for name in commits.names() if name.endswith(".json")]
-    return json.loads(commits.read_text(names[-1])) if names else {}
+    """Versions have no gaps, so a binary search avoids listing a long-running stream's commits."""
+
+    def is_free(version: int) -> bool:
+        return not commits.contains(_commit_name(version))
+
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    newest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
+    return json.loads(commits.read_text(_commit_name(newest))) if newest else {}
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -16,7 +16,7 @@ class LivePlayerActivity(LiveTable):
 
     key = PLAYER_SEASON
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         days = F.collect_set("score_date")
         undated_session = (F.count("*") > F.count("score_date")).cast("bigint")
         return stream.groupBy(*self.key).agg(
@@ -35,7 +35,7 @@ class LiveLevelActivity(LiveTable):
 
     key = ("tournament_year", "score_date", "level")
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         due = play_time(F.col("date_added")) + F.expr("INTERVAL 1 HOUR")
         return (
             stream.where("score_date IS NOT NULL")

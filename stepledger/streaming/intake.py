@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from stepledger.operators import exports as flatten
 from stepledger.operators.cleaning import ATTEMPT_COLUMNS
-from stepledger.plans.merges import newer_than_stored
 from stepledger.rules import PLAYER_SEASON
 from stepledger.sources.store import Load, StoredTable
-from stepledger.sources.workspace import cached
 from stepledger.streaming.live_table import LiveTable
 
 
@@ -16,16 +14,16 @@ class LiveDistinctAttempts(LiveTable):
     """Every attempt of the raw feed once, however much later it is resent.
 
     ``dropDuplicates`` would shuffle every copy of an attempt to one task. An aggregate combines
-    them before the shuffle, and an attempt is new while it has been seen in one batch only. The
-    state keeps every attempt for good, so run this on the RocksDB state store.
+    them before the shuffle, and an attempt is new while it has been seen in one batch only. A
+    resend has no deadline, so the state keeps every attempt for good.
     """
 
     key = ATTEMPT_COLUMNS
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path)
+    def open(self, spark: SparkSession, path: str) -> StoredTable:
+        return StoredTable(spark, path)
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             stream.withColumn("batch_time", F.current_timestamp())
             .groupBy(*self.key)
@@ -53,9 +51,14 @@ class LiveExportTotals(LiveTable):
         totals = flatten.newest(flatten.totals(batch, self.seasons)).select(
             *PLAYER_SEASON, "export_id", "submission_count", "total_points", "song_points"
         )
-        return newer_than_stored(totals, self.table)
+        if not self.table.exists():
+            return totals
+        return flatten.newer_than(totals, self.table.lookup(batch.select(PLAYER_SEASON).distinct()))
 
     def publish(self, batch: DataFrame, load: Load) -> None:
-        with cached(batch):
+        batch.persist()
+        try:
             self.quarantine.append(flatten.unreadable(batch), load)
             super().publish(batch, load)
+        finally:
+            batch.unpersist()

@@ -1,20 +1,30 @@
 """What all streaming jobs share: a stored table that takes each batch exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stepledger.sources.store import KeyedTable, Load
+from stepledger.sources.store import KeyedTable, Load, StoredTable
+
+# State grows with the players and the attempts, and Spark's default store holds it all on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class LiveTable:
     """A stored table that follows a stream.
 
-    A job keeps its state in one of two places. ``aggregate`` leaves it to Spark's state store,
-    which suits sums and counts. ``changes`` merges each batch with the table's own rows, which
-    suits top lists: they have no built-in aggregate, and a state function would get all of a hot
-    key's rows in one task.
+    A job keeps its state in one of two places. An aggregate in ``prepare`` leaves it to Spark's
+    state store, which suits sums and counts. ``changes`` merges each batch with the table's own
+    rows, which suits top lists: they have no built-in aggregate, and a state function would get all
+    of a hot key's rows in one task.
 
     The batch number is committed together with the rows, so a batch that Spark repeats after a
     stop is not applied twice. The stream's checkpoint lies inside the table's folder, since
@@ -24,25 +34,26 @@ class LiveTable:
     key: Sequence[str]
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, self.key)
+        self.table = self.open(spark, path)
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following ``stream``: once ``every`` interval, or else until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.aggregate(stream)
+        writer = (
+            self.prepare(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self._take)
             .option("checkpointLocation", f"{self.table.path}/stream")
             .trigger(**trigger)
-            .start()
         )
+        with _defaults(stream.sparkSession, _STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that ``stream`` has by now, which may be nothing, and return the table."""
         self.follow(stream).awaitTermination()
         if not self.table.exists():
-            nothing = stream.sparkSession.createDataFrame([], self.aggregate(stream).schema)
+            nothing = stream.sparkSession.createDataFrame([], self.prepare(stream).schema)
             self.publish(nothing, Load("start"))
         return self.read()
 
@@ -50,7 +61,11 @@ class LiveTable:
         """The result as of the last complete batch."""
         return self.table.read()
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def open(self, spark: SparkSession, path: str) -> StoredTable:
+        """The table that the batches go to."""
+        return KeyedTable(spark, path, self.key)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
         """The stream whose batches are passed to ``changes``."""
         return stream
 
@@ -69,3 +84,16 @@ class LiveTable:
             batch.write.format("noop").mode("append").save()
         else:
             self.publish(batch, load)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open, just while a starting query copies them."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

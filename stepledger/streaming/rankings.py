@@ -25,7 +25,7 @@ class LiveSongPoints(LiveTable):
         super().__init__(spark, path)
         self.limit = limit
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*PLAYER_CHART, "points")
 
     def changes(self, batch: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ class LiveProgression(LiveTable):
         super().__init__(spark, path)
         self.limit = limit
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("score_date IS NOT NULL").select(*PLAYER_CHART, "score_date", "points")
 
     def changes(self, batch: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ class LiveChartLeaderboards(LiveTable):
         super().__init__(spark, path)
         self.places = places
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("score_date IS NOT NULL").select(*PLAYER_CHART, "ex", "date_added")
 
     def changes(self, batch: DataFrame) -> DataFrame:

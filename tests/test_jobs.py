@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from stepledger.plans import export_jobs, feed_jobs
-from stepledger.plans.season_analysis import OUTPUTS, run_season_analysis
+from stepledger.plans.season_analysis import OUTPUTS, RECORDS, run_season_analysis
 from stepledger.queries.inputs import Competition
 from stepledger.sources.export_files import write_export_files
 from stepledger.sources.store import open_table
@@ -108,7 +108,7 @@ def test_a_stopped_analysis_finishes_only_what_is_missing(
     run_season_analysis(spark, export_folder, f"{output}-unbroken", SEASON_ENDS)
 
     assert {name: stored(name).folders() for name in finished} == finished
-    for name in ("quarantine", *OUTPUTS):
+    for name in OUTPUTS + RECORDS:
         assert rows(stored(name).read()) == rows(stored(name, f"{output}-unbroken").read())
 
 

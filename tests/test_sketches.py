@@ -6,6 +6,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stepledger.operators import sketches
 from stepledger.queries import audience
@@ -36,7 +37,7 @@ def test_active_players_are_within_five_percent(spark, folders, tables):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
 
 
-def test_repeated_rows_do_not_change_the_estimates_of_a_large_season(spark):
+def test_repeats_and_row_order_do_not_change_the_estimates_of_a_large_season(spark):
     scores = spark.range(200_000).selectExpr(
         "id AS player_id", "'2024' AS tournament_year", "DATE'2024-04-01' + int(id % 8) AS score_date"
     )
@@ -46,6 +47,8 @@ def test_repeated_rows_do_not_change_the_estimates_of_a_large_season(spark):
 
     assert once[-1][1:] == pytest.approx((25_000, 175_000, 200_000), rel=0.03)
     assert rows(sketches.active_players(scores.union(scores)), *columns) == once
+    assert rows(sketches.active_players(scores.orderBy(F.rand(1)).coalesce(1)), *columns) == once
+    assert rows(sketches.active_players(scores.repartition(64)), *columns) == once
 
 
 @pytest.mark.parametrize("tables", ["medium", "awkward"])
