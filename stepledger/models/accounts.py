@@ -43,7 +43,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     ends when every component is a star around its lowest id.
     """
     while True:
-        links = materialize(_contract_batches(links).distinct(), "links")
+        links = materialize(_collapse_batches(links).distinct(), "links")
         if _is_stars(links):
             members = links.selectExpr("high AS player_id", "low AS group_id")
             return members.union(links.selectExpr("low AS player_id", "low AS group_id").distinct())
@@ -74,10 +74,10 @@ def _is_stars(links: DataFrame) -> bool:
     return ends.groupBy("account").agg(tangled.alias("tangled")).where("tangled").isEmpty()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _collapse_batches(links: DataFrame) -> DataFrame:
     """Turn the links within each Arrow batch into stars, which saves passes without a shuffle."""
 
-    def contract(batches):
+    def collapse(batches):
         for batch in batches:
             ends = np.concatenate([batch["high"].to_numpy(), batch["low"].to_numpy()])
             accounts, numbers = np.unique(ends, return_inverse=True)
@@ -91,4 +91,4 @@ def _contract_batches(links: DataFrame) -> DataFrame:
             members = root != np.arange(len(accounts))
             yield pa.record_batch({"high": accounts[members], "low": accounts[root[members]]})
 
-    return links.mapInArrow(contract, "high BIGINT, low BIGINT")
+    return links.mapInArrow(collapse, "high BIGINT, low BIGINT")

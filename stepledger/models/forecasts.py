@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepledger.rules import COUNTING_CHARTS, PLAYER_CHART, PLAYER_SEASON
@@ -34,7 +34,7 @@ def forecast_song_points(
     """Forecast the final song points of everyone who has played ``season`` by ``day``.
 
     Earlier seasons are cut at the same date of their own year, and a linear model learns how much
-    their players still gained. ``final_sp`` is there to judge the forecast by and does not feed it.
+    their players still gained. ``final_sp`` is there to measure the forecast by and does not feed it.
     Without earlier seasons the forecast is the current standing.
     """
     progress = materialize(_early_progress(scores, season, day, limit), "early-progress")
@@ -98,10 +98,11 @@ def _early_progress(scores: DataFrame, season: str, day: date, limit: int) -> Da
     year, played = F.col("tournament_year"), F.col("score_date")
     counterpart = F.add_months(F.lit(day), 12 * (F.year(played) - day.year))
     early = played <= F.when(year == season, F.lit(day)).otherwise(counterpart)
-    # One bit for each of 64 days, so that a player's days can be counted in the same aggregates.
+    # One bit per day lets the same two aggregates count a player's days. Days 64 apart share a bit,
+    # which is close enough for a feature.
     day_bit = F.expr("shiftleft(1L, pmod(unix_date(score_date), 64))")
 
-    def counting(points: str):
+    def counting(points: str) -> Column:
         place = F.row_number().over(Window.partitionBy(PLAYER_SEASON).orderBy(F.desc(points)))
         return F.when(place <= limit, F.col(points))
 

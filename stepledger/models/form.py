@@ -88,7 +88,7 @@ def unusual_plays(
     Form is the player's median at the chart's level, and the spread comes from their upper quartile,
     so failed plays and a few faked ones move neither. An attempt and its resends are one row, with
     their number in ``copies``. With fewer than ``min_plays`` plays at a level, the nearest easier
-    level that has them stands in as ``form_level``; without one there is nothing to judge by.
+    level that has them stands in as ``form_level``; without one there is nothing to compare with.
     """
     keys = [*PLAYER_SEASON, "level"]
     attempt = [*PLAYER_CHART, "level", "date_added", "ex", "points"]

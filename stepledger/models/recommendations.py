@@ -3,70 +3,70 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepledger.functions.arrays import evaluate_once
 from stepledger.operators.catalog import chart_attributes
 from stepledger.operators.ordering import top_rows
 from stepledger.rules import PLAYER_CHART, PLAYER_SEASON, SEASON_CHART
 from stepledger.sources.workspace import materialize
 
-# A little taste for every level and half a player for every chart, so that nothing scores zero.
-_BASE_TASTE = 0.001
-_BASE_PLAYERS = 0.5
+# How many levels a player typically strays from their usual one.
+_LEVEL_SPREAD = 1.5
+# A little taste for every level and some interest in every chart, so that nothing scores zero.
+_BASE_TASTE = 1e-6
+_BASE_INTEREST = 0.5
 
 
 class ChartRecommender:
-    """Recommends catalogue charts that are missing from a player's ``history`` of attempts."""
+    """Recommends catalogue charts that are missing from a player's ``history`` of attempts.
+
+    A player's interest in a chart is the square root of the days they played it on: coming back
+    counts, but one busy account cannot outweigh a crowd.
+    """
 
     def __init__(self, history: DataFrame, charts: DataFrame):
         catalog = chart_attributes(charts, "level")
         self._players = materialize(
             history.join(catalog, SEASON_CHART)
-            .select(*PLAYER_CHART, "level")
+            .select(*PLAYER_CHART, "level", "score_date")
             .distinct()
+            .repartition(*PLAYER_SEASON)
+            .groupBy(*PLAYER_CHART, "level")
+            .agg(F.sqrt(F.count("*")).alias("interest"))
             .groupBy(PLAYER_SEASON)
-            .agg(F.collect_list("chart_id").alias("played"), F.collect_list("level").alias("levels")),
+            .agg(F.collect_list(F.struct("chart_id", "interest")).alias("played"), F.avg("level").alias("usual_level")),
             "played-charts",
         )
         audiences = (
-            self._players.select("tournament_year", F.explode("played").alias("chart_id"))
+            self._players.select("tournament_year", F.inline("played"))
             .groupBy(SEASON_CHART)
-            .agg(F.count("*").alias("players"))
+            .agg(F.count("*").alias("players"), F.sum("interest").alias("interest"))
         )
-        weight = F.col("players") + _BASE_PLAYERS
+        weight = F.col("interest") + _BASE_INTEREST
         self._charts = materialize(
             catalog.join(audiences, SEASON_CHART, "left")
-            .fillna(0, ["players"])
+            .fillna(0, ["players", "interest"])
             .withColumn("share", weight / F.sum(weight).over(Window.partitionBy("tournament_year", "level"))),
             "chart-audiences",
         )
 
     def recommend(self, count: int = 10) -> DataFrame:
-        """Rank by the player's taste for the level times the chart's share of that level's plays.
-
-        A played chart adds to the taste for its own level and, along a bell curve, those beside it.
-        """
-
-        def add_chart(taste: Column, level: Column) -> Column:
-            distance = (level - F.col("level")).cast("double")
-            return taste + F.coalesce(F.exp(distance * distance / -2), F.lit(0.0))
-
-        return self._best(F.aggregate(F.sort_array("levels"), F.lit(_BASE_TASTE), add_chart), "share", count)
+        """Rank by a bell curve around the player's usual level, times the chart's share of its level."""
+        distance = (F.col("level") - F.col("usual_level")) / _LEVEL_SPREAD
+        taste = F.coalesce(F.exp(distance * distance / -2), F.lit(0.0)) + _BASE_TASTE
+        return self._best(["tournament_year", "level"], "share", taste, count)
 
     def most_popular(self, count: int = 10) -> DataFrame:
         """The baseline: rank by the number of players alone."""
-        return self._best(F.lit(1), "players", count, by_level=False)
+        return self._best(["tournament_year"], "players", F.lit(1), count)
 
-    def _best(self, taste: Column, appeal: str, count: int, *, by_level: bool = True) -> DataFrame:
+    def _best(self, ladder_key: list[str], appeal: str, taste: Column, count: int) -> DataFrame:
         """A ladder's order is the same for everyone, so only its first few untried charts can win."""
-        ladders = self._charts.groupBy("tournament_year", *(["level"] if by_level else [])).agg(
-            F.expr("sort_array(collect_list(struct(-players, chart_id))).chart_id AS ladder")
-        )
-        untried = F.array_except(F.slice("ladder", 1, F.size("played") + count), "played")
+        rungs = F.sort_array(F.collect_list(F.struct(-F.col(appeal), "chart_id")))
+        ladders = self._charts.groupBy(ladder_key).agg(rungs["chart_id"].alias("ladder"))
+        untried = F.array_except(F.slice("ladder", 1, F.size("played") + count), "played.chart_id")
         candidates = (
             self._players.join(ladders, "tournament_year")
-            .withColumn("first_few", evaluate_once(F.slice(untried, 1, count)))
             .withColumn("taste", taste)
-            .select(*PLAYER_SEASON, "taste", F.explode("first_few").alias("chart_id"))
+            .select(*PLAYER_SEASON, "taste", F.explode(F.slice(untried, 1, count)).alias("chart_id"))
             .join(self._charts, SEASON_CHART)
         )
         best = top_rows(candidates, PLAYER_SEASON, [F.desc(F.col("taste") * F.col(appeal)), "chart_id"], count)

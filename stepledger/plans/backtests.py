@@ -1,4 +1,4 @@
-"""Jobs that judge a model on rows it has not seen."""
+"""Jobs that measure a model on rows it has not seen."""
 
 import logging
 from datetime import date

@@ -67,8 +67,8 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     scores = Competition(spark, data_dir).scores
     stored = RunningSummary(spark, scratch_folder(spark, "running-summary"))
     is_first = F.col("received_at") < F.lit(SECOND_FEED_LOAD).cast("timestamp_ntz")
-    stored.merge(scores.where(is_first), Load("feed", 1))
-    stored.merge(scores.where(~is_first), Load("feed", 2))
+    stored.merge(scores.where(is_first), Load(f"received before {SECOND_FEED_LOAD}"))
+    stored.merge(scores.where(~is_first), Load(f"received since {SECOND_FEED_LOAD}"))
     return stored.read()
 
 

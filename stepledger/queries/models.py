@@ -1,4 +1,4 @@
-"""The fitted models. Predictions are made for rows held out of training, so they can be judged."""
+"""The fitted models. Predictions are made for rows held out of training, so they can be checked."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

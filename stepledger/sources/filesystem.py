@@ -28,6 +28,10 @@ class Folder:
         """Whether ``name`` exists directly inside the folder."""
         return self._system.exists(self._new_path(self._path, name))
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the Spark application ends."""
+        self._system.deleteOnExit(self._path)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._new_path(self._path, name))

@@ -153,10 +153,12 @@ class SeasonTable(StoredTable):
 class KeyedTable(StoredTable):
     """A table with one row per key, where an upsert writes only the rows that change.
 
-    Null is an ordinary key value. After ``max_parts`` writes the table is rewritten as one part,
-    which keeps reads cheap.
+    The key includes the season. In its other columns, null is an ordinary value. After
+    ``max_parts`` writes the table is rewritten as one part, which keeps reads cheap.
     """
 
+    partition_by = ("tournament_year",)
+
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_parts: int = 16):
         super().__init__(spark, path)
         self.key = list(key)
@@ -170,8 +172,13 @@ class KeyedTable(StoredTable):
         return _match(base, changed_keys, "left_anti").unionByName(self._newest(changes))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows that match ``keys``, which holds some or all of the key columns."""
-        return self._newest(self._parts(), keys)
+        """The rows that match ``keys``, which holds the season and any other key columns.
+
+        Only the files of those seasons are read. Pass stored or persisted keys: they are used
+        twice, and with their size known Spark can broadcast them instead of shuffling the table.
+        """
+        seasons = keys.agg(F.collect_set("tournament_year")).first()[0]
+        return self._newest([part.where(F.col("tournament_year").isin(seasons)) for part in self._parts()], keys)
 
     def upsert(self, rows: DataFrame, load: Load | None = None) -> None:
         """Insert or replace ``rows``, one per key, unless ``load`` was applied before."""

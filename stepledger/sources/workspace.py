@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stepledger.sources.filesystem import Folder
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under the shared folder that ``spark.checkpoint.dir`` points to."""
@@ -15,11 +17,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage, and later readers get column pruning and the true size of the data, so
-    Spark broadcasts it only while it really is small.
+    Spark broadcasts it only while it really is small. The table is written to a new folder of its
+    own, which is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder)
+    Folder(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -7,7 +7,7 @@ from stepledger.operators import exports as flatten
 from stepledger.operators.cleaning import ATTEMPT_COLUMNS
 from stepledger.rules import PLAYER_SEASON
 from stepledger.sources.store import Load, StoredTable
-from stepledger.streaming.live_table import LiveTable
+from stepledger.streaming.live_table import LiveTable, MergingTable, persisted
 
 
 class LiveDistinctAttempts(LiveTable):
@@ -34,31 +34,26 @@ class LiveDistinctAttempts(LiveTable):
         self.table.append(batch.where("is_new").drop("is_new"), load)
 
 
-class LiveExportTotals(LiveTable):
+class LiveExportTotals(MergingTable):
     """Each player's season totals from their newest readable export, from a stream of exports.
 
     Unreadable uploads are appended to ``quarantine``.
     """
 
-    key = PLAYER_SEASON
+    key = merged_by = PLAYER_SEASON
 
     def __init__(self, spark: SparkSession, path: str, seasons: DataFrame):
         super().__init__(spark, path)
         self.seasons = seasons
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
 
-    def changes(self, batch: DataFrame) -> DataFrame:
+    def changes(self, batch: DataFrame, stored: DataFrame | None) -> DataFrame:
         totals = flatten.newest(flatten.totals(batch, self.seasons)).select(
             *PLAYER_SEASON, "export_id", "submission_count", "total_points", "song_points"
         )
-        if not self.table.exists():
-            return totals
-        return flatten.newer_than(totals, self.table.lookup(batch.select(PLAYER_SEASON).distinct()))
+        return totals if stored is None else flatten.newer_than(totals, stored)
 
     def publish(self, batch: DataFrame, load: Load) -> None:
-        batch.persist()
-        try:
+        with persisted(batch):
             self.quarantine.append(flatten.unreadable(batch), load)
             super().publish(batch, load)
-        finally:
-            batch.unpersist()

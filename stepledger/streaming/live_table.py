@@ -1,5 +1,6 @@
 """What all streaming jobs share: a stored table that takes each batch exactly once."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -19,12 +20,7 @@ _STATE_ON_DISK = {
 
 
 class LiveTable:
-    """A stored table that follows a stream.
-
-    A job keeps its state in one of two places. An aggregate in ``prepare`` leaves it to Spark's
-    state store, which suits sums and counts. ``changes`` merges each batch with the table's own
-    rows, which suits top lists: they have no built-in aggregate, and a state function would get all
-    of a hot key's rows in one task.
+    """A stored table that takes the changed rows of a streaming aggregate after each batch.
 
     The batch number is committed together with the rows, so a batch that Spark repeats after a
     stop is not applied twice. The stream's checkpoint lies inside the table's folder, since
@@ -66,16 +62,12 @@ class LiveTable:
         return KeyedTable(spark, path, self.key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The stream whose batches are passed to ``changes``."""
+        """The stream whose batches are published."""
         return stream
 
-    def changes(self, batch: DataFrame) -> DataFrame:
-        """The table rows that a batch inserts or replaces."""
-        return batch
-
     def publish(self, batch: DataFrame, load: Load) -> None:
         """Commit one batch."""
-        self.table.upsert(self.changes(batch), load)
+        self.table.upsert(batch, load)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         load = Load("stream", batch_id)
@@ -86,6 +78,36 @@ class LiveTable:
             self.publish(batch, load)
 
 
+class MergingTable(LiveTable, ABC):
+    """A live table that is its own state: each batch is merged with the stored rows it touches.
+
+    This suits top lists. They have no built-in aggregate, and a state function would get all of a
+    hot key's rows in one task.
+    """
+
+    merged_by: Sequence[str]
+
+    @abstractmethod
+    def changes(self, batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """The rows to upsert, given the stored rows that share ``merged_by`` with the batch."""
+
+    def publish(self, batch: DataFrame, load: Load) -> None:
+        if not self.table.exists():
+            self.table.upsert(self.changes(batch, None), load)
+            return
+        with persisted(batch.select(*self.merged_by).distinct()) as touched:
+            self.table.upsert(self.changes(batch, self.table.lookup(touched)), load)
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a batch. Lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves open, just while a starting query copies them."""

@@ -13,13 +13,13 @@ from stepledger.operators.leaderboards import chart_leaders
 from stepledger.operators.progression import running_top_lists
 from stepledger.operators.snapshots import best_points, counting_charts
 from stepledger.rules import BOARD_PLACES, COUNTING_CHARTS, PLAYER_CHART, PLAYER_SEASON, SEASON_CHART
-from stepledger.streaming.live_table import LiveTable
+from stepledger.streaming.live_table import MergingTable
 
 
-class LiveSongPoints(LiveTable):
+class LiveSongPoints(MergingTable):
     """Each player's song points and the number of charts that make them up."""
 
-    key = PLAYER_SEASON
+    key = merged_by = PLAYER_SEASON
 
     def __init__(self, spark: SparkSession, path: str, limit: int = COUNTING_CHARTS):
         super().__init__(spark, path)
@@ -28,9 +28,8 @@ class LiveSongPoints(LiveTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*PLAYER_CHART, "points")
 
-    def changes(self, batch: DataFrame) -> DataFrame:
-        if self.table.exists():
-            stored = self.table.lookup(batch.select(PLAYER_SEASON).distinct())
+    def changes(self, batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+        if stored is not None:
             batch = batch.unionByName(stored.select(*PLAYER_SEASON, F.inline("listed")))
         return (
             counting_charts(best_points(batch), self.limit)
@@ -46,13 +45,14 @@ class LiveSongPoints(LiveTable):
         return self.table.read().drop("listed")
 
 
-class LiveProgression(LiveTable):
+class LiveProgression(MergingTable):
     """Each player's song points per play day. A late play corrects its day and all later ones.
 
     Every stored day also lists the new bests that were set on it, from which the series can be redone.
     """
 
     key = (*PLAYER_SEASON, "date_played")
+    merged_by = PLAYER_SEASON
 
     def __init__(self, spark: SparkSession, path: str, limit: int = COUNTING_CHARTS):
         super().__init__(spark, path)
@@ -61,13 +61,13 @@ class LiveProgression(LiveTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("score_date IS NOT NULL").select(*PLAYER_CHART, "score_date", "points")
 
-    def changes(self, batch: DataFrame) -> DataFrame:
+    def changes(self, batch: DataFrame, stored: DataFrame | None) -> DataFrame:
         rows = batch.selectExpr("*", "bigint(NULL) AS stored_points", "bigint(NULL) AS stored_sp")
-        if self.table.exists():
-            stored = self.table.lookup(batch.select(PLAYER_SEASON).distinct()).selectExpr(
+        if stored is not None:
+            earlier = stored.selectExpr(
                 *PLAYER_SEASON, "date_played AS score_date", "running_sp AS stored_sp", "inline_outer(new_bests)"
             )
-            rows = rows.unionByName(stored.withColumn("stored_points", F.col("points")))
+            rows = rows.unionByName(earlier.withColumn("stored_points", F.col("points")))
         daily = rows.groupBy(*PLAYER_CHART, "score_date").agg(
             *[F.max(name).alias(name) for name in ("points", "stored_points", "stored_sp")]
         )
@@ -89,10 +89,10 @@ class LiveProgression(LiveTable):
         return self.table.read().drop("new_bests")
 
 
-class LiveChartLeaderboards(LiveTable):
+class LiveChartLeaderboards(MergingTable):
     """The most accurate players on every chart."""
 
-    key = SEASON_CHART
+    key = merged_by = SEASON_CHART
 
     def __init__(self, spark: SparkSession, path: str, places: int = BOARD_PLACES):
         super().__init__(spark, path)
@@ -101,9 +101,8 @@ class LiveChartLeaderboards(LiveTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("score_date IS NOT NULL").select(*PLAYER_CHART, "ex", "date_added")
 
-    def changes(self, batch: DataFrame) -> DataFrame:
-        if self.table.exists():
-            stored = self.table.lookup(batch.select(SEASON_CHART).distinct())
+    def changes(self, batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+        if stored is not None:
             batch = batch.unionByName(stored.select(*SEASON_CHART, F.inline("board")).drop("place"))
         mark = F.struct("place", "player_id", "ex", "date_added")
         leaders = chart_leaders(batch, self.places)

@@ -58,7 +58,9 @@ def test_ratings_of_a_catalogue_too_large_to_solve_directly(spark):
     assert_same_rows(rows(ratings.skill_and_difficulty(scores, direct_solve_charts=8)), ridge_ratings(best))
 
 
-@pytest.mark.parametrize(("tables", "block_players", "share"), [("awkward", 2048, 1), ("small", 2048, 1), ("medium", 24, 0.8)])
+@pytest.mark.parametrize(
+    ("tables", "block_players", "share"), [("awkward", 2048, 1), ("small", 2048, 1), ("medium", 24, 0.8)]
+)
 def test_rivals_are_exactly_measured_and_nearly_the_best(spark, folders, tables, block_players, share):
     sets = defaultdict(dict)
     statement = "SELECT tournament_year, player_id, list(chart_id) FROM best GROUP BY ALL HAVING count(*) >= 10"
@@ -283,7 +285,8 @@ def test_only_plays_far_above_the_players_own_form_are_unusual(spark):
 
     # Made-up cheating: near-perfect plays by a weak player, one resent often, one on a harder level.
     faked = [attempt(1, ex=9990, day="2024-04-02")] * 30 + [attempt(1, chart=2, ex=9900)]
-    honest = [attempt(1, ex=8500), attempt(1, ex=1000), attempt(1, chart=3, ex=9990), attempt(2, ex=9950), attempt(3, ex=10_000)]
+    honest = [attempt(1, ex=8500), attempt(1, ex=1000), attempt(1, chart=3, ex=9990)]
+    honest += [attempt(2, ex=9950), attempt(3, ex=10_000)]
     scores = scores_of(spark, session(1, 8000) + session(2, 9700) + faked + honest)
     charts = table(spark, "chart_catalog", [chart(1, 10), chart(2, 14), chart(3, 7)])
 

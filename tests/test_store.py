@@ -73,20 +73,34 @@ def test_season_labels_come_back_unchanged(spark, output, pairs):
     assert rows(SeasonTable(spark, output).replace(labelled)) == rows(labelled)
 
 
-def test_upserts_behave_like_a_dict_across_compactions(spark, output, pairs):
-    table = KeyedTable(spark, output, ["tournament_year"], max_parts=3)
+def test_upserts_behave_like_a_dict_across_compactions(spark, output):
+    def named(values):
+        listed = [("2024", name, number) for name, number in values.items()]
+        return spark.createDataFrame(listed, "tournament_year STRING, name STRING, n LONG")
+
+    table = KeyedTable(spark, output, ["tournament_year", "name"], max_parts=3)
     expected = {}
     for number, keys in enumerate(["ab", ["b", None], "", [None, "c"], "a", "cd"]):
         changes = dict.fromkeys(keys, number)
-        table.upsert(pairs(*changes.items()), Load("feed", number))
-        table.upsert(pairs(("a", -1)), Load("feed", number))
+        table.upsert(named(changes), Load("feed", number))
+        table.upsert(named({"a": -1}), Load("feed", number))
         expected.update(changes)
 
-        assert rows(table.read()) == rows(pairs(*expected.items()))
+        assert rows(table.read()) == rows(named(expected))
         assert len(table.folders()) <= 3
 
-    wanted = pairs((None, 0), ("c", 0), ("c", 0), ("z", 0)).drop("n")
-    assert rows(table.lookup(wanted)) == [(None, 3), ("c", 5)]
+    wanted = named({None: 0, "c": 0, "z": 0}).drop("n")
+    assert rows(table.lookup(wanted.union(wanted)), "name", "n") == [(None, 3), ("c", 5)]
+
+
+def test_a_lookup_opens_no_file_of_another_season(spark, output, pairs):
+    table = KeyedTable(spark, output, ["tournament_year", "n"])
+    table.upsert(pairs(("2023", 1), ("2024", 1)))
+    # Deliberately ruin the earlier season's files, so that reading one would fail.
+    for file in Path(output).rglob("tournament_year=2023/*.parquet"):
+        file.write_text("not Parquet")
+
+    assert rows(table.lookup(pairs(("2024", 1), ("2024", 2)))) == [("2024", 1)]
 
 
 def test_a_table_opens_as_its_own_kind_and_as_no_other(spark, output, pairs):
