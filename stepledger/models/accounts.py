@@ -75,7 +75,11 @@ def _is_stars(links: DataFrame) -> bool:
 
 
 def _collapse_batches(links: DataFrame) -> DataFrame:
-    """Turn the links within each Arrow batch into stars, which saves passes without a shuffle."""
+    """Turn the links within each Arrow batch into stars, which saves passes without a shuffle.
+
+    The stars depend on how the batches fall. Sorting makes a recomputed task give the same ones,
+    or else links could be lost between the two attempts.
+    """
 
     def collapse(batches):
         for batch in batches:
@@ -91,4 +95,4 @@ def _collapse_batches(links: DataFrame) -> DataFrame:
             members = root != np.arange(len(accounts))
             yield pa.record_batch({"high": accounts[members], "low": accounts[root[members]]})
 
-    return links.mapInArrow(collapse, "high BIGINT, low BIGINT")
+    return links.sortWithinPartitions("low", "high").mapInArrow(collapse, "high BIGINT, low BIGINT")

@@ -19,7 +19,8 @@ class ChartRecommender:
     """Recommends catalogue charts that are missing from a player's ``history`` of attempts.
 
     A player's interest in a chart is the square root of the days they played it on: coming back
-    counts, but one busy account cannot outweigh a crowd.
+    counts, but one busy account cannot outweigh a crowd. It is summed as a decimal, so that the
+    order of the rows cannot decide a tie.
     """
 
     def __init__(self, history: DataFrame, charts: DataFrame):
@@ -30,7 +31,7 @@ class ChartRecommender:
             .distinct()
             .repartition(*PLAYER_SEASON)
             .groupBy(*PLAYER_CHART, "level")
-            .agg(F.sqrt(F.count("*")).alias("interest"))
+            .agg(F.sqrt(F.count("*")).cast("decimal(8, 2)").alias("interest"))
             .groupBy(PLAYER_SEASON)
             .agg(F.collect_list(F.struct("chart_id", "interest")).alias("played"), F.avg("level").alias("usual_level")),
             "played-charts",

@@ -25,7 +25,8 @@ def player_segments(
             F.count("*").alias("charts_played"),
             F.avg("level").alias("avg_level"),
             mean_ex(F.col("ex")).alias("avg_ex"),
-        ),
+        )
+        .sortWithinPartitions(*PLAYER_SEASON),
         "player-profiles",
     )
     moments = [F.struct(F.avg(F.expr(name)), F.stddev_pop(F.expr(name))) for name in _FEATURES]

@@ -189,6 +189,14 @@ def test_the_forecast_does_not_see_the_rest_of_the_season(spark, folders):
     assert all(early == predicted for _, early, predicted in forecast(scores.where("tournament_year = '2024'")))
 
 
+def test_one_earlier_player_is_enough_to_forecast_from(spark):
+    earlier = [attempt(1, 1, "2023-04-01", season="2023"), attempt(1, 2, "2023-05-01", 50, season="2023")]
+
+    forecast = forecasts.forecast_song_points(scores_of(spark, [*earlier, attempt(2)]), "2024", AS_OF)
+
+    assert rows(forecast) == [(2, 100, 100, 150.0)]
+
+
 def test_returners_get_the_higher_probabilities(spark, folders):
     outcomes = sql(
         folders["medium"],
@@ -236,6 +244,17 @@ def test_recommendations_beat_the_most_popular_charts(spark, folders, tables):
     assert len(pairs & later) >= 1.3 * len(baseline & later)
 
 
+def test_neither_later_plays_nor_row_order_move_recommendations(spark, folders, output):
+    data = Competition(spark, folders["small"])
+    season = data.scores.where("tournament_year = '2024'")
+    reordered_history = season.where(F.col("score_date") <= AS_OF).repartition(7)
+
+    def recommend(seen):
+        return rows(backtests.backtest_recommendations(seen, data.charts, AS_OF, output))
+
+    assert recommend(season) == recommend(reordered_history)
+
+
 def test_a_short_catalogue_is_recommended_whole_with_near_levels_first(spark):
     charts = table(spark, "chart_catalog", [chart(1, 7), chart(2, 15), chart(3, None), chart(4, 8)])
     history = scores_of(spark, [attempt(1, 1), attempt(2, 99), *(attempt(3, n) for n in range(1, 5))])
