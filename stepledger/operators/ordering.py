@@ -48,7 +48,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, band_bits: int =
 
 
 def with_predecessor(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, band_bits: int = 16
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, band_bits: int = 10
 ) -> DataFrame:
     """Add the next lower ``value`` of the group as ``name``. Values are distinct integers.
 

@@ -39,9 +39,9 @@ def stream_export_files(spark: SparkSession, folder: str, files_per_batch: int)
 
 
 def fingerprint_export_files(spark: SparkSession, folder: str) -> str:
-    """A short text that changes when an export file comes, goes or changes size. Opens no file."""
+    """A short text that changes when an export file comes, goes or is rewritten. Opens no file."""
     listing = _load_files(spark.read, folder)
-    files, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length))").first()
+    files, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
     return f"{files} files, digest {digest}"
 
 
