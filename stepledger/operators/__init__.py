@@ -7,4 +7,6 @@ They share these inputs:
 * ``best_scores``: the same columns, with the site's record of a player's best attempt on a chart.
 * ``charts``: chart attributes by season and ``chart_id``. Exact copies are harmless.
 * ``exports``: uploads as ``sources.export_json.parse_exports`` returns them.
+
+Operators are lazy, except the few that need an intermediate result twice and ``materialize`` it.
 """

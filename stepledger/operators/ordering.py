@@ -18,6 +18,7 @@ def top_rows(
 
     Because the rank is compared with a constant, Spark applies the limit on both sides of the
     shuffle. A hot group sends ``limit`` rows, and their ties, from each task instead of all it has.
+    For a limit above 1,000, raise ``spark.sql.optimizer.windowGroupLimitThreshold`` to keep that.
     """
     rank = F.rank() if keep_ties else F.row_number()
     ranked = rows.withColumn("rank", rank.over(Window.partitionBy(*keys).orderBy(*order)))

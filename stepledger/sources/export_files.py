@@ -21,6 +21,7 @@ from pyspark.sql.streaming import DataStreamReader
 from stepledger.rules import EXPORT_LABELS
 from stepledger.sources.export_json import parse_exports
 from stepledger.sources.filesystem import Folder
+from stepledger.sources.landing import watch
 
 _FILE_NAME = "export-{}_player-{}_season-{}.json"
 _LABELS = r"^export-(-?\d+)_player-(-?\d+)_season-(.*)\.json$"
@@ -35,7 +36,7 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_export_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Like ``read_export_files``, as a stream of the files that appear in ``folder``."""
-    return _parse_files(_load_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder))
+    return _parse_files(_load_files(watch(spark, files_per_batch), folder))
 
 
 def fingerprint_export_files(spark: SparkSession, folder: str) -> str:

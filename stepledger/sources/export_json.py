@@ -42,7 +42,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     return (
         with_json_entries(exports, _ENTRY.format(text="VARIANT"))
         .withColumn("charts", evaluate_once(charts))
-        .withColumn("body", F.when(F.col("charts").isNull(), F.col("body")))
+        .withColumn("body", F.when(F.col("charts").isNull(), F.make_valid_utf8("body")))
         .drop("entries")
     )
 

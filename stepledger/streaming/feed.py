@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stepledger.sources.landing import watch
 from stepledger.sources.tables import SCHEMAS
 
 _FILES_PER_REPLAY_BATCH = 4
@@ -11,8 +12,7 @@ _FILES_PER_REPLAY_BATCH = 4
 
 def stream_feed(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Read the raw submissions that land in ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS["submissions"])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return watch(spark, files_per_batch).schema(SCHEMAS["submissions"]).parquet(folder)
 
 
 def replay_feed(submissions: DataFrame, folder: str, batches: int = 3) -> DataFrame:

@@ -65,6 +65,13 @@ def test_export_files_give_back_the_same_exports(spark, tmp_path):
     assert from_files == rows(exports_of(spark, uploads), *EXPORT_LABELS, "charts")
 
 
+def test_a_file_that_is_not_text_is_quarantined_as_valid_text(spark, tmp_path):
+    # Made-up bytes that are not UTF-8.
+    (tmp_path / "export-1_player-2_season-2024.json").write_bytes(b"PK\xff!")
+
+    assert rows(flatten.unreadable(read_export_files(spark, str(tmp_path)))) == [(1, 2, "2024", "PK\ufffd!")]
+
+
 def test_fingerprint_follows_export_files_and_nothing_else(spark, tmp_path):
     folder = str(tmp_path)
     write_export_files(table(spark, "exports", [upload(1, [])]), folder)

@@ -1,7 +1,9 @@
 """Live tables: restarts, repeated batches and late rows."""
 
+import os
 import random
-from datetime import date, datetime
+import time
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -48,7 +50,8 @@ def land(spark, tmp_path):
 
     def one_file(attempts):
         number = len(list(folder.iterdir()))
-        pq.write_table(arrow_table("submissions", attempts), folder / f"{number}.parquet")
+        pq.write_table(arrow_table("submissions", attempts), tmp_path / "draft")
+        (tmp_path / "draft").rename(folder / f"{number}.parquet")
         return stream_feed(spark, str(folder), files_per_batch=1)
 
     return one_file
@@ -105,6 +108,32 @@ def test_a_late_play_joins_two_streaks(spark, output, land):
     assert last_published(spark, live, "player_id", "session_count", "longest_streak") == [(1, 5, 5)]
 
 
+def test_a_file_written_months_before_it_lands_still_counts(spark, tmp_path, output, land):
+    live = LivePlayerActivity(spark, output)
+    live.catch_up(clean_scores(land([attempt()])))
+
+    stream = clean_scores(land([attempt()]))
+    long_ago = time.time() - timedelta(days=200).total_seconds()
+    os.utime(tmp_path / "landing" / "1.parquet", (long_ago, long_ago))
+
+    assert rows(live.catch_up(stream), "submission_count") == [(2,)]
+
+
+def test_a_running_stream_takes_files_as_they_land(spark, output, land):
+    live = LiveSongPoints(spark, output)
+    query = live.follow(clean_scores(land([attempt(chart=1)])), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert rows(live.read(), "song_points") == [(100,)]
+        land([attempt(chart=2)])
+        # The first wait can end on a listing that began before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert rows(live.read(), "song_points") == [(200,)]
+    finally:
+        query.stop()
+
+
 def test_a_chart_that_was_pushed_out_returns_with_a_better_play(spark, output, land):
     live = LiveSongPoints(spark, output, limit=2)
     live.catch_up(clean_scores(land([attempt(chart=n, points=n * 10) for n in (1, 2, 3)])))
