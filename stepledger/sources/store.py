@@ -12,6 +12,7 @@ from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -36,14 +37,19 @@ class Load(NamedTuple):
 
 
 class StoredTable:
-    """A table that is replaced as a whole or appended to."""
+    """A table that is replaced as a whole or appended to.
+
+    Each addition is a new part. Every ``max_parts`` parts of one generation are combined into one of
+    the next, so both the parts to read and the rewrites of a row grow only logarithmically.
+    """
 
     partition_by: Sequence[str] = ()
     key: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 8):
         self.spark = spark
         self.path = path
+        self.max_parts = max_parts
         self._commits = Folder(spark, f"{path}/commits")
 
     def exists(self) -> bool:
@@ -61,8 +67,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of the newest commit. Later writes do not change the returned DataFrame."""
-        commit = self._committed()
-        return self._scan(commit, commit["parts"])
+        return self._combine(self._parts(self._committed()))
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Make ``rows`` the whole table, forgetting earlier loads, and return the stored copy."""
@@ -71,8 +76,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, load: Load) -> None:
         """Add ``rows``, unless ``load`` was added before."""
-        if not self.has(load):
-            self._commit(self._latest(), rows, load)
+        self._add(rows, load)
 
     def folders(self) -> list[str]:
         """The Parquet folders behind the current rows, oldest first."""
@@ -96,14 +100,35 @@ class StoredTable:
             raise FileNotFoundError(f"no complete table at {self.path}")
         return commit
 
-    def _scan(self, commit: dict, parts: Sequence[dict]) -> DataFrame:
-        schema = StructType.fromJson(commit["schema"])
-        folders = [f"{self.path}/data/{part['folder']}" for part in parts]
-        rows = self.spark.read.schema(schema).parquet(*folders)
+    def _parts(self, commit: dict) -> list[DataFrame]:
+        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
+        parts = [reader.parquet(f"{self.path}/data/{part['folder']}") for part in commit["parts"]]
         if not self.partition_by:
-            return rows
+            return parts
         # Spark moves partition columns to the end, and reads an empty label back as null.
-        return rows.fillna("", list(self.partition_by)).select(schema.names)
+        columns = [field["name"] for field in commit["schema"]["fields"]]
+        return [part.fillna("", list(self.partition_by)).select(columns) for part in parts]
+
+    def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, parts)
+
+    def _add(self, rows: DataFrame, load: Load | None) -> None:
+        if load and self.has(load):
+            return
+        self._commit(self._latest(), rows, load, generation=0)
+        while self._combine_newest_generation():
+            pass
+
+    def _combine_newest_generation(self) -> bool:
+        commit = self._latest()
+        generation = commit["parts"][-1]["generation"]
+        count = len(list(takewhile(lambda part: part.get("generation") == generation, reversed(commit["parts"]))))
+        if count < self.max_parts:
+            return False
+        older, newest = commit["parts"][:-count], commit["parts"][-count:]
+        rows = self._combine(self._parts({**commit, "parts": newest}))
+        self._commit({**commit, "parts": older}, rows, None, generation=generation + 1)
+        return True
 
     def _commit(self, base: dict, rows: DataFrame, load: Load | None, **notes) -> None:
         version = base["version"] + 1
@@ -131,11 +156,10 @@ class SeasonTable(StoredTable):
     def read(self) -> DataFrame:
         commit = self._committed()
         rewritten, current = set(), []
-        for part in reversed(commit["parts"]):
-            rows = self._scan(commit, [part])
+        for part, rows in reversed(list(zip(commit["parts"], self._parts(commit)))):
             current.append(rows.where(~F.col("tournament_year").isin(sorted(rewritten))))
             rewritten.update(part.get("seasons", ()))
-        return reduce(DataFrame.unionByName, current)
+        return self._combine(current)
 
     def replace_seasons(self, rows: DataFrame, seasons: Sequence[str]) -> DataFrame:
         """Replace just ``seasons`` with their share of ``rows`` and return the whole table."""
@@ -153,23 +177,21 @@ class SeasonTable(StoredTable):
 class KeyedTable(StoredTable):
     """A table with one row per key, where an upsert writes only the rows that change.
 
-    The key includes the season. In its other columns, null is an ordinary value. After
-    ``max_parts`` writes the table is rewritten as one part, which keeps reads cheap.
+    The key includes the season. In its other columns, null is an ordinary value.
     """
 
     partition_by = ("tournament_year",)
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_parts: int = 16):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_parts: int = 8):
+        super().__init__(spark, path, max_parts)
         self.key = list(key)
-        self.max_parts = max_parts
 
     def read(self) -> DataFrame:
-        base, *changes = self._parts()
+        base, *changes = self._parts(self._committed())
         if not changes:
             return base
         changed_keys = reduce(DataFrame.unionByName, changes).select(self.key)
-        return _match(base, changed_keys, "left_anti").unionByName(self._newest(changes))
+        return _match(base, changed_keys, "left_anti").unionByName(self._combine(changes))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys``, which holds the season and any other key columns.
@@ -177,24 +199,16 @@ class KeyedTable(StoredTable):
         Only the files of those seasons are read. Pass stored or persisted keys: they are used
         twice, and with their size known Spark can broadcast them instead of shuffling the table.
         """
-        seasons = keys.agg(F.collect_set("tournament_year")).first()[0]
-        return self._newest([part.where(F.col("tournament_year").isin(seasons)) for part in self._parts()], keys)
+        in_seasons = F.col("tournament_year").isin(keys.agg(F.collect_set("tournament_year")).first()[0])
+        return self._combine([part.where(in_seasons) for part in self._parts(self._committed())], keys)
 
     def upsert(self, rows: DataFrame, load: Load | None = None) -> None:
         """Insert or replace ``rows``, one per key, unless ``load`` was applied before."""
-        if load and self.has(load):
-            return
-        if len(self._latest()["parts"]) >= self.max_parts:
-            self._commit({**self._latest(), "parts": []}, self.read(), None)
-        self._commit(self._latest(), rows, load)
-
-    def _parts(self) -> list[DataFrame]:
-        commit = self._committed()
-        return [self._scan(commit, [part]) for part in commit["parts"]]
+        self._add(rows, load)
 
-    def _newest(self, parts: Sequence[DataFrame], keys: DataFrame | None = None) -> DataFrame:
-        numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
-        rows = reduce(DataFrame.unionByName, numbered)
+    def _combine(self, parts: Sequence[DataFrame], keys: DataFrame | None = None) -> DataFrame:
+        """The newest row of each key, or only of ``keys``."""
+        rows = super()._combine([part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)])
         if keys is not None:
             rows = _match(rows, keys, "left_semi")
         if len(parts) > 1:

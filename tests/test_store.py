@@ -51,6 +51,21 @@ def test_a_load_is_appended_once(spark, output, pairs):
     assert table.last_load() == Load("fix")
 
 
+def test_many_appends_leave_few_parts_and_spare_the_first_load(spark, output, pairs):
+    table = StoredTable(spark, output, max_parts=2)
+    table.replace(pairs(("start", -1)))
+    first = table.folders()
+
+    part_counts = []
+    for number in range(5):
+        table.append(pairs(("feed", number)), Load("feed", number))
+        part_counts.append(len(table.folders()))
+
+    assert part_counts == [2, 2, 3, 2, 3]
+    assert table.folders()[:1] == first and table.has(Load("feed", 4))
+    assert rows(table.read(), "n") == [(number,) for number in range(-1, 5)]
+
+
 def test_rewriting_a_season_leaves_the_files_of_the_others(spark, output, pairs):
     def files_of(season):
         one = table.read().where(F.col("tournament_year") == season)

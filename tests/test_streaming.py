@@ -10,6 +10,7 @@ import pytest
 
 from stepledger.operators.catalog import with_chart
 from stepledger.operators.cleaning import clean_scores, within_season
+from stepledger.operators.progression import song_points_progression
 from stepledger.queries import live as stated
 from stepledger.queries.inputs import Competition
 from stepledger.sources.export_files import stream_export_files, write_export_files
@@ -28,6 +29,7 @@ from tests.support import (
     play,
     rows,
     run_sql,
+    scores_of,
     table,
     upload,
 )
@@ -86,6 +88,17 @@ def test_stops_before_and_after_a_commit_lose_and_repeat_nothing(
     assert_same_rows(rows(result), rows(run_sql(folders["awkward"], STATEMENTS[kind])))
 
 
+def test_short_lists_stay_exact_over_many_shuffled_batches(spark, output, land):
+    feed = [row for row in awkward_tables()["submissions"] if row["tournament_year"] == "2024"]
+    random.Random(2).shuffle(feed)
+    for batch in range(10):
+        stream = land(feed[batch::10])
+
+    series = LiveProgression(spark, output, limit=3).catch_up(clean_scores(stream))
+
+    assert rows(series) == rows(song_points_progression(scores_of(spark, feed), limit=3))
+
+
 def test_a_late_play_corrects_its_day_and_the_later_ones_only(spark, output, land):
     live = LiveProgression(spark, output, limit=2)
     on_time = [attempt(chart=n, day=f"2024-04-0{n}", points=n * 10) for n in (1, 3, 5, 7)]
