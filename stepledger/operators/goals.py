@@ -7,6 +7,8 @@ from stepledger.functions.arrays import evaluate_once
 from stepledger.operators.catalog import chart_attributes, with_chart
 from stepledger.rules import COUNTING_CHARTS, PLAYER_SEASON, SEASON_CHART
 
+_TARGET = ("chart_id", "current_points", "max_points")
+
 
 def level_completion(best_scores: DataFrame, charts: DataFrame) -> DataFrame:
     """How many of each level's charts and points a player has, untouched levels included."""
@@ -48,35 +50,43 @@ def song_points_targets(
     win. They are read off the season's ladder, and no player is paired with the whole catalogue.
     """
     catalog = chart_attributes(charts.where("level IS NOT NULL"), "level", max_points="points")
-    place = F.row_number().over(Window.partitionBy(PLAYER_SEASON).orderBy(F.desc("points")))
-    replay = F.struct("chart_id", F.col("points").alias("current_points"), "max_points")
-    players = (
+    enough_rungs = F.slice("ladder", 1, F.size("played") + targets)
+    untried_ids = F.slice(F.array_except("rungs.chart_id", "played"), 1, targets)
+    untried = F.filter("rungs", lambda rung: F.array_contains("untried_ids", rung["chart_id"]))
+
+    def in_order_of_gain(chart: Column) -> Column:
+        replaced = F.coalesce(F.greatest(chart["current_points"], "last_counting"), F.lit(0))
+        order = (replaced - chart["max_points"]).alias("minus_gain")
+        return F.struct(order, *[chart[name].alias(name) for name in _TARGET])
+
+    candidates = F.transform(F.concat("replays", untried), in_order_of_gain)
+    return (
+        _positions(best_scores, catalog, limit)
+        .join(_ladders(catalog), ["tournament_year", "level"])
+        .withColumn("rungs", evaluate_once(enough_rungs))
+        .withColumn("untried_ids", evaluate_once(untried_ids))
+        .select(*PLAYER_SEASON, F.inline(F.slice(F.sort_array(candidates), 1, targets)))
+        .selectExpr(*PLAYER_SEASON, *_TARGET, "-minus_gain AS gain")
+        .where("gain > 0")
+    )
+
+
+def _positions(best_scores: DataFrame, catalog: DataFrame, limit: int) -> DataFrame:
+    """Each player's highest level, last counting score, and the catalogue charts they could replay."""
+    place = F.row_number().over(Window.partitionBy(PLAYER_SEASON).orderBy(F.desc("current_points")))
+    return (
         best_scores.where("points IS NOT NULL")
+        .withColumnRenamed("points", "current_points")
         .withColumn("place", place)
         .join(catalog, SEASON_CHART, "left")
         .groupBy(PLAYER_SEASON)
         .agg(
             F.max("level").alias("level"),
-            F.max(F.when(F.col("place") == limit, F.col("points"))).alias("last_counting"),
-            F.collect_list(F.when(F.col("max_points").isNotNull(), replay)).alias("replays"),
+            F.max(F.when(F.col("place") == limit, F.col("current_points"))).alias("last_counting"),
+            F.collect_list(F.when(F.col("max_points").isNotNull(), F.struct(*_TARGET))).alias("replays"),
         )
         .withColumn("played", F.col("replays.chart_id"))
     )
-    enough_rungs = F.slice("ladder", 1, F.size("played") + targets)
-    untried = F.filter("rungs", lambda rung: ~F.array_contains("played", rung["chart_id"]))
-
-    def with_loss(chart: Column) -> Column:
-        replaced = F.coalesce(F.greatest(chart["current_points"], "last_counting"), F.lit(0))
-        return F.struct((replaced - chart["max_points"]).alias("loss"), chart.alias("chart"))
-
-    candidates = F.transform(F.concat("replays", F.slice(untried, 1, targets)), with_loss)
-    return (
-        players.join(_ladders(catalog), ["tournament_year", "level"])
-        .withColumn("rungs", evaluate_once(enough_rungs))
-        .select(*PLAYER_SEASON, F.inline(F.slice(F.sort_array(candidates), 1, targets)))
-        .where("loss < 0")
-        .selectExpr(*PLAYER_SEASON, "chart.*", "-loss AS gain")
-    )
 
 
 def _ladders(catalog: DataFrame) -> DataFrame:
