@@ -10,19 +10,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stepledger.operators.catalog import with_chart
 from stepledger.operators.cleaning import clean_scores, within_season
-from stepledger.plans import export_jobs
+from stepledger.plans import export_jobs, feed_jobs
+from stepledger.plans.merges import BestScores, ExportScores, RunningSummary
 from stepledger.plans.season_analysis import run_season_analysis
 from stepledger.queries.index import all_queries
 from stepledger.queries.inputs import Competition
 from stepledger.session import build_session, local_session
 from stepledger.sources.export_files import read_player_exports, stream_export_files
-from stepledger.sources.store import store
+from stepledger.sources.filesystem import Folder
+from stepledger.sources.store import Load, store
 from stepledger.sources.tables import season_calendar
 from stepledger.streaming.activity import LiveLevelActivity, LivePlayerActivity
 from stepledger.streaming.feed import stream_feed
 from stepledger.streaming.intake import LiveDistinctAttempts, LiveExportTotals
 from stepledger.streaming.rankings import LiveChartLeaderboards, LiveProgression, LiveSongPoints
 
+_JOBS = {
+    "ingest": lambda data, output: export_jobs.ingest_exports(data.exports, data.seasons, output),
+    "audit": lambda data, output: export_jobs.audit_exports(
+        data.exports, data.seasons, data.table("stated_figures"), output
+    ),
+    "season_report": lambda data, output: export_jobs.report_seasons(data.exports, data.seasons, output),
+    "progression_report": lambda data, output: export_jobs.report_progression(data.exports, data.seasons, output),
+    "level_report": lambda data, output: export_jobs.report_levels(data.exports, data.seasons, output),
+    "summary": lambda data, output: export_jobs.build_summary_table(data.exports, data.seasons, output),
+    "validate": lambda data, output: feed_jobs.validate_submissions(data.table("submissions"), data.charts, output),
+    "season_tables": lambda data, output: feed_jobs.store_season_tables(data.scores, data.charts, output),
+    "dashboard": lambda data, output: feed_jobs.publish_dashboard(data.scores, data.charts, output),
+}
 _LIVE_TABLES = {
     "song_points": LiveSongPoints,
     "progression": LiveProgression,
@@ -53,6 +68,30 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return store(result, options.output, options.name) if options.output else result
 
 
+def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a batch job over a folder of tables, replacing what it stored before."""
+    return _JOBS[options.name](Competition(spark, options.data), options.output)
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge a folder of newly delivered uploads or submissions into a stored table."""
+    data, delivery = Competition(spark, options.data), Competition(spark, options.delivery)
+    path = f"{options.output}/{options.table}"
+    if options.table == "export_scores":
+        stored = ExportScores(spark, path)
+        stored.merge(delivery.exports, data.seasons)
+        return stored.read()
+    scores = within_season(clean_scores(delivery.table("submissions")), data.seasons)
+    if options.table == "best_scores":
+        stored = BestScores(spark, path)
+        stored.start_from(data.best_scores)
+        stored.merge(scores)
+    else:
+        stored = RunningSummary(spark, path)
+        stored.merge(scores, Load(Folder(spark, delivery.data_dir).uri()))
+    return stored.read()
+
+
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run, or finish, the whole analysis of a folder of export files."""
     return run_season_analysis(spark, options.exports, options.output, dict(options.end_date))
@@ -119,6 +158,13 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, needs_output=False)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
 
+    job = command("job", _job)
+    job.add_argument("name", choices=_JOBS)
+
+    merge = command("merge", _merge)
+    merge.add_argument("table", choices=["export_scores", "best_scores", "running_summary"])
+    merge.add_argument("delivery", help="folder with the new exports.parquet or submissions.parquet; one per delivery")
+
     analyse = command("analyse", _analyse)
     analyse.add_argument("exports", help="folder of export files")
 
@@ -132,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", help='interval such as "1 minute"; without it, catch up and stop')
     follow.add_argument("--files-per-batch", type=int, default=1000)
 
-    for one in (query, follow):
+    for one in (query, job, merge, follow):
         one.add_argument("--data", required=True, help="folder of the competition's tables")
     for one in (analyse, compare):
         one.add_argument(

@@ -28,9 +28,7 @@ _RETURN_FEATURES = {
 }
 
 
-def forecast_song_points(
-    scores: DataFrame, season: str, day: date, limit: int = COUNTING_CHARTS
-) -> DataFrame:
+def forecast_song_points(scores: DataFrame, season: str, day: date, limit: int = COUNTING_CHARTS) -> DataFrame:
     """Forecast the final song points of everyone who has played ``season`` by ``day``.
 
     Earlier seasons are cut at the same date of their own year, and a linear model learns how much

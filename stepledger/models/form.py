@@ -80,9 +80,7 @@ def prediction_errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def unusual_plays(
-    scores: DataFrame, charts: DataFrame, threshold: float = 3.5, min_plays: int = 8
-) -> DataFrame:
+def unusual_plays(scores: DataFrame, charts: DataFrame, threshold: float = 3.5, min_plays: int = 8) -> DataFrame:
     """The attempts at least ``threshold`` standard deviations above the player's form.
 
     Form is the player's median at the chart's level, and the spread comes from their upper quartile,

@@ -18,6 +18,9 @@ DIRECT_SOLVE_CHARTS = 3_000
 _PLAYERS_PER_PRODUCT = 1_024
 _TOLERANCE = 1e-9
 
+# The terms are packed doubles: a coefficient for each of the season's charts, then the right-hand side.
+_EQUATION = "tournament_year STRING, number BIGINT, terms BINARY"
+
 
 def skill_and_difficulty(
     best_scores: DataFrame, penalty: float = 5.0, direct_solve_charts: int = DIRECT_SOLVE_CHARTS
@@ -71,67 +74,75 @@ def _solve_directly(centred: DataFrame, charts: DataFrame, penalty: float) -> Da
     Each task sums its players' share of those equations. The shares are added up equation by
     equation across the cluster, and only the finished system of a season meets in one task.
     """
+    number = F.row_number().over(Window.partitionBy("tournament_year").orderBy("chart_id")) - 1
+    numbered = charts.select(*SEASON_CHART, number.alias("number"))
+    players = (
+        centred.join(numbered, SEASON_CHART)
+        .repartition(*PLAYER_SEASON)
+        .groupBy(*PLAYER_SEASON, "season_charts")
+        .agg(F.collect_list(F.struct("number", "above")).alias("plays"))
+        .selectExpr("tournament_year", "season_charts", "plays.number AS numbers", "plays.above AS above")
+    )
+    effects = _solve_systems(_sum_shares(_task_shares(players, penalty)), penalty)
+    solved = effects.join(numbered, ["tournament_year", "number"]).select(*SEASON_CHART, "effect")
+    return materialize(solved, "chart-effects")
 
-    def as_batch(equations):
-        seasons, numbers = zip(*equations)
-        terms = [values.tobytes() for values in equations.values()]
-        return pa.record_batch({"tournament_year": seasons, "number": numbers, "terms": terms})
 
-    def add_players(system, players):
-        counts = players["numbers"].map(len).to_numpy()
+def _task_shares(players: DataFrame, penalty: float) -> DataFrame:
+    """What each task's players add to every chart's equation."""
+
+    def add(system, some):
+        counts = some["numbers"].map(len).to_numpy()
         weight = 1 / (counts + penalty)
-        owner = np.repeat(np.arange(len(players)), counts)
-        numbers, column = np.unique(np.concatenate(players["numbers"].to_numpy()), return_inverse=True)
-        above = np.concatenate(players["above"].to_numpy())
-        played = np.zeros((len(players), len(numbers)))
+        owner = np.repeat(np.arange(len(some)), counts)
+        numbers, column = np.unique(np.concatenate(some["numbers"].to_numpy()), return_inverse=True)
+        above = np.concatenate(some["above"].to_numpy())
+        played = np.zeros((len(some), len(numbers)))
         played[owner, column] = np.sqrt(weight)[owner]
         system[np.ix_(numbers, numbers)] += np.diag(np.bincount(column)) - played.T @ played
         system[numbers, -1] += np.bincount(column, above - (np.bincount(owner, above) * weight)[owner])
 
-    def sum_players(batches):
+    def share(batches):
         systems = {}
         for batch in batches:
-            for (season, size), players in batch.to_pandas().groupby(["tournament_year", "size"]):
+            for (season, size), of_season in batch.to_pandas().groupby(["tournament_year", "season_charts"]):
                 if season not in systems:
                     systems[season] = np.zeros((size, size + 1))
-                for start in range(0, len(players), _PLAYERS_PER_PRODUCT):
-                    add_players(systems[season], players.iloc[start : start + _PLAYERS_PER_PRODUCT])
+                for start in range(0, len(of_season), _PLAYERS_PER_PRODUCT):
+                    add(systems[season], of_season.iloc[start : start + _PLAYERS_PER_PRODUCT])
         for season, system in systems.items():
-            yield as_batch({(season, number): terms for number, terms in enumerate(system)})
+            yield pa.RecordBatch.from_pylist(
+                [{"tournament_year": season, "number": n, "terms": terms.tobytes()} for n, terms in enumerate(system)]
+            )
+
+    return players.mapInArrow(share, _EQUATION)
+
 
-    def sum_tasks(batches):
-        equations = {}
+def _sum_shares(shares: DataFrame) -> DataFrame:
+    """One equation per chart. The shares are added as they stream by, however many tasks sent one."""
+
+    def add_up(batches):
+        sums = {}
         for batch in batches:
             for season, number, terms in zip(*batch.to_pydict().values()):
-                equations[season, number] = equations.get((season, number), 0) + np.frombuffer(terms)
-        if equations:
-            yield as_batch(equations)
+                sums[season, number] = sums.get((season, number), 0) + np.frombuffer(terms)
+        if sums:
+            seasons, numbers = zip(*sums)
+            terms = [equation.tobytes() for equation in sums.values()]
+            yield pa.record_batch({"tournament_year": seasons, "number": numbers, "terms": terms})
+
+    return shares.repartition("tournament_year", "number").mapInArrow(add_up, _EQUATION)
 
-    def solve(equations):
-        equations = equations.sort_by("number")
-        system = np.stack([np.frombuffer(terms) for terms in equations["terms"].to_pylist()])
+
+def _solve_systems(equations: DataFrame, penalty: float) -> DataFrame:
+    def solve(season):
+        season = season.sort_by("number")
+        system = np.stack([np.frombuffer(terms) for terms in season["terms"].to_pylist()])
         effects = np.linalg.solve(system[:, :-1] + penalty * np.eye(len(system)), system[:, -1])
-        return equations.drop_columns("terms").append_column("effect", pa.array(effects))
+        return season.drop_columns("terms").append_column("effect", pa.array(effects))
 
-    number = F.row_number().over(Window.partitionBy("tournament_year").orderBy("chart_id")) - 1
-    numbered = charts.select(*SEASON_CHART, number.alias("number"))
-    equation = "tournament_year STRING, number BIGINT, terms BINARY"
-    effects = (
-        centred.join(numbered, SEASON_CHART)
-        .repartition(*PLAYER_SEASON)
-        .groupBy(*PLAYER_SEASON, "season_charts")
-        .agg(F.collect_list(F.struct("number", "above")).alias("plays"))
-        .selectExpr(
-            "tournament_year", "season_charts AS size", "plays.number AS numbers", "plays.above AS above"
-        )
-        .mapInArrow(sum_players, equation)
-        .repartition("tournament_year", "number")
-        .mapInArrow(sum_tasks, equation)
-        .groupBy("tournament_year")
-        .applyInArrow(solve, "tournament_year STRING, number BIGINT, effect DOUBLE")
-    )
-    solved = effects.join(numbered, ["tournament_year", "number"]).select(*SEASON_CHART, "effect")
-    return materialize(solved, "chart-effects")
+    schema = "tournament_year STRING, number BIGINT, effect DOUBLE"
+    return equations.groupBy("tournament_year").applyInArrow(solve, schema)
 
 
 def _solve_by_sweeps(centred: DataFrame, charts: DataFrame, penalty: float) -> DataFrame:

@@ -29,6 +29,7 @@ _RIVALS = (
 _SIGNATURE_LENGTH = 4
 _FIRST_PASSES = 3
 _PANEL_PLAYERS = 200
+_CHARTS_PER_PRODUCT = 4_096
 
 
 def similar_players(
@@ -54,18 +55,18 @@ def similar_players(
         return sets.groupBy("tournament_year").applyInPandas(lambda one: match(one, one), _RIVALS)
 
     truth = materialize(_closest(_panel_matches(sets, match), rivals), "panel-rivals")
-    found, passes = [], range(_FIRST_PASSES)
+    passes = range(_FIRST_PASSES)
+    candidates = _block_matches(sets, match, passes, block_players)
     while True:
-        candidates = reduce(DataFrame.unionByName, found, _block_matches(sets, match, passes, block_players))
-        found = [materialize(_closest(candidates, rivals), "rivals")]
-        if _is_good_enough(found[0], truth, quality):
-            return found[0]
+        found = materialize(_closest(candidates, rivals), "rivals")
+        if _is_good_enough(found, truth, quality):
+            return found
         passes = range(passes.stop, 2 * passes.stop)
+        candidates = found.unionByName(_block_matches(sets, match, passes, block_players))
 
 
 def _matcher(rivals: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """A function that finds, for each of some players, the closest few among some others."""
-    charts_per_product = 4_096
 
     def memberships(players):
         owners = np.repeat(np.arange(len(players)), players["charts"].map(len))
@@ -81,8 +82,8 @@ def _matcher(rivals: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame
         ours, theirs = memberships(players), memberships(others)
         common = np.intersect1d(ours[1], theirs[1])
         shared = np.zeros((len(players), len(others)), np.float32)
-        for start in range(0, len(common), charts_per_product):
-            columns = common[start : start + charts_per_product]
+        for start in range(0, len(common), _CHARTS_PER_PRODUCT):
+            columns = common[start : start + _CHARTS_PER_PRODUCT]
             held = matrix(*ours, columns)
             shared += held @ (held if others is players else matrix(*theirs, columns)).T
         player_ids, rival_ids = players["player_id"].to_numpy(), others["player_id"].to_numpy()

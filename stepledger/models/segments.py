@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepledger.functions.numbers import mean_ex
@@ -10,12 +10,10 @@ from stepledger.operators.catalog import with_chart
 from stepledger.rules import PLAYER_SEASON
 from stepledger.sources.workspace import materialize
 
-_FEATURES = ("avg_level", "avg_ex", "ln(charts_played)")
+_FEATURES = {"level": "avg_level", "accuracy": "avg_ex", "breadth": "ln(charts_played)"}
 
 
-def player_segments(
-    best_scores: DataFrame, charts: DataFrame, segments: int = 5, seed: int = 1
-) -> DataFrame:
+def player_segments(best_scores: DataFrame, charts: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each player and season's profile, with its k-means ``segment`` over standardised features."""
     profiles = materialize(
         with_chart(best_scores, charts, "level")
@@ -29,15 +27,22 @@ def player_segments(
         .sortWithinPartitions(*PLAYER_SEASON),
         "player-profiles",
     )
-    moments = [F.struct(F.avg(F.expr(name)), F.stddev_pop(F.expr(name))) for name in _FEATURES]
-    standardised = {
-        f"feature_{number}": (F.expr(name) - mean) / deviation
-        for number, (name, (mean, deviation)) in enumerate(zip(_FEATURES, profiles.select(moments).first()))
-        if deviation
-    }
+    standardised = _standardised_features(profiles)
     if not standardised:
         return profiles.withColumn("segment", F.lit(0))
     assembler = VectorAssembler(inputCols=list(standardised), outputCol="features")
     points = assembler.transform(profiles.withColumns(standardised))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02, predictionCol="segment").fit(points)
     return model.transform(points).select(*profiles.columns, "segment")
+
+
+def _standardised_features(profiles: DataFrame) -> dict[str, Column]:
+    """Each feature in standard deviations from its mean. A constant one says nothing and is left out."""
+    moments = profiles.selectExpr(
+        *[f"struct(avg({formula}), stddev_pop({formula})) AS {name}" for name, formula in _FEATURES.items()]
+    )
+    return {
+        name: (F.expr(_FEATURES[name]) - mean) / deviation
+        for name, (mean, deviation) in moments.first().asDict().items()
+        if deviation
+    }

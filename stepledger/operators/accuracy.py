@@ -27,9 +27,7 @@ def ex_per_level(levelled: DataFrame) -> DataFrame:
     )
 
 
-def compare_levels(
-    statistics: DataFrame, base: str = BASE_SEASON, other: str = OTHER_SEASON
-) -> DataFrame:
+def compare_levels(statistics: DataFrame, base: str = BASE_SEASON, other: str = OTHER_SEASON) -> DataFrame:
     """Two seasons of ``ex_per_level`` side by side, with their differences.
 
     There is a row for each level the player has in the base season. The null level gathers charts
@@ -54,9 +52,7 @@ def compare_levels(
     )
 
 
-def level_deltas(
-    statistics: DataFrame, base: str = BASE_SEASON, other: str = OTHER_SEASON
-) -> DataFrame:
+def level_deltas(statistics: DataFrame, base: str = BASE_SEASON, other: str = OTHER_SEASON) -> DataFrame:
     """Only the differences of ``compare_levels``."""
     differences = [f"{name}_diff" for name in _STATISTICS]
     return compare_levels(statistics, base, other).select("player_id", "level", *differences)

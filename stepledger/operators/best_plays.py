@@ -19,9 +19,7 @@ def highest_ex_plays(scores: DataFrame, charts: DataFrame) -> DataFrame:
     return _with_details(scores.join(peaks, [*PLAYER_SEASON, "ex"], "left_semi"), charts)
 
 
-def top_ex_per_level(
-    best_scores: DataFrame, charts: DataFrame, limit: int = TOP_PER_LEVEL
-) -> DataFrame:
+def top_ex_per_level(best_scores: DataFrame, charts: DataFrame, limit: int = TOP_PER_LEVEL) -> DataFrame:
     """A player's most accurate best scores at each level. Ties share a rank and are all kept."""
     levelled = with_chart(best_scores, charts, "level")
     top = top_rows(levelled, [*PLAYER_SEASON, "level"], [F.desc("ex")], limit, keep_ties=True)

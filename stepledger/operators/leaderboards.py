@@ -34,9 +34,7 @@ def season_leaderboard(best_scores: DataFrame, limit: int = COUNTING_CHARTS) ->
     )
 
 
-def leaderboard_history(
-    scores: DataFrame, places: int = BOARD_PLACES, limit: int = COUNTING_CHARTS
-) -> DataFrame:
+def leaderboard_history(scores: DataFrame, places: int = BOARD_PLACES, limit: int = COUNTING_CHARTS) -> DataFrame:
     """The leading players at the end of every day that anyone played. Ties are kept.
 
     A player's song points stand until their next play day. Carrying every player across every day

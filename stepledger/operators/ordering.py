@@ -48,9 +48,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, band_bits: int =
     return rows.join(ranks, [*keys, value], "left")
 
 
-def with_predecessor(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, band_bits: int = 10
-) -> DataFrame:
+def with_predecessor(rows: DataFrame, keys: Sequence[str], value: str, name: str, band_bits: int = 10) -> DataFrame:
     """Add the next lower ``value`` of the group as ``name``. Values are distinct integers.
 
     This is ``lag`` in two steps: within a band of values, and then from band to band.

@@ -66,40 +66,11 @@ def heavy_submitters(submissions: DataFrame, share: float = 0.002) -> DataFrame:
     less than a quarter of ``share``, whatever the order of the rows. So nobody at ``share`` is
     missed, and nobody under three quarters of it is reported.
     """
-    counters = math.ceil(4 / share)
-
-    def summarise(batches):
-        counts, sizes = {}, {}
-        for batch in batches:
-            for season in pc.unique(batch["tournament_year"]).to_pylist():
-                players = batch["player_id"].filter(pc.equal(batch["tournament_year"], season))
-                sizes[season] = sizes.get(season, 0) + len(players)
-                fresh = pa.table({"player_id": players, "rows": pa.repeat(1, len(players))})
-                both = pa.concat_tables([counts.get(season, fresh[:0]), fresh])
-                summed = both.group_by("player_id", use_threads=False).aggregate([("rows", "sum")])
-                rows = summed["rows_sum"]
-                if len(rows) > counters:
-                    rows = pc.subtract(rows, rows.sort("descending")[counters])
-                merged = pa.table({"player_id": summed["player_id"], "rows": rows})
-                counts[season] = merged.filter(pc.greater(rows, 0))
-        for season, kept in counts.items():
-            yield pa.record_batch(
-                {
-                    "tournament_year": [season],
-                    "task_rows": [sizes[season]],
-                    "counts": pa.array([kept.to_pylist()], pa.list_(pa.struct(kept.schema))),
-                }
-            )
-
-    summaries = submissions.select("tournament_year", "player_id").mapInArrow(
-        summarise,
-        "tournament_year STRING, task_rows BIGINT, "
-        "counts ARRAY<STRUCT<player_id: BIGINT, rows: BIGINT>>",
-    )
     # The season's size travels as the count of a null player, so the input is read only once.
     with_size = "array_append(counts, struct(bigint(NULL) AS player_id, task_rows AS rows))"
     sums = (
-        summaries.selectExpr("tournament_year", f"inline({with_size})")
+        _task_summaries(submissions, counters=math.ceil(4 / share))
+        .selectExpr("tournament_year", f"inline({with_size})")
         .groupBy("tournament_year", "player_id")
         .agg(F.sum("rows").alias("estimated_rows"))
     )
@@ -113,3 +84,30 @@ def heavy_submitters(submissions: DataFrame, share: float = 0.002) -> DataFrame:
         .where("player_id IS NOT NULL")
         .where(F.col("estimated_rows") >= reported_share * F.col("season_rows"))
     )
+
+
+def _task_summaries(submissions: DataFrame, counters: int) -> DataFrame:
+    """One row per task and season: its number of rows, and ``counts`` of at most ``counters`` players."""
+
+    def add(counts, players):
+        fresh = pa.table({"player_id": players, "rows": pa.repeat(1, len(players))})
+        both = fresh if counts is None else pa.concat_tables([counts, fresh])
+        summed = both.group_by("player_id", use_threads=False).aggregate([("rows", "sum")])
+        rows = summed["rows_sum"]
+        if len(rows) > counters:
+            rows = pc.subtract(rows, rows.sort("descending")[counters])
+        return pa.table({"player_id": summed["player_id"], "rows": rows}).filter(pc.greater(rows, 0))
+
+    def summarise(batches):
+        counts, sizes = {}, {}
+        for batch in batches:
+            for season in pc.unique(batch["tournament_year"]).to_pylist():
+                players = batch["player_id"].filter(pc.equal(batch["tournament_year"], season))
+                sizes[season] = sizes.get(season, 0) + len(players)
+                counts[season] = add(counts.get(season), players)
+        for season, kept in counts.items():
+            listed = pa.array([kept.to_pylist()], pa.list_(pa.struct(kept.schema)))
+            yield pa.record_batch({"tournament_year": [season], "task_rows": [sizes[season]], "counts": listed})
+
+    schema = "tournament_year STRING, task_rows BIGINT, counts ARRAY<STRUCT<player_id: BIGINT, rows: BIGINT>>"
+    return submissions.select("tournament_year", "player_id").mapInArrow(summarise, schema)

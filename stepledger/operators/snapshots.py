@@ -31,9 +31,7 @@ def song_points_as_of(scores: DataFrame, day: date, limit: int = COUNTING_CHARTS
     return song_points(best_as_of(scores, day), limit).withColumnRenamed("song_points", "running_sp")
 
 
-def counting_charts_as_of(
-    scores: DataFrame, charts: DataFrame, day: date, limit: int = COUNTING_CHARTS
-) -> DataFrame:
+def counting_charts_as_of(scores: DataFrame, charts: DataFrame, day: date, limit: int = COUNTING_CHARTS) -> DataFrame:
     """The charts behind ``song_points_as_of``, with their titles."""
     counting = counting_charts(best_as_of(scores, day), limit)
     return with_chart(counting, charts, "title").select(*PLAYER_CHART, "points", "title")

@@ -93,9 +93,7 @@ def summary_preview(scores: DataFrame, charts: DataFrame, rows: int = 100) -> Da
     return summary.orderBy(*PLAYER_SEASON, "id").limit(rows)
 
 
-def level_distribution(
-    scores: DataFrame, charts: DataFrame, levels: Mapping[str, Sequence[int]]
-) -> DataFrame:
+def level_distribution(scores: DataFrame, charts: DataFrame, levels: Mapping[str, Sequence[int]]) -> DataFrame:
     """A player's charts from weakest to strongest accuracy, at the ``levels`` chosen per season."""
     slices = [
         (F.col("tournament_year") == season) & F.col("level").isin(list(wanted))

@@ -16,9 +16,7 @@ from stepledger.sources.workspace import materialize
 _log = logging.getLogger(__name__)
 
 
-def backtest_ex(
-    best_scores: DataFrame, charts: DataFrame, held_out: Column, output: str
-) -> DataFrame:
+def backtest_ex(best_scores: DataFrame, charts: DataFrame, held_out: Column, output: str) -> DataFrame:
     """Store ``predictions`` for the ``held_out`` best scores, and their ``errors``."""
     wanted = best_scores.where(held_out).selectExpr(*PLAYER_CHART, "ex AS actual_ex")
     predictions = store(predict_ex(best_scores.where(~held_out), wanted, charts), output, "predictions")
@@ -26,9 +24,7 @@ def backtest_ex(
     return predictions.drop("baseline_ex")
 
 
-def backtest_recommendations(
-    scores: DataFrame, charts: DataFrame, day: date, output: str
-) -> DataFrame:
+def backtest_recommendations(scores: DataFrame, charts: DataFrame, day: date, output: str) -> DataFrame:
     """Store one season's ``recommendations`` as of ``day``, and their ``hits`` among later plays."""
     is_history = F.col("score_date") <= F.lit(day)
     recommender = ChartRecommender(scores.where(is_history), charts)
@@ -38,9 +34,7 @@ def backtest_recommendations(
     return recommended.select("player_id", "place", "chart_id")
 
 
-def backtest_returns(
-    scores: DataFrame, season: str, next_season: str, held_out: Column
-) -> DataFrame:
+def backtest_returns(scores: DataFrame, season: str, next_season: str, held_out: Column) -> DataFrame:
     """Each ``held_out`` player's chance of playing ``next_season``, beside whether they did."""
     histories = materialize(player_histories(scores, season, next_season), "player-histories")
     predicted = predict_returns(histories.where(~held_out), histories.where(held_out))

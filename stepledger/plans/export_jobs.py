@@ -51,9 +51,7 @@ def ingest_exports(exports: DataFrame, seasons: DataFrame, output: str) -> DataF
     return store_all(flat_tables(exports, seasons), output, SeasonTable)["ingest_report"]
 
 
-def audit_exports(
-    exports: DataFrame, seasons: DataFrame, stated: DataFrame, output: str
-) -> DataFrame:
+def audit_exports(exports: DataFrame, seasons: DataFrame, stated: DataFrame, output: str) -> DataFrame:
     """Check each export against its player's stated figures, and store the ``failed_figures``."""
     totals = flatten.newest(flatten.totals(exports, seasons))
     figures = materialize(totals.select(*PLAYER_SEASON, *quality.STATED_METRICS), "export-figures")

@@ -46,9 +46,7 @@ def fingerprint_export_files(spark: SparkSession, folder: str) -> str:
     return f"{files} files, digest {digest}"
 
 
-def read_player_exports(
-    spark: SparkSession, files: Mapping[str, str], player_id: int = 0
-) -> DataFrame:
+def read_player_exports(spark: SparkSession, files: Mapping[str, str], player_id: int = 0) -> DataFrame:
     """Parse one player's downloaded exports, whatever their names. ``files`` maps season to path."""
     bodies = [
         spark.read.load(path, "binaryFile").select(

@@ -24,9 +24,7 @@ def write_season_folders(rows: DataFrame, folder: str) -> dict[str, str]:
     }
 
 
-def read_season_folders(
-    spark: SparkSession, folders: Mapping[str, str], schema: StructType | str
-) -> DataFrame:
+def read_season_folders(spark: SparkSession, folders: Mapping[str, str], schema: StructType | str) -> DataFrame:
     """Read any number of season folders into one table, tagged with their labels."""
     inputs = {season: spark.read.schema(schema).parquet(path) for season, path in folders.items()}
     return stack_seasons(inputs or {"": spark.createDataFrame([], schema)})

@@ -225,9 +225,7 @@ def open_table(spark: SparkSession, path: str) -> StoredTable:
     return SeasonTable(spark, path) if layout.get("partition_by") else StoredTable(spark, path)
 
 
-def store(
-    rows: DataFrame, folder: str, name: str, kind: type[StoredTable] = StoredTable
-) -> DataFrame:
+def store(rows: DataFrame, folder: str, name: str, kind: type[StoredTable] = StoredTable) -> DataFrame:
     """Replace the table ``name`` under ``folder`` with ``rows`` and return the stored copy."""
     return kind(rows.sparkSession, f"{folder}/{name}").replace(rows)
 

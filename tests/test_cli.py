@@ -28,6 +28,38 @@ def test_query_stores_its_result(spark, folders, output):
     assert rows(stored) == rows(song_points(spark, folders["tiny"]))
 
 
+@pytest.mark.parametrize(
+    ("job", "stored"),
+    [
+        ("ingest", "scores"),
+        ("audit", "failed_figures"),
+        ("season_report", "top_plays"),
+        ("progression_report", "progression"),
+        ("level_report", "level_statistics"),
+        ("summary", "row_count_check"),
+        ("validate", "clean"),
+        ("season_tables", "summary"),
+        ("dashboard", "dashboard"),
+    ],
+)
+def test_job_stores_its_tables_under_the_output(spark, folders, output, job, stored):
+    main(["job", job, "--data", folders["tiny"], "--output", output])
+    assert not open_table(spark, f"{output}/{stored}").read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "value"),
+    [("export_scores", "export_id", 9), ("best_scores", "outcome", "inserted"), ("running_summary", "ex_count", 1)],
+)
+def test_merging_a_delivery_twice_counts_once(spark, tmp_path, output, name, column, value):
+    data = write_tables(tmp_path, submissions=[attempt()], exports=[upload(9, ENTRIES_2023)])
+
+    for delivery in (data, f"file://{data}/"):
+        main(["merge", name, delivery, "--data", data, "--output", output])
+
+    assert rows(open_table(spark, f"{output}/{name}").read(), column) == [(value,)]
+
+
 def test_analyse_applies_the_end_dates(spark, tmp_path, output):
     folder = str(tmp_path / "exports")
     write_export_files(table(spark, "exports", [upload(1, ENTRIES_2023, season="2023")]), folder)

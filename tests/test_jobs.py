@@ -96,9 +96,7 @@ def test_a_new_dashboard_replaces_the_old_one(data, output, stored):
 
 
 @pytest.mark.parametrize("unfinished", [("scores", "quarantine"), ("progression",)])
-def test_a_stopped_analysis_finishes_only_what_is_missing(
-    spark, export_folder, output, stored, stopping, unfinished
-):
+def test_a_stopped_analysis_finishes_only_what_is_missing(spark, export_folder, output, stored, stopping, unfinished):
     with stopping(*unfinished):
         run_season_analysis(spark, export_folder, output, SEASON_ENDS)
     finished = {name: stored(name).folders() for name in OUTPUTS if stored(name).exists()}

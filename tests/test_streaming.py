@@ -64,9 +64,7 @@ def last_published(spark, live, *columns):
 
 
 @pytest.mark.parametrize("kind", STATEMENTS)
-def test_stops_before_and_after_a_commit_lose_and_repeat_nothing(
-    spark, folders, output, land, stopping, kind
-):
+def test_stops_before_and_after_a_commit_lose_and_repeat_nothing(spark, folders, output, land, stopping, kind):
     data = Competition(spark, folders["awkward"])
     feed = awkward_tables()["submissions"]
     random.Random(1).shuffle(feed)
