@@ -108,6 +108,14 @@ def test_a_late_play_corrects_its_day_and_the_later_ones_only(spark, output, lan
     assert last_published(spark, live, "date_played") == [(date(2024, 4, n),) for n in (2, 3, 5)]
 
 
+def test_new_bests_are_remembered_even_if_they_leave_the_total_as_it_was(spark, output, land):
+    land([attempt(chart=1, points=10)])
+    land([attempt(chart=2, points=5), attempt(chart=3, points=-5)])
+    stream = land([attempt(chart=3, day="2024-04-02", points=1)])
+
+    assert rows(LiveProgression(spark, output).catch_up(clean_scores(stream)), "running_sp") == [(10,), (16,)]
+
+
 def test_a_late_play_joins_two_streaks(spark, output, land):
     live = LivePlayerActivity(spark, output)
     on_time = [attempt(day=f"2024-04-0{n}") for n in (1, 2, 4, 5)]
