@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepledger.functions.dates import play_date
+from stepledger.operators.joins import broadcast_if_small
 from stepledger.sources.workspace import materialize
 
 _ATTEMPT = ["tournament_year", "chart_id", "date_added", "ex", "points"]
@@ -15,7 +16,7 @@ def linked_accounts(submissions: DataFrame) -> DataFrame:
     """Each linked account's ``group_id``, the lowest id it is chained to, and the group's size."""
     groups = connected_groups(account_links(submissions))
     sizes = materialize(groups.groupBy("group_id").agg(F.count("*").alias("group_size")), "group-sizes")
-    return groups.join(sizes, "group_id").select("player_id", "group_id", "group_size")
+    return groups.join(broadcast_if_small(sizes), "group_id").select("player_id", "group_id", "group_size")
 
 
 def account_links(submissions: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def account_links(submissions: DataFrame) -> DataFrame:
         .where("low < highest"),
         "shared-attempts",
     )
-    holders = attempts.join(shared, _ATTEMPT).selectExpr("player_id AS high", "low")
+    holders = attempts.join(broadcast_if_small(shared), _ATTEMPT).selectExpr("player_id AS high", "low")
     return holders.where("high > low").distinct()
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stepledger.functions.numbers import mean_ex
 from stepledger.operators.catalog import with_chart
+from stepledger.operators.joins import broadcast_if_small
 from stepledger.rules import PLAYER_CHART, PLAYER_SEASON, SEASON_CHART
 from stepledger.sources.workspace import materialize
 
@@ -54,7 +55,7 @@ def predict_ex(known: DataFrame, wanted: DataFrame, charts: DataFrame) -> DataFr
     )
 
     def with_line(rows: DataFrame) -> DataFrame:
-        joined = rows.join(players, PLAYER_SEASON, "left").join(seasons, "tournament_year", "left")
+        joined = rows.join(players, PLAYER_SEASON, "left").join(broadcast_if_small(seasons), "tournament_year", "left")
         return joined.withColumn("line", line)
 
     offsets = materialize(
@@ -66,7 +67,7 @@ def predict_ex(known: DataFrame, wanted: DataFrame, charts: DataFrame) -> DataFr
     predicted = F.expr("least(greatest(line + coalesce(chart_offset, 0), 0), 100) AS predicted_ex")
     return (
         with_line(with_chart(wanted, charts, "level"))
-        .join(offsets, SEASON_CHART, "left")
+        .join(broadcast_if_small(offsets), SEASON_CHART, "left")
         .select(*wanted.columns, predicted, "baseline_ex")
     )
 

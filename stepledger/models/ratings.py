@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepledger.functions.numbers import hundredths
+from stepledger.operators.joins import broadcast_if_small
 from stepledger.rules import PLAYER_CHART, PLAYER_SEASON, SEASON_CHART
 from stepledger.sources.workspace import materialize
 
@@ -40,7 +41,7 @@ def skill_and_difficulty(
     seasons = charts.groupBy("tournament_year").agg(
         F.expr("sum(ex_total) / (100 * sum(num_scores)) AS mean"), F.count("*").alias("season_charts")
     )
-    centred = scores.join(seasons, "tournament_year").withColumn("above", F.expr("ex - mean"))
+    centred = scores.join(broadcast_if_small(seasons), "tournament_year").withColumn("above", F.expr("ex - mean"))
     fits_in_task = seasons.where(F.col("season_charts") > direct_solve_charts).isEmpty()
     solve = _solve_directly if fits_in_task else _solve_by_sweeps
     chart_effects = solve(centred, charts, penalty)
@@ -53,7 +54,7 @@ def skill_and_difficulty(
     )
     return (
         of_players.unionByName(of_charts)
-        .join(seasons, "tournament_year")
+        .join(broadcast_if_small(seasons), "tournament_year")
         .selectExpr("tournament_year", "kind", "entity_id", "num_scores", "mean + effect AS adjusted_ex")
     )
 
@@ -65,7 +66,7 @@ def _best_response(explained: DataFrame, keys: list[str], penalty: float) -> Dat
 
 
 def _player_effects(centred: DataFrame, chart_effects: DataFrame, penalty: float) -> DataFrame:
-    return _best_response(centred.join(chart_effects, SEASON_CHART), PLAYER_SEASON, penalty)
+    return _best_response(centred.join(broadcast_if_small(chart_effects), SEASON_CHART), PLAYER_SEASON, penalty)
 
 
 def _solve_directly(centred: DataFrame, charts: DataFrame, penalty: float) -> DataFrame:
@@ -77,7 +78,7 @@ def _solve_directly(centred: DataFrame, charts: DataFrame, penalty: float) -> Da
     number = F.row_number().over(Window.partitionBy("tournament_year").orderBy("chart_id")) - 1
     numbered = charts.select(*SEASON_CHART, number.alias("number"))
     players = (
-        centred.join(numbered, SEASON_CHART)
+        centred.join(broadcast_if_small(numbered), SEASON_CHART)
         .repartition(*PLAYER_SEASON)
         .groupBy(*PLAYER_SEASON, "season_charts")
         .agg(F.collect_list(F.struct("number", "above")).alias("plays"))

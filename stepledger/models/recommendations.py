@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepledger.operators.catalog import chart_attributes
+from stepledger.operators.joins import broadcast_if_small
 from stepledger.operators.ordering import top_rows
 from stepledger.rules import PLAYER_CHART, PLAYER_SEASON, SEASON_CHART
 from stepledger.sources.workspace import materialize
@@ -26,7 +27,7 @@ class ChartRecommender:
     def __init__(self, history: DataFrame, charts: DataFrame):
         catalog = chart_attributes(charts, "level")
         self._players = materialize(
-            history.join(catalog, SEASON_CHART)
+            history.join(broadcast_if_small(catalog), SEASON_CHART)
             .select(*PLAYER_CHART, "level", "score_date")
             .distinct()
             .repartition(*PLAYER_SEASON)
@@ -65,10 +66,10 @@ class ChartRecommender:
         ladders = self._charts.groupBy(ladder_key).agg(rungs["chart_id"].alias("ladder"))
         untried = F.array_except(F.slice("ladder", 1, F.size("played") + count), "played.chart_id")
         candidates = (
-            self._players.join(ladders, "tournament_year")
+            self._players.join(broadcast_if_small(ladders), "tournament_year")
             .withColumn("taste", taste)
             .select(*PLAYER_SEASON, "taste", F.explode(F.slice(untried, 1, count)).alias("chart_id"))
-            .join(self._charts, SEASON_CHART)
+            .join(broadcast_if_small(self._charts), SEASON_CHART)
         )
         best = top_rows(candidates, PLAYER_SEASON, [F.desc(F.col("taste") * F.col(appeal)), "chart_id"], count)
         return best.selectExpr(*PLAYER_SEASON, "rank AS place", "chart_id")

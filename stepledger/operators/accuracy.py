@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stepledger.functions.numbers import hundredths, mean_ex
 from stepledger.functions.text import song_label, tech_tags
 from stepledger.operators.catalog import chart_attributes, with_chart
+from stepledger.operators.joins import broadcast_if_small
 from stepledger.operators.metrics import in_season, only_seasons
 from stepledger.rules import BASE_SEASON, OTHER_SEASON, PLAYER_SEASON, SEASON_CHART
 
@@ -73,7 +74,7 @@ def song_comparison(
     trend = F.when(change > 0, "improved").when(change < 0, "declined").otherwise("same")
     return (
         only_seasons(best_scores, base, other)
-        .join(songs, SEASON_CHART)
+        .join(broadcast_if_small(songs), SEASON_CHART)
         .groupBy("player_id", *_SONG)
         .agg(before.alias(f"ex_{base}"), after.alias(f"ex_{other}"), (after - before).alias("ex_diff"))
         .where(change.isNotNull())
@@ -87,7 +88,7 @@ def tech_tag_accuracy(best_scores: DataFrame, charts: DataFrame) -> DataFrame:
         *SEASON_CHART, F.explode(tech_tags(F.col("tech_description"))).alias("tag")
     )
     return (
-        best_scores.join(tags, SEASON_CHART)
+        best_scores.join(broadcast_if_small(tags), SEASON_CHART)
         .groupBy(*PLAYER_SEASON, "tag")
         .agg(F.count("*").alias("charts_played"), mean_ex(F.col("ex")).alias("avg_ex"))
     )

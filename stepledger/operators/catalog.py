@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stepledger.operators.joins import broadcast_if_small
 from stepledger.rules import PLAYER_CHART
 
 
@@ -16,10 +17,10 @@ def with_chart(rows: DataFrame, charts: DataFrame, *names: str, **renamed: str)
     """Add chart attributes to ``rows``; unknown charts get nulls.
 
     Seasons reuse chart ids, so charts match on the season too, and also on the player if they come
-    from the players' own exports. There is no hint: Spark broadcasts ``charts`` while its size is
-    under the session's threshold, and shuffles beyond that.
+    from the players' own exports.
     """
-    return rows.join(chart_attributes(charts, *names, **renamed), _chart_key(charts), "left")
+    attributes = chart_attributes(charts, *names, **renamed)
+    return rows.join(broadcast_if_small(attributes), _chart_key(charts), "left")
 
 
 def _chart_key(charts: DataFrame) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stepledger.functions.arrays import evaluate_once
 from stepledger.functions.dates import counts_in_season, play_date
+from stepledger.operators.joins import broadcast_if_small
 from stepledger.rules import PLAYER_CHART
 
 ATTEMPT_COLUMNS = [*PLAYER_CHART, "date_added", "clear_type", "fantastic_plus", "ex", "points"]
@@ -29,7 +30,7 @@ def clean_best_scores(top_scores: DataFrame) -> DataFrame:
 def with_end_date(rows: DataFrame, seasons: DataFrame) -> DataFrame:
     """Add the season's ``end_date``, which is null for open and for unlisted seasons."""
     ends = seasons.select("tournament_year", "end_date")
-    return rows.join(ends, "tournament_year", "left")
+    return rows.join(broadcast_if_small(ends), "tournament_year", "left")
 
 
 def within_season(scores: DataFrame, seasons: DataFrame) -> DataFrame:

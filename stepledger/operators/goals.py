@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stepledger.functions.arrays import evaluate_once
 from stepledger.operators.catalog import chart_attributes, with_chart
+from stepledger.operators.joins import broadcast_if_small
 from stepledger.rules import COUNTING_CHARTS, PLAYER_SEASON, SEASON_CHART
 
 _TARGET = ("chart_id", "current_points", "max_points")
@@ -27,7 +28,7 @@ def level_completion(best_scores: DataFrame, charts: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(known_level)).alias("by_level"))
     )
     return (
-        players.join(levels, "tournament_year")
+        players.join(broadcast_if_small(levels), "tournament_year")
         .selectExpr(
             *PLAYER_SEASON,
             "level",
@@ -62,7 +63,7 @@ def song_points_targets(
     candidates = F.transform(F.concat("replays", untried), in_order_of_gain)
     return (
         _positions(best_scores, catalog, limit)
-        .join(_ladders(catalog), ["tournament_year", "level"])
+        .join(broadcast_if_small(_ladders(catalog)), ["tournament_year", "level"])
         .withColumn("rungs", evaluate_once(enough_rungs))
         .withColumn("untried_ids", evaluate_once(untried_ids))
         .select(*PLAYER_SEASON, F.inline(F.slice(F.sort_array(candidates), 1, targets)))
@@ -78,7 +79,7 @@ def _positions(best_scores: DataFrame, catalog: DataFrame, limit: int) -> DataFr
         best_scores.where("points IS NOT NULL")
         .withColumnRenamed("points", "current_points")
         .withColumn("place", place)
-        .join(catalog, SEASON_CHART, "left")
+        .join(broadcast_if_small(catalog), SEASON_CHART, "left")
         .groupBy(PLAYER_SEASON)
         .agg(
             F.max("level").alias("level"),

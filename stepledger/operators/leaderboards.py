@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepledger.operators.joins import broadcast_if_small
 from stepledger.operators.metrics import point_totals
 from stepledger.operators.ordering import top_rows, with_rank
 from stepledger.operators.progression import song_points_progression
@@ -22,7 +23,7 @@ def season_leaderboard(best_scores: DataFrame, limit: int = COUNTING_CHARTS) ->
     season_before = Window.partitionBy("player_id").orderBy("season_number").rangeBetween(-1, -1)
     return (
         with_rank(totals, ["tournament_year"], "song_points")
-        .join(season_numbers, "tournament_year")
+        .join(broadcast_if_small(season_numbers), "tournament_year")
         .select(
             *PLAYER_SEASON,
             "song_points",
@@ -57,15 +58,15 @@ def leaderboard_history(scores: DataFrame, places: int = BOARD_PLACES, limit: in
     ends = days.selectExpr("tournament_year", "board_date AS next_played", "day_number AS next_day")
     clears_bar = "bar IS NULL OR running_sp >= bar"
     contenders = (
-        standings.join(starts, ["tournament_year", "date_played"])
+        standings.join(broadcast_if_small(starts), ["tournament_year", "date_played"])
         .where(clears_bar)
-        .join(ends, ["tournament_year", "next_played"], "left")
+        .join(broadcast_if_small(ends), ["tournament_year", "next_played"], "left")
         .selectExpr(
             *PLAYER_SEASON,
             "running_sp",
             "explode(sequence(first_day, coalesce(next_day - 1, last_day))) AS day_number",
         )
-        .join(days, ["tournament_year", "day_number"])
+        .join(broadcast_if_small(days), ["tournament_year", "day_number"])
         .where(clears_bar)
         .select("tournament_year", "board_date", "player_id", "running_sp")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stepledger.functions.numbers import hundredths, rounded_ratio
 from stepledger.functions.text import summary_id
 from stepledger.operators.catalog import with_chart
+from stepledger.operators.joins import broadcast_if_small
 from stepledger.operators.metrics import only_seasons
 from stepledger.rules import PLAYER_CHART, PLAYER_SEASON, SEASON_CHART
 
@@ -102,7 +103,7 @@ def level_distribution(scores: DataFrame, charts: DataFrame, levels: Mapping[str
     chosen = charts.where(reduce(or_, slices))
     peaks = (
         only_seasons(scores, *levels)
-        .join(chosen, SEASON_CHART, "left_semi")
+        .join(broadcast_if_small(chosen), SEASON_CHART, "left_semi")
         .groupBy(PLAYER_CHART)
         .agg(F.max("ex").alias("max_ex"), F.max("points").alias("max_points"))
     )
