@@ -22,6 +22,8 @@ _BLOCKS = HEADINGS | frozenset(
     footer form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead
     tr ul""".split()
 )
+# Elements that only style text. Their end tags reach no further than the block that they stand in.
+_STYLING = frozenset("b big code em font i mark s small span strike strong sub sup tt u".split())
 # Elements whose end tag may be left out, by the start tag that ends them.
 _ENDS = {
     "li": {"li"},
@@ -66,7 +68,7 @@ class Page:
         self.root.box = self.root
         self.elements: list[Element] = [self.root]
         self.blocks: list[Block] = []
-        self._open: Counter[str] = Counter()
+        self._open: Counter[tuple] = Counter()
         self._block: Block | None = None
 
         position = 0
@@ -99,7 +101,7 @@ class Page:
                 self._close(self._current.box.tag)
         elif tag == "a" and self._current.tag == "a":
             self._close(tag)
-        if tag in _VOID or (attributes.endswith(("\"/", "'/", " /")) or attributes == "/"):
+        if tag in _VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return
         named = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         parent = self._current
@@ -107,28 +109,29 @@ class Page:
         if tag in _BLOCKS:
             self._current.box = self._current
         self.elements.append(self._current)
-        self._open[tag] += 1
+        self._open[_scoped(tag, self._current)] += 1
 
     def _end(self, tag: str) -> None:
         if tag in HEADINGS and self._current.box.tag in HEADINGS:
             tag = self._current.box.tag
-        if self._open[tag]:
+        if self._open[_scoped(tag, self._current)]:
             self._close(tag)
         elif tag in ("p", "br"):
             self._block = None
 
     def _close(self, tag: str) -> None:
-        """End the innermost open ``tag``. An inline end tag cannot end the block that it stands in."""
-        ended = [self._current]
-        while ended[-1].tag != tag:
-            if tag not in _BLOCKS and ended[-1].box is ended[-1]:
-                return
-            ended.append(ended[-1].parent)
-        for element in ended:
-            self._open[element.tag] -= 1
-        self._current = ended[-1].parent
-        if tag in _BLOCKS:
-            self._block = None
+        """End the innermost open ``tag`` and all that is open inside it."""
+        ended = None
+        while ended != tag:
+            ended = self._current.tag
+            self._open[_scoped(ended, self._current)] -= 1
+            self._current = self._current.parent
+            if ended in _BLOCKS:
+                self._block = None
+
+
+def _scoped(tag: str, element: Element) -> tuple:
+    return tag, element.box if tag in _STYLING else None
 
 
 def _decode(text: str) -> str:
