@@ -181,7 +181,8 @@ def _log_probabilities(scores: np.ndarray) -> np.ndarray:
 def _unit_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Cut before each text and each run of spaces, and between the characters of overlong runs."""
     space = data == 32
-    cut = np.concatenate([[True], space[1:] & ~space[:-1], [True]])
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = space[1:] & ~space[:-1]
     cut[text_bounds] = True
     bounds = np.flatnonzero(cut)
     extra = (np.diff(bounds) - 1) // MAX_UNIT_BYTES
