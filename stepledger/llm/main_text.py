@@ -2,12 +2,14 @@
 
 Elements that are marked as page furniture go first. Every remaining paragraph earns points for its length
 and its commas and passes them to its ancestors, less the further up they are. Each container's points are
-discounted by the share of its text that is links. The best container is kept, with those of its siblings
-that look like more of the same article. Pages are independent, so nothing is shuffled.
+discounted by the share of its text that is links, and raised where the markup points to an article. The
+best container is kept, with those of its siblings that look like more of the same article. Pages are
+independent, so nothing is shuffled.
 """
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,6 +33,8 @@ _FURNITURE_WORDS = frozenset(
     nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond share
     sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Words of a class, id, role or item property that point to the article.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Class names such as "has-sidebar" or "tag-cookies" describe the element; they do not name it.
 _DESCRIBING = frozenset("category has is no tag with without".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -38,6 +42,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 # Elements that are a paragraph, or a list or quotation among paragraphs, rather than a container of them.
 _PROSE = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_LANDMARKS = ("article", "main")
+# Containers so common that being alike says nothing about them.
+_PLAIN_KINDS = (("div", None), ("td", None), ("tr", None))
 _COMMAS = ",，、،"
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH = 25
@@ -84,24 +91,38 @@ def main_text(source: str) -> str:
 
 
 class _ScoredTree:
+    """Each container's ``scores``, and the ``own_points`` of the paragraphs directly in it."""
+
     def __init__(self, page: Page, paragraphs: list[_Paragraph]):
         self.page = page
         self.chars = _subtree_sums(page, ((part.box, len(part.text)) for part in paragraphs))
         self.link_chars = _subtree_sums(page, ((part.box, part.link_chars) for part in paragraphs if part.link_chars))
-        container = {}
+        container, self.landmark = {}, {None: None}
         for element in page.elements:
             in_prose = element.tag in _PROSE or element.box is not element
             container[element] = container[element.parent] if in_prose else element
-        points = Counter()
+            self.landmark[element] = element if element.tag in _LANDMARKS else self.landmark[element.parent]
+
+        points, self.own_points, self.titled = Counter(), Counter(), set()
         for box, text, _ in paragraphs:
             earned = min(len(text) / _FULL_PARAGRAPH, 1) + min(len(text) / 100, 3) + sum(map(text.count, _COMMAS))
             # A division with nothing but this text serves as a paragraph.
-            ancestor = box.parent if box.tag == "div" and self.chars[box] == len(text) else box
+            ancestor = container[box.parent if box.tag == "div" and self.chars[box] == len(text) else box]
+            self.own_points[ancestor] += earned
+            if box.tag == "h1":
+                self.titled |= {ancestor, self.landmark[box] or ancestor}
             for share in _ANCESTOR_SHARES:
-                points[ancestor := container[ancestor]] += share * earned
-                if (ancestor := ancestor.parent) is None:
+                points[ancestor] += share * earned
+                if not (ancestor := container.get(ancestor.parent)):
                     break
-        self.scores = Counter({element: total * (1 - self.link_density(element)) for element, total in points.items()})
+        self.scores = Counter({element: total * self._weight(element) for element, total in points.items()})
+
+    def _weight(self, element: Element) -> float:
+        """The share of text outside links, doubled for each sign of an article: name, landmark and title."""
+        named = not _CONTENT_WORDS.isdisjoint(_name_words(element, "class", "id", "role", "itemprop"))
+        landmark = self.landmark[element]
+        signs = named + bool(landmark) + (element in self.titled or landmark in self.titled)
+        return (1 - self.link_density(element)) * 2**signs
 
     def link_density(self, element: Element) -> float:
         return min(self.link_chars[element] / max(self.chars[element], 1), 1)
@@ -111,37 +132,42 @@ class _ScoredTree:
 
     def best(self) -> Element:
         """The top container, widened to the article around it and through wrappers that add no text."""
-        best = ancestor = max(self.scores, key=self.scores.get)
-        while ancestor and ancestor.tag != "article":
-            ancestor = ancestor.parent
-        best = ancestor or best
-        while best.parent and best.tag not in ("article", "main") and self.chars[best.parent] == self.chars[best]:
+        best = max(self.scores, key=self.scores.get)
+        if (landmark := self.landmark[best]) and landmark.tag == "article":
+            return landmark
+        while best.parent and best.tag != "main" and self.chars[best.parent] == self.chars[best]:
             best = best.parent
         return best
 
     def with_siblings(self, best: Element) -> list[Element]:
-        """``best``, the headings before it, and siblings that are its like or hold real prose."""
-        bar = _SIBLING_SHARE * max(self.scores.values())
-        closed = best.tag in ("article", "main")
+        """``best``, the headings before it, and siblings that are its like or hold prose of their own.
+
+        Paragraphs deeper in a sibling do not count: that is how lists of comments and teasers are built.
+        """
+        bar = _SIBLING_SHARE * max(self.own_points.values())
+        closed = best.tag in _LANDMARKS
         chosen, before = [best], True
         for sibling in self.page.elements:
             before &= sibling is not best
             if sibling.parent is not best.parent or not self.chars[sibling] or self.link_density(sibling) > 0.25:
                 continue
-            alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, best.attributes.get("class"))
-            if alike:
-                belongs = self.scores[sibling] >= bar or (not closed and ("class" in best.attributes or best.tag != "div"))
+            if _kind(sibling) == _kind(best):
+                belongs = self.own_points[sibling] >= bar or not (closed or _kind(best) in _PLAIN_KINDS)
             elif sibling.tag in HEADINGS:
-                belongs = before and (not closed or sibling.tag == "h1")
+                belongs = before and (not closed or sibling.tag == "h1") and best not in self.titled
             elif sibling.tag in _PROSE:
                 belongs = not closed and self.chars[sibling] > 80
             else:
-                belongs = not closed and self.scores[sibling] >= max(bar, 10)
+                belongs = not closed and self.own_points[sibling] >= max(bar, 10)
             if belongs:
                 chosen.append(sibling)
         return chosen
 
 
+def _kind(element: Element) -> tuple[str, str | None]:
+    return element.tag, element.attributes.get("class")
+
+
 def _paragraphs(page: Page, furniture: set[Element]) -> list[_Paragraph]:
     paragraphs = []
     for block in page.blocks:
@@ -159,7 +185,7 @@ def _furniture(page: Page) -> set[Element]:
     titles = _subtree_sums(page, ((element, 1) for element in page.elements if element.tag == "h1"))
     furniture, in_article, article_headers = set(), set(), set()
     for element in page.elements:
-        if element.parent in in_article or element.tag in ("article", "main"):
+        if element.parent in in_article or element.tag in _LANDMARKS:
             in_article.add(element)
         if element.parent in article_headers and element.tag in HEADINGS:
             continue
@@ -178,18 +204,23 @@ def _marks(element: Element) -> set[str]:
     marks = {element.tag} & _FURNITURE_TAGS
     if not (attributes := element.attributes):
         return marks
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(attributes.get("style", "")):
+    invisible = _INVISIBLE.search(attributes.get("style", ""))
+    if invisible or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         marks.add("hidden")
     # The id of a heading is usually made from its words.
-    names = f"{attributes.get('class', '')} {'' if element.tag in HEADINGS else attributes.get('id', '')}"
-    for name in names.split():
-        words = [word.lower() for word in _NAME_WORDS.findall(name)]
-        if _DESCRIBING.isdisjoint(words):
-            marks |= _FURNITURE_WORDS.intersection(words)
-    return marks | _FURNITURE_ROLES.intersection(attributes.get("role", "").lower().split())
+    names = _name_words(element, "class") if element.tag in HEADINGS else _name_words(element, "class", "id")
+    return marks | _FURNITURE_WORDS.intersection(names) | _FURNITURE_ROLES.intersection(_name_words(element, "role"))
+
+
+def _name_words(element: Element, *attributes: str) -> Iterator[str]:
+    for attribute in attributes:
+        for name in element.attributes.get(attribute, "").split():
+            words = [word.lower() for word in _NAME_WORDS.findall(name)]
+            if _DESCRIBING.isdisjoint(words):
+                yield from words
 
 
-def _subtree_sums(page: Page, amounts) -> Counter:
+def _subtree_sums(page: Page, amounts: Iterable[tuple[Element, int]]) -> Counter:
     sums = Counter()
     for element, amount in amounts:
         sums[element] = sums.get(element, 0) + amount

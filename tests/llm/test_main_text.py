@@ -19,18 +19,22 @@ ASIDE = "Some other words, on some other matter, which belong to the page around
 STORY = f"<p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 LINKS = "<ul>" + f'<li><a href="/more">{ASIDE}</a></li>' * 12 + "</ul>"
 TALK = f"<p>{ASIDE}</p>" * 9
+REPLY = f'<div class=d><a href="/ann">Ann</a><p>{ASIDE}</p></div>'
+SOUP = "<p>|</p>|<div>|</div>|<a href=x>|</a>|<li>|<td>|</b>|<br>|<h1>|</h2>|<article>|<main>|<header>".split("|")
+SOUP += ["<!--", *'<>"=&', "text"]
 
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{TALK}</aside><footer>{TALK}",
     "unnamed": f"<div>{LINKS}</div><div><div>{STORY}</div></div><div><p>All rights reserved.</p></div>",
     "classes": f'<div id=cookieBar>{TALK}</div><div class="post">{STORY}</div><div class="right-sidebar">{TALK}</div>',
     "comments": f'<main><article>{STORY}</article><section class="comments"><article>{TALK}</article></section></main>',
-    "inside": f'<article><p>{FIRST}</p><div class="ad">{ASIDE}</div><p>Yes.</p><form>{TALK}</form><p>{SECOND}</p>{LINKS}',
-    "split": f'<div class="text"><p>{FIRST}</p><p>Yes.</p></div><div>{LINKS}</div><div class="text"><p>{SECOND}</p></div>',
+    "records": f'<div class=a><div class=b>{STORY}</div><div class=c>{REPLY * 2}</div></div><div class=e>{ASIDE}</div>',
+    "inside": f'<article><p>{FIRST}</p><div class=ad>{ASIDE}</div><p>Yes.</p><form>{TALK}</form><p>{SECOND}</p>{LINKS}',
+    "split": f'<div class=text><p>{FIRST}</p><p>Yes.</p></div><div>{LINKS}</div><div class=text><p>{SECOND}</p></div>',
     "sections": f"<article><section><p>{FIRST}</p></section><div><div><p>Yes.</p><p>{SECOND}</p></div></div></article>",
     "table": f"<table><tr><td>{LINKS}<td>{FIRST}<br><br>Yes.<br>{SECOND}<tr><td><a href=/>Home</a></table>",
     "divisions": f"<div>{LINKS}</div><div><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div>",
-    "wrapped": f'<form><div class="page has-sidebar"><main>{STORY}</main><div role="navigation">{TALK}</div></div></form>',
+    "wrapped": f'<form><div class="page has-sidebar"><main>{STORY}</main><div role=menu>{TALK}</div></div></form>',
     "hidden": f'<div>{STORY}<p hidden>{ASIDE}</p><div style="display: none">{TALK}</div><!-- {TALK} --></div>',
     "scripts": f"<title>a<b</title><SCRIPT>x = '</p>{TALK}'</SCRIPT ><div>{STORY}<style>p > a {{}}</style></div>",
     "unclosed": f"<nav><a href=/>Home<div>x</nav><div title='a>b'><p><b>{FIRST}<br><p>Yes.</i></span><p>{SECOND}",
@@ -51,11 +55,12 @@ def test_headings_lists_and_tables_of_the_article_are_blocks_in_page_order():
 
 
 def test_references_and_white_space():
-    page = f"<p>\n caf&eacute; &amp;lt; &#8364;&#x31;\t&nbsp; un<b>bro</b>ken <i>1</i> <i>< 2</i> &bogus; &#{'9' * 5000};</p>"
+    page = "<p>\n caf&eacute; &amp;lt; &#8364;&#x31;\t&nbsp; un<b>bro</b>ken <i>1</i> <i>< 2</i>"
+    page += f" &bogus; &#{'9' * 5000};</p>"
     assert main_text(page) == "café &lt; €1 unbroken 1 < 2 &bogus; �"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a href=x> </a> <li> <td> </b> <br> <h1> </h2> <article> <main> <header> <!-- < > \" = & text".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 @settings(deadline=None, max_examples=500)
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     text = main_text(" ".join(parts))
