@@ -223,7 +223,8 @@ def _verify(pairs: DataFrame, index: _Index, similarity: Similarity) -> DataFram
     counted = both.withColumn("overlap", F.explode(F.array(F.size(F.array_intersect("shingles", "other_shingles")))))
     overlap = F.col("overlap").cast("long")
     union = F.col("size") + F.col("other_size") - overlap
-    return counted.where(similarity.reached(overlap, union)).select(*pairs.columns, (overlap / union).alias("similarity"))
+    linked = counted.where(similarity.reached(overlap, union))
+    return linked.select(*pairs.columns, (overlap / union).alias("similarity"))
 
 
 def _relabel(rows: DataFrame, label: str, roots: DataFrame) -> DataFrame:

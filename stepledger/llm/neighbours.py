@@ -71,7 +71,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     """By bisection on the distribution function, which has a closed form for even ``degrees``."""
 
     def below(value: float) -> float:
-        return 1 - math.exp(-value / 2) * sum((value / 2) ** term / math.factorial(term) for term in range(degrees // 2))
+        terms = ((value / 2) ** power / math.factorial(power) for power in range(degrees // 2))
+        return 1 - math.exp(-value / 2) * sum(terms)
 
     low, high = 0.0, 100.0 + 4 * degrees
     for _ in range(60):

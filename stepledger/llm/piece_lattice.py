@@ -34,9 +34,9 @@ class Vocabulary:
         self.byte_ids = np.array(model.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)]), np.int32)
         if not all(model.is_byte(self.byte_ids.tolist())):
             raise ValueError("lossless encoding needs a model with byte fallback")
-        special = np.any([model.is_byte(ids), model.is_control(ids), model.is_unknown(ids), model.is_unused(ids)], axis=0)
-        ordinary = np.flatnonzero(~special).tolist()
-        pieces = {piece.replace(_SPACE_MARK, " "): number for piece, number in zip(model.id_to_piece(ordinary), ordinary)}
+        special = [kind(ids) for kind in (model.is_byte, model.is_control, model.is_unknown, model.is_unused)]
+        ordinary = np.flatnonzero(~np.any(special, axis=0)).tolist()
+        pieces = {model.id_to_piece(number).replace(_SPACE_MARK, " "): number for number in ordinary}
 
         spelled = {number: piece.encode() for piece, number in pieces.items()}
         self._trie = _SuffixTrie(spelled)

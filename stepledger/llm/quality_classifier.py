@@ -74,14 +74,16 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     depends only on the data and the seed.
     """
     describe = partial(_weighted_buckets, training.buckets)
-    sample = add_columns(_sample(docs, labels, training), "buckets ARRAY<INT>, shares ARRAY<FLOAT>", describe, utf8("text"))
+    sample = _sample(docs, labels, training)
+    sample = add_columns(sample, "buckets ARRAY<INT>, shares ARRAY<FLOAT>", describe, utf8("text"))
     examples = sample.drop("text").toArrow().sort_by("doc_id")
     return _descend(*(examples[name].to_numpy() for name in ("buckets", "shares", "quality")), training)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     order = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"]
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    usable = labels.where(F.col("quality").isin(0, 1))
+    known = usable.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     chosen = known.join(docs.select("doc_id").distinct(), "doc_id").orderBy(order).limit(training.max_documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality")
     texts = texts.agg(F.min("text").alias("text")).withColumn("size", F.length(utf8("text")))
@@ -137,11 +139,13 @@ class _Features:
         """For each word, its bucket and then those of the n-grams that start at the space before it or in it."""
         words = self.words
         lengths = words.ends[example] - words.starts[example] + 2
-        spaced, bounds = np.append(words.data[ranges(words.starts[example] - 1, lengths)], words.data[-8:]), bounds_of(lengths)
+        bounds = bounds_of(lengths)
+        spaced = np.append(words.data[ranges(words.starts[example] - 1, lengths)], words.data[-8:])
         spaced[bounds[:-1]] = spaced[bounds[1:] - 1] = 32
         octets = np.ndarray(bounds[-1], "<u8", spaced, strides=(1,))
         room = np.repeat(bounds[1:], lengths) - np.arange(bounds[-1])
-        codes = np.column_stack([np.repeat(hashes, lengths), *(octets << 64 - 8 * size | size for size in _NGRAM_SIZES)])
+        ngrams = [octets << (64 - 8 * size) | size for size in _NGRAM_SIZES]
+        codes = np.column_stack([np.repeat(hashes, lengths), *ngrams])
         present = np.column_stack([room == np.repeat(lengths, lengths), *(room >= size for size in _NGRAM_SIZES)])
         counts = 1 + sum(np.maximum(lengths - size + 1, 0) for size in _NGRAM_SIZES)
         return self._bucket(mix(codes[present])), bounds_of(counts)

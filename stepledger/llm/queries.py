@@ -72,7 +72,7 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled SentencePiece segmentation of every document, and whether it decodes to the very text."""
     sampler = PieceSampler(tokenizer_file(recipes.PIECE_MODEL))
     decoded = sampler.decode(sampler.encode(read_table(spark, data_dir, "documents")), output="decoded")
-    return decoded.select("doc_id", "n_pieces", "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+    return decoded.selectExpr("doc_id", "n_pieces", "piece_ids", "decoded <=> text AS lossless")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,9 @@ FORUM_SOURCES = ("src6", "src7", "src8", "src9")
 def training_mix() -> Recipe:
     """Four fifths of the corpus's size, leaning towards curated sources and the smaller languages."""
     source = F.col("source")
-    domain = F.when(source.isin(*CURATED_SOURCES), "curated").when(source.isin(*FORUM_SOURCES), "forums").otherwise("web")
+    domain = F.when(source.isin(*CURATED_SOURCES), "curated").when(source.isin(*FORUM_SOURCES), "forums")
     levels = [
-        Level(domain, {"web": 0.5, "curated": 0.35, "forums": 0.15}),
+        Level(domain.otherwise("web"), {"web": 0.5, "curated": 0.35, "forums": 0.15}),
         Level("lang", {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}, default=0.05),
         Level("source", {"src0": 4.0}),
     ]

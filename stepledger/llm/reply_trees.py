@@ -76,7 +76,7 @@ def branch_steps(messages: DataFrame) -> DataFrame:
     reach, n_jumps = 1, None
     while True:
         table = stage(table, "branch-steps")
-        jumps = table.where(F.col("height") == reach).selectExpr("tree_id", "origin AS message_id", "message_id AS above")
+        jumps = table.where(F.col("height") == reach).drop("height").toDF(*_MESSAGE, "above")
         n_jumps, before = jumps.count(), n_jumps
         # Every round ends some jumps of a tree, so any that all remain are going round in loops.
         if n_jumps in (0, before):
@@ -106,7 +106,8 @@ def _ranked_branches(steps: DataFrame, messages: DataFrame) -> DataFrame:
         )
     )
     best_first = Window.partitionBy("tree_id").orderBy(F.desc_nulls_last("branch_score"), F.desc("length"), "leaf_id")
-    return branches.where("whole").select(*_BRANCH, F.row_number().over(best_first).alias("branch_rank"), "branch_score")
+    rank = F.row_number().over(best_first)
+    return branches.where("whole").select(*_BRANCH, rank.alias("branch_rank"), "branch_score")
 
 
 def _format(turns: DataFrame, template: ChatTemplate, trained_roles: Sequence[str]) -> DataFrame:

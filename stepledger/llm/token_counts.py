@@ -90,7 +90,8 @@ class _SegmentCounts(dict):
         self._encode = self._encoder(SPLIT_PATTERN)
 
     def _encoder(self, pattern: str):
-        return tiktoken.Encoding("counts", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("counts", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return encoding.encode_ordinary
 
     @cached_property
     def _encode_unsplit(self):
@@ -100,7 +101,7 @@ class _SegmentCounts(dict):
         if len(segment) > 64:
             # The split pattern's look-ahead overflows on huge runs of white space, so those go round it.
             parts = _LONG_GAP.split(segment)
-            return sum(len((self._encode_unsplit if place % 2 else self._encode)(part)) for place, part in enumerate(parts))
+            return sum(map(len, [*map(self._encode, parts[0::2]), *map(self._encode_unsplit, parts[1::2])]))
         if len(self) >= _REMEMBERED_SEGMENTS:
             self.clear()
         count = self[segment] = len(self._encode(segment))
@@ -119,13 +120,14 @@ class _SegmentEncoder:
         data, text_bounds = flat_bytes(texts)
         seams = _seams(data, text_bounds)
         segments = byte_strings(data, seams).dictionary_encode()
+        which = segments.indices.to_numpy()
         distinct = segments.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
 
         firsts = np.searchsorted(seams, text_bounds)
         n_leaves = -(-np.diff(firsts) // self._leaf_segments)
         leaf_starts = np.repeat(firsts[:-1], n_leaves) + self._leaf_segments * ranges(np.zeros_like(n_leaves), n_leaves)
         chars, tokens = (
-            np.add.reduceat(np.fromiter(map(size, distinct), np.int64)[segments.indices.to_numpy()], leaf_starts).tolist()
+            np.add.reduceat(np.fromiter(map(size, distinct), np.int64)[which], leaf_starts).tolist()
             for size in (len, self._count)
         )
         leaves = pairwise([0, *np.cumsum(n_leaves).tolist()])
