@@ -96,9 +96,6 @@ def _early_progress(scores: DataFrame, season: str, day: date, limit: int) -> Da
     year, played = F.col("tournament_year"), F.col("score_date")
     counterpart = F.add_months(F.lit(day), 12 * (F.year(played) - day.year))
     early = played <= F.when(year == season, F.lit(day)).otherwise(counterpart)
-    # One bit per day lets the same two aggregates count a player's days. Days 64 apart share a bit,
-    # which is close enough for a feature.
-    day_bit = F.expr("shiftleft(1L, pmod(unix_date(score_date), 64))")
 
     def counting(points: str) -> Column:
         place = F.row_number().over(Window.partitionBy(PLAYER_SEASON).orderBy(F.desc(points)))
@@ -111,7 +108,7 @@ def _early_progress(scores: DataFrame, season: str, day: date, limit: int) -> Da
             F.max("points").alias("final"),
             F.max(F.when(early, F.col("points"))).alias("early"),
             F.count_if(early).alias("plays"),
-            F.bit_or(F.when(early, day_bit)).alias("days"),
+            F.collect_set(F.when(early, played)).alias("days"),
         )
         .withColumns({"final": counting("final"), "early": counting("early")})
         .groupBy(PLAYER_SEASON)
@@ -121,7 +118,7 @@ def _early_progress(scores: DataFrame, season: str, day: date, limit: int) -> Da
             F.count("early").alias("early_charts"),
             F.max("early").alias("early_peak"),
             F.sum("plays").alias("early_plays"),
-            F.bit_count(F.bit_or("days")).alias("early_days"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("days")))).alias("early_days"),
         )
         .where("early_charts > 0")
     )

@@ -21,6 +21,15 @@ _UNINFORMED_EX = 50.0
 _QUARTILE = 0.6745
 # Nobody is taken to be steadier than this on the scale of ``_sharpness``: about 30% of their misses.
 _LEAST_SPREAD = 0.3
+# On the same scale: what one level more costs until a season shows otherwise, and that guess's weight in
+# squared levels; the variance that each level of distance adds; and the least variance between players.
+_LEVEL_COST = 0.25
+_LEVEL_COST_PRIOR = 100
+_LEVEL_VARIANCE = 0.12
+_LEAST_PLAYER_VARIANCE = 0.5
+# Plays until a player's own spread counts as much as the season's, and how far off an unknown level is.
+_SPREAD_PRIOR = 8
+_UNKNOWN_DISTANCE = 4
 
 
 def predict_ex(known: DataFrame, wanted: DataFrame, charts: DataFrame) -> DataFrame:
@@ -81,50 +90,119 @@ def prediction_errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def unusual_plays(scores: DataFrame, charts: DataFrame, threshold: float = 3.5, min_plays: int = 8) -> DataFrame:
-    """The attempts at least ``threshold`` standard deviations above the player's form.
+def unusual_plays(scores: DataFrame, charts: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """The ``play_deviations`` of at least ``threshold`` standard deviations above the player's form."""
+    return play_deviations(scores, charts).where(F.col("deviations") >= threshold)
 
-    Form is the player's median at the chart's level, and the spread comes from their upper quartile,
-    so failed plays and a few faked ones move neither. An attempt and its resends are one row, with
-    their number in ``copies``. With fewer than ``min_plays`` plays at a level, the nearest easier
-    level that has them stands in as ``form_level``; without one there is nothing to compare with.
+
+def play_deviations(scores: DataFrame, charts: DataFrame) -> DataFrame:
+    """How far above the player's form each attempt with an accuracy of 0 or more lies.
+
+    Form at a level, ``usual_ex``, weighs the player's median there against their medians at other levels
+    and against the other players at that level, each by how much it can tell. ``form_level`` is the own
+    level that weighs most, and ``form_plays`` its number of plays. The less is known, the wider the spread,
+    so a new account is reviewed but has to stand out further. Medians and upper quartiles keep failed
+    plays and a few faked ones from moving either. Charts of unknown level count as one more level. An
+    attempt and its resends are one row, with their number in ``copies``.
     """
-    keys = [*PLAYER_SEASON, "level"]
     attempt = [*PLAYER_CHART, "level", "date_added", "ex", "points"]
     plays = materialize(
-        with_chart(scores, charts, "level")
-        .where("level IS NOT NULL AND ex >= 0")
-        .groupBy(attempt)
-        .agg(F.count("*").alias("copies")),
+        with_chart(scores, charts, "level").where("ex >= 0").groupBy(attempt).agg(F.count("*").alias("copies")),
         "distinct-plays",
     )
-    quantiles = F.percentile_approx("ex", [0.5, 0.75])
-    own_form = F.struct(
-        F.col("level").alias("form_level"),
-        F.count("*").alias("form_plays"),
-        quantiles[0].alias("usual_ex"),
-        quantiles[1].alias("good_ex"),
-    )
-    nearest = F.last("form", ignorenulls=True).over(Window.partitionBy(PLAYER_SEASON).orderBy("level"))
-    forms = (
-        plays.groupBy(keys)
-        .agg(F.when(F.count("*") >= min_plays, own_form).alias("form"))
-        .select(*keys, nearest.alias("form"))
-        .select(*keys, "form.*")
+    quantiles = F.percentile_approx(_sharpness("ex"), [0.5, 0.75])
+    levels = materialize(
+        plays.groupBy(*PLAYER_SEASON, "level").agg(
+            F.count("*").alias("plays"),
+            quantiles[0].alias("median"),
+            (((quantiles[1] - quantiles[0]) / _QUARTILE) ** 2).alias("variance"),
+            F.collect_set(F.array("chart_id")).alias("charts"),
+        ),
+        "player-levels",
     )
-    usual = _sharpness("usual_ex")
-    spread = F.greatest((_sharpness("good_ex") - usual) / _QUARTILE, F.lit(_LEAST_SPREAD))
+    # Joining chart by chart spreads a shared account's plays over the catalogue instead of a few levels.
+    forms = _forms(_with_season_norms(levels)).withColumn("chart", F.explode("charts")).drop("level", "charts")
     return (
-        plays.join(forms, keys)
+        plays.withColumn("chart", F.array("chart_id"))
+        .join(forms, [*PLAYER_SEASON, "chart"])
         .select(
             *attempt,
             "copies",
-            "usual_ex",
+            F.greatest(100 - F.expm1(-F.col("form")), F.lit(0.0)).alias("usual_ex"),
             "form_level",
             "form_plays",
-            ((_sharpness("ex") - usual) / spread).alias("deviations"),
+            ((_sharpness("ex") - F.col("form")) / F.col("spread")).alias("deviations"),
+        )
+    )
+
+
+def _with_season_norms(levels: DataFrame) -> DataFrame:
+    """Add the ``cost`` of a level and what the other players do at this one, and steady the ``variance``."""
+    # With three plays or fewer, the upper quartile is the best play itself.
+    weight = F.greatest(F.col("plays") - 3, F.lit(0))
+    seasons = (
+        levels.groupBy(PLAYER_SEASON)
+        .agg(
+            F.regr_sxx("median", "level").alias("sxx"),
+            F.regr_sxy("median", "level").alias("sxy"),
+            F.try_divide(F.sum(weight * F.col("variance")), F.sum(weight)).alias("variance"),
+        )
+        .fillna(0, ["sxx", "sxy"])
+        .groupBy("tournament_year")
+        .agg(
+            ((_LEVEL_COST_PRIOR * _LEVEL_COST - F.sum("sxy")) / (_LEVEL_COST_PRIOR + F.sum("sxx"))).alias("cost"),
+            F.coalesce(F.avg("variance"), F.lit(0.0)).alias("season_variance"),
+        )
+    )
+    keyed = levels.withColumn("tier", F.array("level"))
+    crowds = keyed.groupBy("tournament_year", "tier").agg(
+        F.count("*").alias("players"),
+        F.sum("median").alias("crowd_total"),
+        F.sum(F.col("median") ** 2).alias("squares"),
+    )
+    norms = materialize(crowds.join(seasons, "tournament_year"), "level-norms")
+    others = F.col("players") - 1
+    crowd = F.coalesce(F.try_divide(F.col("crowd_total") - F.col("median"), others), "median")
+    between = F.try_divide(F.col("squares") - F.col("median") ** 2, others) - crowd**2
+    steadied = (weight * F.col("variance") + _SPREAD_PRIOR * F.col("season_variance")) / (weight + _SPREAD_PRIOR)
+    return keyed.join(broadcast_if_small(norms), ["tournament_year", "tier"]).withColumns(
+        {
+            "variance": F.greatest(steadied, F.lit(_LEAST_SPREAD**2)),
+            "crowd": crowd,
+            # Never quite zero, so that a play with nothing to compare it with is its own form.
+            "crowd_weight": (others + 1e-6) / F.col("players") / F.greatest(between, F.lit(_LEAST_PLAYER_VARIANCE)),
+        }
+    )
+
+
+def _forms(levels: DataFrame) -> DataFrame:
+    """Each level's ``form`` and ``spread``, with all evidence weighted by the inverse of its variance."""
+    witnesses = F.collect_list(F.struct("level", "plays", "median", "variance")).over(Window.partitionBy(PLAYER_SEASON))
+
+    def evidence(witness: Column) -> Column:
+        gap = witness["level"] - F.col("level")
+        # The last term keeps one stray play from vouching for another.
+        doubt = _LEVEL_VARIANCE * F.coalesce(F.abs(gap), F.lit(_UNKNOWN_DISTANCE)) + witness["plays"] ** -2
+        elsewhere = 1 / (witness["variance"] / witness["plays"] + doubt)
+        here = (witness["plays"] - 1) / witness["variance"]
+        weight = F.when(witness["level"].eqNullSafe(F.col("level")), here).otherwise(elsewhere)
+        says = witness["median"] + F.coalesce(F.col("cost") * gap, F.lit(0.0))
+        return F.struct(weight.alias("weight"), witness.alias("witness"), (weight * says).alias("weighted"))
+
+    precision = F.aggregate("evidence.weight", F.col("crowd_weight"), lambda total, weight: total + weight)
+    weighted = F.aggregate("evidence.weighted", F.expr("crowd_weight * crowd"), lambda total, part: total + part)
+    return (
+        levels.withColumn("evidence", witnesses)
+        .withColumn("evidence", F.sort_array(F.transform("evidence", evidence), asc=False))
+        .select(
+            *PLAYER_SEASON,
+            "level",
+            "charts",
+            F.least(weighted / precision, F.lit(0.0)).alias("form"),
+            F.sqrt(F.col("variance") + 1 / precision).alias("spread"),
+            F.expr("evidence[0].witness.level AS form_level"),
+            F.expr("evidence[0].witness.plays AS form_plays"),
         )
-        .where(F.col("deviations") >= threshold)
     )
 
 

@@ -2,169 +2,124 @@
 
 A best score is modelled as the season's mean plus a player effect plus a chart effect. The effects
 minimise the squared errors plus ``penalty`` times the squared effects.
+
+Given the chart effects, each player's best effect has a closed form. Putting that in leaves one linear
+equation per chart, which conjugate gradients solve without ever forming a matrix. Each player's scores
+are grouped once, and every step is a scan of those rows that sends back one number per chart.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepledger.functions.numbers import hundredths
 from stepledger.operators.joins import broadcast_if_small
-from stepledger.rules import PLAYER_CHART, PLAYER_SEASON, SEASON_CHART
+from stepledger.rules import PLAYER_SEASON, SEASON_CHART
 from stepledger.sources.workspace import materialize
 
-# With this many charts, a season's equations take 72 MB in each task.
-DIRECT_SOLVE_CHARTS = 3_000
-_PLAYERS_PER_PRODUCT = 1_024
+# The chart effects are the model's coefficients and go to every task: at most 40 MB of them.
+MAX_CHARTS = 5_000_000
 _TOLERANCE = 1e-9
 
-# The terms are packed doubles: a coefficient for each of the season's charts, then the right-hand side.
-_EQUATION = "tournament_year STRING, number BIGINT, terms BINARY"
-
 
-def skill_and_difficulty(
-    best_scores: DataFrame, penalty: float = 5.0, direct_solve_charts: int = DIRECT_SOLVE_CHARTS
-) -> DataFrame:
+def skill_and_difficulty(best_scores: DataFrame, penalty: float = 5.0, max_steps: int = 500) -> DataFrame:
     """Each player's and chart's ``adjusted_ex``: the season's mean accuracy plus their effect.
 
-    The chart effects are solved for directly, in one pass over the players. If a season has more
-    than ``direct_solve_charts`` charts, they are found by repeated joins instead.
+    Raises if the effects have not settled after ``max_steps``; about twenty are usual.
     """
-    scores = materialize(best_scores.select(*PLAYER_CHART, "ex"), "rated-scores")
-    charts = materialize(
-        scores.groupBy(SEASON_CHART).agg(
-            F.count("*").alias("num_scores"), F.sum(hundredths(F.col("ex"))).alias("ex_total")
-        ),
-        "rated-charts",
+    spark = best_scores.sparkSession
+    charts = _numbered_charts(best_scores)
+    numbered = spark.createDataFrame(charts)
+    players = materialize(
+        best_scores.join(broadcast_if_small(numbered), SEASON_CHART)
+        .repartition(*PLAYER_SEASON)
+        .groupBy(*PLAYER_SEASON, "mean")
+        .agg(F.collect_list(F.struct("number", F.expr("ex - mean AS above"))).alias("plays"))
+        .selectExpr(*PLAYER_SEASON, "mean", "plays.number AS numbers", "plays.above AS above"),
+        "rated-players",
     )
-    seasons = charts.groupBy("tournament_year").agg(
-        F.expr("sum(ex_total) / (100 * sum(num_scores)) AS mean"), F.count("*").alias("season_charts")
+    effects = _conjugate_gradients(
+        lambda direction: _unexplained(players, penalty, len(charts), direction) + penalty * direction,
+        _unexplained(players, penalty, len(charts)),
+        charts["num_scores"].to_numpy() + penalty,
+        charts["tournament_year"].combine_chunks().dictionary_encode().indices.to_numpy(),
+        max_steps,
     )
-    centred = scores.join(broadcast_if_small(seasons), "tournament_year").withColumn("above", F.expr("ex - mean"))
-    fits_in_task = seasons.where(F.col("season_charts") > direct_solve_charts).isEmpty()
-    solve = _solve_directly if fits_in_task else _solve_by_sweeps
-    chart_effects = solve(centred, charts, penalty)
 
-    of_players = _player_effects(centred, chart_effects, penalty).selectExpr(
-        "tournament_year", "'player' AS kind", "player_id AS entity_id", "num_scores", "effect"
-    )
-    of_charts = charts.join(chart_effects, SEASON_CHART).selectExpr(
-        "tournament_year", "'chart' AS kind", "chart_id AS entity_id", "num_scores", "effect"
+    solved = spark.createDataFrame(charts.append_column("effect", pa.array(effects, pa.float64())))
+    of_players = (
+        players.selectExpr(*PLAYER_SEASON, "mean", "inline(arrays_zip(numbers, above)) AS (number, above)")
+        .join(broadcast_if_small(solved.select("number", "effect")), "number")
+        .groupBy(*PLAYER_SEASON, "mean")
+        .agg(F.count("*").alias("num_scores"), F.expr(f"sum(above - effect) / (count(*) + {penalty}) AS effect"))
     )
-    return (
-        of_players.unionByName(of_charts)
-        .join(broadcast_if_small(seasons), "tournament_year")
-        .selectExpr("tournament_year", "kind", "entity_id", "num_scores", "mean + effect AS adjusted_ex")
+    ratings = "num_scores", "mean + effect AS adjusted_ex"
+    return of_players.selectExpr("tournament_year", "'player' AS kind", "player_id AS entity_id", *ratings).union(
+        solved.selectExpr("tournament_year", "'chart'", "chart_id", *ratings)
     )
 
 
-def _best_response(explained: DataFrame, keys: list[str], penalty: float) -> DataFrame:
-    """The best effects of one side, from scores that carry the other side's ``effect``."""
-    effect = F.sum(F.expr("above - effect")) / (F.count("*") + penalty)
-    return explained.groupBy(keys).agg(F.count("*").alias("num_scores"), effect.alias("effect"))
-
-
-def _player_effects(centred: DataFrame, chart_effects: DataFrame, penalty: float) -> DataFrame:
-    return _best_response(centred.join(broadcast_if_small(chart_effects), SEASON_CHART), PLAYER_SEASON, penalty)
-
-
-def _solve_directly(centred: DataFrame, charts: DataFrame, penalty: float) -> DataFrame:
-    """Eliminate the players from the normal equations, which leaves one equation per chart.
-
-    Each task sums its players' share of those equations. The shares are added up equation by
-    equation across the cluster, and only the finished system of a season meets in one task.
-    """
-    number = F.row_number().over(Window.partitionBy("tournament_year").orderBy("chart_id")) - 1
-    numbered = charts.select(*SEASON_CHART, number.alias("number"))
-    players = (
-        centred.join(broadcast_if_small(numbered), SEASON_CHART)
-        .repartition(*PLAYER_SEASON)
-        .groupBy(*PLAYER_SEASON, "season_charts")
-        .agg(F.collect_list(F.struct("number", "above")).alias("plays"))
-        .selectExpr("tournament_year", "season_charts", "plays.number AS numbers", "plays.above AS above")
+def _numbered_charts(best_scores: DataFrame) -> pa.Table:
+    """The played charts, each with its ``number``, its ``num_scores`` and its season's ``mean``."""
+    totals = best_scores.groupBy(SEASON_CHART).agg(
+        F.count("*").alias("num_scores"), F.sum(hundredths(F.col("ex"))).alias("ex_total")
     )
-    effects = _solve_systems(_sum_shares(_task_shares(players, penalty)), penalty)
-    solved = effects.join(numbered, ["tournament_year", "number"]).select(*SEASON_CHART, "effect")
-    return materialize(solved, "chart-effects")
-
-
-def _task_shares(players: DataFrame, penalty: float) -> DataFrame:
-    """What each task's players add to every chart's equation."""
-
-    def add(system, some):
-        counts = some["numbers"].map(len).to_numpy()
-        weight = 1 / (counts + penalty)
-        owner = np.repeat(np.arange(len(some)), counts)
-        numbers, column = np.unique(np.concatenate(some["numbers"].to_numpy()), return_inverse=True)
-        above = np.concatenate(some["above"].to_numpy())
-        played = np.zeros((len(some), len(numbers)))
-        played[owner, column] = np.sqrt(weight)[owner]
-        system[np.ix_(numbers, numbers)] += np.diag(np.bincount(column)) - played.T @ played
-        system[numbers, -1] += np.bincount(column, above - (np.bincount(owner, above) * weight)[owner])
-
-    def share(batches):
-        systems = {}
-        for batch in batches:
-            for (season, size), of_season in batch.to_pandas().groupby(["tournament_year", "season_charts"]):
-                if season not in systems:
-                    systems[season] = np.zeros((size, size + 1))
-                for start in range(0, len(of_season), _PLAYERS_PER_PRODUCT):
-                    add(systems[season], of_season.iloc[start : start + _PLAYERS_PER_PRODUCT])
-        for season, system in systems.items():
-            yield pa.RecordBatch.from_pylist(
-                [{"tournament_year": season, "number": n, "terms": terms.tobytes()} for n, terms in enumerate(system)]
-            )
+    charts = totals.limit(MAX_CHARTS + 1).toArrow().sort_by([(name, "ascending") for name in SEASON_CHART])
+    if len(charts) > MAX_CHARTS:
+        raise ValueError(f"more than {MAX_CHARTS:,} charts have scores; check their ids against the catalogue")
+    season = charts.to_pandas().groupby("tournament_year")[["ex_total", "num_scores"]].transform("sum")
+    mean = pa.array(season["ex_total"] / (100 * season["num_scores"]), pa.float64())
+    return charts.append_column("mean", mean).append_column("number", pa.array(np.arange(len(charts), dtype=np.int32)))
 
-    return players.mapInArrow(share, _EQUATION)
 
+def _unexplained(players: DataFrame, penalty: float, n_charts: int, by_chart: np.ndarray | None = None) -> np.ndarray:
+    """Per chart, the sum of what the players' own best effects leave of their values on it.
 
-def _sum_shares(shares: DataFrame) -> DataFrame:
-    """One equation per chart. The shares are added as they stream by, however many tasks sent one."""
+    The values are those of ``by_chart``, or without it the players' scores above the mean.
+    """
 
     def add_up(batches):
-        sums = {}
+        sums = np.zeros(n_charts)
         for batch in batches:
-            for season, number, terms in zip(*batch.to_pydict().values()):
-                sums[season, number] = sums.get((season, number), 0) + np.frombuffer(terms)
-        if sums:
-            seasons, numbers = zip(*sums)
-            terms = [equation.tobytes() for equation in sums.values()]
-            yield pa.record_batch({"tournament_year": seasons, "number": numbers, "terms": terms})
-
-    return shares.repartition("tournament_year", "number").mapInArrow(add_up, _EQUATION)
-
-
-def _solve_systems(equations: DataFrame, penalty: float) -> DataFrame:
-    def solve(season):
-        season = season.sort_by("number")
-        system = np.stack([np.frombuffer(terms) for terms in season["terms"].to_pylist()])
-        effects = np.linalg.solve(system[:, :-1] + penalty * np.eye(len(system)), system[:, -1])
-        return season.drop_columns("terms").append_column("effect", pa.array(effects))
-
-    schema = "tournament_year STRING, number BIGINT, effect DOUBLE"
-    return equations.groupBy("tournament_year").applyInArrow(solve, schema)
-
-
-def _solve_by_sweeps(centred: DataFrame, charts: DataFrame, penalty: float) -> DataFrame:
-    """Refit players and charts in turn until no chart moves.
-
-    Raising all players and lowering all charts alike changes no prediction, so plain sweeps would
-    creep along that direction. Each sweep therefore ends with the best such shift.
-    """
-    effects = charts.select(*SEASON_CHART, F.lit(0.0).alias("effect"))
-    while True:
-        players = materialize(_player_effects(centred, effects, penalty), "player-effects")
-        refit = materialize(
-            _best_response(centred.join(players, PLAYER_SEASON), SEASON_CHART, penalty), "chart-effects"
-        )
-        shifts = (
-            refit.select("tournament_year", "effect")
-            .union(players.selectExpr("tournament_year", "-effect"))
-            .groupBy("tournament_year")
-            .agg(F.avg("effect").alias("shift"))
-        )
-        before = effects.withColumnRenamed("effect", "before")
-        effects = refit.join(shifts, "tournament_year").selectExpr(*SEASON_CHART, "effect - shift AS effect")
-        if effects.join(before, SEASON_CHART).where(f"abs(effect - before) > {_TOLERANCE}").isEmpty():
-            return effects
+            numbers, counts = batch["numbers"].flatten().to_numpy(), batch["numbers"].value_lengths().to_numpy()
+            values = batch["above"].flatten().to_numpy() if by_chart is None else by_chart[numbers]
+            owner = np.repeat(np.arange(len(counts)), counts)
+            sums += np.bincount(numbers, values - (np.bincount(owner, values) / (counts + penalty))[owner], n_charts)
+        touched = np.flatnonzero(sums)
+        yield pa.record_batch({"number": touched, "total": sums[touched]})
+
+    needed = players.select("numbers", "above") if by_chart is None else players.select("numbers")
+    totals = needed.mapInArrow(add_up, "number BIGINT, total DOUBLE").groupBy("number").sum("total").toArrow()
+    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), n_charts).astype(float)
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    diagonal: np.ndarray,
+    season: np.ndarray,
+    max_steps: int,
+) -> np.ndarray:
+    """Solve ``multiply(x) = target``. Seasons are independent, so each takes steps of its own length."""
+
+    def dot(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.bincount(season, one * other)[season]
+
+    def ratio(above: np.ndarray, below: np.ndarray) -> np.ndarray:
+        return np.divide(above, below, out=np.zeros(len(above)), where=below > 0)
+
+    solution, residual = np.zeros(len(target)), target
+    direction = residual / diagonal
+    energy, steps = dot(residual, direction), 0
+    while np.abs(residual / diagonal).max(initial=0) > _TOLERANCE:
+        if (steps := steps + 1) > max_steps:
+            raise RuntimeError(f"the ratings have not settled after {max_steps} steps")
+        image = multiply(direction)
+        length = ratio(energy, dot(direction, image))
+        solution, residual = solution + length * direction, residual - length * image
+        energy, before = dot(residual, residual / diagonal), energy
+        direction = residual / diagonal + ratio(energy, before) * direction
+    return solution

@@ -6,8 +6,7 @@ other, and cuts that order into blocks. One matrix product gives the exact simil
 block, and only each player's best few leave the task. A pass costs the same for every player
 however many there are, and a crowd of identical sets just fills more blocks.
 
-A season that fits one block is exact after one pass. Otherwise a panel of players is compared with
-everybody, and passes are added until the panel's rivals are nearly as good as their true best.
+The passes are doubled until that barely raises any season's total similarity over all its players.
 """
 
 from collections.abc import Callable
@@ -28,7 +27,6 @@ _RIVALS = (
 )
 _SIGNATURE_LENGTH = 4
 _FIRST_PASSES = 3
-_PANEL_PLAYERS = 200
 _CHARTS_PER_PRODUCT = 4_096
 
 
@@ -36,13 +34,14 @@ def similar_players(
     best_scores: DataFrame,
     rivals: int = 5,
     min_charts: int = 10,
-    block_players: int = 2_048,
-    quality: float = 0.88,
+    block_players: int = 512,
+    least_gain: float = 0.03,
+    max_passes: int = 200,
 ) -> DataFrame:
     """Up to ``rivals`` rivals for each player and season with at least ``min_charts`` charts.
 
-    Every returned similarity is exact. In each season, those of the panel add up to at least
-    ``quality`` times the most that is possible.
+    Every returned similarity is exact. The search ends when twice the passes have raised no season's
+    total by more than the share ``least_gain``, and raises if ``max_passes`` do not get it there.
     """
     sets = materialize(
         best_scores.groupBy(PLAYER_SEASON)
@@ -51,55 +50,44 @@ def similar_players(
         "chart-sets",
     )
     match = _matcher(rivals)
-    if sets.groupBy("tournament_year").count().where(F.col("count") > block_players).isEmpty():
-        return sets.groupBy("tournament_year").applyInPandas(lambda one: match(one, one), _RIVALS)
-
-    truth = materialize(_closest(_panel_matches(sets, match), rivals), "panel-rivals")
-    passes = range(_FIRST_PASSES)
-    candidates = _block_matches(sets, match, passes, block_players)
-    while True:
-        found = materialize(_closest(candidates, rivals), "rivals")
-        if _is_good_enough(found, truth, quality):
-            return found
-        passes = range(passes.stop, 2 * passes.stop)
-        candidates = found.unionByName(_block_matches(sets, match, passes, block_players))
-
-
-def _matcher(rivals: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """A function that finds, for each of some players, the closest few among some others."""
-
-    def memberships(players):
-        owners = np.repeat(np.arange(len(players)), players["charts"].map(len))
-        return owners, np.concatenate(players["charts"].to_numpy())
-
-    def matrix(owners, charts, columns):
-        held = np.zeros((owners[-1] + 1, len(columns)), np.float32)
-        wanted = np.isin(charts, columns)
-        held[owners[wanted], np.searchsorted(columns, charts[wanted])] = 1
-        return held
-
-    def match(players, others):
-        ours, theirs = memberships(players), memberships(others)
-        common = np.intersect1d(ours[1], theirs[1])
-        shared = np.zeros((len(players), len(others)), np.float32)
-        for start in range(0, len(common), _CHARTS_PER_PRODUCT):
-            columns = common[start : start + _CHARTS_PER_PRODUCT]
-            held = matrix(*ours, columns)
-            shared += held @ (held if others is players else matrix(*theirs, columns)).T
-        player_ids, rival_ids = players["player_id"].to_numpy(), others["player_id"].to_numpy()
-        shared[player_ids[:, None] == rival_ids] = 0
-        similarity = shared / (np.bincount(ours[0])[:, None] + np.bincount(theirs[0]) - shared)
-        keep = min(rivals, len(others))
+    found, before, passes = [], None, range(_FIRST_PASSES)
+    while passes.stop <= max_passes:
+        candidates = reduce(DataFrame.unionByName, found, _block_matches(sets, match, passes, block_players))
+        closest = materialize(_closest(candidates, rivals), "rivals")
+        totals = dict(closest.groupBy("tournament_year").sum("similarity").collect())
+        if before is not None and all(totals[season] <= (1 + least_gain) * before.get(season, 0) for season in totals):
+            return closest
+        found, before, passes = [closest], totals, range(passes.stop, 2 * passes.stop)
+    raise RuntimeError(f"the rivals were still improving after {passes.start} passes")
+
+
+def _matcher(rivals: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function that finds, for each player of a block, the closest few others in it."""
+
+    def match(players):
+        sizes = players["charts"].map(len).to_numpy()
+        owner = np.repeat(np.arange(len(players)), sizes)
+        charts, column = np.unique(np.concatenate(players["charts"].to_numpy()), return_inverse=True)
+        shared = np.zeros((len(players), len(players)), np.float32)
+        for start in range(0, len(charts), _CHARTS_PER_PRODUCT):
+            held = np.zeros((len(players), min(_CHARTS_PER_PRODUCT, len(charts) - start)), np.float32)
+            wanted = (start <= column) & (column < start + _CHARTS_PER_PRODUCT)
+            held[owner[wanted], column[wanted] - start] = 1
+            shared += held @ held.T
+        np.fill_diagonal(shared, 0)
+        similarity = shared / (sizes[:, None] + sizes - shared)
+        keep = min(rivals, len(players))
         player = np.repeat(np.arange(len(players)), keep)
         rival = np.argpartition(similarity, -keep, axis=1)[:, -keep:].ravel()
+        ids = players["player_id"].to_numpy()
         matches = {
-            "player_id": player_ids[player],
+            "player_id": ids[player],
             "tournament_year": players["tournament_year"].iloc[0],
-            "rival_id": rival_ids[rival],
+            "rival_id": ids[rival],
             "shared_charts": shared[player, rival].astype(np.int64),
             "similarity": similarity[player, rival],
         }
-        return pd.DataFrame(matches).query("shared_charts > 0")
+        return pd.DataFrame(matches)[matches["shared_charts"] > 0]
 
     return match
 
@@ -114,13 +102,13 @@ def _block_matches(sets: DataFrame, match: Callable, passes: range, block_player
                 if key == order:
                     players = pd.concat([waiting, players])
                 elif order:
-                    yield match(waiting, waiting)
+                    yield match(waiting)
                 while len(players) > block_players:
                     block, players = players.iloc[:block_players], players.iloc[block_players:]
-                    yield match(block, block)
+                    yield match(block)
                 order, waiting = key, players
         if order:
-            yield match(waiting, waiting)
+            yield match(waiting)
 
     hashes = F.sort_array(F.transform("charts", lambda chart: F.xxhash64("seed", chart)))
     order = ["tournament_year", "seed", "signature", F.xxhash64("seed", "player_id")]
@@ -133,26 +121,6 @@ def _block_matches(sets: DataFrame, match: Callable, passes: range, block_player
     )
 
 
-def _panel_matches(sets: DataFrame, match: Callable) -> DataFrame:
-    """The closest others of a fixed number of players per season, within each batch of players."""
-    drawn = top_rows(sets, ["tournament_year"], [F.xxhash64("player_id")], _PANEL_PLAYERS)
-    panels = dict(list(drawn.toArrow().to_pandas().groupby("tournament_year")))
-
-    def match_panels(batches):
-        for batch in batches:
-            for season, others in batch.groupby("tournament_year"):
-                yield match(panels[season], others)
-
-    return sets.mapInPandas(match_panels, _RIVALS)
-
-
 def _closest(matches: DataFrame, rivals: int) -> DataFrame:
     distinct = matches.repartition(*PLAYER_SEASON).distinct()
     return top_rows(distinct, PLAYER_SEASON, [F.desc("similarity"), "rival_id"], rivals).drop("rank")
-
-
-def _is_good_enough(found: DataFrame, truth: DataFrame, quality: float) -> bool:
-    reached = found.join(truth, PLAYER_SEASON, "left_semi").select("tournament_year", "similarity")
-    needed = truth.select("tournament_year", -quality * F.col("similarity"))
-    margins = reached.union(needed).groupBy("tournament_year").agg(F.sum("similarity").alias("margin"))
-    return margins.where("margin < -1e-9").isEmpty()

@@ -8,8 +8,8 @@ from stepledger.models.points_curve import points_curve
 from stepledger.operators.cleaning import clean_scores
 from stepledger.operators.metrics import only_seasons
 from stepledger.plans import backtests
-from stepledger.queries.inputs import AS_OF, FEED_INPUTS_SQL, Competition
-from stepledger.rules import BASE_SEASON, OTHER_SEASON
+from stepledger.queries.inputs import FEED_INPUTS_SQL, Competition
+from stepledger.rules import AS_OF, BASE_SEASON, OTHER_SEASON
 from stepledger.sources.workspace import scratch_folder
 
 # One row in this many is held out, chosen by its ids so that every run chooses the same.

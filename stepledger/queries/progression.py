@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stepledger.operators import progression, snapshots
-from stepledger.queries.inputs import AS_OF, FEED_INPUTS_SQL, Competition
+from stepledger.queries.inputs import FEED_INPUTS_SQL, Competition
+from stepledger.rules import AS_OF
 
 # Every chart's best points on every play day, recomputed from all earlier ``played`` rows.
 DAILY_SNAPSHOTS_SQL = """

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stepledger.operators import summary
 from stepledger.queries.inputs import FEED_INPUTS_SQL, Competition
-
-# The levels that ``level_distribution`` lists for each season.
-HARDEST_LEVELS = {"2023": (13, 14, 15), "2024": (15,)}
+from stepledger.rules import HARDEST_LEVELS
 
 # The figures of one summary row, as aggregates over its attempts.
 SUMMARY_FIGURES_SQL = """count(*) AS num_submissions,

@@ -1,5 +1,7 @@
 """The competition's rules and the keys that identify its rows."""
 
+from datetime import date
+
 PLAYER_SEASON = ["player_id", "tournament_year"]
 SEASON_CHART = ["tournament_year", "chart_id"]
 PLAYER_CHART = ["player_id", "tournament_year", "chart_id"]
@@ -22,3 +24,9 @@ MILESTONES = (75_000, 150_000, 225_000, 300_000, 375_000, 450_000, 525_000)
 # The seasons that are compared unless the caller names others.
 BASE_SEASON = "2023"
 OTHER_SEASON = "2024"
+
+# The mid-season day that snapshots, forecasts and recommendations are made for, unless the caller names one.
+AS_OF = date(2024, 4, 18)
+
+# The levels of each season whose charts are listed, unless the caller names others.
+HARDEST_LEVELS = {"2023": (13, 14, 15), "2024": (15,)}

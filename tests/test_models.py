@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -12,7 +13,8 @@ from stepledger.models.points_curve import points_curve
 from stepledger.models.recommendations import ChartRecommender
 from stepledger.plans import backtests
 from stepledger.queries import models
-from stepledger.queries.inputs import AS_OF, FEED_INPUTS_SQL, Competition
+from stepledger.queries.inputs import FEED_INPUTS_SQL, Competition
+from stepledger.rules import AS_OF
 from stepledger.sources.store import open_table
 from tests.support import assert_same_rows, at, attempt, chart, rows, run_sql, scores_of, table
 
@@ -45,7 +47,7 @@ def test_ratings_are_the_exact_ridge_solution(spark, folders, tables):
     assert_same_rows(rows(models.skill_and_difficulty(spark, folders[tables])), ridge_ratings(best))
 
 
-def test_ratings_of_a_catalogue_too_large_to_solve_directly(spark):
+def test_ratings_settle_in_every_season_or_say_that_they_have_not(spark):
     dice = random.Random(1)
     best = [
         (season, player, played, dice.randint(60, 100))
@@ -55,11 +57,14 @@ def test_ratings_of_a_catalogue_too_large_to_solve_directly(spark):
     ]
     scores = scores_of(spark, [attempt(p, c, ex=100 * ex, season=season) for season, p, c, ex in best])
 
-    assert_same_rows(rows(ratings.skill_and_difficulty(scores, direct_solve_charts=8)), ridge_ratings(best))
+    assert_same_rows(rows(ratings.skill_and_difficulty(scores)), ridge_ratings(best))
+    with pytest.raises(RuntimeError, match="not settled"):
+        ratings.skill_and_difficulty(scores, max_steps=2)
 
 
 @pytest.mark.parametrize(
-    ("tables", "block_players", "share"), [("awkward", 2048, 1), ("small", 2048, 1), ("medium", 24, 0.8)]
+    ("tables", "block_players", "share"),
+    [("awkward", 512, 1), ("small", 512, 1), ("medium", 512, 0.95), ("medium", 24, 0.8)],
 )
 def test_rivals_are_exactly_measured_and_nearly_the_best(spark, folders, tables, block_players, share):
     sets = defaultdict(dict)
@@ -92,6 +97,11 @@ def test_a_crowd_of_identical_sets_is_split_into_blocks(spark):
     assert rows(rivals.similar_players(crowd, block_players=50), "similarity") == [(1.0,)] * 3000
 
 
+def test_a_search_for_rivals_that_cannot_finish_says_so(spark, folders):
+    with pytest.raises(RuntimeError, match="still improving"):
+        rivals.similar_players(Competition(spark, folders["small"]).best_scores, block_players=2, max_passes=6)
+
+
 def test_long_chains_and_hubs_are_grouped_across_batches(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
@@ -314,6 +324,27 @@ def test_only_plays_far_above_the_players_own_form_are_unusual(spark):
     assert flagged == [(1, 10, 10, 99.9, 30), (1, 14, 10, 99.0, 1)]
 
 
+def test_every_play_is_reviewed_however_thin_the_record(spark):
+    ordinary = [attempt(chart=level, ex=4900 + 40 * n) for level in range(7, 16) for n in range(6)]
+    ordinary += [attempt(player, 15, ex=5000 + 100 * player) for player in range(10, 20)]
+    # Made-up cheating: perfect plays at the top level, on charts of unknown level, and as an account's first play.
+    faked = [attempt(1, 15, ex=10_000), attempt(1, 99, ex=10_000), attempt(2, 15, ex=10_000)]
+    alone = [attempt(3, None, ex=10_000, season="2023")]
+    scores = scores_of(spark, ordinary + faked + alone + [attempt(ex=None), attempt(ex=-1)])
+    charts = table(spark, "chart_catalog", [chart(level, level) for level in range(7, 16)])
+
+    assert form.play_deviations(scores, charts).dropna(subset="deviations").count() == len(ordinary + faked + alone)
+    assert rows(form.unusual_plays(scores, charts), "player_id", "chart_id") == [(1, 15), (1, 99), (2, 15)]
+    assert rows(form.unusual_plays(scores.where("player_id = 1 AND chart_id < 99"), charts), "ex") == [(100,)]
+
+
+def test_every_play_day_of_a_long_season_counts(spark):
+    days = [date(2024, 3, 1) + timedelta(days=n) for n in range(100)]
+    scores = scores_of(spark, [attempt(chart=played, day=day) for day in days for played in (1, 2)])
+
+    assert rows(forecasts._early_progress(scores, "2024", date(2024, 6, 30), 75), "early_days") == [(100,)]
+
+
 def test_few_ordinary_plays_are_flagged(spark, folders):
     flagged = models.unusual_plays(spark, folders["small"]).count()
     assert 0 < flagged < 0.002 * Competition(spark, folders["small"]).scores.count()

@@ -11,7 +11,7 @@ QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_statement(query)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
 # Columns that a result copies from its input, nulls included.
-NULLABLE_INPUTS = ["level", "date_added", "points"]
+NULLABLE_INPUTS = ["chart_id", "level", "form_level", "date_added", "points"]
 
 
 @pytest.fixture(scope="module")
