@@ -1,40 +1,43 @@
-"""Lists of a player's best plays in a season, with chart details."""
+"""Lists of a player's best plays in a season, with chart details.
+
+The details are looked up in ``charts``. Without it, the plays must carry the ``DETAILS`` themselves.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepledger.operators.catalog import with_chart
-from stepledger.operators.metrics import max_ex
 from stepledger.operators.ordering import top_rows
 from stepledger.rules import PLAYER_CHART, PLAYER_SEASON, TOP_PER_LEVEL, TOP_PLAYS
 
+# The columns that describe a play's chart, each with the chart attribute it shows.
+DETAILS = {"level": "level", "difficulty": "difficulty", "title": "title", "max_points": "points"}
+
 
-def highest_ex_plays(scores: DataFrame, charts: DataFrame) -> DataFrame:
+def highest_ex_plays(scores: DataFrame, charts: DataFrame | None = None) -> DataFrame:
     """Every attempt tied at the player's highest accuracy of the season.
 
-    There is no bound on the ties, so they are matched against the maximum instead of being ranked:
-    Spark can split a skewed join across tasks, but not a window.
+    Each task sends on only the attempts tied at its own highest, so the feed is read once and not shuffled.
     """
-    peaks = max_ex(scores).withColumnRenamed("max_ex", "ex")
-    return _with_details(scores.join(peaks, [*PLAYER_SEASON, "ex"], "left_semi"), charts)
+    top = top_rows(scores.where("ex IS NOT NULL"), PLAYER_SEASON, [F.desc("ex")], 1, keep_ties=True)
+    return _with_details(top, charts)
 
 
-def top_ex_per_level(best_scores: DataFrame, charts: DataFrame, limit: int = TOP_PER_LEVEL) -> DataFrame:
+def top_ex_per_level(best_scores: DataFrame, charts: DataFrame | None = None, limit: int = TOP_PER_LEVEL) -> DataFrame:
     """A player's most accurate best scores at each level. Ties share a rank and are all kept."""
-    levelled = with_chart(best_scores, charts, "level")
+    levelled = best_scores if charts is None else with_chart(best_scores, charts, "level")
     top = top_rows(levelled, [*PLAYER_SEASON, "level"], [F.desc("ex")], limit, keep_ties=True)
-    return _with_details(top.drop("level"), charts, "rank")
+    return _with_details(top, charts, "rank")
 
 
-def top_plays(best_scores: DataFrame, charts: DataFrame, limit: int = TOP_PLAYS) -> DataFrame:
+def top_plays(best_scores: DataFrame, charts: DataFrame | None = None, limit: int = TOP_PLAYS) -> DataFrame:
     """A player's best scores with the most points. Ties go to the lower chart id."""
-    order = [F.desc("points"), "chart_id", F.desc("ex"), "date_added"]
+    order = [F.desc("points"), "chart_id", F.desc("ex"), "date_added", *(DETAILS if charts is None else ())]
     return _with_details(top_rows(best_scores, PLAYER_SEASON, order, limit), charts)
 
 
-def _with_details(plays: DataFrame, charts: DataFrame, *extra: str) -> DataFrame:
+def _with_details(plays: DataFrame, charts: DataFrame | None, *extra: str) -> DataFrame:
     """Look the wide text columns up last, so that they take no part in a shuffle."""
-    details = ["level", "difficulty", "title"]
-    return with_chart(plays, charts, *details, max_points="points").select(
-        *PLAYER_CHART, *details, "max_points", "points", "ex", "date_added", *extra
-    )
+    if charts is not None:
+        plays = with_chart(plays.drop(*DETAILS), charts, **DETAILS)
+    return plays.select(*PLAYER_CHART, *DETAILS, "points", "ex", "date_added", *extra)

@@ -1,6 +1,6 @@
-"""Joining many rows to a lookup table."""
+"""Joining many rows to a lookup table, or to an aggregate of themselves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark sizes a table by its compressed files, so it can take many times this in memory.
@@ -16,3 +16,11 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
     """
     size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return F.broadcast(lookup) if size <= max_bytes else lookup
+
+
+def salt(*columns: str, ways: int = 64) -> Column:
+    """A ``_salt`` that deals the rows of a crowded key out ``ways`` ways, by other columns that vary.
+
+    Aggregating by it as well gives the other side of the join exactly the salts that occur.
+    """
+    return F.pmod(F.xxhash64(*columns), F.lit(ways)).alias("_salt")

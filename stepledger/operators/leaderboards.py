@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepledger.operators.joins import broadcast_if_small
+from stepledger.operators.joins import broadcast_if_small, salt
 from stepledger.operators.metrics import point_totals
 from stepledger.operators.ordering import top_rows, with_rank
 from stepledger.operators.progression import song_points_progression
@@ -84,19 +84,22 @@ def chart_standings(best_scores: DataFrame) -> DataFrame:
     whole_chart = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     players = F.sum("tied").over(whole_chart)
     not_below = F.sum("tied").over(downwards)
+    all_tied = F.sum("tied").over(downwards.rangeBetween(0, 0))
+    salted = best_scores.select(*PLAYER_CHART, "ex", salt("player_id"))
     places = (
-        best_scores.groupBy(*SEASON_CHART, "ex")
+        salted.groupBy(*SEASON_CHART, "ex", "_salt")
         .agg(F.count("*").alias("tied"))
         .select(
             *SEASON_CHART,
             "ex",
+            "_salt",
             players.alias("players"),
-            (not_below - F.col("tied") + 1).alias("rank"),
+            (not_below - all_tied + 1).alias("rank"),
             ((players - not_below) / players).alias("share_beaten"),
             (F.max("ex").over(downwards) - F.col("ex")).alias("ex_behind_leader"),
         )
     )
-    return best_scores.join(places, [*SEASON_CHART, "ex"]).select(
+    return salted.join(places, [*SEASON_CHART, "ex", "_salt"]).select(
         *PLAYER_CHART, "ex", "players", "rank", "share_beaten", "ex_behind_leader"
     )
 

@@ -1,10 +1,31 @@
-"""Top-k, rank and predecessor within groups that may be too large for one task."""
+"""Top-k, rank and predecessor within groups that may be too large for one task, and order for display."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepledger.operators.joins import salt
+
+# What a reader looks rows up by, from the outermost heading inwards.
+_HEADINGS = ["player_id", "first_season", "tournament_year", "export_id", "section", "metric"]
+_BOARD_HEADINGS = ["tournament_year", "chart_id", "score_date", "date_played"]
+
+
+def in_reading_order(rows: DataFrame) -> list[Column]:
+    """An order in which to show a result: by its headings, then by place, most points, day or level.
+
+    Only for display and reports. Operators leave their rows unordered, which saves a shuffle.
+    """
+    names = rows.columns
+    places = [name for name in ("place", "rank", "list_order") if name in names]
+    if places and not {"level", "section"} & set(names):
+        leading = [*_BOARD_HEADINGS, *(name for name, kind in rows.dtypes if kind == "date"), *places]
+    else:
+        leading = [*_HEADINGS, *(["level"] if places and "section" not in names else []), *places]
+    best_first = [F.desc("points")] if {"max_points", "points"} <= set(names) else []
+    return [*(F.col(name) for name in leading if name in names), *best_first, *map(F.col, names)]
+
 
 def top_rows(
     rows: DataFrame,
@@ -29,10 +50,11 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, band_bits: int =
     """Add ``rank``: 1 plus the number of the group's rows with a higher integer ``value``.
 
     No task sorts a whole group. Rows are counted per value, the values are ranked within narrow
-    bands, and each band is offset by the size of the bands above it.
+    bands, and each band is offset by the size of the bands above it. A mass of ties is salted.
     """
+    rows = rows.select("*", salt(*rows.columns))
     counts = (
-        rows.groupBy(*keys, value)
+        rows.groupBy(*keys, value, "_salt")
         .agg(F.count("*").alias("_rows"))
         .withColumn("_band", F.shiftright(value, band_bits))
     )
@@ -43,9 +65,9 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, band_bits: int =
         .select(*keys, "_band", (F.sum("_rows").over(from_top) - F.col("_rows")).alias("_offset"))
     )
     in_band = Window.partitionBy(*keys, "_band").orderBy(F.desc(value))
-    above = F.col("_offset") + F.sum("_rows").over(in_band) - F.col("_rows")
-    ranks = counts.join(offsets, [*keys, "_band"]).select(*keys, value, (above + 1).alias("rank"))
-    return rows.join(ranks, [*keys, value], "left")
+    above = F.col("_offset") + F.sum("_rows").over(in_band) - F.sum("_rows").over(in_band.rangeBetween(0, 0))
+    ranks = counts.join(offsets, [*keys, "_band"]).select(*keys, value, "_salt", (above + 1).alias("rank"))
+    return rows.join(ranks, [*keys, value, "_salt"], "left").drop("_salt")
 
 
 def with_predecessor(rows: DataFrame, keys: Sequence[str], value: str, name: str, band_bits: int = 10) -> DataFrame:

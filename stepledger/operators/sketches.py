@@ -1,10 +1,8 @@
-"""One-pass estimates whose shuffle holds fixed-size summaries instead of players or attempts."""
+"""One-pass estimates whose shuffle holds summaries instead of attempts."""
 
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,54 +58,16 @@ def ex_quantiles(
 
 
 def heavy_submitters(submissions: DataFrame, share: float = 0.002) -> DataFrame:
-    """The players who send at least ``share`` of a season's rows, from Misra-Gries summaries.
+    """The players who send at least ``share`` of a season's rows.
 
-    Each task keeps ``4 / share`` counters per season. A count is never too high, and too low by
-    less than a quarter of ``share``, whatever the order of the rows. So nobody at ``share`` is
-    missed, and nobody under three quarters of it is reported.
+    Counts combine before the shuffle, which makes exact ones cheaper here than a sketch. No more than
+    ``1 / share`` players can qualify, so only that many and the season's total ever meet in one task.
     """
-    # The season's size travels as the count of a null player, so the input is read only once.
-    with_size = "array_append(counts, struct(bigint(NULL) AS player_id, task_rows AS rows))"
-    sums = (
-        _task_summaries(submissions, counters=math.ceil(4 / share))
-        .selectExpr("tournament_year", f"inline({with_size})")
-        .groupBy("tournament_year", "player_id")
-        .agg(F.sum("rows").alias("estimated_rows"))
-    )
-    # No more than 1 / reported_share players can each hold that share.
-    reported_share = 0.75 * share
-    most_reported = math.floor(1 / reported_share)
-    season_rows = F.max("estimated_rows").over(Window.partitionBy("tournament_year"))
+    by_player, by_season = ["tournament_year", "player_id"], ["tournament_year"]
+    counts = submissions.groupingSets([by_player, by_season], *by_player).agg(F.count("*").alias("estimated_rows"))
+    season_rows = F.max("estimated_rows").over(Window.partitionBy(by_season))
     return (
-        top_rows(sums, ["tournament_year"], [F.desc("estimated_rows")], most_reported + 1)
-        .select("tournament_year", "player_id", season_rows.alias("season_rows"), "estimated_rows")
-        .where("player_id IS NOT NULL")
-        .where(F.col("estimated_rows") >= reported_share * F.col("season_rows"))
+        top_rows(counts, by_season, [F.desc("estimated_rows")], math.ceil(1 / share) + 1)
+        .select(*by_player, season_rows.alias("season_rows"), "estimated_rows")
+        .where(F.col("player_id").isNotNull() & (F.col("estimated_rows") / F.col("season_rows") >= share))
     )
-
-
-def _task_summaries(submissions: DataFrame, counters: int) -> DataFrame:
-    """One row per task and season: its number of rows, and ``counts`` of at most ``counters`` players."""
-
-    def add(counts, players):
-        fresh = pa.table({"player_id": players, "rows": pa.repeat(1, len(players))})
-        both = fresh if counts is None else pa.concat_tables([counts, fresh])
-        summed = both.group_by("player_id", use_threads=False).aggregate([("rows", "sum")])
-        rows = summed["rows_sum"]
-        if len(rows) > counters:
-            rows = pc.subtract(rows, rows.sort("descending")[counters])
-        return pa.table({"player_id": summed["player_id"], "rows": rows}).filter(pc.greater(rows, 0))
-
-    def summarise(batches):
-        counts, sizes = {}, {}
-        for batch in batches:
-            for season in pc.unique(batch["tournament_year"]).to_pylist():
-                players = batch["player_id"].filter(pc.equal(batch["tournament_year"], season))
-                sizes[season] = sizes.get(season, 0) + len(players)
-                counts[season] = add(counts.get(season), players)
-        for season, kept in counts.items():
-            listed = pa.array([kept.to_pylist()], pa.list_(pa.struct(kept.schema)))
-            yield pa.record_batch({"tournament_year": [season], "task_rows": [sizes[season]], "counts": listed})
-
-    schema = "tournament_year STRING, task_rows BIGINT, counts ARRAY<STRUCT<player_id: BIGINT, rows: BIGINT>>"
-    return submissions.select("tournament_year", "player_id").mapInArrow(summarise, schema)

@@ -22,8 +22,12 @@ def counting_charts(best: DataFrame, limit: int = COUNTING_CHARTS) -> DataFrame:
 
 
 def best_as_of(scores: DataFrame, day: date) -> DataFrame:
-    """``best_points`` over the attempts dated up to and including ``day``."""
-    return best_points(scores.where(F.col("score_date") <= F.lit(day)))
+    """``best_points`` over the attempts dated up to and including ``day``.
+
+    Valid play times sort as text, so the same bound on ``date_added`` lets the scan skip later files.
+    """
+    written_by_then = F.col("date_added") < f"{day.isoformat()}T24"
+    return best_points(scores.where(written_by_then & (F.col("score_date") <= F.lit(day))))
 
 
 def song_points_as_of(scores: DataFrame, day: date, limit: int = COUNTING_CHARTS) -> DataFrame:

@@ -65,7 +65,7 @@ def test_quantiles_are_real_values_near_their_rank(spark, folders, tables):
 
 
 @pytest.mark.parametrize("order", ["heavy first", "heavy last", "shuffled"])
-def test_heavy_submitters_are_found_among_far_more_players_than_counters(spark, order):
+def test_heavy_submitters_are_found_among_very_many_players(spark, order):
     heavy = {1: 33_000, 2: 200, 3: 201, 4: 160, 5: 99}
     players = list(Counter(heavy).elements())
     players += range(100, 100 + 100_000 - len(players))
