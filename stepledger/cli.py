@@ -10,16 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stepledger.operators.catalog import with_chart
 from stepledger.operators.cleaning import clean_scores, within_season
+from stepledger.operators.ordering import in_reading_order
+from stepledger.operators.quality import STATED_METRICS
 from stepledger.plans import export_jobs, feed_jobs
 from stepledger.plans.merges import BestScores, ExportScores, RunningSummary
+from stepledger.plans.player_reports import report_folder, report_players
+from stepledger.plans.salvage import salvage_exports
 from stepledger.plans.season_analysis import run_season_analysis
 from stepledger.queries.index import all_queries
 from stepledger.queries.inputs import Competition
+from stepledger.rules import AS_OF, HARDEST_LEVELS
 from stepledger.session import build_session, local_session
 from stepledger.sources.export_files import read_player_exports, stream_export_files
 from stepledger.sources.filesystem import Folder
-from stepledger.sources.store import Load, store
-from stepledger.sources.tables import season_calendar
+from stepledger.sources.store import Load, open_table, store
+from stepledger.sources.tables import SCHEMAS, season_calendar
 from stepledger.streaming.activity import LiveLevelActivity, LivePlayerActivity
 from stepledger.streaming.feed import stream_feed
 from stepledger.streaming.intake import LiveDistinctAttempts, LiveExportTotals
@@ -34,6 +39,7 @@ _JOBS = {
     "progression_report": lambda data, output: export_jobs.report_progression(data.exports, data.seasons, output),
     "level_report": lambda data, output: export_jobs.report_levels(data.exports, data.seasons, output),
     "summary": lambda data, output: export_jobs.build_summary_table(data.exports, data.seasons, output),
+    "salvage": lambda data, output: salvage_exports(data.exports, output),
     "validate": lambda data, output: feed_jobs.validate_submissions(data.table("submissions"), data.charts, output),
     "season_tables": lambda data, output: feed_jobs.store_season_tables(data.scores, data.charts, output),
     "dashboard": lambda data, output: feed_jobs.publish_dashboard(data.scores, data.charts, output),
@@ -59,7 +65,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stepledger").setLevel(logging.INFO)
     spark = local_session(options.local) if options.local else build_session()
-    options.run(spark, options).show(options.show, truncate=40)
+    _show(options.run(spark, options), options)
+
+
+def _show(result: DataFrame, options: argparse.Namespace) -> None:
+    result.orderBy(in_reading_order(result)).show(options.show, truncate=40)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -102,11 +112,23 @@ def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     exports = read_player_exports(spark, dict([options.base, options.other]))
     seasons = season_calendar(spark, dict(options.end_date))
     labels = options.base[0], options.other[0]
-    export_jobs.ingest_exports(exports, seasons, options.output).show()
-    export_jobs.report_progression(exports, seasons, options.output)
+    stated = spark.createDataFrame([(0, *figure) for figure in options.stated], SCHEMAS["stated_figures"])
+    export_jobs.ingest_exports(exports, seasons, options.output)
     export_jobs.report_levels(exports, seasons, options.output, *labels)
     export_jobs.build_summary_table(exports, seasons, options.output)
-    return export_jobs.report_seasons(exports, seasons, options.output, *labels)
+    comparison = export_jobs.report_seasons(exports, seasons, options.output, *labels)
+    report_players(exports, options.output, seasons, stated, options.as_of, dict(options.levels) or HARDEST_LEVELS)
+    for name in ("ingest_report", "stated_figures", "top_plays", "progression", "level_comparison", "sections"):
+        print(name)
+        _show(open_table(spark, f"{options.output}/{name}").read(), options)
+    return comparison
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write every player's ordered report from a folder of export files."""
+    data, levels = Competition(spark, options.data), dict(options.levels) or HARDEST_LEVELS
+    stated = data.table("stated_figures")
+    return report_folder(spark, options.exports, options.output, data.seasons, stated, options.as_of, levels)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -115,7 +137,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     kind = _LIVE_TABLES[options.table]
     path = f"{options.output}/{options.table}"
     if kind is LiveExportTotals:
-        live = LiveExportTotals(spark, path, data.seasons)
+        live = LiveExportTotals(spark, path, data.seasons, options.landing)
         stream = stream_export_files(spark, options.landing, options.files_per_batch)
     else:
         live = kind(spark, path)
@@ -142,6 +164,19 @@ def _end_date(text: str) -> tuple[str, date]:
     return season, date.fromisoformat(day)
 
 
+def _levels(text: str) -> tuple[str, list[int]]:
+    season, levels = _labelled(text)
+    return season, [int(level) for level in levels.split(",")]
+
+
+def _stated(text: str) -> tuple[str, str, float]:
+    season, figure = _labelled(text)
+    metric, _, value = figure.partition(":")
+    if metric not in STATED_METRICS:
+        raise argparse.ArgumentTypeError(f"the metric must be one of {', '.join(STATED_METRICS)}")
+    return season, metric, float(value)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stepledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -172,21 +207,25 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("base", type=_labelled, help="SEASON=FILE of the earlier season")
     compare.add_argument("other", type=_labelled, help="SEASON=FILE of the later season")
 
+    report = command("report", _report)
+    report.add_argument("exports", help="folder of export files")
+
     follow = command("follow", _follow)
     follow.add_argument("table", choices=_LIVE_TABLES)
     follow.add_argument("landing", help="folder to watch")
     follow.add_argument("--every", help='interval such as "1 minute"; without it, catch up and stop')
     follow.add_argument("--files-per-batch", type=int, default=1000)
 
-    for one in (query, job, merge, follow):
+    for one in (query, job, merge, report, follow):
         one.add_argument("--data", required=True, help="folder of the competition's tables")
     for one in (analyse, compare):
-        one.add_argument(
-            "--end-date",
-            type=_end_date,
-            action="append",
-            default=[],
-            metavar="SEASON=DATE",
-            help="last day that counts in a season; repeat for more seasons",
-        )
+        _repeatable(one, "--end-date", _end_date, "SEASON=DATE", "last day that counts in a season")
+    for one in (compare, report):
+        one.add_argument("--as-of", type=date.fromisoformat, default=AS_OF, metavar="DATE", help="day of the top 75")
+        _repeatable(one, "--levels", _levels, "SEASON=13,14", "levels whose charts are listed")
+    _repeatable(compare, "--stated", _stated, "SEASON=METRIC:VALUE", "a known total to check")
     return parser
+
+
+def _repeatable(command: argparse.ArgumentParser, flag: str, parse, form: str, meaning: str) -> None:
+    command.add_argument(flag, type=parse, action="append", default=[], metavar=form, help=f"{meaning}; repeatable")

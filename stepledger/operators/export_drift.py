@@ -1,6 +1,6 @@
 """How exports differ: from each other, from one upload to the next, and from the schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepledger.operators.exports import CHART_FIELDS, chart_rows, readable
@@ -9,14 +9,9 @@ from stepledger.rules import EXPORT_LABELS, PLAYER_SEASON, SEASON_CHART
 from stepledger.sources.export_json import with_json_entries
 from stepledger.sources.workspace import materialize
 
-# JSON's names for the types that Spark reports. Every other type is a number.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "VOID": "null",
-}
+# JSON's types by the first character of a value, where every string starts with "s". The rest are numbers.
+_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array", "n": "null"}
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 
 def catalog_conflicts(exports: DataFrame) -> DataFrame:
@@ -71,22 +66,23 @@ def schema_profile(uploads: DataFrame) -> DataFrame:
     """Which members and JSON types the chart entries really hold, season by season.
 
     This takes the raw uploads and assumes no types, so it also sees the unknown fields and the
-    values that make an export unreadable.
+    values that make an export unreadable. Values are read as text, since a variant refuses repeated keys.
+    To tell ``"7"`` from ``7``, every string, keys included, first gets an "s" in front.
     """
-    members = (
-        with_json_entries(uploads, "VARIANT")
-        .select("tournament_year", "export_id", F.explode("entries").alias("entry"))
-        .select(
-            "tournament_year",
-            "export_id",
-            F.explode(F.try_variant_get("entry", "$", "map<string, variant>")).alias(
-                "field_name", "value"
-            ),
-        )
-    )
     names = F.create_map(*[F.lit(name) for pair in _JSON_TYPES.items() for name in pair])
-    spark_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
-    json_type = F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
-    return members.groupBy("tournament_year", "field_name", json_type.alias("json_type")).agg(
-        F.count("*").alias("entries"), F.count_distinct("export_id").alias("documents")
+
+    def described(member: Column) -> Column:
+        initial = F.substring(F.coalesce(member["value"], F.lit("null")), 1, 1)
+        json_type = F.coalesce(F.try_element_at(names, initial), F.lit("number"))
+        return F.struct(F.substr(member["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+
+    members = F.array_distinct(F.transform(F.map_entries(F.from_json("entry", "MAP<STRING, STRING>")), described))
+    tagged = uploads.withColumn("body", F.regexp_replace("body", _JSON_STRING, '"s$1'))
+    return (
+        with_json_entries(tagged, "STRING", member="scharts")
+        .select("tournament_year", "export_id", F.explode("entries").alias("entry"))
+        .where(F.col("entry").startswith("{"))
+        .select("tournament_year", "export_id", F.inline(members))
+        .groupBy("tournament_year", "field_name", "json_type")
+        .agg(F.count("*").alias("entries"), F.count_distinct("export_id").alias("documents"))
     )

@@ -41,8 +41,8 @@ def readable(exports: DataFrame) -> DataFrame:
 
 
 def unreadable(exports: DataFrame) -> DataFrame:
-    """The exports that could not be parsed, with their text."""
-    return exports.where("charts IS NULL").select(*EXPORT_LABELS, "body")
+    """The exports that could not be parsed, with their text, and their ``file`` if they came from one."""
+    return exports.where("charts IS NULL").select(*EXPORT_LABELS, "body", *{"file"}.intersection(exports.columns))
 
 
 def newest(rows: DataFrame) -> DataFrame:
@@ -59,9 +59,13 @@ def newer_than(rows: DataFrame, held: DataFrame) -> DataFrame:
     )
 
 
-def current(exports: DataFrame) -> DataFrame:
-    """The export that speaks for each player and season: the newest readable one."""
-    return newest(readable(exports))
+def current(exports: DataFrame, *fields: str) -> DataFrame:
+    """The export that speaks for each player and season: the newest readable one.
+
+    Its entries keep only their id and the named ``fields``, so that nothing else is shuffled.
+    """
+    narrow = F.transform("charts", lambda entry: F.struct(*[entry[name].alias(name) for name in ("id", *fields)]))
+    return newest(readable(exports).withColumn("charts", narrow))
 
 
 def entries(exports: DataFrame) -> DataFrame:
@@ -90,28 +94,23 @@ def chart_dimension(exports: DataFrame) -> DataFrame:
     return chart_rows(exports).select("tournament_year", *CHART_FIELDS).distinct()
 
 
-def first_listings(exports: DataFrame) -> DataFrame:
-    """``chart_rows`` without an export's repeated listings of an id, so that lookups add no rows."""
-    return chart_rows(exports).where("is_first_listing")
+def scores(exports: DataFrame, **attributes: str) -> DataFrame:
+    """One cleaned row per attempt, repeats included.
 
-
-def scores(exports: DataFrame) -> DataFrame:
-    """One cleaned row per attempt, repeats included."""
-    attempts = entries(exports).selectExpr(
-        *EXPORT_LABELS, "entry.id AS chart_id", "explode(entry.scores) AS attempt"
-    )
-    flat = attempts.selectExpr(*EXPORT_LABELS, "chart_id", *_fields("attempt", SCORE_FIELDS))
-    return clean_scores(flat)
+    Keywords add attributes of the attempt's own entry, as ``new="old"`` names.
+    """
+    own = _own_fields(attributes)
+    attempts = entries(exports).selectExpr(*EXPORT_LABELS, *_fields("entry", own), "explode(entry.scores) AS attempt")
+    return clean_scores(attempts.selectExpr(*EXPORT_LABELS, *own, *_fields("attempt", SCORE_FIELDS)))
 
 
-def best_scores(exports: DataFrame, *attributes: str) -> DataFrame:
-    """The best score supplied for each played entry, with any of the entry's own ``attributes``.
+def best_scores(exports: DataFrame, **attributes: str) -> DataFrame:
+    """The best score supplied for each played entry, with ``attributes`` as in ``scores``.
 
     The record is taken on trust, even where the attempts beside it tell another story.
     """
-    own = {name: CHART_FIELDS[name] for name in ("chart_id", *attributes)}
     flat = entries(exports).selectExpr(
-        *EXPORT_LABELS, *_fields("entry", own), *_fields("entry.topScore", SCORE_FIELDS)
+        *EXPORT_LABELS, *_fields("entry", _own_fields(attributes)), *_fields("entry.topScore", SCORE_FIELDS)
     )
     return clean_best_scores(flat)
 
@@ -122,8 +121,8 @@ def nested_scores(exports: DataFrame, seasons: DataFrame) -> DataFrame:
     return rows.select(*EXPORT_LABELS, _counting(_attempts()).alias("scores"))
 
 
-def totals(exports: DataFrame, seasons: DataFrame, limit: int = COUNTING_CHARTS) -> DataFrame:
-    """Each readable export's season metrics and row counts, after the season's cutoff.
+def totals(exports: DataFrame, seasons: DataFrame, *carried: str, limit: int = COUNTING_CHARTS) -> DataFrame:
+    """Each readable export's season metrics and row counts after the cutoff, and its ``carried`` columns.
 
     An export holds a whole season of one player, so everything is computed within its row. Taking
     ``newest`` of the result shuffles a few numbers per export rather than the documents.
@@ -132,11 +131,12 @@ def totals(exports: DataFrame, seasons: DataFrame, limit: int = COUNTING_CHARTS)
     records = F.transform(played, lambda entry: _cleaned(entry, entry["topScore"]))
     all_attempts = _count(F.flatten(F.array_compact("charts.scores")))
     return (
-        with_end_date(readable(exports), seasons)
+        with_end_date(exports.where("charts IS NOT NULL"), seasons)
         .withColumn("scores", evaluate_once(_counting(_attempts())))
         .withColumn("best_points", evaluate_once(_counting(records)["points"]))
         .select(
             *EXPORT_LABELS,
+            *carried,
             F.array_max("scores.ex").alias("max_ex"),
             total(F.col("best_points")).alias("total_points"),
             total(largest(F.col("best_points"), limit)).alias("song_points"),
@@ -151,6 +151,10 @@ def totals(exports: DataFrame, seasons: DataFrame, limit: int = COUNTING_CHARTS)
     )
 
 
+def _own_fields(attributes: dict[str, str]) -> dict[str, str]:
+    return {"chart_id": "id", **{new: CHART_FIELDS[old] for new, old in attributes.items()}}
+
+
 def _fields(parent: str, fields: dict[str, str]) -> list[str]:
     return [f"{parent}.{field} AS {name}" for name, field in fields.items()]
 

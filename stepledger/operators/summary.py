@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepledger.functions.numbers import hundredths, rounded_ratio
@@ -94,13 +94,15 @@ def summary_preview(scores: DataFrame, charts: DataFrame, rows: int = 100) -> Da
     return summary.orderBy(*PLAYER_SEASON, "id").limit(rows)
 
 
+def in_level_slices(levels: Mapping[str, Sequence[int]]) -> Column:
+    """Whether a row's level is among the ``levels`` chosen for its season."""
+    year, level = F.col("tournament_year"), F.col("level")
+    return reduce(or_, [(year == season) & level.isin(list(wanted)) for season, wanted in levels.items()], F.lit(False))
+
+
 def level_distribution(scores: DataFrame, charts: DataFrame, levels: Mapping[str, Sequence[int]]) -> DataFrame:
     """A player's charts from weakest to strongest accuracy, at the ``levels`` chosen per season."""
-    slices = [
-        (F.col("tournament_year") == season) & F.col("level").isin(list(wanted))
-        for season, wanted in levels.items()
-    ]
-    chosen = charts.where(reduce(or_, slices))
+    chosen = charts.where(in_level_slices(levels))
     peaks = (
         only_seasons(scores, *levels)
         .join(broadcast_if_small(chosen), SEASON_CHART, "left_semi")

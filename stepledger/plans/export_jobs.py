@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stepledger.operators import accuracy, best_plays, metrics, progression, quality
 from stepledger.operators import exports as flatten
 from stepledger.operators.cleaning import within_season
+from stepledger.operators.joins import broadcast_if_small
 from stepledger.operators.summary import chart_summary
 from stepledger.rules import BASE_SEASON, EXPORT_LABELS, OTHER_SEASON, PLAYER_SEASON
 from stepledger.sources.store import SeasonTable, store, store_all
@@ -21,25 +22,27 @@ def flat_tables(exports: DataFrame, seasons: DataFrame) -> dict[str, DataFrame]:
     """Parse the exports once, and describe by name the tables that follow directly from them.
 
     In ``ingest_report`` an upload is ``loaded``, ``superseded`` or ``unreadable``, and only loaded
-    ones have counts. ``quarantine`` holds the unreadable ones with their text.
+    ones have counts. ``quarantine`` holds the unreadable ones with their text. Best scores carry
+    the details of their own entry. The newest exports are picked from their totals, so no document
+    is sorted or copied for that.
     """
-    parsed = materialize(exports, "parsed-exports")
-    used = materialize(flatten.current(parsed), "used-exports")
-    totals = flatten.totals(used, seasons)
+    parsed = materialize(exports.withColumn("upload", F.monotonically_increasing_id()), "parsed-exports")
+    totals = materialize(flatten.newest(flatten.totals(parsed, seasons, "upload")), "export-totals")
+    used = parsed.join(broadcast_if_small(totals.select("upload")), "upload", "left_semi")
     status = (
         F.when(F.col("chart_entries").isNotNull(), "loaded")
         .when(F.col("is_readable"), "superseded")
         .otherwise("unreadable")
     )
     report = (
-        parsed.selectExpr(*EXPORT_LABELS, "charts.id IS NOT NULL AS is_readable")
-        .join(totals, EXPORT_LABELS, "left")
+        parsed.selectExpr(*EXPORT_LABELS, "upload", "charts.id IS NOT NULL AS is_readable")
+        .join(broadcast_if_small(totals.select("upload", *_LOAD_COUNTS)), "upload", "left")
         .select(*EXPORT_LABELS, status.alias("status"), *_LOAD_COUNTS)
     )
     return {
         "charts": flatten.chart_rows(used),
         "scores": within_season(flatten.scores(used), seasons),
-        "best_scores": within_season(flatten.best_scores(used), seasons),
+        "best_scores": within_season(flatten.best_scores(used, **best_plays.DETAILS), seasons),
         "metrics": totals.select(*EXPORT_LABELS, *metrics.HEADLINE_METRICS),
         "quarantine": flatten.unreadable(parsed),
         "ingest_report": report,
@@ -72,16 +75,21 @@ def report_seasons(
     base: str = BASE_SEASON,
     other: str = OTHER_SEASON,
 ) -> DataFrame:
-    """Store two seasons' three lists of best plays, and the ``metric_comparison`` between them."""
-    used = materialize(flatten.current(metrics.only_seasons(exports, base, other)), "used-exports")
-    charts = flatten.first_listings(used)
-    scores = within_season(flatten.scores(used), seasons)
-    best_scores = within_season(flatten.best_scores(used), seasons)
+    """Store two seasons' three lists of best plays, and the ``metric_comparison`` between them.
+
+    A play is listed and ranked with the details of its own entry.
+    """
+    compared = metrics.only_seasons(exports, base, other)
+    used = materialize(
+        flatten.current(compared, "title", "difficulty", "meter", "points", "topScore", "scores"), "used-exports"
+    )
+    scores = within_season(flatten.scores(used, **best_plays.DETAILS), seasons)
+    best_scores = within_season(flatten.best_scores(used, **best_plays.DETAILS), seasons)
     totals = flatten.totals(used, seasons)
     tables = {
-        "highest_ex_plays": best_plays.highest_ex_plays(scores, charts),
-        "top_ex_per_level": best_plays.top_ex_per_level(best_scores, charts),
-        "top_plays": best_plays.top_plays(best_scores, charts),
+        "highest_ex_plays": best_plays.highest_ex_plays(scores),
+        "top_ex_per_level": best_plays.top_ex_per_level(best_scores),
+        "top_plays": best_plays.top_plays(best_scores),
         "metric_comparison": metrics.season_delta(totals, metrics.HEADLINE_METRICS, base, other),
     }
     return store_all(tables, output)["metric_comparison"]
@@ -89,7 +97,7 @@ def report_seasons(
 
 def report_progression(exports: DataFrame, seasons: DataFrame, output: str) -> DataFrame:
     """Store ``progression``, the series behind the progress plot, with seasons on a common axis."""
-    scores = within_season(flatten.scores(flatten.current(exports)), seasons)
+    scores = within_season(flatten.scores(flatten.current(exports, "scores")), seasons)
     series = progression.on_common_axis(progression.song_points_progression(scores))
     return store(series, output, "progression")
 
@@ -102,16 +110,16 @@ def report_levels(
     other: str = OTHER_SEASON,
 ) -> DataFrame:
     """Store every season's ``level_statistics``, and the ``level_comparison`` of two of them."""
-    levelled = within_season(flatten.best_scores(flatten.current(exports), "level"), seasons)
+    used = flatten.current(exports, "meter", "topScore")
+    levelled = within_season(flatten.best_scores(used, level="level"), seasons)
     statistics = store(accuracy.ex_per_level(levelled), output, "level_statistics")
     return store(accuracy.compare_levels(statistics, base, other), output, "level_comparison")
 
 
 def build_summary_table(exports: DataFrame, seasons: DataFrame, output: str) -> DataFrame:
     """Store the ``summary`` table, and its ``row_count_check`` against the best scores."""
-    used = materialize(flatten.current(exports), "used-exports")
-    scores = within_season(flatten.scores(used), seasons)
-    best_scores = within_season(flatten.best_scores(used), seasons)
-    summary = store(chart_summary(scores, flatten.first_listings(used)), output, "summary", SeasonTable)
-    store(quality.reconcile_rows(summary, best_scores), output, "row_count_check")
+    flat = flat_tables(exports, seasons)
+    rows = chart_summary(flat["scores"], flat["charts"].where("is_first_listing"))
+    summary = store(rows, output, "summary", SeasonTable)
+    store(quality.reconcile_rows(summary, flat["best_scores"]), output, "row_count_check")
     return summary

@@ -1,15 +1,17 @@
-"""Jobs that store the score feed: validated, split by season, and rolled up for a dashboard."""
+"""Jobs that store the score feed: validated, split by season, tidied, and rolled up for a dashboard."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepledger.operators.audience import activity_cube
 from stepledger.operators.cleaning import SCORE_COLUMNS
 from stepledger.operators.quality import with_rejection_reason
 from stepledger.operators.summary import chart_summary
-from stepledger.sources.store import SeasonTable, store, store_all
+from stepledger.sources.store import Load, SeasonTable, store, store_all
+from stepledger.sources.workspace import materialize
 
 
 def validate_submissions(submissions: DataFrame, charts: DataFrame, output: str) -> DataFrame:
@@ -64,6 +66,36 @@ def control_totals(scores: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+def append_by_month(submissions: DataFrame, table: SeasonTable) -> None:
+    """Append ``submissions`` as one load per calendar month of arrival, skipping loads that the table has."""
+    month = F.year("received_at") * 12 + F.month("received_at")
+    for number in sorted(submissions.agg(F.collect_set(month)).first()[0]) or [0]:
+        table.append(submissions.where(month == number), Load("month", number))
+
+
+def tidy_scores(table: SeasonTable) -> DataFrame:
+    """Merge each season's small files, and return its rows and files before and after, with a control sum.
+
+    The result is one plain Parquet folder. Replaced folders are removed once it is committed, as far as this
+    ``table`` object wrote them; those of earlier runs stay in its ``unused_folders``.
+    """
+
+    def census(moment: str, *totals: Column) -> DataFrame:
+        parts = [table.spark.read.schema(schema).parquet(folder) for folder in table.folders()]
+        rows = [part.select("tournament_year", "points", "_metadata.file_path") for part in parts]
+        seasons = reduce(DataFrame.unionByName, rows).fillna("", ["tournament_year"]).groupBy("tournament_year")
+        files = F.count_distinct("file_path").alias(f"files_{moment}")
+        return seasons.agg(F.count("*").alias(f"rows_{moment}"), files, *totals)
+
+    schema = table.read().schema
+    before = materialize(census("before"), "untidy-census")
+    table.compact()
+    table.remove_own_unused()
+    return before.join(census("after", F.sum("points").alias("points_sum")), "tournament_year", "full").select(
+        "tournament_year", "rows_before", "rows_after", "points_sum", "files_before", "files_after"
+    )
+
+
 def publish_dashboard(scores: DataFrame, charts: DataFrame, output: str) -> DataFrame:
     """Store the activity cube as ``dashboard``, in place of the previous one."""
     return store(activity_cube(scores, charts), output, "dashboard")

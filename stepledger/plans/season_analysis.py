@@ -11,7 +11,7 @@ from stepledger.operators.best_plays import top_plays
 from stepledger.operators.progression import on_common_axis, song_points_progression
 from stepledger.operators.summary import chart_summary
 from stepledger.plans.export_jobs import flat_tables
-from stepledger.sources.export_files import fingerprint_export_files, read_export_files
+from stepledger.sources.export_files import ExportFolder
 from stepledger.sources.store import Load, SeasonTable, store_all
 from stepledger.sources.tables import season_calendar
 
@@ -30,7 +30,8 @@ def run_season_analysis(
     therefore writes only the tables it lacks, and a run over other inputs rebuilds them all.
     """
     cutoffs = sorted(f"{season} ends {day}" for season, day in end_dates.items() if day)
-    run = Load("; ".join([fingerprint_export_files(spark, input_folder), *cutoffs]))
+    files = ExportFolder(spark, input_folder)
+    run = Load("; ".join([files.fingerprint(), *cutoffs]))
     tables = {name: SeasonTable(spark, f"{output}/{name}") for name in OUTPUTS + RECORDS}
     missing = {name for name, table in tables.items() if not table.has(run)}
 
@@ -39,12 +40,12 @@ def run_season_analysis(
         store_all(wanted, output, SeasonTable, run)
 
     if missing.difference(_DERIVED):
-        finish(flat_tables(read_export_files(spark, input_folder), season_calendar(spark, end_dates)))
+        finish(flat_tables(files.read(), season_calendar(spark, end_dates)))
     charts = tables["charts"].read().where("is_first_listing")
     scores = tables["scores"].read()
     finish(
         {
-            "top_plays": top_plays(tables["best_scores"].read(), charts),
+            "top_plays": top_plays(tables["best_scores"].read()),
             "progression": on_common_axis(song_points_progression(scores)),
             "summary": chart_summary(scores, charts),
         }

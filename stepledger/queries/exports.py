@@ -1,13 +1,14 @@
 """The contents of all uploaded exports, and checks on them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stepledger.operators import export_drift, quality
 from stepledger.operators import exports as flatten
 from stepledger.operators.cleaning import within_season
 from stepledger.queries.feed import SCORE_COLUMNS_SQL
-from stepledger.queries.inputs import AS_OF, EXPORT_INPUTS_SQL, Competition
-from stepledger.rules import EXPORT_LABELS
+from stepledger.queries.inputs import EXPORT_INPUTS_SQL, Competition
+from stepledger.rules import AS_OF, EXPORT_LABELS
 from stepledger.sources.export_files import read_export_files
 from stepledger.sources.workspace import materialize
 
@@ -119,9 +120,10 @@ FROM entries WHERE chart_id IS NOT NULL GROUP BY ALL HAVING versions > 1
 def song_points_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each export's titled mid-season top 75 adds up to its song points."""
     data = Competition(spark, data_dir)
-    used = materialize(flatten.current(data.exports), "used-exports")
+    used = materialize(flatten.current(data.exports, "scores"), "used-exports")
     attempts = within_season(flatten.scores(used), data.seasons)
-    return quality.song_points_crosscheck(attempts, flatten.chart_rows(used), AS_OF)
+    listings = flatten.entries(used).withColumn("chart_id", F.col("entry.id"))
+    return quality.song_points_crosscheck(attempts, listings, AS_OF)
 
 
 SONG_POINTS_CROSSCHECK_SQL = f"""{EXPORT_INPUTS_SQL},

@@ -1,11 +1,14 @@
 """The score feed: cleaned, combined and stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stepledger.operators.cleaning import ATTEMPT_COLUMNS, SCORE_COLUMNS, flag_best_scores
-from stepledger.plans.feed_jobs import store_season_tables
+from stepledger.functions.dates import play_date
+from stepledger.operators.cleaning import ATTEMPT_COLUMNS, SCORE_COLUMNS, flag_best_scores, within_season
+from stepledger.plans.feed_jobs import append_by_month, store_season_tables, tidy_scores
 from stepledger.queries.inputs import FEED_INPUTS_SQL, Competition
 from stepledger.sources.season_folders import read_season_folders, write_season_folders
+from stepledger.sources.store import SeasonTable
 from stepledger.sources.workspace import scratch_folder
 
 SCORE_COLUMNS_SQL = """player_id, tournament_year, chart_id, date_added, clear_type, fantastic_plus,
@@ -58,3 +61,12 @@ SELECT tournament_year, count(*) AS score_rows,
     sum(points)::BIGINT AS points_sum, min(score_date) AS first_day, max(score_date) AS last_day
 FROM scores GROUP BY ALL
 """
+
+
+def score_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feed month by month and tidy the table; returns each season's rows and files before and after."""
+    data = Competition(spark, data_dir)
+    dated = data.table("submissions").withColumn("score_date", play_date(F.col("date_added")))
+    table = SeasonTable(spark, scratch_folder(spark, "monthly-scores"))
+    append_by_month(within_season(dated, data.seasons).drop("score_date"), table)
+    return tidy_scores(table)

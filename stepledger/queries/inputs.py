@@ -1,7 +1,8 @@
 """The inputs that the queries start from, as DataFrames and as SQL."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stepledger.operators.cleaning import clean_best_scores, clean_scores, within_season
 from stepledger.sources.export_files import write_export_files
 from stepledger.sources.export_json import parse_exports
+from stepledger.sources.filesystem import Folder
 from stepledger.sources.tables import read_table
-from stepledger.sources.workspace import scratch_folder
-
-# The mid-season day that snapshots, forecasts and recommendations are made for.
-AS_OF = date(2024, 4, 18)
+from stepledger.sources.workspace import scratch_folder, staging_folder
 
 
 @dataclass
@@ -53,11 +52,19 @@ class Competition:
         return parse_exports(self.table("exports"))
 
     def unpack_exports(self) -> str:
-        """Write the uploads to a new folder of export files and return its path."""
+        """The uploads as a new folder of export files, which lasts until the application ends."""
         folder = scratch_folder(self.spark, "export-files")
         write_export_files(self.table("exports"), folder)
+        Folder(self.spark, folder).remove_at_exit()
         return folder
 
+    @contextmanager
+    def export_files(self) -> Iterator[str]:
+        """The uploads as a new folder of export files, which lasts for the block."""
+        with staging_folder(self.spark, "export-files") as folder:
+            write_export_files(self.table("exports"), folder)
+            yield folder
+
 
 _PLAY_DATE_SQL = """CASE
     WHEN strftime(try_strptime(date_added, '%Y-%m-%dT%H:%M:%S.%gZ'), '%Y-%m-%dT%H:%M:%S.%gZ')
@@ -82,7 +89,11 @@ EXPORT_INPUTS_SQL = f"""
 WITH
 documents AS (
     SELECT export_id, player_id, tournament_year, json_extract(doc, '$.charts[*]') AS items
-    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM exports)
+    FROM (
+        SELECT *, if(starts_with(body, chr(65279)), body[2:], body) AS unmarked,
+            CASE WHEN json_valid(unmarked) THEN unmarked END AS doc
+        FROM exports
+    )
     WHERE json_type(doc, '$.charts') = 'ARRAY'
 ),
 raw_entries AS (

@@ -1,6 +1,8 @@
 """The live tables, filled by streaming the stored history through them in several batches."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +12,7 @@ from stepledger.queries.inputs import FEED_INPUTS_SQL, Competition
 from stepledger.queries.progression import SONG_POINTS_PROGRESSION_SQL
 from stepledger.queries.reports import EXPORT_FIGURES_SQL
 from stepledger.sources.export_files import stream_export_files
-from stepledger.sources.workspace import scratch_folder
+from stepledger.sources.workspace import scratch_folder, staging_folder
 from stepledger.streaming.activity import LiveLevelActivity, LivePlayerActivity
 from stepledger.streaming.feed import replay_feed
 from stepledger.streaming.intake import LiveDistinctAttempts, LiveExportTotals
@@ -19,21 +21,25 @@ from stepledger.streaming.rankings import LiveChartLeaderboards, LiveProgression
 _BATCHES = 3
 
 
-def _raw_feed(data: Competition) -> DataFrame:
-    return replay_feed(data.table("submissions"), scratch_folder(data.spark, "feed"), _BATCHES)
+@contextmanager
+def _raw_feed(data: Competition) -> Iterator[DataFrame]:
+    with staging_folder(data.spark, "feed") as folder:
+        yield replay_feed(data.table("submissions"), folder, _BATCHES)
 
 
-def _counting_feed(data: Competition) -> DataFrame:
-    return within_season(clean_scores(_raw_feed(data)), data.seasons)
+@contextmanager
+def _counting_feed(data: Competition) -> Iterator[DataFrame]:
+    with _raw_feed(data) as feed:
+        yield within_season(clean_scores(feed), data.seasons)
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's season totals, kept current from a watched folder of export files."""
     data = Competition(spark, data_dir)
     files_per_batch = max(1, math.ceil(data.table("exports").count() / _BATCHES))
-    uploads = stream_export_files(spark, data.unpack_exports(), files_per_batch)
-    live = LiveExportTotals(spark, scratch_folder(spark, "export-totals"), data.seasons)
-    return live.catch_up(uploads)
+    with data.export_files() as folder:
+        live = LiveExportTotals(spark, scratch_folder(spark, "export-totals"), data.seasons, folder)
+        return live.catch_up(stream_export_files(spark, folder, files_per_batch))
 
 
 STREAM_EXPORT_INGEST_SQL = f"""{EXPORT_FIGURES_SQL}
@@ -45,7 +51,8 @@ FROM actual_figures
 def stream_song_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's song points, kept current as submissions arrive."""
     live = LiveSongPoints(spark, scratch_folder(spark, "song-points"))
-    return live.catch_up(_counting_feed(Competition(spark, data_dir)))
+    with _counting_feed(Competition(spark, data_dir)) as feed:
+        return live.catch_up(feed)
 
 
 STREAM_SONG_POINTS_SQL = f"""{FEED_INPUTS_SQL}
@@ -59,7 +66,8 @@ GROUP BY ALL
 def stream_song_points_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-by-day song points from the live feed, with past days corrected by late plays."""
     live = LiveProgression(spark, scratch_folder(spark, "progression"))
-    return live.catch_up(_counting_feed(Competition(spark, data_dir)))
+    with _counting_feed(Competition(spark, data_dir)) as feed:
+        return live.catch_up(feed)
 
 
 STREAM_SONG_POINTS_PROGRESSION_SQL = SONG_POINTS_PROGRESSION_SQL
@@ -68,7 +76,8 @@ STREAM_SONG_POINTS_PROGRESSION_SQL = SONG_POINTS_PROGRESSION_SQL
 def stream_submission_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attempt once, although clients resend it minutes or weeks later."""
     live = LiveDistinctAttempts(spark, scratch_folder(spark, "distinct-attempts"))
-    return live.catch_up(_raw_feed(Competition(spark, data_dir)))
+    with _raw_feed(Competition(spark, data_dir)) as feed:
+        return live.catch_up(feed)
 
 
 STREAM_SUBMISSION_DEDUP_SQL = """
@@ -82,7 +91,8 @@ def stream_level_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live daily activity per level, with how much of it arrived late."""
     data = Competition(spark, data_dir)
     live = LiveLevelActivity(spark, scratch_folder(spark, "level-activity"))
-    return live.catch_up(with_chart(_counting_feed(data), data.charts, "level"))
+    with _counting_feed(data) as feed:
+        return live.catch_up(with_chart(feed, data.charts, "level"))
 
 
 STREAM_LEVEL_ACTIVITY_SQL = f"""{FEED_INPUTS_SQL}
@@ -98,7 +108,8 @@ WHERE score_date IS NOT NULL GROUP BY ALL
 def stream_chart_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live top ten by accuracy for every chart."""
     live = LiveChartLeaderboards(spark, scratch_folder(spark, "chart-leaderboards"))
-    return live.catch_up(_counting_feed(Competition(spark, data_dir)))
+    with _counting_feed(Competition(spark, data_dir)) as feed:
+        return live.catch_up(feed)
 
 
 STREAM_CHART_LEADERBOARDS_SQL = f"""{FEED_INPUTS_SQL},
@@ -119,7 +130,8 @@ FROM marks QUALIFY place <= 10
 def stream_session_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's live sessions, longest streak of days, submissions and best-timed steps."""
     live = LivePlayerActivity(spark, scratch_folder(spark, "player-activity"))
-    return live.catch_up(_counting_feed(Competition(spark, data_dir)))
+    with _counting_feed(Competition(spark, data_dir)) as feed:
+        return live.catch_up(feed)
 
 
 STREAM_SESSION_COUNT_SQL = f"""{FEED_INPUTS_SQL},

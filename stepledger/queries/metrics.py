@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepledger.operators import metrics
+from stepledger.operators import metrics, season_change
 from stepledger.queries.inputs import FEED_INPUTS_SQL, Competition
 
 # Every headline metric per player and season, over ``scores`` and ``best``.
@@ -125,3 +125,37 @@ FROM figures UNPIVOT INCLUDE NULLS (figure FOR metric IN (song_points, fa_plus_s
 WHERE tournament_year IN ('2023', '2024')
 GROUP BY player_id, metric
 """
+
+
+def song_points_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each player's change in song points came from better play, new worths and other songs."""
+    data = Competition(spark, data_dir)
+    return season_change.song_points_change_breakdown(data.best_scores, data.charts)
+
+
+SONG_POINTS_CHANGE_BREAKDOWN_SQL = f"""{FEED_INPUTS_SQL},
+counted AS (
+    FROM best WHERE points IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY player_id, tournament_year ORDER BY points DESC, chart_id) <= 75
+),
+single AS (
+    SELECT player_id, tournament_year, b.points, c.points AS worth,
+        [lower(trim(coalesce(label, ''), ' ')) FOR label IN [title, subtitle, difficulty]] AS song
+    FROM counted b JOIN charts c USING (tournament_year, chart_id) WHERE title IS NOT NULL AND c.points > 0
+    QUALIFY count(*) OVER (PARTITION BY player_id, tournament_year, song) = 1
+),
+pairs AS (
+    SELECT player_id, sum(later.points - floor(earlier.points * later.worth / earlier.worth)) AS played,
+        sum(floor(earlier.points * later.worth / earlier.worth) - earlier.points) AS revalued
+    FROM single earlier JOIN single later USING (player_id, song)
+    WHERE earlier.tournament_year = '2023' AND later.tournament_year = '2024' GROUP BY ALL
+),
+totals AS (
+    SELECT player_id, (sum(points) FILTER (tournament_year = '2023'))::BIGINT AS sp_2023,
+        (sum(points) FILTER (tournament_year = '2024'))::BIGINT AS sp_2024
+    FROM counted GROUP BY ALL
+)
+SELECT totals.*, coalesce(played, 0)::BIGINT AS from_play, coalesce(revalued, 0)::BIGINT AS from_revaluing,
+    sp_2024 - sp_2023 - from_play - from_revaluing AS from_other_songs
+FROM totals LEFT JOIN pairs USING (player_id) WHERE sp_2023 IS NOT NULL AND sp_2024 IS NOT NULL
+"""

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stepledger.plans import export_jobs
+from stepledger.plans.player_reports import report_folder
+from stepledger.plans.salvage import salvage_exports
 from stepledger.plans.season_analysis import run_season_analysis
 from stepledger.queries.accuracy import LEVEL_STATISTICS_SQL
 from stepledger.queries.inputs import EXPORT_INPUTS_SQL, Competition
@@ -27,8 +29,9 @@ actual_figures AS (
 def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load export files into chart, score and best-score tables; returns what each upload gave."""
     data = Competition(spark, data_dir)
-    exports = read_export_files(spark, data.unpack_exports())
-    return export_jobs.ingest_exports(exports, data.seasons, scratch_folder(spark, "ingest"))
+    with data.export_files() as folder:
+        exports = read_export_files(spark, folder)
+        return export_jobs.ingest_exports(exports, data.seasons, scratch_folder(spark, "ingest"))
 
 
 EXPORT_INGEST_SQL = f"""{EXPORT_INPUTS_SQL},
@@ -117,8 +120,9 @@ SELECT * FROM compared
 def summary_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the summary table from export files, check its row counts and return the stored copy."""
     data = Competition(spark, data_dir)
-    exports = read_export_files(spark, data.unpack_exports())
-    return export_jobs.build_summary_table(exports, data.seasons, scratch_folder(spark, "summary"))
+    with data.export_files() as folder:
+        exports = read_export_files(spark, folder)
+        return export_jobs.build_summary_table(exports, data.seasons, scratch_folder(spark, "summary"))
 
 
 SUMMARY_TABLE_BUILD_SQL = f"""{EXPORT_INPUTS_SQL},
@@ -135,7 +139,8 @@ def season_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis over export files; returns the size of each stored output."""
     data = Competition(spark, data_dir)
     end_dates = dict(data.seasons.collect())
-    return run_season_analysis(spark, data.unpack_exports(), scratch_folder(spark, "analysis"), end_dates)
+    with data.export_files() as folder:
+        return run_season_analysis(spark, folder, scratch_folder(spark, "analysis"), end_dates)
 
 
 SEASON_ANALYSIS_RUN_SQL = f"""{EXPORT_INPUTS_SQL}
@@ -149,3 +154,44 @@ UNION ALL SELECT 'progression', count(DISTINCT (export_id, score_date))
     FROM scores WHERE score_date IS NOT NULL
 UNION ALL SELECT 'summary', count(DISTINCT (export_id, chart_id)) FROM scores
 """
+
+
+def player_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's ordered report from export files; returns the mid-season top 75 and the level slices."""
+    data = Competition(spark, data_dir)
+    with data.export_files() as folder:
+        output = scratch_folder(spark, "player-reports")
+        return report_folder(spark, folder, output, data.seasons, data.table("stated_figures"))
+
+
+PLAYER_REPORT_SQL = f"""{EXPORT_INPUTS_SQL},
+described AS (
+    SELECT s.*, title, level
+    FROM scores s LEFT JOIN (
+        FROM entries QUALIFY entry_index = min(entry_index) OVER (PARTITION BY export_id, chart_id)
+    ) USING (export_id, chart_id)
+),
+peaks AS (
+    SELECT player_id, tournament_year, section, chart_id, title, level,
+        max(points) AS max_points, max(ex) / 100 AS max_ex
+    FROM (
+        SELECT *, 'top_75' AS section FROM described WHERE score_date <= DATE '2024-04-18'
+        UNION ALL SELECT *, 'level_' || level FROM described
+        WHERE tournament_year = '2023' AND level IN (13, 14, 15) OR tournament_year = '2024' AND level = 15
+    )
+    GROUP BY ALL
+)
+SELECT player_id, tournament_year, section,
+    row_number() OVER (
+        PARTITION BY player_id, tournament_year, section
+        ORDER BY if(section = 'top_75', max_points, 0) DESC NULLS LAST,
+            if(section = 'top_75', 0, max_ex) NULLS FIRST, chart_id NULLS FIRST
+    )::INT AS place,
+    chart_id, title, level, max_points, max_ex
+FROM peaks QUALIFY section <> 'top_75' OR place <= 75
+"""
+
+
+def export_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each unreadable upload failed, what was recovered from it, and whether it must be sent again."""
+    return salvage_exports(Competition(spark, data_dir).exports, scratch_folder(spark, "salvage"))

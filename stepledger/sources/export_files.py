@@ -3,8 +3,8 @@
 A body says neither whose it is nor which season it covers, so the file name does:
 ``export-<export id>_player-<player id>_season-<label>.json``, at any depth below the folder, with
 the label percent-encoded. Files are read whole and then parsed with the declared schema. Unlike the
-``multiLine`` JSON reader, this gives exactly one row per file, blank and malformed files included.
-Spark does not scan files of zero bytes.
+``multiLine`` JSON reader, this gives exactly one row per ``export-*.json`` file, with its address in
+``file``. Empty and malformed files, and those whose labels do not parse, are unreadable rows.
 """
 
 import uuid
@@ -14,7 +14,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -24,28 +24,48 @@ from stepledger.sources.filesystem import Folder
 from stepledger.sources.landing import watch
 
 _FILE_NAME = "export-{}_player-{}_season-{}.json"
-_LABELS = r"^export-(-?\d+)_player-(-?\d+)_season-(.*)\.json$"
+_LABELS = r"/export-(-?\d+)_player-(-?\d+)_season-([^/]*)\.json$"
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FILES_PER_SUBFOLDER = 10_000
 
 
+class ExportFolder:
+    """The export files below ``folder``, as listed once when this object is made."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._files = spark, _load_files(spark.read, folder)
+
+    def read(self) -> DataFrame:
+        """Every file, parsed and labelled by its name."""
+        return _parse_files(self._files).unionByName(self.empty_files(), allowMissingColumns=True)
+
+    def empty_files(self) -> DataFrame:
+        """The files of zero bytes, with an empty ``body``: Spark lists them, but no scan reports them."""
+        jvm = self._spark._jvm
+        names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._files._jdf.inputFiles())
+        listing = self._spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+        listed = DataFrame(listing.toDF(), self._spark).select(_address("value"))
+        unscanned = listed.join(self._files.select(_address("_metadata.file_path")), "file", "left_anti")
+        return _labelled(unscanned.withColumn("body", F.lit("")))
+
+    def fingerprint(self) -> str:
+        """A short text that changes when an export file comes, goes or is rewritten. Opens no file."""
+        marks = self._files.selectExpr("xxhash64(path, length, modificationTime) AS mark")
+        every_mark = marks.union(self.empty_files().select(F.xxhash64("file")))
+        files, digest = every_mark.selectExpr("count(*)", "bit_xor(mark)").first()
+        return f"{files} files, digest {digest}"
+
+
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every export file below ``folder``, labelled by its name."""
-    return _parse_files(_load_files(spark.read, folder))
+    return ExportFolder(spark, folder).read()
 
 
 def stream_export_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Like ``read_export_files``, as a stream of the files that appear in ``folder``."""
+    """The files that appear in ``folder``, parsed. One of zero bytes starts a batch but gives it no row."""
     return _parse_files(_load_files(watch(spark, files_per_batch), folder))
 
 
-def fingerprint_export_files(spark: SparkSession, folder: str) -> str:
-    """A short text that changes when an export file comes, goes or is rewritten. Opens no file."""
-    listing = _load_files(spark.read, folder)
-    files, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-    return f"{files} files, digest {digest}"
-
-
 def read_player_exports(spark: SparkSession, files: Mapping[str, str], player_id: int = 0) -> DataFrame:
     """Parse one player's downloaded exports, whatever their names. ``files`` maps season to path."""
     bodies = [
@@ -65,7 +85,7 @@ def write_export_files(exports: DataFrame, folder: str) -> int:
 
     Spark's writers cannot name files and would need a folder per export, so the tasks write
     through Arrow's file systems. A file is renamed into place once it is whole, and a repeated
-    task writes the same names again. A missing body becomes a blank line.
+    task writes the same names again. A missing body becomes an empty file.
     """
     address = Folder(exports.sparkSession, folder).uri().replace("s3a://", "s3://", 1)
 
@@ -80,7 +100,7 @@ def write_export_files(exports: DataFrame, folder: str) -> int:
                     made.add(subfolder)
                 draft = f"{subfolder}/.{uuid.uuid4().hex}"
                 with system.open_output_stream(draft) as stream:
-                    stream.write((body or "\n").encode())
+                    stream.write((body or "").encode())
                 name = _FILE_NAME.format(export_id, player_id, quote(season, safe=""))
                 system.move(draft, f"{subfolder}/{name}")
             yield pa.record_batch({"files": [batch.num_rows]})
@@ -92,18 +112,26 @@ def write_export_files(exports: DataFrame, folder: str) -> int:
 
 
 def _load_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    pattern = _FILE_NAME.format("*", "*", "*")
-    return reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern)
+    return reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter="export-*.json")
 
 
-def _parse_files(files: DataFrame) -> DataFrame:
-    # Spark reports the name percent-encoded once more than it is on disk.
-    name = F.col("_metadata.file_name")
-    season = F.try_url_decode(F.try_url_decode(F.regexp_extract(name, _LABELS, 3)))
-    labelled = files.select(
-        F.regexp_extract(name, _LABELS, 1).try_cast("bigint").alias("export_id"),
-        F.regexp_extract(name, _LABELS, 2).try_cast("bigint").alias("player_id"),
+def _address(uri: str) -> Column:
+    """A file's address in one spelling: Spark writes both ``file:/`` and ``file:///``."""
+    return F.regexp_replace(uri, "^([^/]*:)///", "$1/").alias("file")
+
+
+def _labelled(files: DataFrame) -> DataFrame:
+    # In an address, the name is percent-encoded once more than it is on disk.
+    season = F.try_url_decode(F.try_url_decode(F.regexp_extract("file", _LABELS, 3)))
+    return files.select(
+        F.regexp_extract("file", _LABELS, 1).try_cast("bigint").alias("export_id"),
+        F.regexp_extract("file", _LABELS, 2).try_cast("bigint").alias("player_id"),
         season.alias("tournament_year"),
-        F.col("content").cast("string").alias("body"),
+        "body",
+        "file",
     )
-    return parse_exports(labelled.dropna(subset=EXPORT_LABELS))
+
+
+def _parse_files(files: DataFrame) -> DataFrame:
+    bodies = files.select(_address("_metadata.file_path"), F.col("content").cast("string").alias("body"))
+    return parse_exports(_labelled(bodies))

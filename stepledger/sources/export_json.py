@@ -4,15 +4,19 @@ An export is *readable* if its body is exactly one JSON object with a ``charts``
 contradicts its declared type. Spark's JSON parser alone is more forgiving in two ways that matter:
 
 * It stops after the first value and accepts a top-level array. The body is therefore parsed inside
-  an envelope, which closes properly only around a single object.
+  an envelope: as the first of two elements of a list. The list and its second element have a name
+  that no upload can know, so a body can neither end the list early nor start it again.
 * It turns anything into text for a STRING field. Text fields are therefore read as VARIANT,
   checked, and only then cast.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepledger.functions.arrays import evaluate_once
+from stepledger.rules import EXPORT_LABELS
 
 # The export format: one attempt, one chart entry, and the entry's text fields.
 _SCORE = "STRUCT<dateAdded: {text}, clearType: BIGINT, fantasticPlus: BIGINT, ex: BIGINT, points: BIGINT>"
@@ -24,6 +28,9 @@ _ENTRY = (
 )
 _TEXT_FIELDS = ("title", "subtitle", "artist", "pack", "stepartist", "techDescription", "difficulty")
 
+BYTE_ORDER_MARK = "\ufeff"
+
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -34,11 +41,13 @@ _STRICT_JSON = {
 def parse_exports(exports: DataFrame) -> DataFrame:
     """Turn each export's ``body`` into a typed ``charts`` array, null if it is unreadable.
 
-    Every row stays. ``body`` is kept for unreadable exports only, so they can be quarantined.
+    Every row stays. ``body`` is kept for unreadable exports only, so they can be quarantined. An export
+    that lacks one of its labels belongs to nobody, and counts as unreadable too.
     """
     entries = F.col("entries")
     proper = F.forall(_texts(entries), lambda value: value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID"))
-    charts = F.when(proper, entries.cast(f"ARRAY<{_ENTRY.format(text='STRING')}>"))
+    labelled = F.expr(" AND ".join(f"{label} IS NOT NULL" for label in EXPORT_LABELS))
+    charts = F.when(labelled & proper, entries.cast(f"ARRAY<{_ENTRY.format(text='STRING')}>"))
     return (
         with_json_entries(exports, _ENTRY.format(text="VARIANT"))
         .withColumn("charts", evaluate_once(charts))
@@ -47,14 +56,19 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     )
 
 
-def with_json_entries(exports: DataFrame, entry_type: str) -> DataFrame:
-    """Add ``entries``: the body's ``charts`` array, or null unless the whole body parses."""
-    envelope = F.concat(F.lit('{"documents": ['), "body", F.lit('], "closed": true}'))
-    schema = f"documents ARRAY<STRUCT<charts: ARRAY<{entry_type}>>>, closed BOOLEAN, corrupt STRING"
-    whole = F.expr("parsed.corrupt IS NULL AND parsed.closed AND size(parsed.documents) = 1")
+def with_json_entries(exports: DataFrame, entry_type: str, member: str = "charts") -> DataFrame:
+    """Add ``entries``: the body's array ``member``, or null unless the whole body parses.
+
+    One leading byte-order mark is ignored.
+    """
+    body = F.when(F.col("body").startswith(BYTE_ORDER_MARK), F.substr("body", F.lit(2))).otherwise(F.col("body"))
+    envelope = F.concat(F.lit(f'{{"{_SEAL}": ['), body, F.lit(f', {{"{_SEAL}": true}}]}}'))
+    schema = f"{_SEAL} ARRAY<STRUCT<{member}: ARRAY<{entry_type}>, {_SEAL}: BOOLEAN>>, corrupt STRING"
+    parts = F.col("parsed")[_SEAL]
+    whole = F.col("parsed.corrupt").isNull() & (F.size(parts) == 2) & F.get(parts, 1)[_SEAL]
     return (
         exports.withColumn("parsed", evaluate_once(F.from_json(envelope, schema, _STRICT_JSON)))
-        .withColumn("entries", F.when(whole, F.get("parsed.documents", 0)["charts"]))
+        .withColumn("entries", F.when(whole, F.get(parts, 0)[member]))
         .drop("parsed")
     )
 

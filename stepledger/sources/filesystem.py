@@ -28,6 +28,10 @@ class Folder:
         """Whether ``name`` exists directly inside the folder."""
         return self._system.exists(self._new_path(self._path, name))
 
+    def remove(self) -> None:
+        """Remove the folder and all in it. Only for a folder that this run has made."""
+        self._system.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the Spark application ends."""
         self._system.deleteOnExit(self._path)

@@ -3,7 +3,7 @@
 Overwriting a Parquet folder in place loses the old rows if the job stops halfway, and cannot read
 the folder it writes. So every write here goes to a new folder under ``<table>/data``, and then a
 small file under ``<table>/commits`` names the folders that make up the table. Readers follow the
-newest commit and never see half a write. Nothing is deleted. A table takes one writer at a time.
+newest commit and never see half a write. No write deletes anything. A table takes one writer at a time.
 """
 
 import json
@@ -16,12 +16,21 @@ from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stepledger.sources.filesystem import Folder
 
+# A keyed table's files are sorted by a hash bucket and cut finely, so that a lookup can skip most of them.
+_BUCKETS = 2**14
+_FINE_PARQUET = {
+    "parquet.block.size": str(16 * 2**20),
+    "parquet.page.row.count.limit": "1000",
+    "parquet.bloom.filter.enabled#_bucket": "true",
+    "parquet.bloom.filter.expected.ndv#_bucket": str(_BUCKETS),
+}
+
 
 class Load(NamedTuple):
     """Names one delivery of rows, so that a table takes it only once.
@@ -45,12 +54,14 @@ class StoredTable:
 
     partition_by: Sequence[str] = ()
     key: Sequence[str] = ()
+    _file_options: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str, max_parts: int = 8):
         self.spark = spark
         self.path = path
         self.max_parts = max_parts
         self._commits = Folder(spark, f"{path}/commits")
+        self._written: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -87,6 +98,11 @@ class StoredTable:
         written = Folder(self.spark, f"{self.path}/data").names()
         return sorted({f"{self.path}/data/{name}" for name in written} - set(self.folders()))
 
+    def remove_own_unused(self) -> None:
+        """Remove those ``unused_folders`` that this very object wrote. Anything older is left to its owner."""
+        for folder in self._written.intersection(self.unused_folders()):
+            Folder(self.spark, folder).remove()
+
     def _latest(self) -> dict:
         layout = {"partition_by": list(self.partition_by), "key": list(self.key)}
         commit = _newest_commit(self._commits) or {"version": 0, "layout": layout, "parts": [], "loads": {}}
@@ -100,14 +116,17 @@ class StoredTable:
             raise FileNotFoundError(f"no complete table at {self.path}")
         return commit
 
-    def _parts(self, commit: dict) -> list[DataFrame]:
-        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
+    def _parts(self, commit: dict, *hidden: StructField) -> list[DataFrame]:
+        schema = StructType([*StructType.fromJson(commit["schema"]), *hidden])
+        reader = self.spark.read.schema(schema)
         parts = [reader.parquet(f"{self.path}/data/{part['folder']}") for part in commit["parts"]]
         if not self.partition_by:
             return parts
         # Spark moves partition columns to the end, and reads an empty label back as null.
-        columns = [field["name"] for field in commit["schema"]["fields"]]
-        return [part.fillna("", list(self.partition_by)).select(columns) for part in parts]
+        return [part.fillna("", list(self.partition_by)).select(schema.names) for part in parts]
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
         return reduce(DataFrame.unionByName, parts)
@@ -133,7 +152,9 @@ class StoredTable:
     def _commit(self, base: dict, rows: DataFrame, load: Load | None, **notes) -> None:
         version = base["version"] + 1
         folder = f"{version:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
+        writer = self._arranged(rows).write.options(**self._file_options)
+        self._written.add(f"{self.path}/data/{folder}")
+        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
         loads = dict(base["loads"])
         if load:
             loads.pop(load.source, None)
@@ -161,6 +182,19 @@ class SeasonTable(StoredTable):
             rewritten.update(part.get("seasons", ()))
         return self._combine(current)
 
+    def compact(self, rows_per_file: int = 5_000_000) -> None:
+        """Rewrite the table as one plain Parquet folder, with one file per season and ``rows_per_file`` rows.
+
+        The loads that it has taken stay known. The old folders become ``unused_folders``.
+        """
+        commit, rows = self._committed(), self.read()
+        sizes = rows.groupBy("tournament_year").count().collect()
+        files = F.create_map(*[F.lit(value) for season, size in sizes for value in (season, 1 + size // rows_per_file)])
+        if sizes:
+            share = F.pmod(F.xxhash64(*rows.columns), files[F.col("tournament_year")])
+            rows = rows.repartition(sum(1 + size // rows_per_file for _, size in sizes), "tournament_year", share)
+        self._commit({**commit, "parts": []}, rows, None)
+
     def replace_seasons(self, rows: DataFrame, seasons: Sequence[str]) -> DataFrame:
         """Replace just ``seasons`` with their share of ``rows`` and return the whole table."""
         commit = self._latest()
@@ -177,10 +211,12 @@ class SeasonTable(StoredTable):
 class KeyedTable(StoredTable):
     """A table with one row per key, where an upsert writes only the rows that change.
 
-    The key includes the season. In its other columns, null is an ordinary value.
+    The key includes the season. In its other columns, null is an ordinary value. Rows are clustered
+    by the first of those, such as the player.
     """
 
     partition_by = ("tournament_year",)
+    _file_options = _FINE_PARQUET
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_parts: int = 8):
         super().__init__(spark, path, max_parts)
@@ -194,18 +230,34 @@ class KeyedTable(StoredTable):
         return _match(base, changed_keys, "left_anti").unionByName(self._combine(changes))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows that match ``keys``, which holds the season and any other key columns.
+        """The rows that match ``keys``, which holds the season, the clustering column and any other key columns.
 
-        Only the files of those seasons are read. Pass stored or persisted keys: they are used
-        twice, and with their size known Spark can broadcast them instead of shuffling the table.
+        Only the pages with the keys' seasons and buckets are read, so the cost follows the keys. Pass
+        stored or persisted keys: they are used twice, and with their size known Spark can broadcast them.
         """
-        in_seasons = F.col("tournament_year").isin(keys.agg(F.collect_set("tournament_year")).first()[0])
-        return self._combine([part.where(in_seasons) for part in self._parts(self._committed())], keys)
+        seasons, buckets = keys.agg(F.collect_set("tournament_year"), F.collect_set(self._bucket())).first()
+        in_buckets = F.expr(f"_bucket IN ({', '.join(map(str, buckets or [0]))})")
+        commit = self._committed()
+        parts = zip(commit["parts"], self._parts(commit, StructField("_bucket", IntegerType())))
+        touched = [rows.where(in_buckets) if part.get("clustered") else rows for part, rows in parts]
+        in_seasons = F.col("tournament_year").isin(seasons)
+        return self._combine([rows.where(in_seasons).drop("_bucket") for rows in touched], keys)
 
     def upsert(self, rows: DataFrame, load: Load | None = None) -> None:
         """Insert or replace ``rows``, one per key, unless ``load`` was applied before."""
         self._add(rows, load)
 
+    def _commit(self, base: dict, rows: DataFrame, load: Load | None, **notes) -> None:
+        super()._commit(base, rows, load, clustered=True, **notes)
+
+    def _bucket(self) -> Column:
+        leading = next((name for name in self.key if name not in self.partition_by), self.key[0])
+        return F.pmod(F.xxhash64(F.col(leading).cast("string")), F.lit(_BUCKETS)).cast("int")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        bucketed = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+        return bucketed.sortWithinPartitions(*self.partition_by, "_bucket")
+
     def _combine(self, parts: Sequence[DataFrame], keys: DataFrame | None = None) -> DataFrame:
         """The newest row of each key, or only of ``keys``."""
         rows = super()._combine([part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)])

@@ -23,5 +23,5 @@ def replay_feed(submissions: DataFrame, folder: str, batches: int = 3) -> DataFr
     spark = submissions.sparkSession
     rows_per_file = math.ceil(submissions.count() / (batches * _FILES_PER_REPLAY_BATCH))
     submissions.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(spark.read.schema(submissions.schema).parquet(folder).inputFiles())
+    files = spark.read.schema(submissions.schema).parquet(folder).select("_metadata.file_path").distinct().count()
     return stream_feed(spark, folder, max(1, math.ceil(files / batches)))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from stepledger.operators import exports as flatten
 from stepledger.operators.cleaning import ATTEMPT_COLUMNS
 from stepledger.rules import PLAYER_SEASON
+from stepledger.sources.export_files import ExportFolder
 from stepledger.sources.store import Load, StoredTable
-from stepledger.streaming.live_table import LiveTable, MergingTable, persisted
+from stepledger.streaming.live_table import LiveTable, MergingTable
 
 
 class LiveDistinctAttempts(LiveTable):
@@ -37,14 +38,15 @@ class LiveDistinctAttempts(LiveTable):
 class LiveExportTotals(MergingTable):
     """Each player's season totals from their newest readable export, from a stream of exports.
 
-    Unreadable uploads are appended to ``quarantine``.
+    Unreadable uploads are appended to ``quarantine``. Files of zero bytes give the stream no row, so
+    each batch also looks for new ones in the watched folder ``landing``.
     """
 
     key = merged_by = PLAYER_SEASON
 
-    def __init__(self, spark: SparkSession, path: str, seasons: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, seasons: DataFrame, landing: str):
         super().__init__(spark, path)
-        self.seasons = seasons
+        self.seasons, self.landing = seasons, landing
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
 
     def changes(self, batch: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -53,7 +55,9 @@ class LiveExportTotals(MergingTable):
         )
         return totals if stored is None else flatten.newer_than(totals, stored)
 
-    def publish(self, batch: DataFrame, load: Load) -> None:
-        with persisted(batch):
-            self.quarantine.append(flatten.unreadable(batch), load)
-            super().publish(batch, load)
+    def merge(self, batch: DataFrame, load: Load) -> None:
+        empty = ExportFolder(batch.sparkSession, self.landing).empty_files()
+        if self.quarantine.exists():
+            empty = empty.join(self.quarantine.read().select("file"), "file", "left_anti")
+        self.quarantine.append(flatten.unreadable(batch).unionByName(empty), load)
+        super().merge(batch, load)

@@ -92,6 +92,11 @@ class MergingTable(LiveTable, ABC):
         """The rows to upsert, given the stored rows that share ``merged_by`` with the batch."""
 
     def publish(self, batch: DataFrame, load: Load) -> None:
+        with persisted(batch):
+            self.merge(batch, load)
+
+    def merge(self, batch: DataFrame, load: Load) -> None:
+        """Commit one batch, which is kept on the executors meanwhile."""
         if not self.table.exists():
             self.table.upsert(self.changes(batch, None), load)
             return

@@ -49,6 +49,10 @@ UNREADABLE_BODIES = [
     '{"charts": []}]}',
     '{"charts": []}\n{"charts": []}',
     '{"charts": []}, {"charts": []}',
+    '{"charts":[{"id":1}]}], "x": [1',
+    '{"charts":[{"id":1}]}], "closed": true} <html>',
+    '{"charts": []}, {"closed": true}]} <html>',
+    '\ufeff\ufeff{"charts": []}',
     '[{"charts": []}]',
     "{'charts': []}",
     '{"charts": [7, "seven", {"id": 7}]}',

@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import date, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -119,3 +120,31 @@ def _same(one, other):
     if isinstance(one, float) and other is not None:
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
     return one == other
+
+
+def drop_stray_files(folder):
+    """Put an empty export and two whose labels do not parse into ``folder``; returns their labels and text."""
+    files = {
+        "export-90_player-1_season-2024.json": (90, 1, "2024", ""),
+        "export-latest.json": (None, None, "", '{"charts": []}'),
+        f"export-91_player-{'9' * 30}_season-2024.json": (91, None, "2024", '{"charts": []}'),
+    }
+    for name, row in files.items():
+        Path(folder, name).write_text(row[-1])
+    return set(files.values())
+
+
+def rows_scanned(result, folder):
+    """Compute ``result``, and return the number of rows that its scans took from the files under ``folder``."""
+
+    def scanned(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return scanned(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return scanned(node.plan())
+        if node.nodeName().startswith("Scan parquet") and folder in node.relation().location().rootPaths().toString():
+            return node.metrics().apply("numOutputRows").value()
+        return sum(scanned(node.children().apply(place)) for place in range(node.children().size()))
+
+    result.collect()
+    return scanned(result._jdf.queryExecution().executedPlan())

@@ -37,6 +37,7 @@ def test_query_stores_its_result(spark, folders, output):
         ("progression_report", "progression"),
         ("level_report", "level_statistics"),
         ("summary", "row_count_check"),
+        ("salvage", "salvage_report"),
         ("validate", "clean"),
         ("season_tables", "summary"),
         ("dashboard", "dashboard"),
@@ -69,6 +70,22 @@ def test_analyse_applies_the_end_dates(spark, tmp_path, output):
     assert rows(open_table(spark, f"{output}/metrics").read(), "submission_count") == [(3,)]
 
 
+def test_report_takes_a_day_and_levels(spark, tmp_path, output):
+    folder, choices = str(tmp_path / "exports"), ["--as-of", "2023-03-17", "--levels", "2023=13"]
+    write_export_files(table(spark, "exports", [upload(1, ENTRIES_2023, season="2023")]), folder)
+
+    main(["report", folder, "--data", write_tables(tmp_path), "--output", output, *choices])
+
+    assert rows(open_table(spark, f"{output}/sections").read(), "section", "title") == [("level_13", "Ginkgo")]
+
+
+def test_a_leaderboard_is_printed_from_the_top(spark, folders, capsys):
+    main(["query", "season_leaderboard", "--data", folders["tiny"], "--show", "3"])
+
+    table_rows = [line.split("|") for line in capsys.readouterr().out.splitlines() if "|" in line]
+    assert [row[5].strip() for row in table_rows] == ["rank", "1", "2", "3"]
+
+
 def test_follow_catches_up_and_stops(spark, tmp_path, output):
     data = write_tables(tmp_path, chart_catalog=[chart(1, level=12)])
     landing = tmp_path / "landing"

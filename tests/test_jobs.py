@@ -1,16 +1,19 @@
 """What the batch jobs store, and what happens when they are stopped or run again."""
 
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stepledger.plans import export_jobs, feed_jobs
+from stepledger.plans.player_reports import report_folder
 from stepledger.plans.season_analysis import OUTPUTS, RECORDS, run_season_analysis
 from stepledger.queries.inputs import Competition
-from stepledger.sources.export_files import write_export_files
-from stepledger.sources.store import open_table
+from stepledger.sources.export_files import read_export_files, write_export_files
+from stepledger.sources.store import SeasonTable, open_table
 from stepledger.sources.tables import season_calendar
-from tests.support import SEASON_ENDS, exports_of, rows, table, upload
+from tests.support import SEASON_ENDS, attempt, drop_stray_files, entry, exports_of, play, rows, table, upload
 from tests.two_seasons import ENTRIES_2023, ENTRIES_2024
 
 # The last upload is deliberately cut short.
@@ -118,3 +121,74 @@ def test_an_analysis_of_other_inputs_does_not_reuse_old_outputs(spark, export_fo
     assert score_rows({}) == 13
     write_export_files(table(spark, "exports", [upload(5, ENTRIES_2024, player=2)]), export_folder)
     assert score_rows({}) == 17
+
+
+@pytest.mark.parametrize("job", ["ingest", "analysis"])
+def test_empty_and_badly_labelled_files_are_reported_and_quarantined(spark, export_folder, output, stored, job):
+    strays = drop_stray_files(export_folder)
+
+    if job == "ingest":
+        export_jobs.ingest_exports(read_export_files(spark, export_folder), season_calendar(spark, SEASON_ENDS), output)
+    else:
+        run_season_analysis(spark, export_folder, output, SEASON_ENDS)
+
+    assert set(rows(stored("quarantine").read().drop("file"))) == {*strays, (4, 1, "2024", UPLOADS[-1]["body"])}
+    statuses = rows(stored("ingest_report").read().groupBy("status").count())
+    assert statuses == [("loaded", 2), ("superseded", 1), ("unreadable", 4)]
+
+
+def test_best_plays_are_ranked_at_the_level_of_their_own_entry(spark, output, stored):
+    entries = [entry(None, play(), meter=12), entry(1, play(), meter=7, title="A"), entry(1, play(), meter=9, title="B")]
+
+    export_jobs.report_seasons(exports_of(spark, [upload(1, entries)]), season_calendar(spark, SEASON_ENDS), output)
+
+    for name in ("top_ex_per_level", "top_plays", "highest_ex_plays"):
+        assert rows(stored(name).read(), "chart_id", "level", "title") == [(None, 12, None), (1, 7, "A"), (1, 9, "B")]
+
+
+def test_a_players_report_is_written_in_reading_order(spark, export_folder, output, stored):
+    def written(name, *columns):
+        of_2023 = pq.read_table(stored(name).folders()[0], filters=[("tournament_year", "=", "2023")])
+        return [tuple(row.values()) for row in of_2023.select(columns).to_pylist()]
+
+    drop_stray_files(export_folder)
+    claim = {"player_id": 1, "tournament_year": "2023", "metric": "song_points", "expected": 7000.0}
+    inputs = season_calendar(spark, SEASON_ENDS), table(spark, "stated_figures", [claim])
+
+    report_folder(spark, export_folder, output, *inputs, day=date(2023, 3, 18), levels={"2023": [7]})
+
+    assert written("sections", "section", "place", "title") == [
+        *[("level_7", place, title) for place, title in enumerate(["Cedar", "Dogwood", "Alder", "Birch"], start=1)],
+        *[("top_75", place, title) for place, title in enumerate(["Ginkgo", "Birch", "Alder"], start=1)],
+    ]
+    assert written("top_plays", "chart_id", "points") == [(7, 3500), (1, 990), (2, 990), (3, 900), (4, 900)]
+    assert written("progression", "running_sp") == [(5190,), (10380,), (11280,)]
+    assert written("level_statistics", "level", "avg_ex") == [(7, 97.25), (13, 80)]
+    assert written("stated_figures", "expected", "actual") == [(7000, 7280)]
+    assert stored("set_aside").read().count() == 4
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_tidying_leaves_plain_files_even_after_a_stop(spark, output, stopping, after_commit):
+    feed = [attempt(season=season, received_at=datetime(2024, month, 1)) for month in (3, 4, 4) for season in "AB"]
+    submissions, scores = table(spark, "submissions", feed).coalesce(1), SeasonTable(spark, output)
+    feed_jobs.append_by_month(submissions, scores)
+
+    with stopping("output", after=after_commit):
+        feed_jobs.tidy_scores(scores)
+    assert rows(scores.read()) == rows(submissions)
+    report = feed_jobs.tidy_scores(scores)
+    feed_jobs.append_by_month(submissions, scores)
+
+    assert rows(report) == [(season, 3, 3, 300, 1 if after_commit else 2, 1) for season in "AB"]
+    assert len(list(Path(output).rglob("*.parquet"))) == 2
+    assert rows(spark.read.parquet(f"{output}/data/*").select(submissions.columns)) == rows(submissions)
+
+
+def test_tidying_spares_the_folders_of_an_earlier_run(spark, output):
+    feed_jobs.append_by_month(table(spark, "submissions", [attempt()]), SeasonTable(spark, output))
+    reopened = SeasonTable(spark, output)
+    earlier = reopened.folders()
+
+    assert rows(feed_jobs.tidy_scores(reopened)) == [("2024", 1, 1, 100, 1, 1)]
+    assert reopened.unused_folders() == earlier

@@ -1,7 +1,10 @@
 """Two export files through the command line, against figures worked out by hand."""
 
 import json
+import re
+from contextlib import redirect_stdout
 from datetime import date
+from io import StringIO
 
 import pytest
 
@@ -15,13 +18,40 @@ YEAR = "tournament_year"
 
 
 @pytest.fixture(scope="module")
-def stored(spark, tmp_path_factory):
+def comparison(spark, tmp_path_factory):
+    """The folder that the command wrote to, and what it printed."""
     folder = tmp_path_factory.mktemp("two-seasons")
     (folder / "last year.json").write_text(json.dumps({"charts": ENTRIES_2023}, indent=2))
     (folder / "this year.json").write_text(json.dumps({"charts": ENTRIES_2024}, indent=2))
     files = [f"2023={folder}/last year.json", f"2024={folder}/this year.json"]
-    main(["compare", *files, "--end-date", "2023=2023-06-19", "--output", f"{folder}/out"])
-    return lambda name: open_table(spark, f"{folder}/out/{name}").read()
+    choices = ["--end-date", "2023=2023-06-19", "--as-of", "2024-03-23", "--levels", "2024=7,15"]
+    claims = ["--stated", "2023=song_points:7280", "--stated", "2024=max_ex:99.5"]
+    with redirect_stdout(StringIO()) as printed:
+        main(["compare", *files, *choices, *claims, "--output", f"{folder}/out"])
+    return f"{folder}/out", printed.getvalue()
+
+
+@pytest.fixture(scope="module")
+def stored(spark, comparison):
+    return lambda name: open_table(spark, f"{comparison[0]}/{name}").read()
+
+
+def test_the_chosen_day_levels_and_totals_are_reported(stored):
+    assert rows(stored("sections").where(f"{YEAR} = '2024'"), "section", "place", "title", "max_points") == [
+        ("level_15", 1, "Juniper", 3001),
+        ("level_15", 2, "Kapok", 5000),
+        ("level_7", 1, "Hazel", 1100),
+        ("top_75", 1, "Juniper", 3000),
+        ("top_75", 2, "Hazel", 1100),
+    ]
+    assert rows(stored("stated_figures"), "metric", "actual", "ok") == [("max_ex", 100, False), ("song_points", 7280, True)]
+
+
+def test_printed_lists_are_in_order(comparison):
+    top_plays, days = re.search("top_plays(.*)progression(.*)level_comparison", comparison[1], re.DOTALL).groups()
+
+    assert re.findall("[A-Z][a-z]+", top_plays) == "Ginkgo Alder Birch Cedar Dogwood Kapok Juniper Hazel".split()
+    assert re.findall(r"-(\d\d-\d\d)", days) == ["03-18", "03-19", "06-19", "03-23", "04-18"]
 
 
 def test_the_cutoff_keeps_the_last_day_and_drops_a_late_record(stored):

@@ -8,12 +8,10 @@ import pytest
 
 from stepledger.operators import exports as flatten
 from stepledger.operators.cleaning import stack_seasons
+from stepledger.operators.export_drift import schema_profile
+from stepledger.queries import live, reports
 from stepledger.rules import EXPORT_LABELS
-from stepledger.sources.export_files import (
-    fingerprint_export_files,
-    read_export_files,
-    write_export_files,
-)
+from stepledger.sources.export_files import ExportFolder, read_export_files, write_export_files
 from stepledger.sources.season_folders import read_season_folders, write_season_folders
 from stepledger.sources.workspace import materialize, scratch_folder
 from tests.awkward_tables import UNREADABLE_BODIES
@@ -69,20 +67,49 @@ def test_a_file_that_is_not_text_is_quarantined_as_valid_text(spark, tmp_path):
     # Made-up bytes that are not UTF-8.
     (tmp_path / "export-1_player-2_season-2024.json").write_bytes(b"PK\xff!")
 
-    assert rows(flatten.unreadable(read_export_files(spark, str(tmp_path)))) == [(1, 2, "2024", "PK\ufffd!")]
+    quarantined = flatten.unreadable(read_export_files(spark, str(tmp_path)))
+
+    assert rows(quarantined) == [(1, 2, "2024", "PK\ufffd!", f"file:{tmp_path}/export-1_player-2_season-2024.json")]
+
+
+def test_bodies_are_written_as_they_are(spark, tmp_path):
+    write_export_files(table(spark, "exports", [upload(1, None), upload(2, ""), upload(3, " \r\n")]), str(tmp_path))
+    assert [path.read_bytes() for path in sorted(tmp_path.rglob("*.json"))] == [b"", b"", b" \r\n"]
+
+
+def test_a_file_with_a_byte_order_mark_loads(spark, tmp_path):
+    (tmp_path / "export-1_player-2_season-2024.json").write_text('{"charts": [{"title": "É"}]}', "utf-8-sig")
+    assert rows(flatten.chart_rows(read_export_files(spark, str(tmp_path))), "title") == [("É",)]
+
+
+def test_entries_with_repeated_keys_are_profiled(spark):
+    bodies = ['{"charts":[{"id":1,"x":{"a":1,"a":2}}]}', '{"charts":[{"id":1,"id":2,"x":"{","y":"7","\\u007a":null}, "{}"]}']
+
+    profile = schema_profile(table(spark, "exports", [upload(number, body) for number, body in enumerate(bodies)]))
+
+    assert rows(profile.drop("tournament_year")) == [
+        ("id", "number", 2, 2),
+        ("x", "object", 1, 1),
+        ("x", "string", 1, 1),
+        ("y", "string", 1, 1),
+        ("z", "null", 1, 1),
+    ]
 
 
 def test_fingerprint_follows_export_files_and_nothing_else(spark, tmp_path):
     folder = str(tmp_path)
     write_export_files(table(spark, "exports", [upload(1, [])]), folder)
-    before = fingerprint_export_files(spark, folder)
+    before = ExportFolder(spark, folder).fingerprint()
 
     (tmp_path / "notes.txt").write_text("not an export")
-    assert fingerprint_export_files(spark, folder) == before
+    assert ExportFolder(spark, folder).fingerprint() == before
     assert read_export_files(spark, folder).count() == 1
 
     write_export_files(table(spark, "exports", [upload(2, [])]), folder)
-    assert fingerprint_export_files(spark, folder) != before
+    assert (second := ExportFolder(spark, folder).fingerprint()) != before
+
+    write_export_files(table(spark, "exports", [upload(3, "")]), folder)
+    assert ExportFolder(spark, folder).fingerprint() != second
 
 
 def test_season_folders_keep_their_labels_as_text(spark, output):
@@ -110,6 +137,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+@pytest.mark.parametrize("query", [reports.export_ingest, live.stream_export_ingest, live.stream_song_points])
+def test_staged_copies_are_gone_once_nothing_reads_them(spark, folders, query):
+    def staged():
+        shared = Path(spark.conf.get("spark.checkpoint.dir"))
+        return {*shared.glob("export-files-*"), *shared.glob("feed-*")}
+
+    before = staged()
+    result = query(spark, folders["tiny"])
+
+    assert staged() == before and not result.isEmpty()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

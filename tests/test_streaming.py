@@ -25,9 +25,11 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     attempt,
+    drop_stray_files,
     entry,
     play,
     rows,
+    rows_scanned,
     run_sql,
     scores_of,
     table,
@@ -173,7 +175,7 @@ def test_a_play_is_late_only_after_a_full_hour(spark, output, land):
 
 def test_an_older_or_unreadable_export_displaces_nothing(spark, tmp_path, output, stopping):
     folder = str(tmp_path / "uploads")
-    live = LiveExportTotals(spark, output, season_calendar(spark, SEASON_ENDS))
+    live = LiveExportTotals(spark, output, season_calendar(spark, SEASON_ENDS), folder)
 
     def deliver(*uploads):
         write_export_files(table(spark, "exports", uploads), folder)
@@ -186,3 +188,28 @@ def test_an_older_or_unreadable_export_displaces_nothing(spark, tmp_path, output
     assert deliver() == [(5, 50)]
     assert deliver(upload(7, [])) == [(7, None)]
     assert rows(live.quarantine.read(), "export_id") == [(6,)]
+
+    # An empty file counts even if it comes alone, and only once.
+    assert deliver(upload(8, "")) == [(7, None)]
+    assert rows(live.quarantine.read(), "export_id") == [(6,), (8,)]
+    strays = drop_stray_files(folder)
+    assert deliver() == [(7, None)]
+    quarantined = rows(live.quarantine.read().drop("file"))
+    assert len(quarantined) == 5 and strays < set(quarantined)
+
+
+@pytest.mark.parametrize("kind", [LiveSongPoints, LiveProgression])
+def test_a_batch_of_one_player_reads_little_of_the_season(spark, output, land, monkeypatch, kind):
+    live, scanned = kind(spark, output), []
+    live.catch_up(clean_scores(land([attempt(player) for player in range(40_000)])))
+    lookup = live.table.lookup
+
+    def measured_lookup(keys):
+        scanned.append(rows_scanned(lookup(keys), output))
+        return lookup(keys)
+
+    monkeypatch.setattr(live.table, "lookup", measured_lookup)
+    result = live.catch_up(clean_scores(land([attempt(1234, chart=2)])))
+
+    assert result.where("player_id = 1234").first()[2 if kind is LiveSongPoints else 3] == 200
+    assert 0 < sum(scanned) <= 2_000
