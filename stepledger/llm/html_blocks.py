@@ -136,4 +136,4 @@ def _scoped(tag: str, element: Element) -> tuple:
 
 def _decode(text: str) -> str:
     """Decode character references. Numbers too long for any character are not even converted."""
-    return html.unescape(re.sub(r"&#\d{100,};?", "�", text)) if "&" in text else text
+    return html.unescape(re.sub(r"&#\d{100,};?", "\ufffd", text)) if "&" in text else text

@@ -26,7 +26,7 @@ from stepledger.operators.joins import broadcast_if_small
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The pattern's white space beyond ASCII: the other characters with Unicode's White_Space property.
-_WIDE_SPACES = "\x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
+_WIDE_SPACES = "\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 _SPACES = f"\t-\r {_WIDE_SPACES}"
 _SEAM = re.compile(f"(?<=[^{_SPACES}])(?=[\t-\r ])")
 # A run of white space, less its last character if text follows, is one pre-token.

@@ -15,7 +15,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  two words  ",
-    "no\xa0break wide \x1c sep\x85next 　 line",
+    "no\xa0break wide \x1c sep\x85next \u3000 line",
     "nul\x00 nul\x00\x00 nul ▁mark ▁",
     "Élan ÉLAN 🎵🎵 日本語のテキスト <s> </s> <|endoftext|>",
     "x" * 5_000 + " " + "é" * 700 + " " * 3_000 + "\n\nend",

@@ -76,7 +76,9 @@ def test_a_crowd_of_near_copies_is_not_paired(spark, monkeypatch):
     words = prose(0, 200).split()
     crowd = [" ".join([*words[: number % 200], f"edit{number}", *words[number % 200 + 1 :]]) for number in range(1_500)]
     verified, verify = [], jaccard_join._verify
-    monkeypatch.setattr(jaccard_join, "_verify", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+    monkeypatch.setattr(
+        jaccard_join, "_verify", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest)
+    )
 
     result = similarity_components(corpus(spark, crowd), Similarity(3, 0.9))
 

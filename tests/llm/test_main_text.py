@@ -51,13 +51,15 @@ def test_headings_lists_and_tables_of_the_article_are_blocks_in_page_order():
         <h2 id="related-work">Related work</h2><ul><li>one<li>two <a href="/x">too</a>, more</ul>tail
         <table><tr><th>a<td>b</table><blockquote><p>{SECOND}</blockquote></article>"""
 
-    assert main_text(page).split("\n") == ["Big news", FIRST, "Related work", "one", "two too, more", "tail", "a", "b", SECOND]
+    assert main_text(page).split("\n") == [
+        "Big news", FIRST, "Related work", "one", "two too, more", "tail", "a", "b", SECOND
+    ]
 
 
 def test_references_and_white_space():
     page = "<p>\n caf&eacute; &amp;lt; &#8364;&#x31;\t&nbsp; un<b>bro</b>ken <i>1</i> <i>< 2</i>"
     page += f" &bogus; &#{'9' * 5000};</p>"
-    assert main_text(page) == "café &lt; €1 unbroken 1 < 2 &bogus; �"
+    assert main_text(page) == "café &lt; €1 unbroken 1 < 2 &bogus; \ufffd"
 
 
 @given(st.lists(st.sampled_from(SOUP)))
@@ -67,7 +69,9 @@ def test_any_tag_soup_gives_trimmed_blocks(parts):
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>x", "<p>x</p>", "<a b='", '<a b="x', "<!--", "<", "<i><div></i>", "</b><i>"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<b>x", "<p>x</p>", "<a b='", '<a b="x', "<!--", "<", "<i><div></i>", "</b><i>"]
+)
 def test_huge_and_hostile_pages_take_linear_time(unit):
     started = time.process_time()
     main_text("<b><div>" + unit * 40_000)
@@ -75,7 +79,7 @@ def test_huge_and_hostile_pages_take_linear_time(unit):
 
 
 def test_null_empty_and_repeated_pages(spark):
-    pages = [(1, None), (2, ""), (3, "<nav>Home</nav>"), (None, "﻿just 🎵"), (4, "<p>a"), (4, "<p>a")]
+    pages = [(1, None), (2, ""), (3, "<nav>Home</nav>"), (None, "\ufeffjust 🎵"), (4, "<p>a"), (4, "<p>a")]
 
     result = extract_main_text(spark.createDataFrame(pages, "page_id BIGINT, html STRING"))
 

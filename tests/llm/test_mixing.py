@@ -47,7 +47,9 @@ def test_each_leaf_gives_the_shortest_prefix_of_its_epochs(spark, monkeypatch, s
     names = [["web"] * 5 + ["books", None], ["en"] * 5 + ["de", "xx", None], ["hot"] * 9 + ["a", None]]
     table = [(number, *map(dice.choice, names), dice.choice([None, 0, -3, 5, 40, 300])) for number in range(900)]
     docs, recipe = spark.createDataFrame(table, SIZED), Recipe(LEVELS, corpus_share=0.9, max_epochs=3, seed=7)
-    draws = dict(rows(docs.select("doc_id", F.array(*(F.xxhash64(F.lit(7), F.lit(epoch), "doc_id") for epoch in range(3))))))
+    draws = dict(
+        rows(docs.select("doc_id", F.array(*(F.xxhash64(F.lit(7), F.lit(epoch), "doc_id") for epoch in range(3)))))
+    )
 
     expected = []
     for plan in records(budgets(docs, recipe, F.col("size"))):
@@ -72,7 +74,9 @@ def test_rows_that_share_an_id_are_taken_together(spark):
 
 def test_words_stand_in_for_tokens(spark):
     plan = budgets(corpus(spark, ODD_TEXTS), Recipe([Level("doc_id")]))
-    assert rows(plan, "leaf", "supply") == [([str(number)], len(words_of(text))) for number, text in enumerate(ODD_TEXTS)]
+    assert rows(plan, "leaf", "supply") == [
+        ([str(number)], len(words_of(text))) for number, text in enumerate(ODD_TEXTS)
+    ]
 
 
 def test_query_meets_its_budgets_without_python_or_a_shuffle_of_texts(spark, folders, capsys):

@@ -21,7 +21,9 @@ from tests.llm.support import prose
 from tests.support import rows
 
 SOURCE = "".join(path.read_text() for path in Path(llm.__file__).parent.glob("*.py"))
-WORKING_NAMES = {*re.findall(r'(?:alias|withColumn)\("(\w+)"', SOURCE), *re.findall(r"(\w+) (?:BIGINT|ARRAY|INT)\b", SOURCE)}
+WORKING_NAMES = {
+    *re.findall(r'(?:alias|withColumn)\("(\w+)"', SOURCE), *re.findall(r"(\w+) (?:BIGINT|ARRAY|INT)\b", SOURCE)
+}
 
 
 def count_tokens(table):
@@ -58,7 +60,9 @@ def table(spark):
     return (
         spark.createDataFrame(docs, SCHEMAS["documents"])
         .coalesce(1)
-        .selectExpr("*", *ids, "-1 - doc_id AS parent_id", "lang AS role", "text AS html", "array(1f, doc_id) AS embedding")
+        .selectExpr(
+            "*", *ids, "-1 - doc_id AS parent_id", "lang AS role", "text AS html", "array(1f, doc_id) AS embedding"
+        )
         .selectExpr("*", "array(struct(doc_id AS start, 5 AS end, lang AS replacement)) AS edits")
     )
 

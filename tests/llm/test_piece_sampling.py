@@ -44,7 +44,9 @@ def test_paths_are_drawn_in_proportion_to_their_weight(sampler, model, text):
     ids, bounds = vocabulary.sample(pa.array([text] * draws), mix(np.arange(draws, dtype=np.uint64)))
 
     seen = Counter(tuple(ids[start:end].tolist()) for start, end in pairwise(bounds))
-    weights = {path: np.exp(vocabulary.weights[list(path)].sum()) for path in all_paths(model, f" {text}".replace(" ", "▁"))}
+    weights = {
+        path: np.exp(vocabulary.weights[list(path)].sum()) for path in all_paths(model, f" {text}".replace(" ", "▁"))
+    }
     assert 1 < len(seen) and set(seen) <= set(weights)
     for path, weight in weights.items():
         expected = draws * weight / sum(weights.values())
@@ -83,11 +85,13 @@ def test_a_draw_depends_on_key_and_seed_and_on_nothing_else(spark, sampler):
 
 def test_foreign_ids_decode_to_valid_text(spark, sampler, model):
     ids = [model.bos_id(), model["▁a"], None, -5, 99_999, model["<0xC3>"], model["b"], model.eos_id()]
-    assert rows(sampler.decode(spark.createDataFrame([(ids,)], "piece_ids ARRAY<INT>")), "text") == [("a�b",)]
+    assert rows(sampler.decode(spark.createDataFrame([(ids,)], "piece_ids ARRAY<INT>")), "text") == [("a\ufffdb",)]
 
 
 def test_the_models_own_decoder_reads_the_query_result(spark, folders, model):
     result = records(queries.sampled_pieces(spark, folders["small"]), "doc_id")
 
     assert all(row["lossless"] for row in result)
-    assert [model.decode(row["piece_ids"]) for row in result] == [doc["text"] for doc in stored(folders["small"], "documents")]
+    assert [model.decode(row["piece_ids"]) for row in result] == [
+        doc["text"] for doc in stored(folders["small"], "documents")
+    ]

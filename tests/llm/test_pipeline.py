@@ -34,7 +34,9 @@ def test_each_stage_catches_what_is_planted_for_it(spark):
 
     assert [row["doc_id"] for row in kept["quality_rules"]] == [*clean, 60, 61, 70, 71, 72]
     assert [row["doc_id"] for row in kept["near_duplicates"]] == [*clean, 70, 71, 72]
-    assert {row["doc_id"]: row["text"] for row in kept["substring_dedup"]} == {**clean, 70: planted[70], 71: prose(71, 100)}
+    assert {row["doc_id"]: row["text"] for row in kept["substring_dedup"]} == {
+        **clean, 70: planted[70], 71: prose(71, 100)
+    }
     assert all(row["n_chars"] == len(row["text"]) for row in kept["substring_dedup"])
     copies = Counter(row["doc_id"] for row in kept["source_mixing"])
     assert copies[0] == copies[1] == 2 and 28 <= len(copies) <= 34

@@ -53,13 +53,17 @@ def test_branches_are_those_of_a_walk_from_every_leaf(spark, branches):
 
 def test_orphans_loops_repeats_and_null_ids(spark):
     orphan = [(1, 5, 99, "user", "a", None), (1, 6, 5, None, None, float("nan"))]
-    loops = [(2, 1, 2, "user", "b", 1.0), (2, 2, 1, "user", "b", 1.0), (2, 3, 2, "user", "b", 1.0), (3, 1, 1, "", "", 0.0)]
+    loops = [
+        (2, 1, 2, "user", "b", 1.0), (2, 2, 1, "user", "b", 1.0), (2, 3, 2, "user", "b", 1.0), (3, 1, 1, "", "", 0.0)
+    ]
     repeated = [(4, 1, None, "user", text, 1.0) for text in "dcc"]
     nameless = [(None, 1, None, "user", "e", 1.0), (4, None, 1, "user", "e", 1.0)]
 
     result = format_best_branches(spark.createDataFrame(orphan + loops + repeated + nameless, MESSAGES), None)
 
-    assert rows(result, "tree_id", "formatted") == [(1, "<s>user<|text|>a</s><s><|text|></s>"), (4, "<s>user<|text|>c</s>")]
+    assert rows(result, "tree_id", "formatted") == [
+        (1, "<s>user<|text|>a</s><s><|text|></s>"), (4, "<s>user<|text|>c</s>")
+    ]
 
 
 def test_any_turns_are_read_back_exactly(spark, capsys):
@@ -70,7 +74,9 @@ def test_any_turns_are_read_back_exactly(spark, capsys):
 
     formatted = format_best_branches(chain_turns(spark.createDataFrame(turns[::-1], SCHEMAS["conversations"])))
     output = F.col("formatted")
-    result = formatted.withColumns({"turns": template.read_turns(output), "loss": template.read_spans(output, F.col("loss_spans"))})
+    result = formatted.withColumns(
+        {"turns": template.read_turns(output), "loss": template.read_spans(output, F.col("loss_spans"))}
+    )
 
     for conversation, row in enumerate(records(result, "tree_id")):
         said = [{"role": role or "", "text": text or ""} for _, _, role, text in turns[conversation::40]]
@@ -82,7 +88,9 @@ def test_any_turns_are_read_back_exactly(spark, capsys):
 
 
 def test_tied_repeated_and_null_turns_all_count(spark):
-    turns = [(1, None, "user", "last"), (1, 4, "user", "b"), (1, 4, "user", "a"), (1, 4, "user", "a"), (1, 0, "z", "first")]
+    turns = [
+        (1, None, "user", "last"), (1, 4, "user", "b"), (1, 4, "user", "a"), (1, 4, "user", "a"), (1, 0, "z", "first")
+    ]
 
     chained = chain_turns(spark.createDataFrame(turns, SCHEMAS["conversations"]))
 

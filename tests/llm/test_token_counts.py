@@ -93,7 +93,9 @@ def test_odd_edits(spark, counter, count):
 
 
 def test_a_missing_or_outdated_tree_is_built_anew(spark, counter, count):
-    indexed = counter.index(spark.createDataFrame([(number, "a b", [(0, 0, "x ")]) for number in range(2)], EDITED).coalesce(1))
+    indexed = counter.index(
+        spark.createDataFrame([(number, "a b", [(0, 0, "x ")]) for number in range(2)], EDITED).coalesce(1)
+    )
     spoiled = indexed.selectExpr("'one two three' AS text", "IF(doc_id = 0, token_tree, NULL) AS token_tree", "edits")
 
     assert rows(counter.apply_edits(spoiled), "n_tokens") == [(count("x one two three"),)] * 2
