@@ -53,7 +53,10 @@ def report_players(
         "level_statistics": accuracy.ex_per_level(flat["best_scores"]),
         "stated_figures": quality.check_figures(claims, flat["metrics"]),
     }
-    ordered = {name: rows.repartition("player_id").sortWithinPartitions(in_reading_order(rows)) for name, rows in tables.items()}
+    ordered = {
+        name: rows.repartition("player_id").sortWithinPartitions(in_reading_order(rows))
+        for name, rows in tables.items()
+    }
     return store_all({**ordered, "set_aside": flat["quarantine"]}, output)["sections"]
 
 

@@ -138,7 +138,9 @@ def test_empty_and_badly_labelled_files_are_reported_and_quarantined(spark, expo
 
 
 def test_best_plays_are_ranked_at_the_level_of_their_own_entry(spark, output, stored):
-    entries = [entry(None, play(), meter=12), entry(1, play(), meter=7, title="A"), entry(1, play(), meter=9, title="B")]
+    entries = [
+        entry(None, play(), meter=12), entry(1, play(), meter=7, title="A"), entry(1, play(), meter=9, title="B")
+    ]
 
     export_jobs.report_seasons(exports_of(spark, [upload(1, entries)]), season_calendar(spark, SEASON_ENDS), output)
 

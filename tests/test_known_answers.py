@@ -44,7 +44,9 @@ def test_the_chosen_day_levels_and_totals_are_reported(stored):
         ("top_75", 1, "Juniper", 3000),
         ("top_75", 2, "Hazel", 1100),
     ]
-    assert rows(stored("stated_figures"), "metric", "actual", "ok") == [("max_ex", 100, False), ("song_points", 7280, True)]
+    assert rows(stored("stated_figures"), "metric", "actual", "ok") == [
+        ("max_ex", 100, False), ("song_points", 7280, True)
+    ]
 
 
 def test_printed_lists_are_in_order(comparison):

@@ -14,7 +14,9 @@ from tests.support import entry, exports_of, play, rows, upload
 REASONS = {
     "empty": [None, "", "\ufeff \r\n\t"],
     "cut_short": ["{", '\ufeff{"a": tr', '{"a": -1.5e', '{"a": "\\u12', '{"charts": [7, {"id": 1'],
-    "not_json": ["[1, 2", '"text', "<html>", "{} {}", '{"a": 01', '{"a": 1,}', '{"a" 1', '{"a": [}', '{"a": "\n', "{t", "\xa0"],
+    "not_json": [
+        "[1, 2", '"text', "<html>", "{} {}", '{"a": 01', '{"a": 1,}', '{"a" 1', '{"a": [}', '{"a": "\n', "{t", "\xa0"
+    ],
     "no_charts": ["null", "7", "[]", '{"charts": null}', '{"x": {"charts": []}}', '[{"charts": []}]'],
     "wrong_type": ['{"charts": [7]}', '{"ch\\u0061rts": [[{}]], "more": [{}]}'],
 }
@@ -46,7 +48,9 @@ def test_well_formed_means_what_it_means_to_a_json_parser(body):
 
 def test_whole_entries_that_fit_the_schema_are_stored(spark, output):
     whole = json.dumps({"charts": [entry(1, play(), play()), entry("two", play()), {"id": 3}, entry(4, play())]})
-    uploads = [upload(1, whole[:-9]), upload(2, []), upload(3, whole), upload(4, whole + "!"), upload(0, None, player=2)]
+    uploads = [
+        upload(1, whole[:-9]), upload(2, []), upload(3, whole), upload(4, whole + "!"), upload(0, None, player=2)
+    ]
 
     report = salvage_exports(exports_of(spark, uploads), output)
 

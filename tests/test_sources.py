@@ -83,7 +83,9 @@ def test_a_file_with_a_byte_order_mark_loads(spark, tmp_path):
 
 
 def test_entries_with_repeated_keys_are_profiled(spark):
-    bodies = ['{"charts":[{"id":1,"x":{"a":1,"a":2}}]}', '{"charts":[{"id":1,"id":2,"x":"{","y":"7","\\u007a":null}, "{}"]}']
+    bodies = [
+        '{"charts":[{"id":1,"x":{"a":1,"a":2}}]}', '{"charts":[{"id":1,"id":2,"x":"{","y":"7","\\u007a":null}, "{}"]}'
+    ]
 
     profile = schema_profile(table(spark, "exports", [upload(number, body) for number, body in enumerate(bodies)]))
 

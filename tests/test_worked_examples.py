@@ -109,7 +109,9 @@ EXPECTED = {
         *[(True, 1, 80.01), (True, 1, 94), (True, 1, 95), (True, 2, 95), (True, 2, 95), (True, 4, 70), (True, 5, 60)],
     ],
     "song_comparison": [(1, "oak", "", "", 95, 94, -1, "declined"), (2, "oak", "", "", 95, 95, 0, "same")],
-    "tech_tag_accuracy": [(1, A, "stall", 1, 80.01), (1, A, "twist", 2, 87.505), (2, A, "twist", 1, 95), (4, A, "twist", 1, 70)],
+    "tech_tag_accuracy": [
+        (1, A, "stall", 1, 80.01), (1, A, "twist", 2, 87.505), (2, A, "twist", 1, 95), (4, A, "twist", 1, 70)
+    ],
     "progression_pace_gap": [
         (1, 0, 70_000, 150_000, 80_000),
         (1, 1, 70_000, 150_007, 80_007),
