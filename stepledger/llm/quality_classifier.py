@@ -3,7 +3,7 @@
 Words, their character n-grams and pairs of words are hashed into a table of vectors. A document is the mean
 of its vectors, and a softmax layer on top gives the score. Table and layer are trained together by
 stochastic gradient descent. A mean cannot see that a text repeats itself, so a pair that the text has
-already had is hashed by how long ago that was instead of by its words.
+already had is hashed by how long ago that was instead of by its words, and doubled words share one vector.
 
 Training reads a bounded sample. The model has a fixed size and travels with the job, so scoring is one pass
 over all documents with no shuffle.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stepledger.llm.batches import add_columns, to_lists, utf8
 from stepledger.llm.tables import stage
-from stepledger.llm.words import Words, bounds_of, combine, mix, ranges
+from stepledger.llm.words import GOLDEN, Words, bounds_of, combine, mix, ranges
 
 # Lengths of the character n-grams, in bytes. They include the spaces around a word.
 _NGRAM_SIZES = (2, 3, 4)
@@ -158,6 +158,7 @@ class _Features:
         order = np.argsort(keys, kind="stable")
         again = np.flatnonzero(np.diff(keys[order]) == 0)
         pairs[order[again + 1]] = mix(np.log2(order[again + 1] - order[again]).astype(np.uint64))
+        pairs[hashes == previous] = GOLDEN
         return self._bucket(pairs)
 
     def mean_of(self, table: np.ndarray) -> np.ndarray:
