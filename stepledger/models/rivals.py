@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stepledger.operators.ordering import top_rows
 from stepledger.rules import PLAYER_SEASON
-from stepledger.sources.workspace import materialize
+from stepledger.sources.workspace import keeping_last_table, materialize
 
 _RIVALS = (
     "player_id BIGINT, tournament_year STRING, rival_id BIGINT, shared_charts BIGINT, "
@@ -30,6 +30,7 @@ _FIRST_PASSES = 3
 _CHARTS_PER_PRODUCT = 4_096
 
 
+@keeping_last_table()
 def similar_players(
     best_scores: DataFrame,
     rivals: int = 5,

@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stepledger.sources.filesystem import Folder
 
+_made_in_block: ContextVar[list[Folder]] = ContextVar("made_in_block")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under the shared folder that ``spark.checkpoint.dir`` points to."""
@@ -35,10 +38,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.mode("errorifexists").parquet(folder)
-    Folder(spark, folder).remove_at_exit()
+    made = Folder(spark, folder)
+    made.remove_at_exit()
+    _made_in_block.get([]).append(made)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def keeping_last_table() -> Iterator[None]:
+    """For a block or function whose result is the last table it materializes: remove its others at the end."""
+    made = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        _made_in_block.get([]).extend(made[-1:])
+        for folder in made[:-1]:
+            folder.remove()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

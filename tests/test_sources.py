@@ -13,7 +13,7 @@ from stepledger.queries import live, reports
 from stepledger.rules import EXPORT_LABELS
 from stepledger.sources.export_files import ExportFolder, read_export_files, write_export_files
 from stepledger.sources.season_folders import read_season_folders, write_season_folders
-from stepledger.sources.workspace import materialize, scratch_folder
+from stepledger.sources.workspace import keeping_last_table, materialize, scratch_folder
 from tests.awkward_tables import UNREADABLE_BODIES
 from tests.support import entry, exports_of, play, rows, table, upload
 
@@ -139,6 +139,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_loop_keeps_only_its_last_table_and_those_from_before_it(spark):
+    start = numbers = materialize(spark.range(1), "looped")
+
+    with keeping_last_table():
+        for _ in range(2):
+            with keeping_last_table():
+                numbers = materialize(materialize(numbers, "looped").selectExpr("id + 1 AS id"), "looped")
+
+    assert (rows(start), rows(numbers)) == ([(0,)], [(2,)])
+    assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("looped-*"))) == 2
+
+
 @pytest.mark.parametrize("query", [reports.export_ingest, live.stream_export_ingest, live.stream_song_points])
 def test_staged_copies_are_gone_once_nothing_reads_them(spark, folders, query):
     def staged():
