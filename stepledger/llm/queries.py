@@ -1,8 +1,10 @@
 """The corpus operators applied to whole tables. Each query takes ``(spark, data_dir)``.
 
-A ``*_SQL`` constant states its query's leading columns the slow and obvious way, in DuckDB's dialect.
+A ``*_SQL`` constant states its query's result the slow and obvious way, in DuckDB's dialect.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,15 @@ _WORDS = r"""regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"""
 
 DEDUPLICATED_PASSAGES_SQL = f"""
 WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
-starts AS (SELECT doc_id, words, unnest(range(1, len(words) - 18)) AS start FROM texts),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+passages AS (
+    SELECT doc_id, place AS start,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS passage
+    FROM placed),
 repeats AS (
-    SELECT doc_id, start FROM starts
-    QUALIFY row_number() OVER (PARTITION BY words[start:start + 19] ORDER BY doc_id, start) > 1),
+    SELECT doc_id, start FROM passages WHERE len(passage) = 20
+    QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, start) > 1),
 removed AS (SELECT DISTINCT doc_id, unnest(range(start, start + 20)) AS place FROM repeats),
-placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
     FROM placed ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
@@ -31,12 +36,29 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
 FROM texts LEFT JOIN kept USING (doc_id)
 """
 
+NEAR_DUPLICATE_COMPONENTS_SQL = f"""
+WITH RECURSIVE
+lowered AS (SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text FROM documents),
+texts AS (SELECT doc_id, {_WORDS} AS words FROM lowered),
+starts AS (SELECT *, unnest(range(1, greatest(len(words) - 1, 2))) AS start FROM texts WHERE len(words) > 0),
+shingles AS (SELECT DISTINCT doc_id, array_to_string(words[start:start + 2], ' ') AS shingle FROM starts),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT one.doc_id, other.doc_id AS other_id FROM sized one JOIN sized other USING (shingle)
+    GROUP BY ALL HAVING 100 * count(*) >= 90 * (min(one.n_shingles + other.n_shingles) - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM texts
+    UNION SELECT other_id, origin FROM reached JOIN links USING (doc_id))
+SELECT doc_id, n_shingles, min(origin) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier 20-word windows, and a digest of those it keeps."""
     cut = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), window=20)
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return cut.fillna("").select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

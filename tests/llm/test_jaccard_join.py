@@ -9,7 +9,7 @@ import pytest
 from stepledger.llm import jaccard_join, queries
 from stepledger.llm.components import smallest_reachable
 from stepledger.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, similarity_components
-from tests.llm.support import ODD_TEXTS, corpus, prose, scattered, stored, words_of
+from tests.llm.support import ODD_TEXTS, corpus, prose, run_sql, scattered, stored, words_of
 from tests.support import rows
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -108,7 +108,8 @@ def test_long_chains_and_hubs_settle(spark):
     assert roots == sorted((node, min(group)) for group in (chain, hub) for node in group if node != min(group))
 
 
-def test_query_agrees_with_all_pairs(spark, folders):
+def test_query_agrees_with_all_pairs_and_with_its_sql(spark, folders):
     texts = [doc["text"] for doc in stored(folders["small"], "documents")]
     result = queries.near_duplicate_components(spark, folders["small"])
     assert rows(result, "doc_id", "n_shingles", "component_id") == components(texts, 3, 90)
+    assert rows(result) == rows(run_sql(folders["small"], queries.NEAR_DUPLICATE_COMPONENTS_SQL))
