@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from stepledger.llm.tables import stage
 from stepledger.operators.joins import broadcast_if_small
+from stepledger.sources.workspace import keeping_last_table
 
 _BLOCK_EDGES = 2**20
 
 
+@keeping_last_table()
 def smallest_reachable(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """From pairs of non-null ids to ``node, root``: the smallest id that each node can reach.
 
-    Nodes that are their own root get no row. Raises if ``max_rounds`` are not enough, which on the
-    longest possible chain of 64-bit ids they would be.
+    Nodes that are their own root get no row. The rounds grow with the logarithm of the longest chain;
+    raises if ``max_rounds`` are not enough.
     """
     for _ in range(max_rounds):
         # After the collapse a node has one parent per block at most, however many edges it had.

@@ -32,6 +32,7 @@ from stepledger.llm.components import smallest_reachable
 from stepledger.llm.tables import spare_name, stage, unrepeated_ids
 from stepledger.llm.words import Words, bounds_of, sequence_hashes
 from stepledger.operators.joins import broadcast_if_small
+from stepledger.sources.workspace import keeping_last_table
 
 # The first count covers a prefix's share of the shingle space and this much more. It affects only the cost.
 _SCREEN_MARGIN = 0.14
@@ -64,6 +65,7 @@ class _Index(NamedTuple):
     postings: DataFrame  # shingle, group_id, head: its first set, size, rest: shingles from this one on
 
 
+@keeping_last_table()
 def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Return ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links lead to.
 
@@ -77,7 +79,7 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     bridges = _verify(_pairs_across_parts(members, index, similarity), index, similarity)
     second = smallest_reachable(bridges.select("part", "other_part"))
     labelled = index.documents.withColumnRenamed("set_id", "component_id")
-    return labelled.transform(_relabel, "component_id", first).transform(_relabel, "component_id", second)
+    return stage(_relabel(_relabel(labelled, "component_id", first), "component_id", second), "document-components")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -99,7 +101,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that share an id, the longest text stays. Rows without an id or without words all stay.
     """
-    copies = stage(similarity_components(docs, similarity).where("doc_id != component_id").select("doc_id"), "copies")
+    copies = similarity_components(docs, similarity).where("doc_id != component_id").select("doc_id")
     place = spare_name("place")
     longest_first = Window.partitionBy("doc_id").orderBy(F.octet_length("text").desc(), "text")
     named = docs.where(F.col("doc_id").isNotNull()).withColumn(place, F.row_number().over(longest_first))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stepledger.llm.chat_template import ChatTemplate
 from stepledger.llm.tables import stage
 from stepledger.operators.joins import broadcast_if_small
+from stepledger.sources.workspace import keeping_last_table
 
 _MESSAGE = ["tree_id", "message_id"]
 _BRANCH = ["tree_id", "leaf_id"]
@@ -61,6 +62,7 @@ def chain_turns(conversations: DataFrame) -> DataFrame:
     )
 
 
+@keeping_last_table()
 def branch_steps(messages: DataFrame) -> DataFrame:
     """One row per leaf and message on the way up from it: ``tree_id``, ``leaf_id``, ``message_id``, ``height``.
 
