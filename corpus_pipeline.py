@@ -4,6 +4,9 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 return exactly the columns of ``documents``, so other columns are dropped. No rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from stepledger.llm import jaccard_join, mixing, recipes, substring_dedup
 from stepledger.llm.piece_sampling import PieceSampler
 from stepledger.llm.repetition import judge_repetition
 from stepledger.llm.tables import columns_of, read_table, stage, tokenizer_file
+from stepledger.session import build_session, local_session
+from stepledger.sources.workspace import keeping_last_table
 
 COLUMNS = columns_of("documents")
 
@@ -58,9 +63,25 @@ STAGES = [
 ]
 
 
+@keeping_last_table()
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    options = parser.parse_args(arguments)
+    spark = local_session(options.local) if options.local else build_session()
+    run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
