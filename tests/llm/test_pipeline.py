@@ -42,12 +42,13 @@ def test_each_stage_catches_what_is_planted_for_it(spark):
     assert copies[0] == copies[1] == 2 and 28 <= len(copies) <= 34
 
 
-def test_the_run_encodes_texts_in_which_no_passage_repeats(spark, folders):
+def test_the_run_encodes_texts_in_which_no_passage_repeats(spark, folders, output):
     model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(recipes.PIECE_MODEL))
     originals = {doc["doc_id"]: doc["text"] for doc in stored(folders["small"], "documents")}
 
-    result = records(corpus_pipeline.run(spark, folders["small"]), "doc_id")
+    corpus_pipeline.main([folders["small"], output])
 
+    result = records(spark.read.parquet(output), "doc_id")
     texts = {row["doc_id"]: model.decode(row["piece_ids"]) for row in result}
     assert 0.4 * len(originals) < len(texts) < 0.9 * len(originals)
     assert all(len(texts[row["doc_id"]]) == row["n_chars"] for row in result)
