@@ -27,8 +27,10 @@ def smallest_reachable(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     for _ in range(max_rounds):
         # After the collapse a node has one parent per block at most, however many edges it had.
+        # Sorting gives a task that runs again the same blocks; otherwise edges could fall between two attempts.
         parents = stage(
             edges.toDF("node", "parent")
+            .sortWithinPartitions("node", "parent")
             .mapInArrow(_collapse_blocks, "node BIGINT, parent BIGINT")
             .groupBy("node")
             .agg(F.min("parent").alias("root"), F.collect_set("parent").alias("parents")),
