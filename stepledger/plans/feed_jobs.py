@@ -10,18 +10,19 @@ from stepledger.operators.audience import activity_cube
 from stepledger.operators.cleaning import SCORE_COLUMNS
 from stepledger.operators.quality import with_rejection_reason
 from stepledger.operators.summary import chart_summary
-from stepledger.sources.store import Load, SeasonTable, store, store_all
+from stepledger.sources.store import Load, SeasonTable, VerdictTable, store
 from stepledger.sources.workspace import materialize
 
 
 def validate_submissions(submissions: DataFrame, charts: DataFrame, output: str) -> DataFrame:
-    """Split the raw feed into a ``clean`` table and a ``quarantine``, and return the latter."""
-    checked = with_rejection_reason(submissions, charts)
-    tables = {
-        "clean": checked.where("reason IS NULL").drop("reason"),
-        "quarantine": checked.where("reason IS NOT NULL"),
-    }
-    return store_all(tables, output)["quarantine"]
+    """Split the raw feed into a clean table and a quarantine, and return the latter.
+
+    They are the folders ``verdict=clean`` and ``verdict=quarantine`` of the table ``validated``, so one pass
+    writes both and one commit shows both.
+    """
+    verdict = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    checked = with_rejection_reason(submissions, charts).withColumn("verdict", verdict)
+    return store(checked, output, "validated", VerdictTable).where("verdict = 'quarantine'").drop("verdict")
 
 
 def store_season_tables(

@@ -9,7 +9,7 @@ the label percent-encoded. Files are read whole and then parsed with the declare
 
 import uuid
 from collections.abc import Mapping
-from functools import reduce
+from functools import cached_property, reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -37,21 +37,21 @@ class ExportFolder:
 
     def read(self) -> DataFrame:
         """Every file, parsed and labelled by its name."""
-        return _parse_files(self._files).unionByName(self.empty_files(), allowMissingColumns=True)
+        return _parse_files(self._files).unionByName(self._empty_files, allowMissingColumns=True)
 
-    def empty_files(self) -> DataFrame:
-        """The files of zero bytes, with an empty ``body``: Spark lists them, but no scan reports them."""
+    @cached_property
+    def _empty_files(self) -> DataFrame:
+        # Spark's own listing, handed over inside the JVM, so the folder is not listed again.
         jvm = self._spark._jvm
         names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._files._jdf.inputFiles())
         listing = self._spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
-        listed = DataFrame(listing.toDF(), self._spark).select(_address("value"))
-        unscanned = listed.join(self._files.select(_address("_metadata.file_path")), "file", "left_anti")
-        return _labelled(unscanned.withColumn("body", F.lit("")))
+        listed = DataFrame(listing.toDF(), self._spark).toDF("path")
+        return empty_files(listed, self._files.select(_address("_metadata.file_path")))
 
     def fingerprint(self) -> str:
         """A short text that changes when an export file comes, goes or is rewritten. Opens no file."""
         marks = self._files.selectExpr("xxhash64(path, length, modificationTime) AS mark")
-        every_mark = marks.union(self.empty_files().select(F.xxhash64("file")))
+        every_mark = marks.union(self._empty_files.select(F.xxhash64("file")))
         files, digest = every_mark.selectExpr("count(*)", "bit_xor(mark)").first()
         return f"{files} files, digest {digest}"
 
@@ -66,6 +66,15 @@ def stream_export_files(spark: SparkSession, folder: str, files_per_batch: int)
     return _parse_files(_load_files(watch(spark, files_per_batch), folder))
 
 
+def empty_files(listed: DataFrame, scanned: DataFrame) -> DataFrame:
+    """The ``listed`` paths that are no ``scanned`` row's ``file``, labelled and with an empty ``body``.
+
+    Spark lists files of zero bytes, but no scan reports them.
+    """
+    unscanned = listed.select(_address("path")).join(scanned.select("file"), "file", "left_anti")
+    return _labelled(unscanned.withColumn("body", F.lit("")))
+
+
 def read_player_exports(spark: SparkSession, files: Mapping[str, str], player_id: int = 0) -> DataFrame:
     """Parse one player's downloaded exports, whatever their names. ``files`` maps season to path."""
     bodies = [

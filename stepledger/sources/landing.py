@@ -1,8 +1,12 @@
 """Watched folders. Files must appear in them whole, by a rename or an atomic upload."""
 
-from pyspark.sql import SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from stepledger.sources.filesystem import Folder
+
 # By default Spark silently skips a file that was written a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
@@ -10,3 +14,12 @@ _ANY_AGE = "36500d"
 def watch(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader that takes every file of a folder once, however late it lands."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+
+
+def files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """The ``path`` of every file in a batch of a stream over one folder, from the stream's own record."""
+    offsets = Folder(spark, f"{checkpoint}/offsets").read_text(str(batch_id))
+    entry = json.loads(offsets.splitlines()[-1])["logOffset"]
+    # Now and then an entry is compacted, and then also repeats those before it.
+    logged = spark.read.json(f"{checkpoint}/sources/0/{{{entry},{entry}.compact}}", "path STRING, batchId BIGINT")
+    return logged.where(logged["batchId"] == entry).select("path")

@@ -208,6 +208,12 @@ class SeasonTable(StoredTable):
         return self.read()
 
 
+class VerdictTable(StoredTable):
+    """A table with a folder for each ``verdict``, which can be read as a table of its own."""
+
+    partition_by = ("verdict",)
+
+
 class KeyedTable(StoredTable):
     """A table with one row per key, where an upsert writes only the rows that change.
 
@@ -274,7 +280,8 @@ def open_table(spark: SparkSession, path: str) -> StoredTable:
     layout = _newest_commit(Folder(spark, f"{path}/commits")).get("layout", {})
     if layout.get("key"):
         return KeyedTable(spark, path, layout["key"])
-    return SeasonTable(spark, path) if layout.get("partition_by") else StoredTable(spark, path)
+    kinds = {kind.partition_by: kind for kind in (StoredTable, SeasonTable, VerdictTable)}
+    return kinds[tuple(layout.get("partition_by", ()))](spark, path)
 
 
 def store(rows: DataFrame, folder: str, name: str, kind: type[StoredTable] = StoredTable) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from stepledger.operators import exports as flatten
 from stepledger.operators.cleaning import ATTEMPT_COLUMNS
 from stepledger.rules import PLAYER_SEASON
-from stepledger.sources.export_files import ExportFolder
+from stepledger.sources.export_files import empty_files
+from stepledger.sources.landing import files_of_batch
 from stepledger.sources.store import Load, StoredTable
-from stepledger.streaming.live_table import LiveTable, MergingTable
+from stepledger.streaming.live_table import STREAM, LiveTable, MergingTable
 
 
 class LiveDistinctAttempts(LiveTable):
@@ -39,14 +40,14 @@ class LiveExportTotals(MergingTable):
     """Each player's season totals from their newest readable export, from a stream of exports.
 
     Unreadable uploads are appended to ``quarantine``. Files of zero bytes give the stream no row, so
-    each batch also looks for new ones in the watched folder ``landing``.
+    they are found by comparing a batch's rows with the files that it was given.
     """
 
     key = merged_by = PLAYER_SEASON
 
-    def __init__(self, spark: SparkSession, path: str, seasons: DataFrame, landing: str):
+    def __init__(self, spark: SparkSession, path: str, seasons: DataFrame):
         super().__init__(spark, path)
-        self.seasons, self.landing = seasons, landing
+        self.seasons = seasons
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
 
     def changes(self, batch: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -56,8 +57,9 @@ class LiveExportTotals(MergingTable):
         return totals if stored is None else flatten.newer_than(totals, stored)
 
     def merge(self, batch: DataFrame, load: Load) -> None:
-        empty = ExportFolder(batch.sparkSession, self.landing).empty_files()
-        if self.quarantine.exists():
-            empty = empty.join(self.quarantine.read().select("file"), "file", "left_anti")
-        self.quarantine.append(flatten.unreadable(batch).unionByName(empty), load)
+        rejected = flatten.unreadable(batch)
+        if load.source == STREAM:
+            listed = files_of_batch(batch.sparkSession, self.checkpoint, load.number)
+            rejected = rejected.unionByName(empty_files(listed, batch))
+        self.quarantine.append(rejected, load)
         super().merge(batch, load)

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stepledger.sources.store import KeyedTable, Load, StoredTable
 
+# The source of the loads that are batches of a stream.
+STREAM = "stream"
+
 # State grows with the players and the attempts, and Spark's default store holds it all on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,6 +34,7 @@ class LiveTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = self.open(spark, path)
+        self.checkpoint = f"{path}/stream"
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following ``stream``: once ``every`` interval, or else until it has caught up."""
@@ -39,7 +43,7 @@ class LiveTable:
             self.prepare(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self._take)
-            .option("checkpointLocation", f"{self.table.path}/stream")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
         with _defaults(stream.sparkSession, _STATE_ON_DISK):
@@ -70,7 +74,7 @@ class LiveTable:
         self.table.upsert(batch, load)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        load = Load("stream", batch_id)
+        load = Load(STREAM, batch_id)
         if self.table.has(load):
             # The rows are stored, but Spark's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()

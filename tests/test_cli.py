@@ -38,7 +38,7 @@ def test_query_stores_its_result(spark, folders, output):
         ("level_report", "level_statistics"),
         ("summary", "row_count_check"),
         ("salvage", "salvage_report"),
-        ("validate", "clean"),
+        ("validate", "validated"),
         ("season_tables", "summary"),
         ("dashboard", "dashboard"),
     ],

@@ -74,7 +74,8 @@ def test_clean_and_quarantined_rows_are_exactly_the_feed(data, output, stored):
 
     rejected = feed_jobs.validate_submissions(feed, data.charts, output)
 
-    assert rows(stored("clean").read().unionByName(rejected.drop("reason"))) == rows(feed)
+    clean = stored("validated").read().where("verdict = 'clean'").drop("verdict")
+    assert rows(clean.unionByName(rejected).drop("reason")) == rows(feed)
     assert len(set(rows(rejected, "reason"))) == 4
 
 

@@ -175,7 +175,7 @@ def test_a_play_is_late_only_after_a_full_hour(spark, output, land):
 
 def test_an_older_or_unreadable_export_displaces_nothing(spark, tmp_path, output, stopping):
     folder = str(tmp_path / "uploads")
-    live = LiveExportTotals(spark, output, season_calendar(spark, SEASON_ENDS), folder)
+    live = LiveExportTotals(spark, output, season_calendar(spark, SEASON_ENDS))
 
     def deliver(*uploads):
         write_export_files(table(spark, "exports", uploads), folder)
@@ -198,6 +198,18 @@ def test_an_older_or_unreadable_export_displaces_nothing(spark, tmp_path, output
     assert len(quarantined) == 5 and strays < set(quarantined)
 
 
+def test_empty_files_are_quarantined_once_across_a_compaction_of_the_streams_record(spark, tmp_path, output):
+    session, folder = spark.newSession(), str(tmp_path / "uploads é")
+    session.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    uploads = [upload(1, "", season="cup 7/8"), upload(2, ""), upload(3, [], season="cup 7/8")]
+    write_export_files(table(session, "exports", uploads), folder)
+    live = LiveExportTotals(session, output, season_calendar(session, {}))
+
+    live.catch_up(stream_export_files(session, folder, 1))
+
+    assert rows(live.quarantine.read(), "export_id", "tournament_year") == [(1, "cup 7/8"), (2, "2024")]
+
+
 @pytest.mark.parametrize("kind", [LiveSongPoints, LiveProgression])
 def test_a_batch_of_one_player_reads_little_of_the_season(spark, output, land, monkeypatch, kind):
     live, scanned = kind(spark, output), []
