@@ -5,7 +5,6 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stepledger.operators.best_plays import top_plays
 from stepledger.operators.progression import on_common_axis, song_points_progression
@@ -33,25 +32,23 @@ def run_season_analysis(
     files = ExportFolder(spark, input_folder)
     run = Load("; ".join([files.fingerprint(), *cutoffs]))
     tables = {name: SeasonTable(spark, f"{output}/{name}") for name in OUTPUTS + RECORDS}
-    missing = {name for name, table in tables.items() if not table.has(run)}
+    stored = {name: table.read() for name, table in tables.items() if table.has(run)}
 
     def finish(results: dict[str, DataFrame]) -> None:
-        wanted = {name: rows for name, rows in results.items() if name in missing}
-        store_all(wanted, output, SeasonTable, run)
+        missing = {name: rows for name, rows in results.items() if name not in stored}
+        stored.update(store_all(missing, output, SeasonTable, run))
 
-    if missing.difference(_DERIVED):
-        finish(flat_tables(files.read(), season_calendar(spark, end_dates)))
-    charts = tables["charts"].read().where("is_first_listing")
-    scores = tables["scores"].read()
+    flat = {}
+    if not set(tables) <= {*stored, *_DERIVED}:
+        flat = flat_tables(files.read(), season_calendar(spark, end_dates))
+        finish({name: flat[name] for name in ("scores", "charts", "best_scores")})
     finish(
         {
-            "top_plays": top_plays(tables["best_scores"].read()),
-            "progression": on_common_axis(song_points_progression(scores)),
-            "summary": chart_summary(scores, charts),
+            "progression": on_common_axis(song_points_progression(stored["scores"])),
+            "summary": chart_summary(stored["scores"], stored["charts"].where("is_first_listing")),
+            "top_plays": top_plays(stored["best_scores"]),
+            **flat,
         }
     )
-    counts = [
-        tables[name].read().select(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
-        for name in OUTPUTS
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    counts = [stored[name].selectExpr(f"'{name}' AS output_name", "count(*) AS row_count") for name in OUTPUTS]
+    return reduce(DataFrame.union, counts)

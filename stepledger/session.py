@@ -39,6 +39,8 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": _LOCAL_JVM,
             "spark.buffer.pageSize": "2m",
+            # Hadoop's checksum files double the local files to create, and Parquet has checksums of its own.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),

@@ -33,27 +33,23 @@ class ExportFolder:
     """The export files below ``folder``, as listed once when this object is made."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._files = spark, _load_files(spark.read, folder)
+        self._files = _load_files(spark.read, folder)
+        # Spark's own listing, handed over inside the JVM, so the folder is not listed again.
+        names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._files._jdf.inputFiles())
+        listing = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        self._listed = DataFrame(listing.toDF(), spark).toDF("path")
 
     def read(self) -> DataFrame:
         """Every file, parsed and labelled by its name."""
-        return _parse_files(self._files).unionByName(self._empty_files, allowMissingColumns=True)
-
-    @cached_property
-    def _empty_files(self) -> DataFrame:
-        # Spark's own listing, handed over inside the JVM, so the folder is not listed again.
-        jvm = self._spark._jvm
-        names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._files._jdf.inputFiles())
-        listing = self._spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
-        listed = DataFrame(listing.toDF(), self._spark).toDF("path")
-        return empty_files(listed, self._files.select(_address("_metadata.file_path")))
+        empty = empty_files(self._listed, self._files.select(_address("_metadata.file_path")))
+        return _parse_files(self._files).unionByName(empty, allowMissingColumns=True)
 
     def fingerprint(self) -> str:
         """A short text that changes when an export file comes, goes or is rewritten. Opens no file."""
         marks = self._files.selectExpr("xxhash64(path, length, modificationTime) AS mark")
-        every_mark = marks.union(self._empty_files.select(F.xxhash64("file")))
+        every_mark = marks.union(self._listed.select(F.xxhash64(_address("path"))))
         files, digest = every_mark.selectExpr("count(*)", "bit_xor(mark)").first()
-        return f"{files} files, digest {digest}"
+        return f"{files} marks, digest {digest}"
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
