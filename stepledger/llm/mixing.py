@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from stepledger.llm.tables import spare_name, stage
 from stepledger.llm.words import WORD_PATTERN
 from stepledger.operators.joins import broadcast_if_small
+from stepledger.sources.workspace import keeping_last_table
 
-# The end of a prefix is looked for in one of 2 ** 16 slices of the leaf.
-_SLICE_BITS = 16
+# The end of a prefix is narrowed down by this many leading bits of the documents' draws, step by step.
+_SLICE_BITS = (8, 16)
 
 
 @dataclass(frozen=True)
@@ -83,8 +84,9 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     their place in the order, and a leaf without tokens gives nothing. Rows of a leaf that share a ``doc_id``,
     null included, are taken or left together. An existing column ``epoch`` is replaced.
     """
-    sizes = _sizes(docs, recipe, tokens)
-    cuts = stage(_cuts(sizes, stage(_leaf_budgets(sizes, recipe), "leaf-budgets"), recipe), "leaf-cuts")
+    with keeping_last_table():
+        sizes = _sizes(docs, recipe, tokens)
+        cuts = stage(_cuts(sizes, stage(_leaf_budgets(sizes, recipe), "leaf-budgets"), recipe), "leaf-cuts")
     cut = spare_name("cut")
     lookup = broadcast_if_small(cuts).select(F.struct("*").alias(cut))
     joined = docs.join(lookup, recipe.leaf() == F.col(cut)["leaf"])
@@ -146,9 +148,12 @@ def _cuts(sizes: DataFrame, leaf_budgets: DataFrame, recipe: Recipe) -> DataFram
         "leaf", "CAST(budget DIV supply AS INT) AS whole_epochs", "try_mod(budget, supply) AS wanted"
     )
     placed = sizes.join(broadcast_if_small(plans), "leaf").withColumn("place", _place(recipe, F.col("whole_epochs")))
-    placed = placed.withColumn("slice", F.shiftright("place.draw", 64 - _SLICE_BITS))
-    last_slices = stage(_where_budget_ends(placed, "slice"), "last-slices")
-    inside = placed.drop("wanted").join(broadcast_if_small(last_slices), ["leaf", "slice"])
+    inside = placed
+    for bits in _SLICE_BITS:
+        leading = F.shiftright("place.draw", 64 - bits)
+        last_slices = stage(_where_budget_ends(inside.withColumn("slice", leading), "slice"), "last-slices")
+        sliced = placed.drop("wanted").withColumn("slice", leading)
+        inside = sliced.join(broadcast_if_small(last_slices), ["leaf", "slice"])
     last_places = _where_budget_ends(inside, "place").select("leaf", F.col("place").alias("last"))
     return plans.drop("wanted").join(last_places, "leaf", "left")
 

@@ -40,7 +40,7 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, max_epochs, exp
     assert {"/".join(row["leaf"]): row["budget"] for row in records(plan)} == {**expected, "web/xx/a": 0}
 
 
-@pytest.mark.parametrize("slice_bits", [2, 16])
+@pytest.mark.parametrize("slice_bits", [(1, 3), (8, 16)])
 def test_each_leaf_gives_the_shortest_prefix_of_its_epochs(spark, monkeypatch, slice_bits):
     monkeypatch.setattr(mixing, "_SLICE_BITS", slice_bits)
     dice = random.Random(1)
