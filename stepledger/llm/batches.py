@@ -93,7 +93,7 @@ def _record_batch(columns: Mapping, layout: pa.Schema) -> pa.RecordBatch:
 
 
 def _bound_batches(rows: DataFrame) -> None:
-    """Unless the session has chosen a size, send Python 8 MB at a time: results can be several times larger."""
+    """Unless the session has chosen a size, send Python 4 MB at a time: results can be several times larger."""
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, str(8 * 2**20))
+        settings.set(_BATCH_BYTES, str(4 * 2**20))

@@ -13,8 +13,8 @@ from stepledger.llm.batches import add_columns, to_lists
 from stepledger.llm.piece_lattice import Vocabulary
 from stepledger.llm.words import bounds_of
 
-# Larger slices share more word lattices.
-_SLICE_BYTES = 2**21
+# Larger slices share more word lattices, but need about sixty times their size in memory.
+_SLICE_BYTES = 2**20
 
 
 class PieceSampler:
