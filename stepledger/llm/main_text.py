@@ -34,7 +34,8 @@ _FURNITURE_WORDS = frozenset(
     sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # Words of a class, id, role or item property that point to the article.
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # Class names such as "has-sidebar" or "tag-cookies" describe the element; they do not name it.
 _DESCRIBING = frozenset("category has is no tag with without".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -140,7 +141,7 @@ class _ScoredTree:
         return best
 
     def with_siblings(self, best: Element) -> list[Element]:
-        """``best``, the headings before it, and siblings that are its like or hold prose of their own.
+        """``best``, the title before it, and siblings that are its like or hold prose of their own.
 
         Paragraphs deeper in a sibling do not count: that is how lists of comments and teasers are built.
         """
@@ -155,6 +156,8 @@ class _ScoredTree:
                 belongs = self.own_points[sibling] >= bar or not (closed or _kind(best) in _PLAIN_KINDS)
             elif sibling.tag in HEADINGS:
                 belongs = before and (not closed or sibling.tag == "h1") and best not in self.titled
+            elif sibling in self.titled:
+                belongs = before and not closed and best not in self.titled
             elif sibling.tag in _PROSE:
                 belongs = not closed and self.chars[sibling] > 80
             else:
@@ -179,23 +182,30 @@ def _paragraphs(page: Page, furniture: set[Element]) -> list[_Paragraph]:
 
 
 def _furniture(page: Page) -> set[Element]:
-    """The marked elements and all inside them, but neither an article's own header nor a page-wide wrapper."""
-    chars = _subtree_sums(page, ((element, len(text)) for block in page.blocks for text, element in block.runs))
+    """The marked elements and all inside them.
+
+    Spared are a wrapper around the main part or around a title with prose, the headings in an article's own
+    header, and highlighted source code, whose classes have names such as "comment".
+    """
+    runs = [(element, len(text)) for block in page.blocks if block.box.tag == "p" for text, element in block.runs]
+    prose = _subtree_sums(page, runs)
     mains = _subtree_sums(page, ((element, 1) for element in page.elements if element.tag == "main"))
     titles = _subtree_sums(page, ((element, 1) for element in page.elements if element.tag == "h1"))
-    furniture, in_article, article_headers = set(), set(), set()
+    furniture, in_article, in_code, article_headers = set(), set(), set(), set()
     for element in page.elements:
-        if element.parent in in_article or element.tag in _LANDMARKS:
+        if element.parent in in_article or not _ARTICLE_WORDS.isdisjoint([element.tag, *_name_words(element, "class")]):
             in_article.add(element)
         if element.parent in article_headers and element.tag in HEADINGS:
             continue
         if element.parent in furniture:
             furniture.add(element)
+        elif element.parent in in_code or element.tag in ("code", "pre"):
+            in_code.add(element)
         elif marks := _marks(element):
-            wraps_page = mains[element] or (titles[element] and chars[element] > 0.8 * chars[page.root])
-            if not wraps_page:
+            is_header = not marks.isdisjoint(("banner", "header", "masthead"))
+            if not (mains[element] or (titles[element] and not is_header and 3 * prose[element] > prose[page.root])):
                 furniture.add(element)
-                if marks == {"header"} and element in in_article:
+                if is_header and (element in in_article or element.parent.tag == "main"):
                     article_headers.add(element)
     return furniture
 

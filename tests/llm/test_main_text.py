@@ -56,6 +56,14 @@ def test_headings_lists_and_tables_of_the_article_are_blocks_in_page_order():
     ]
 
 
+def test_misleading_class_names_cost_no_part_of_the_article():
+    page = f"""<div class="site-header"><h1>The site</h1><p>{ASIDE}</p></div><div class="layout sidebar-right">
+        <div class="post"><div class="post-header"><h1>Title</h1><p>By Ann</p></div><div class="post-body">{STORY}
+        <pre>x = 1 <span class="comment"># one</span></pre></div></div><div class="sidebar">{TALK}</div></div>"""
+
+    assert main_text(page).split("\n") == ["Title", FIRST, "Yes.", SECOND, "x = 1 # one"]
+
+
 def test_references_and_white_space():
     page = "<p>\n caf&eacute; &amp;lt; &#8364;&#x31;\t&nbsp; un<b>bro</b>ken <i>1</i> <i>< 2</i>"
     page += f" &bogus; &#{'9' * 5000};</p>"
