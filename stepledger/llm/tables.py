@@ -32,15 +32,17 @@ def columns_of(name: str) -> list[str]:
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark free the shuffle files that led to them.
 
-    A job of many steps then needs disk for its largest step, not for all of them together.
+    A job of many steps then needs disk for its largest step, not for all of them together. A session that
+    has made its own choice about shuffle files keeps it.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    if settings.get(_SHUFFLE_CLEANUP, None) is not None:
+        return materialize(rows, purpose)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(rows, purpose)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        settings.unset(_SHUFFLE_CLEANUP)
 
 
 def unrepeated_ids(docs: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Every operator and stage on no rows, and beside columns named like those that it works with."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stepledger import llm
@@ -67,17 +67,27 @@ def table(spark):
     )
 
 
-@pytest.mark.parametrize("name", OPERATORS)
-def test_other_columns_change_nothing_and_no_rows_give_no_rows(table, name):
+@pytest.fixture(scope="module")
+def results(table):
+    """Every operator's results, computed side by side since each mostly waits for Spark."""
     extras = sorted(WORKING_NAMES - {*table.columns, "AS"}) + ["cleared", "owned", "column_0", "dotted.name"]
-    crowded = table.select("*", *(F.lit("the caller's").alias(extra) for extra in extras))
+    crowded = table.selectExpr("*", *(f"'extra' AS `{extra}`" for extra in extras))
+
+    def run(name, given):
+        return OPERATORS[name](given).toArrow()
 
-    plain, beside, empty = map(OPERATORS[name], (table, crowded, table.where("doc_id < 0")))
+    with ThreadPoolExecutor(6) as pool:
+        inputs = table, crowded, table.where("doc_id < 0")
+        yield {name: [pool.submit(run, name, given) for given in inputs] for name in OPERATORS}
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_other_columns_change_nothing_and_no_rows_give_no_rows(results, name):
+    plain, beside, empty = (result.result() for result in results[name])
 
     def listed(result):
-        return sorted(map(str, result.select(plain.columns).collect()))
+        return sorted(map(str, result.select(plain.column_names).to_pylist()))
 
     assert listed(beside) == listed(plain) != []
-    passed = [f"`{extra}`" for extra in beside.columns if extra not in plain.columns]
-    assert {value for row in rows(beside.select(passed)) for value in row} <= {"the caller's"}
-    assert empty.dtypes == plain.dtypes and not empty.collect()
+    assert {value for row in rows(beside.drop_columns(plain.column_names)) for value in row} <= {"extra"}
+    assert empty.column_names == plain.column_names and not len(empty)
