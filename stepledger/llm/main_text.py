@@ -49,6 +49,7 @@ _PLAIN_KINDS = (("div", None), ("td", None), ("tr", None))
 _COMMAS = ",，、،"
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH = 25
+_PROSE_POINTS = 10
 _SIBLING_SHARE = 0.2
 _LINK_LIST = 0.5
 
@@ -79,7 +80,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(source: str) -> str:
     """The main text of one page."""
     page = Page(source)
-    paragraphs = _paragraphs(page, _furniture(page))
+    paragraphs = _without_replies(page, _paragraphs(page, _furniture(page)))
     if not paragraphs:
         return ""
     tree = _ScoredTree(page, paragraphs)
@@ -119,10 +120,11 @@ class _ScoredTree:
         self.scores = Counter({element: total * self._weight(element) for element, total in points.items()})
 
     def _weight(self, element: Element) -> float:
-        """The share of text outside links, doubled for each sign of an article: name, landmark and title."""
-        named = not _CONTENT_WORDS.isdisjoint(_name_words(element, "class", "id", "role", "itemprop"))
+        """The share of text outside links, doubled for each sign: name, landmark, title, and title over prose."""
         landmark = self.landmark[element]
-        signs = named + bool(landmark) + (element in self.titled or landmark in self.titled)
+        titled = element is not self.page.root and (element in self.titled or landmark in self.titled)
+        over_prose = titled and self.own_points[element] >= _PROSE_POINTS
+        signs = _named_content(element) + bool(landmark) + titled + over_prose
         return (1 - self.link_density(element)) * 2**signs
 
     def link_density(self, element: Element) -> float:
@@ -138,7 +140,8 @@ class _ScoredTree:
             return landmark
         while best.parent and best.tag != "main" and self.chars[best.parent] == self.chars[best]:
             best = best.parent
-        return best
+        under_title = best.parent in self.titled and best not in self.titled
+        return best.parent if under_title and (best.parent.tag == "main" or _named_content(best.parent)) else best
 
     def with_siblings(self, best: Element) -> list[Element]:
         """``best``, the title before it, and siblings that are its like or hold prose of their own.
@@ -152,21 +155,25 @@ class _ScoredTree:
             before &= sibling is not best
             if sibling.parent is not best.parent or not self.chars[sibling] or self.link_density(sibling) > 0.25:
                 continue
-            if _kind(sibling) == _kind(best):
+            if best in self.titled and (before or closed):
+                continue
+            if sibling.tag in HEADINGS or sibling in self.titled:
+                belongs = before and (not closed or sibling.tag == "h1")
+            elif _kind(sibling) == _kind(best):
                 belongs = self.own_points[sibling] >= bar or not (closed or _kind(best) in _PLAIN_KINDS)
-            elif sibling.tag in HEADINGS:
-                belongs = before and (not closed or sibling.tag == "h1") and best not in self.titled
-            elif sibling in self.titled:
-                belongs = before and not closed and best not in self.titled
             elif sibling.tag in _PROSE:
                 belongs = not closed and self.chars[sibling] > 80
             else:
-                belongs = not closed and self.own_points[sibling] >= max(bar, 10)
+                belongs = not closed and self.own_points[sibling] >= max(bar, _PROSE_POINTS)
             if belongs:
                 chosen.append(sibling)
         return chosen
 
 
+def _named_content(element: Element) -> bool:
+    return not _CONTENT_WORDS.isdisjoint(_name_words(element, "class", "id", "role", "itemprop"))
+
+
 def _kind(element: Element) -> tuple[str, str | None]:
     return element.tag, element.attributes.get("class")
 
@@ -181,6 +188,29 @@ def _paragraphs(page: Page, furniture: set[Element]) -> list[_Paragraph]:
     return paragraphs
 
 
+def _without_replies(page: Page, paragraphs: list[_Paragraph]) -> list[_Paragraph]:
+    """Leave out unmarked comments and teasers, unless the page has nothing else.
+
+    They are like siblings after the title, none with a heading, each with prose and a line that is all link.
+    """
+    title = next((place for place, part in enumerate(paragraphs) if part.box.tag == "h1"), len(paragraphs))
+    lines = [part for part in paragraphs[title:] if part.link_chars > _LINK_LIST * len(part.text)]
+    if len(lines) < 2:
+        return paragraphs
+    link_lines = _subtree_sums(page, ((part.box, 1) for part in lines))
+    blocks = _subtree_sums(page, ((part.box, 1) for part in paragraphs))
+    headings = _subtree_sums(page, ((box, 1) for box, _, linked in paragraphs if box.tag in HEADINGS and not linked))
+    records = [box for box, count in link_lines.items() if box.parent and count < blocks[box] and not headings[box]]
+    titled = paragraphs[title].box.parent
+    alike = Counter((box.parent, _kind(box)) for box in records)
+    replies = {box for box in records if alike[box.parent, _kind(box)] > 1 and box.parent is not titled}
+    for element in page.elements:
+        if element.parent in replies:
+            replies.add(element)
+    rest = [part for part in paragraphs if part.box not in replies]
+    return rest if any(part.box.tag not in HEADINGS for part in rest[title:]) else paragraphs
+
+
 def _furniture(page: Page) -> set[Element]:
     """The marked elements and all inside them.
 

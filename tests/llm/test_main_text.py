@@ -64,6 +64,20 @@ def test_misleading_class_names_cost_no_part_of_the_article():
     assert main_text(page).split("\n") == ["Title", FIRST, "Yes.", SECOND, "x = 1 # one"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=n>{TALK}</div><div class=a><h1>Title</h1>{STORY * 2}</div><div class=c>{REPLY * 40}</div>",
+        f"<article><h1>Title</h1>{STORY * 2}<div>{REPLY * 2}</div></article><article>{TALK}</article>",
+        f"<main><h1>Title</h1><div class=a>{STORY}<p>{FIRST}<p>Yes.</div><div class=b><p>{SECOND}</div></main>",
+        f"<main><div class=a><h1>Title</h1>{STORY * 2}</div><div class=b><p>{ASIDE}</div></main>",
+    ],
+    ids=["notice and thread", "replies inside", "unlike parts", "box beside"],
+)
+def test_the_title_shows_where_an_unmarked_article_lies(page):
+    assert main_text(page).split("\n") == ["Title", *[FIRST, "Yes.", SECOND] * 2]
+
+
 def test_references_and_white_space():
     page = "<p>\n caf&eacute; &amp;lt; &#8364;&#x31;\t&nbsp; un<b>bro</b>ken <i>1</i> <i>< 2</i>"
     page += f" &bogus; &#{'9' * 5000};</p>"
