@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stepledger.operators.joins import salt
 
-# What a reader looks rows up by, from the outermost heading inwards.
-_HEADINGS = ["player_id", "first_season", "tournament_year", "export_id", "section", "metric"]
-_BOARD_HEADINGS = ["tournament_year", "chart_id", "score_date", "date_played"]
+# What a reader looks rows up by, from the outermost heading inwards: in a player's lists, and on a board.
+_LIST_HEADINGS = ["player_id", "first_season", "tournament_year", "export_id", "section", "place", "metric"]
+_BOARD_HEADINGS = ["tournament_year", "chart_id", "board_date", "place", "rank"]
 
 
 def in_reading_order(rows: DataFrame) -> list[Column]:
@@ -17,14 +17,14 @@ def in_reading_order(rows: DataFrame) -> list[Column]:
 
     Only for display and reports. Operators leave their rows unordered, which saves a shuffle.
     """
-    names = rows.columns
-    places = [name for name in ("place", "rank", "list_order") if name in names]
-    if places and not {"level", "section"} & set(names):
-        leading = [*_BOARD_HEADINGS, *(name for name, kind in rows.dtypes if kind == "date"), *places]
-    else:
-        leading = [*_HEADINGS, *(["level"] if places and "section" not in names else []), *places]
-    best_first = [F.desc("points")] if {"max_points", "points"} <= set(names) else []
-    return [*(F.col(name) for name in leading if name in names), *best_first, *map(F.col, names)]
+    names = set(rows.columns)
+    is_board = names & {"place", "rank"} and "level" not in names
+    order = [F.col(name) for name in (_BOARD_HEADINGS if is_board else _LIST_HEADINGS) if name in names]
+    if "level" in names and (ranks := names & {"rank", "list_order"}):
+        order += [F.col("level"), F.col(ranks.pop())]
+    elif {"max_points", "points"} <= names:
+        order.append(F.desc("points"))
+    return [*order, *map(F.col, rows.columns)]
 
 
 def top_rows(
