@@ -36,6 +36,8 @@ from stepledger.sources.workspace import keeping_last_table
 
 # The first count covers a prefix's share of the shingle space and this much more. It affects only the cost.
 _SCREEN_MARGIN = 0.14
+# A set's sketch has 64 parity bits in each of these fields.
+_PARITIES = [f"parity_{lane}" for lane in range(4)]
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ class Similarity:
 class _Index(NamedTuple):
     documents: DataFrame  # doc_id, n_shingles, set_id: the smallest id with the same set
     sets: DataFrame  # set_id, size, shingles
-    members: DataFrame  # set_id, group_id
+    members: DataFrame  # set_id, group_id, sketch
     postings: DataFrame  # shingle, group_id, head: its first set, size, rest: shingles from this one on
 
 
@@ -91,7 +93,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     index = _build_index(docs, similarity)
     across = _pairs_across_parts(index.members.withColumn("part", F.col("group_id")), index, similarity)
-    within = index.members.join(index.members.toDF("other_id", "group_id"), "group_id").where("set_id < other_id")
+    within = index.members.join(index.members.toDF("other_id", "group_id", "other_sketch"), "group_id")
+    within = within.where("set_id < other_id").where(_sketches_agree(similarity))
     pairs = across.select(F.least("set_id", "other_id"), F.greatest("set_id", "other_id"))
     return _verify(within.select("set_id", "other_id").union(pairs), index, similarity), index.documents
 
@@ -126,7 +129,7 @@ def _build_index(docs: DataFrame, similarity: Similarity) -> _Index:
     sized = profiles.select("doc_id", "n_shingles", "digest")
     matched = sized.join(sets.select("digest", "set_id"), "digest").drop("digest")
     alone = sized.where(F.col("digest").isNull()).select("doc_id", "n_shingles", F.col("doc_id").alias("set_id"))
-    members = prefixes.select("set_id", "group_id")
+    members = prefixes.select("set_id", "group_id", "sketch")
     return _Index(matched.unionByName(alone), sets, members, stage(postings, "postings"))
 
 
@@ -155,16 +158,20 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's prefix without the shingles that only it has; those count, but tell no groups apart."""
+    """Each set's prefix and sketch without the shingles that only it has; those count, but tell no groups apart."""
     shingles = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     shared = stage(shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "holders")
     rare_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
     ordered = shingles.join(shared, "shingle").repartition("set_id").groupBy("set_id", "size")
-    ordered = ordered.agg(rare_first.alias("shared"), F.count("*").alias("n_shared"))
+    lane = F.pmod(F.shiftright("shingle", 6), F.lit(len(_PARITIES)))
+    bit = F.expr("shiftleft(1L, CAST(shingle & 63 AS INT))")
+    parities = [F.bit_xor(F.when(lane == n, bit).otherwise(0)).alias(name) for n, name in enumerate(_PARITIES)]
+    ordered = ordered.agg(rare_first.alias("shared"), F.count("*").alias("n_shared"), *parities)
     prefix = F.filter("shared", lambda _, place: similarity.reached(F.col("n_shared") - place, F.col("size")))
+    sketch = F.struct("size", "n_shared", *_PARITIES)
     return (
         ordered.where(similarity.reached(F.col("n_shared"), F.col("size")))
-        .select("set_id", "size", "n_shared", prefix.alias("prefix"))
+        .select("set_id", "size", "n_shared", prefix.alias("prefix"), sketch.alias("sketch"))
         .withColumn("group_id", F.xxhash64("size", "prefix"))
     )
 
@@ -175,6 +182,14 @@ def _may_link(similarity: Similarity) -> Column:
     return similarity.reached(overlap, F.col("size") + F.col("other_size") - overlap)
 
 
+def _sketches_agree(similarity: Similarity) -> Column:
+    """Each parity bit that differs proves a shingle in just one of the sets, so most misses need no whole set."""
+    one, other = F.col("sketch"), F.col("other_sketch")
+    unmatched = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _PARITIES)
+    overlap = F.shiftright(one["n_shared"] + other["n_shared"] - unmatched, 1)
+    return similarity.reached(overlap, one["size"] + other["size"] - overlap)
+
+
 def _central_pairs(index: _Index, similarity: Similarity) -> DataFrame:
     """Pair each group's members with the set that has each of the group's prefix shingles earliest."""
     earliest = F.min(F.struct((F.col("size") - F.col("rest")).alias("place"), "head", "size", "rest"))
@@ -212,9 +227,9 @@ def _pairs_across_parts(members: DataFrame, index: _Index, similarity: Similarit
         .select("group_id", "part", "other_group", "other_part")
         .distinct()
     )
-    other_members = members.select("set_id", "group_id", "part").toDF("other_id", "other_group", "other_part")
+    other_members = members.toDF("other_id", "other_group", "other_sketch", "other_part")
     pairs = group_pairs.join(members, ["group_id", "part"]).join(other_members, ["other_group", "other_part"])
-    return pairs.select("set_id", "other_id", "part", "other_part")
+    return pairs.where(_sketches_agree(similarity)).select("set_id", "other_id", "part", "other_part")
 
 
 def _verify(pairs: DataFrame, index: _Index, similarity: Similarity) -> DataFrame:

@@ -72,13 +72,25 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert rows(links) == [link for link in all_links(sets, 75) if link[:2] == (first[link[0]], first[link[1]])]
 
 
-def test_a_crowd_of_near_copies_is_not_paired(spark, monkeypatch):
-    words = prose(0, 200).split()
-    crowd = [" ".join([*words[: number % 200], f"edit{number}", *words[number % 200 + 1 :]]) for number in range(1_500)]
-    verified, verify = [], jaccard_join._verify
-    monkeypatch.setattr(
-        jaccard_join, "_verify", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest)
-    )
+@pytest.fixture
+def verified(monkeypatch):
+    """The number of pairs that each verification gets."""
+    counts, verify = [], jaccard_join._verify
+
+    def counted(pairs, *others):
+        counts.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counted)
+    return counts
+
+
+def edited(number, places):
+    return " ".join(f"e{number}x{at}" if at in places else word for at, word in enumerate(prose(0, 200).split()))
+
+
+def test_a_crowd_of_near_copies_is_not_paired(spark, verified):
+    crowd = [edited(number, [number % 200]) for number in range(1_500)]
 
     result = similarity_components(corpus(spark, crowd), Similarity(3, 0.9))
 
@@ -86,6 +98,15 @@ def test_a_crowd_of_near_copies_is_not_paired(spark, monkeypatch):
     assert sum(verified) < 10 * len(crowd)
 
 
+def test_sketches_turn_most_near_misses_away(spark, verified):
+    crowd = [edited(number, random.Random(number).sample(range(200), 3)) for number in range(300)]
+
+    result = similarity_components(corpus(spark, crowd), Similarity(3, 0.9))
+
+    assert rows(result) == components(crowd, 3, 90)
+    assert sum(verified) < 5 * len(crowd)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, longer = prose(0, 40), prose(0, 49)
     docs = [(5, text), (2, longer), (2, longer), (None, text), (None, text), (7, None), (8, None), (9, "a"), (9, "b c")]
