@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stepledger.llm.salting import look_up
 from stepledger.llm.tables import stage
-from stepledger.operators.joins import broadcast_if_small
 from stepledger.sources.workspace import keeping_last_table
 
 _BLOCK_EDGES = 2**20
@@ -38,9 +38,7 @@ def smallest_reachable(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
         followers = F.array_append(F.array_remove("parents", F.col("root")), F.col("node"))
         above = parents.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        moved = parents.select("node", "root", F.explode(followers).alias("follower")).join(
-            broadcast_if_small(above), "root", "left"
-        )
+        moved = look_up(parents.select("node", "root", F.explode(followers).alias("follower")), above, "root", "node")
         if not moved.where("follower != node OR above IS NOT NULL").count():
             return parents.select("node", "root")
         edges = moved.select("follower", F.coalesce("above", "root"))

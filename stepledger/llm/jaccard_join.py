@@ -12,7 +12,7 @@ Three things keep the work near linear:
 - For components, each group first meets only the most central holder of each of its prefix shingles. The
   complete pass then skips all pairs that are connected already, so a crowd of near copies is never paired.
 
-Shingles are compared by 64-bit fingerprints.
+Shingles are compared by 64-bit fingerprints. Joins on a shingle, a set or a group are salted where it is crowded.
 """
 
 import hashlib
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from stepledger.llm.batches import add_columns, map_texts, to_lists, utf8
 from stepledger.llm.components import smallest_reachable
+from stepledger.llm.salting import Crowds, look_up
 from stepledger.llm.tables import spare_name, stage, unrepeated_ids
 from stepledger.llm.words import Words, bounds_of, sequence_hashes
 from stepledger.operators.joins import broadcast_if_small
@@ -65,6 +66,8 @@ class _Index(NamedTuple):
     sets: DataFrame  # set_id, size, shingles
     members: DataFrame  # set_id, group_id, sketch
     postings: DataFrame  # shingle, group_id, head: its first set, size, rest: shingles from this one on
+    large_groups: Crowds  # of members
+    common_shingles: Crowds  # of postings
 
 
 @keeping_last_table()
@@ -77,11 +80,13 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     """
     index = _build_index(docs, similarity)
     first = smallest_reachable(_verify(_central_pairs(index, similarity), index, similarity).drop("similarity"))
-    members = index.members.withColumn("part", F.col("set_id")).transform(_relabel, "part", first)
+    members = stage(_relabel(index.members.withColumn("part", F.col("set_id")), "part", first, "set_id"), "parts")
     bridges = _verify(_pairs_across_parts(members, index, similarity), index, similarity)
     second = smallest_reachable(bridges.select("part", "other_part"))
     labelled = index.documents.withColumnRenamed("set_id", "component_id")
-    return stage(_relabel(_relabel(labelled, "component_id", first), "component_id", second), "document-components")
+    for roots in (first, second):
+        labelled = stage(_relabel(labelled, "component_id", roots, "doc_id"), "document-components")
+    return labelled
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -93,7 +98,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     index = _build_index(docs, similarity)
     across = _pairs_across_parts(index.members.withColumn("part", F.col("group_id")), index, similarity)
-    within = index.members.join(index.members.toDF("other_id", "group_id", "other_sketch"), "group_id")
+    fellows = index.members.toDF("other_id", "group_id", "other_sketch")
+    within = index.large_groups.join(index.members, fellows, "set_id")
     within = within.where("set_id < other_id").where(_sketches_agree(similarity))
     pairs = across.select(F.least("set_id", "other_id"), F.greatest("set_id", "other_id"))
     return _verify(within.select("set_id", "other_id").union(pairs), index, similarity), index.documents
@@ -118,19 +124,22 @@ def _build_index(docs: DataFrame, similarity: Similarity) -> _Index:
     sets = stage(
         profiles.where(F.col("digest").isNotNull())
         .groupBy("digest", F.col("n_shingles").alias("size"))
-        .agg(F.min("doc_id").alias("set_id"), F.first("shingles").alias("shingles")),
+        .agg(F.min("doc_id").alias("set_id"), F.first("shingles").alias("shingles"), F.count("*").alias("copies")),
         "shingle-sets",
     )
     prefixes = stage(_prefixes(sets, similarity), "prefixes")
     groups = prefixes.groupBy("group_id", "size", "n_shared", "prefix").agg(F.min("set_id").alias("head"))
     entries = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
     postings = entries.selectExpr("shingle", "group_id", "head", "size", "n_shared - place AS rest")
+    postings = stage(postings, "postings")
 
     sized = profiles.select("doc_id", "n_shingles", "digest")
-    matched = sized.join(sets.select("digest", "set_id"), "digest").drop("digest")
+    copies = Crowds(sets.select("digest", "copies"))
+    matched = copies.join(sized, sets.select("digest", "set_id"), "doc_id").drop("digest")
     alone = sized.where(F.col("digest").isNull()).select("doc_id", "n_shingles", F.col("doc_id").alias("set_id"))
     members = prefixes.select("set_id", "group_id", "sketch")
-    return _Index(matched.unionByName(alone), sets, members, stage(postings, "postings"))
+    crowds = Crowds.of(members, "group_id"), Crowds.of(postings, "shingle")
+    return _Index(matched.unionByName(alone), sets, members, postings, *crowds)
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -162,7 +171,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     shared = stage(shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "holders")
     rare_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
-    ordered = shingles.join(shared, "shingle").repartition("set_id").groupBy("set_id", "size")
+    ordered = Crowds(shared).join(shingles, shared, "set_id").repartition("set_id").groupBy("set_id", "size")
     lane = F.pmod(F.shiftright("shingle", 6), F.lit(len(_PARITIES)))
     bit = F.expr("shiftleft(1L, CAST(shingle & 63 AS INT))")
     parities = [F.bit_xor(F.when(lane == n, bit).otherwise(0)).alias(name) for n, name in enumerate(_PARITIES)]
@@ -195,15 +204,10 @@ def _central_pairs(index: _Index, similarity: Similarity) -> DataFrame:
     earliest = F.min(F.struct((F.col("size") - F.col("rest")).alias("place"), "head", "size", "rest"))
     centres = index.postings.groupBy("shingle").agg(earliest.alias("set"))
     centres = centres.selectExpr("shingle", "set.head AS other_id", "set.size AS other_size", "set.rest AS other_rest")
-    return (
-        index.postings.join(stage(centres, "centres"), "shingle")
-        .where(_may_link(similarity))
-        .select("group_id", "other_id")
-        .distinct()
-        .join(broadcast_if_small(index.members), "group_id")
-        .where("set_id != other_id")
-        .select("set_id", "other_id")
-    )
+    met = index.common_shingles.join(index.postings, stage(centres, "centres"), "group_id")
+    partners = met.where(_may_link(similarity)).select("group_id", "other_id").distinct()
+    pairs = index.large_groups.join(index.members, partners, "set_id")
+    return pairs.where("set_id != other_id").select("set_id", "other_id")
 
 
 def _pairs_across_parts(members: DataFrame, index: _Index, similarity: Similarity) -> DataFrame:
@@ -212,30 +216,42 @@ def _pairs_across_parts(members: DataFrame, index: _Index, similarity: Similarit
     A group meets a summary of each other part that has its shingle, and only then that part's groups.
     So pairs within a part are never formed, not even to be filtered out.
     """
-    postings = stage(index.postings.join(members.select("group_id", "part").distinct(), "group_id"), "part-postings")
+    group_parts = members.select("group_id", "part").distinct()
+    postings = stage(index.large_groups.join(group_parts, index.postings, "part"), "part-postings")
     others = postings.select("shingle", "group_id", "part", "size", "rest")
     others = others.toDF("shingle", "other_group", "other_part", "other_size", "other_rest")
     summaries = others.groupBy("shingle", "other_part").agg(
         F.min("other_size").alias("other_size"), F.max("other_rest").alias("other_rest")
     )
-    group_pairs = (
-        postings.join(summaries, "shingle")
+    probes = (
+        Crowds.of(postings, "shingle")
+        .join(postings.withColumn("posting", F.xxhash64("group_id", "part")), summaries, "posting")
         .where((F.col("part") > F.col("other_part")) & _may_link(similarity))
         .drop("other_size", "other_rest")
-        .join(others, ["shingle", "other_part"])
+    )
+    group_pairs = (
+        Crowds.of(others, "shingle", "other_part")
+        .join(others, probes, "other_group")
         .where(_may_link(similarity))
         .select("group_id", "part", "other_group", "other_part")
         .distinct()
     )
+    crowds = Crowds.of(members, "group_id", "part")
     other_members = members.toDF("other_id", "other_group", "other_sketch", "other_part")
-    pairs = group_pairs.join(members, ["group_id", "part"]).join(other_members, ["other_group", "other_part"])
+    pairs = crowds.join(members, group_pairs, "set_id")
+    pairs = crowds.join(other_members, pairs, "other_id", on=["other_group", "other_part"])
     return pairs.where(_sketches_agree(similarity)).select("set_id", "other_id", "part", "other_part")
 
 
 def _verify(pairs: DataFrame, index: _Index, similarity: Similarity) -> DataFrame:
-    """The pairs whose whole sets are similar enough, with their ``similarity``."""
-    sets = index.sets.select("set_id", "size", "shingles")
-    both = pairs.join(sets, "set_id").join(sets.toDF("other_id", "other_size", "other_shingles"), "other_id")
+    """The pairs whose whole sets are similar enough, with their ``similarity``.
+
+    The centre of a crowd of near copies is paired with all of them, so its set is copied to many tasks.
+    """
+    pairs, sets = stage(pairs, "candidates"), index.sets.select("set_id", "size", "shingles")
+    hubs = Crowds.of(pairs.select(F.explode(F.array("set_id", "other_id")).alias("set_id")), "set_id")
+    other_sets = sets.toDF("other_id", "other_size", "other_shingles")
+    both = hubs.join(hubs.join(pairs, sets, "other_id"), other_sets, "set_id", on=["other_id"])
     # A generator, so that the filter below cannot copy the intersection into each of its terms.
     counted = both.withColumn("overlap", F.explode(F.array(F.size(F.array_intersect("shingles", "other_shingles")))))
     overlap = F.col("overlap").cast("long")
@@ -244,8 +260,8 @@ def _verify(pairs: DataFrame, index: _Index, similarity: Similarity) -> DataFram
     return linked.select(*pairs.columns, (overlap / union).alias("similarity"))
 
 
-def _relabel(rows: DataFrame, label: str, roots: DataFrame) -> DataFrame:
-    joined = rows.join(broadcast_if_small(roots.toDF(label, "root")), label, "left")
+def _relabel(rows: DataFrame, label: str, roots: DataFrame, row_id: str) -> DataFrame:
+    joined = look_up(rows, roots.toDF(label, "root"), label, row_id)
     return joined.withColumn(label, F.coalesce("root", label)).select(rows.columns)
 
 

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from stepledger.llm import jaccard_join, queries
+from stepledger.llm import jaccard_join, queries, salting
 from stepledger.llm.components import smallest_reachable
 from stepledger.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, similarity_components
 from tests.llm.support import ODD_TEXTS, corpus, prose, run_sql, scattered, stored, words_of
@@ -61,7 +61,17 @@ def test_components_are_those_of_all_pairs(spark, width, percent):
     assert result == components(texts, width, percent)
 
 
-def test_no_link_between_different_sets_is_lost(spark):
+def test_components_are_the_same_when_every_join_is_salted(spark, monkeypatch):
+    monkeypatch.setattr(salting, "MIN_CROWD_ROWS", 1)
+    monkeypatch.setattr(salting, "broadcast_if_small", lambda table: table)
+    texts = drifting_copies(4)
+
+    assert rows(similarity_components(corpus(spark, texts), Similarity(3, 0.85))) == components(texts, 3, 85)
+
+
+@pytest.mark.parametrize("crowd_rows", [salting.MIN_CROWD_ROWS, 1])
+def test_no_link_between_different_sets_is_lost(spark, monkeypatch, crowd_rows):
+    monkeypatch.setattr(salting, "MIN_CROWD_ROWS", crowd_rows)
     texts = drifting_copies(0)
     sets = [shingles(text, 2) for text in texts]
 
