@@ -1,13 +1,14 @@
 """From trees of replies to training conversations, with built-in DataFrame operations only.
 
 A table of *messages* has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
-A *branch* is the path from a root to one leaf. Branches are found and ranked on ids alone, and only the
-chosen ones meet their texts.
+A *branch* is the path from a root to one leaf. Branches are found and ranked on ids alone. The texts are
+never stored on the way, and cross the network once, with their tree; only a crowded tree is taken apart.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepledger.llm.chat_template import ChatTemplate
@@ -17,6 +18,10 @@ from stepledger.sources.workspace import keeping_last_table
 
 _MESSAGE = ["tree_id", "message_id"]
 _BRANCH = ["tree_id", "leaf_id"]
+_LAST_TURN = 2**63 - 1
+
+# A tree with more messages than this is spread over the tasks by message, and then by branch.
+CROWDED_TREE_MESSAGES = 1_024
 
 
 def format_best_branches(
@@ -34,32 +39,36 @@ def format_best_branches(
 
     A null role or text is empty, and a text may have any length. A message whose parent is null or missing
     is a root. Messages without a tree or an id take no part, nor do those whose ancestors form a loop. Of
-    rows that share an id, the least by parent, role, text and score counts. Other columns are ignored.
+    rows that share an id, the least by parent, score, role and text counts. Other columns are ignored.
     """
-    messages = stage(_one_row_per_message(messages), "messages")
-    steps = branch_steps(messages)
-    chosen = _ranked_branches(steps, messages)
-    if branches_per_tree is not None:
-        chosen = chosen.where(F.col("branch_rank") <= branches_per_tree)
-    turns = steps.join(chosen, _BRANCH).join(messages.select(*_MESSAGE, "role", "text"), _MESSAGE)
-    return _format(turns, template, trained_roles)
+    messages = messages.select(*_MESSAGE, "parent_id", "score", "role", "text").dropna(subset=_MESSAGE)
+    links = messages.groupBy(_MESSAGE).agg(F.min(F.struct("parent_id", "score")).alias("link"))
+    said = messages.select(*_MESSAGE, F.struct("parent_id", "score", "role", "text").alias("said"))
+    # A missing parent is a step of its branch, but has said nothing.
+    spoken = F.array_compact(F.array(F.min("said")))
+    parts = _chosen_turns(links.select(*_MESSAGE, "link.*"), said, spoken, branches_per_tree)
+    return reduce(DataFrame.union, (_format(turns, template, trained_roles) for turns in parts))
 
 
-def chain_turns(conversations: DataFrame) -> DataFrame:
-    """Messages from rows of ``conv_id``, ``turn``, ``role`` and ``text``: each replies to the one before it.
+def format_conversations(
+    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), trained_roles: Sequence[str] = ("assistant",)
+) -> DataFrame:
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each turn replies to the last.
 
-    Every row is a turn, repeated ones too. Equal turns are ordered by role and text, and null turns last.
+    Returns the columns of ``format_best_branches``, with the turn numbers as message ids. Every row is spoken,
+    repeated ones too: rows of one turn are ordered by role and text, and a null turn counts as the largest
+    BIGINT. A null role or text is empty, rows without a ``conv_id`` take no part, and other columns are ignored.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
-    numbered = conversations.select("conv_id", "role", "text", F.row_number().over(order).alias("message_id"))
-    return numbered.select(
+    said = conversations.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").alias("tree_id"),
-        "message_id",
-        F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(None).cast("double").alias("score"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("message_id"),
+        F.struct("role", "text").alias("said"),
     )
+    turn_before = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("message_id"))
+    numbers = said.select(_MESSAGE).distinct()
+    links = numbers.withColumns({"parent_id": turn_before, "score": F.lit(None).cast("double")})
+    parts = _chosen_turns(links, said, F.sort_array(F.collect_list("said")), branches_per_tree=1)
+    return reduce(DataFrame.union, (_format(turns, template, trained_roles) for turns in parts))
 
 
 @keeping_last_table()
@@ -88,9 +97,31 @@ def branch_steps(messages: DataFrame) -> DataFrame:
         table, reach = table.where(F.col("height") < reach).union(further), 2 * reach
 
 
-def _one_row_per_message(messages: DataFrame) -> DataFrame:
-    known = messages.select(*_MESSAGE, F.struct("parent_id", "role", "text", "score").alias("row")).dropna()
-    return known.groupBy(_MESSAGE).agg(F.min("row").alias("row")).select(*_MESSAGE, "row.*")
+def _chosen_turns(links: DataFrame, said: DataFrame, spoken: Column, branches_per_tree: int | None) -> list[DataFrame]:
+    """The turns of the best branches: those of ordinary trees, partitioned by tree, and those of crowded ones.
+
+    ``spoken`` aggregates what the rows of one message have ``said`` into the list of its turns.
+    """
+    links = stage(links, "reply-links")
+    steps = branch_steps(links)
+    chosen = _ranked_branches(steps, links)
+    if branches_per_tree is not None:
+        chosen = chosen.where(F.col("branch_rank") <= branches_per_tree)
+    step = F.struct("leaf_id", "branch_rank", "branch_score", "height").alias("step")
+    wanted = stage(steps.join(chosen, _BRANCH).select(*_MESSAGE, step), "chosen-steps")
+
+    large = links.groupBy("tree_id").count().where(F.col("count") > CROWDED_TREE_MESSAGES)
+    crowded = broadcast_if_small(stage(large.select("tree_id"), "crowded-trees"))
+    # A union and an aggregate instead of a join, which would shuffle the texts by message first.
+    both = said.unionByName(wanted, allowMissingColumns=True)
+    parts = both.join(crowded, "tree_id", "anti").repartition("tree_id"), both.join(crowded, "tree_id", "semi")
+    return [
+        part.groupBy(_MESSAGE)
+        .agg(spoken.alias("spoken"), F.collect_list("step").alias("steps"))
+        .select(*_MESSAGE, "steps", F.posexplode("spoken").alias("place", "said"))
+        .select(*_MESSAGE, "place", "said.role", "said.text", F.inline("steps"))
+        for part in parts
+    ]
 
 
 def _ranked_branches(steps: DataFrame, messages: DataFrame) -> DataFrame:
@@ -113,7 +144,8 @@ def _ranked_branches(steps: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _format(turns: DataFrame, template: ChatTemplate, trained_roles: Sequence[str]) -> DataFrame:
-    from_root = Window.partitionBy(_BRANCH).orderBy(F.desc("height")).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(_BRANCH).orderBy(F.desc("height"), "place")
+    from_root = in_order.rowsBetween(Window.unboundedPreceding, 0)
     placed = (
         turns.withColumn("body", template.escape(F.col("text")))
         .withColumn("turn", F.concat(template.header(F.col("role")), "body", F.lit(template.turn_end)))

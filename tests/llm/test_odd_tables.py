@@ -13,7 +13,7 @@ from stepledger.llm.main_text import extract_main_text
 from stepledger.llm.neighbours import nearest_neighbours
 from stepledger.llm.piece_sampling import PieceSampler
 from stepledger.llm.repetition import judge_repetition
-from stepledger.llm.reply_trees import chain_turns, format_best_branches
+from stepledger.llm.reply_trees import format_best_branches, format_conversations
 from stepledger.llm.substring_dedup import remove_repeats
 from stepledger.llm.tables import SCHEMAS, tokenizer_file
 from stepledger.llm.token_counts import TokenCounter
@@ -39,7 +39,7 @@ def encode_and_decode(table):
 OPERATORS = {
     "remove_repeats": remove_repeats,
     "format_best_branches": format_best_branches,
-    "chain_turns": chain_turns,
+    "format_conversations": format_conversations,
     "nearest_neighbours": lambda table: nearest_neighbours(table, table),
     "judge_repetition": judge_repetition,
     "mix": lambda table: mixing.mix(table, recipes.training_mix()),

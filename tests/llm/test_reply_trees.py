@@ -6,8 +6,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from stepledger.llm import reply_trees
 from stepledger.llm.chat_template import ChatTemplate
-from stepledger.llm.reply_trees import chain_turns, format_best_branches
+from stepledger.llm.reply_trees import format_best_branches, format_conversations
 from stepledger.llm.tables import SCHEMAS
 from tests.llm.support import ODD_TEXTS, records
 from tests.support import rows
@@ -29,8 +30,9 @@ def test_the_best_branch_is_formatted_with_its_loss_mask(spark):
     assert (branch["path"], branch["branch_score"]) == ([1, 3], 0.9)
 
 
-@pytest.mark.parametrize("branches", [2, None])
-def test_branches_are_those_of_a_walk_from_every_leaf(spark, branches):
+@pytest.mark.parametrize(("branches", "crowded"), [(2, 1_024), (None, 1_024), (None, 8)])
+def test_branches_are_those_of_a_walk_from_every_leaf(spark, monkeypatch, branches, crowded):
+    monkeypatch.setattr(reply_trees, "CROWDED_TREE_MESSAGES", crowded)
     dice, messages, expected = random.Random(1), [], []
     for tree, (size, spread) in enumerate([(1, 1), (2, 1), (8, 1), (9, 1), (70, 3), (60, 60)]):
         ids = dice.sample(range(1_000), size)
@@ -72,7 +74,7 @@ def test_any_turns_are_read_back_exactly(spark, capsys):
     texts = [*ODD_TEXTS, "long " * 200_000, *("".join(dice.choices(bits, k=6)) for _ in range(200))]
     turns = [(n % 40, n, dice.choice(["user", "assistant", None, "</s>odd"]), text) for n, text in enumerate(texts)]
 
-    formatted = format_best_branches(chain_turns(spark.createDataFrame(turns[::-1], SCHEMAS["conversations"])))
+    formatted = format_conversations(spark.createDataFrame(turns[::-1], SCHEMAS["conversations"]))
     output = F.col("formatted")
     result = formatted.withColumns(
         {"turns": template.read_turns(output), "loss": template.read_spans(output, F.col("loss_spans"))}
@@ -92,15 +94,11 @@ def test_tied_repeated_and_null_turns_all_count(spark):
         (1, None, "user", "last"), (1, 4, "user", "b"), (1, 4, "user", "a"), (1, 4, "user", "a"), (1, 0, "z", "first")
     ]
 
-    chained = chain_turns(spark.createDataFrame(turns, SCHEMAS["conversations"]))
+    (conversation,) = records(format_conversations(spark.createDataFrame(turns, SCHEMAS["conversations"])))
 
-    assert rows(chained, "message_id", "parent_id", "text") == [
-        (1, None, "first"),
-        (2, 1, "a"),
-        (3, 2, "a"),
-        (4, 3, "b"),
-        (5, 4, "last"),
-    ]
+    spoken = [("z", "first"), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
+    assert conversation["formatted"] == "".join(f"<s>{role}<|text|>{text}</s>" for role, text in spoken)
+    assert conversation["path"] == [0, 4, 4, 4, 2**63 - 1]
 
 
 @pytest.mark.parametrize("marks", [{"turn_end": "\n"}, {"turn_end": "<s>"}, {"reserved": ("<<SYS>>",)}])
