@@ -19,18 +19,24 @@ from pyspark.sql import functions as F
 
 # Matrix products round differently from the final scores, so they only rule out what is clearly worse.
 _SLACK = 1e-9
+# This many queries walk a tree together, which bounds the working arrays whatever the size of a block.
+_WALKING_QUERIES = 2_048
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """``confidence`` is the least probability with which each true neighbour is found."""
+    """``confidence`` is the least probability with which each true neighbour is found.
+
+    A shard is sent and indexed once per block, and a block is sent once per shard. For a given size of task,
+    the least is shuffled when ``shard_rows`` and ``block_queries`` are equal.
+    """
 
     confidence: float = 0.97
     projections: int = 8
     seed: int = 0
     leaf_rows: int = 128
     shard_rows: int = 16_384
-    block_queries: int = 2_048
+    block_queries: int = 16_384
 
     def __post_init__(self):
         if not 0 < self.confidence < 1 or self.projections < 2 or self.projections % 2:
@@ -156,7 +162,9 @@ class _BestLists:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    # Single-precision vectors travel as they are, at half the size, and are widened in the task.
+    single = rows.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if single else "array<double>")
     finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
     return (
         rows.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda component: component != 0))
@@ -178,7 +186,9 @@ def _search_cell(shard: pa.Table, block: pa.Table, k: int, settings: SearchSetti
     if not len(shard) or not len(block):
         return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
     query_ids, queries = _matrix(block)
-    ids, scores = ProjectedIndex(*_matrix(shard), settings).search(query_ids, queries, k)
+    index = ProjectedIndex(*_matrix(shard), settings)
+    parts = [slice(first, first + _WALKING_QUERIES) for first in range(0, len(block), _WALKING_QUERIES)]
+    ids, scores = map(np.vstack, zip(*(index.search(query_ids[part], queries[part], k) for part in parts)))
     filled = scores > -np.inf
     return pa.table({"query_id": query_ids[filled.nonzero()[0]], "vec_id": ids[filled], "score": scores[filled]})
 
@@ -186,7 +196,8 @@ def _search_cell(shard: pa.Table, block: pa.Table, k: int, settings: SearchSetti
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """In order of id, so that a task gives the same answer however its rows arrive."""
     rows = rows.sort_by("id")
-    return rows["id"].to_numpy(), rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    components = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
+    return rows["id"].to_numpy(), components.reshape(len(rows), -1)
 
 
 def _norms(vectors: np.ndarray) -> np.ndarray:
