@@ -1,48 +1,40 @@
-"""Approximate inner-product search by stable projections and kd-trees (SRS; Sun et al., 2014).
+"""Approximate inner-product search by stable projections and a kd-tree (SRS; Sun et al., 2014).
 
-Vectors are projected onto a few Gaussian directions. The squared distance of two projections, divided by
-the true one, then follows a chi-square law. A query walks the kd-tree's leaves from near to far and verifies
-the projected neighbours on the original vectors. It stops at the projected radius beyond which a vector
-better than its current k-th would lie only with a small, chosen probability.
+A query walks the tree's leaves from near to far and verifies the projected neighbours on the original vectors,
+until a chi-square test says that a better one is unlikely to lie further out (see ``projected_tree``).
 
-The vectors are dealt into shards of bounded size, each with a tree of its own, and the queries into blocks.
-How much the test saves depends on the data: nearly all on clustered vectors, little on uniform noise.
+The top of the tree cuts the table into *regions*. A region is dealt into as many *shards* of bounded size as it
+needs, so a crowd of copies fills no task, and a shard's visitors are dealt into *blocks* likewise.
+
+1. Each query searches one shard of its own region. Its k-th score there sets its stopping radius.
+2. It then visits only the regions within that radius, and brings back only what reaches that score.
+
+How much the test saves depends on the data: most visits on clustered vectors, none on uniform noise.
+Every table that is broadcast or collected, but for the tree's sample, has one row per region.
 """
 
 import math
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Matrix products round differently from the final scores, so they only rule out what is clearly worse.
-_SLACK = 1e-9
+from stepledger.llm.batches import add_columns, to_lists
+from stepledger.llm.projected_tree import ProjectedIndex, SearchSettings, TreeTop, gaps_to_boxes
+from stepledger.llm.tables import stage
+from stepledger.llm.words import bounds_of
+from stepledger.operators.ordering import top_rows
+from stepledger.sources.workspace import keeping_last_table
+
 # This many queries walk a tree together, which bounds the working arrays whatever the size of a block.
 _WALKING_QUERIES = 2_048
+_CELL = ["dimensions", "region", "shard", "block"]
 
 
-@dataclass(frozen=True)
-class SearchSettings:
-    """``confidence`` is the least probability with which each true neighbour is found.
-
-    A shard is sent and indexed once per block, and a block is sent once per shard. For a given size of task,
-    the least is shuffled when ``shard_rows`` and ``block_queries`` are equal.
-    """
-
-    confidence: float = 0.97
-    projections: int = 8
-    seed: int = 0
-    leaf_rows: int = 128
-    shard_rows: int = 16_384
-    block_queries: int = 16_384
-
-    def __post_init__(self):
-        if not 0 < self.confidence < 1 or self.projections < 2 or self.projections % 2:
-            raise ValueError("confidence must lie between 0 and 1, and projections be a positive even number")
-
-
+@keeping_last_table()
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 20, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
@@ -56,109 +48,50 @@ def nearest_neighbours(
     component. Vectors meet only others of their length. Of the rows of one id, the least vector counts.
     Other columns are ignored, and no rows give no rows.
     """
-    n_shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
-    n_blocks = max(1, math.ceil(queries.count() / settings.block_queries))
-    shards = _usable(vectors).select("*", _dealt(n_shards).alias("shard"), _each_of(n_blocks).alias("block"))
-    blocks = _usable(queries).select("*", _each_of(n_shards).alias("shard"), _dealt(n_blocks).alias("block"))
-    cell = ["dimensions", "shard", "block"]
-    found = (
-        shards.groupBy(cell)
-        .cogroup(blocks.groupBy(cell))
-        .applyInArrow(
-            lambda shard, block: _search_cell(shard, block, k, settings), "query_id BIGINT, vec_id BIGINT, score DOUBLE"
-        )
-    )
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    top = _fit_top(vectors, settings)
+    placed = stage(_placed(vectors, top, settings), "placed-vectors")
+    asking = stage(_placed(queries, top, settings), "placed-queries")
+    regions = stage(_regions(placed, settings), "regions")
+    layout = F.broadcast(regions.select("region", "shards", "radius"))
+    index = placed.join(layout, "region").withColumn("shard", _dealt("shards"))
 
+    at_home = asking.join(layout, "region").withColumns({"shard": _dealt("shards"), "known": F.lit(-math.inf)})
+    first = stage(_best(_search(index, at_home, k, settings), k), "home-neighbours")
 
-def chi_square_quantile(probability: float, degrees: int) -> float:
-    """By bisection on the distribution function, which has a closed form for even ``degrees``."""
+    kth = first.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS known")
+    informed = asking.withColumnRenamed("region", "home").join(kth, "id", "left").fillna({"known": -math.inf})
+    visits = _within_reach(informed, regions, settings).join(layout, "region").withColumn("shard", _each_of("shards"))
+    abroad = visits.where((F.col("region") != F.col("home")) | (F.col("shard") != _dealt("shards")))
+    return stage(_best(first.drop("rank").unionByName(_search(index, abroad, k, settings)), k), "neighbours")
 
-    def below(value: float) -> float:
-        terms = ((value / 2) ** power / math.factorial(power) for power in range(degrees // 2))
-        return 1 - math.exp(-value / 2) * sum(terms)
 
-    low, high = 0.0, 100.0 + 4 * degrees
-    for _ in range(60):
-        middle = (low + high) / 2
-        low, high = (middle, high) if below(middle) < probability else (low, middle)
-    return high
+def _fit_top(vectors: DataFrame, settings: SearchSettings) -> TreeTop:
+    """Enough levels for a region to fit into a shard, as far as ``max_regions`` allows."""
+    n_rows = max(1, vectors.count())
+    depth = min(((n_rows - 1) // settings.shard_rows).bit_length(), settings.max_regions.bit_length() - 1)
+    size = settings.sample_per_region * 2**depth
+    drawn = vectors.where(F.pmod(F.xxhash64(F.lit(settings.seed), "vec_id"), F.lit(n_rows)) < size)
+    sample = _projected(drawn, settings).select("id", "point").orderBy("id").limit(size).toArrow()
+    return TreeTop(_matrix(sample["point"], settings.projections), depth)
 
 
-class ProjectedIndex:
-    """One shard's vectors, with a kd-tree over their projections.
+def _placed(rows: DataFrame, top: TreeTop, settings: SearchSettings) -> DataFrame:
+    def place(points: pa.Array) -> dict:
+        return {"region": top.region_of(_matrix(points, settings.projections))}
+
+    return add_columns(_projected(rows, settings), "region INT", place, F.col("point"))
 
-    One more coordinate lifts all vectors onto a sphere, on which the nearest has the largest inner product.
-    ``n_verified`` counts the pairs of query and vector that have passed the radius test so far.
-    """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: SearchSettings):
-        self.ids, self.vectors, self.n_verified = ids, vectors, 0
-        norms = _norms(vectors)
-        self.radius = norms.max()
-        lifted = np.column_stack([vectors / self.radius, np.sqrt(1 - (norms / self.radius) ** 2)])
-        self.directions = np.random.default_rng(settings.seed).standard_normal((lifted.shape[1], settings.projections))
-        self.points = lifted @ self.directions
-        self.leaves = self._split(np.arange(len(ids)), settings.leaf_rows)
-        self.quantile = chi_square_quantile(settings.confidence, settings.projections)
-
-    def _split(self, rows: np.ndarray, leaf_rows: int) -> list[np.ndarray]:
-        """Halve at the median of the widest coordinate, down to the leaves."""
-        if len(rows) <= leaf_rows:
-            return [rows]
-        points = self.points[rows]
-        lower, upper = np.array_split(rows[np.argsort(points[:, np.ptp(points, axis=0).argmax()], kind="stable")], 2)
-        return self._split(lower, leaf_rows) + self._split(upper, leaf_rows)
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of each query's best ``k``; unfilled places score minus infinity."""
-        norms = _norms(queries)
-        projected = (queries / norms[:, None]) @ self.directions[:-1]
-        gaps = np.column_stack([_gap_to_box(projected, self.points[rows]) for rows in self.leaves])
-        # All queries move in step, so that a leaf serves many at once. Each wave doubles the leaves visited.
-        wave_of = np.log2(gaps.argsort(axis=1, kind="stable").argsort(axis=1) + 1).astype(int)
-        best = _BestLists(len(queries), k)
-        for wave in range(wave_of.max() + 1):
-            for leaf, rows in enumerate(self.leaves):
-                due = np.flatnonzero(wave_of[:, leaf] == wave)
-                kth_distance = 2 - 2 * best.scores[due, -1] / (norms[due] * self.radius)
-                stop_radius = self.quantile * (kth_distance + _SLACK)
-                going = gaps[due, leaf] <= stop_radius
-                if going.any():
-                    due = due[going]
-                    near = _squared_distances(projected[due], self.points[rows]) <= stop_radius[going, None]
-                    near &= query_ids[due, None] != self.ids[rows]
-                    floor = best.scores[due, -1] - _SLACK * norms[due] * self.radius
-                    query, ids, scores = self._verify(queries[due], rows, near, floor)
-                    best.offer(due[query], ids, scores)
-        return best.ids, best.scores
-
-    def _verify(self, queries: np.ndarray, rows: np.ndarray, near: np.ndarray, floor: np.ndarray):
-        """The ``near`` pairs that reach their query's ``floor``, scored by a sum in the order of the components."""
-        self.n_verified += np.count_nonzero(near)
-        vectors = self.vectors[rows]
-        query, place = np.nonzero(near & (queries @ vectors.T >= floor[:, None]))
-        scores = np.zeros(len(query))
-        for query_component, component in zip(queries.T, vectors.T):
-            scores += query_component[query] * component[place]
-        return query, self.ids[rows[place]], scores
-
-
-class _BestLists:
-    """Each query's best ids and scores so far, best first."""
-
-    def __init__(self, n_queries: int, k: int):
-        self.ids, self.scores = np.zeros((n_queries, k), np.int64), np.full((n_queries, k), -np.inf)
-
-    def offer(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        changed, k = np.unique(query), self.ids.shape[1]
-        query = np.append(np.repeat(changed, k), query)
-        ids, scores = np.append(self.ids[changed], ids), np.append(self.scores[changed], scores)
-        order = np.lexsort((ids, -scores, query))
-        top = order[np.searchsorted(query[order], changed)[:, None] + np.arange(k)]
-        self.ids[changed], self.scores[changed] = ids[top], scores[top]
+def _projected(rows: DataFrame, settings: SearchSettings) -> DataFrame:
+    def project(vectors: pa.Array) -> dict:
+        lengths = pc.list_value_length(vectors).to_numpy()
+        norms, points = np.empty(len(vectors)), np.empty((len(vectors), settings.projections))
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            norms[alike], points[alike] = settings.project(_matrix(vectors.take(alike), length))
+        return {"norm": norms, "point": to_lists(points.ravel(), np.arange(len(vectors) + 1) * settings.projections)}
+
+    return add_columns(_usable(rows), "norm DOUBLE, point ARRAY<DOUBLE>", project, F.col("vector"))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -174,39 +107,73 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+def _regions(placed: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Each region's number of ``shards``, the ``radius`` of its sphere, and the box around its lifted points."""
+    shards = F.ceil(F.count("*") / settings.shard_rows)
+    sizes = placed.groupBy("region").agg(shards.alias("shards"), F.max("norm").alias("radius"))
+    share = F.col("norm") / F.col("radius")
+    height = F.sqrt(1 - share * share)
+    lifted = [share * F.col("point")[axis] + height * pole for axis, pole in enumerate(settings.pole.tolist())]
+    box = F.array(*map(F.min, lifted)).alias("low"), F.array(*map(F.max, lifted)).alias("high")
+    return placed.join(F.broadcast(sizes), "region").groupBy(sizes.columns).agg(*box)
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _within_reach(queries: DataFrame, regions: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Each query once for every ``region`` whose box its stopping radius touches."""
+    boxes = regions.toArrow()
+    names, radii = boxes["region"].to_numpy(), boxes["radius"].to_numpy()
+    lows, highs = (_matrix(boxes[corner], settings.projections) for corner in ("low", "high"))
 
+    def reach(points: pa.Array, unit_scores: pa.Array) -> dict:
+        gaps = gaps_to_boxes(_matrix(points, settings.projections), lows, highs)
+        touched = gaps <= settings.stopping_radius(unit_scores.to_numpy()[:, None] / radii)
+        return {"regions": to_lists(names[touched.nonzero()[1]], bounds_of(touched.sum(axis=1)))}
 
-def _search_cell(shard: pa.Table, block: pa.Table, k: int, settings: SearchSettings) -> pa.Table:
-    if not len(shard) or not len(block):
-        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-    query_ids, queries = _matrix(block)
-    index = ProjectedIndex(*_matrix(shard), settings)
-    parts = [slice(first, first + _WALKING_QUERIES) for first in range(0, len(block), _WALKING_QUERIES)]
-    ids, scores = map(np.vstack, zip(*(index.search(query_ids[part], queries[part], k) for part in parts)))
-    filled = scores > -np.inf
-    return pa.table({"query_id": query_ids[filled.nonzero()[0]], "vec_id": ids[filled], "score": scores[filled]})
+    inputs, slice_size = (F.col("point"), F.col("known") / F.col("norm")), _WALKING_QUERIES * settings.projections
+    routed = stage(add_columns(queries, "regions ARRAY<INT>", reach, *inputs, slice_size=slice_size), "routes")
+    return routed.withColumn("region", F.explode("regions")).drop("regions")
+
+
+def _search(index: DataFrame, visits: DataFrame, k: int, settings: SearchSettings) -> DataFrame:
+    """The best ``k`` of each visit of a query to a shard. A region without visitors is not shuffled."""
+    n_blocks = F.ceil(F.count("*") / F.max("shards") / settings.block_queries)
+    load = F.broadcast(visits.groupBy("region").agg(n_blocks.alias("blocks")))
+    shards = index.join(load, "region").withColumn("block", _each_of("blocks"))
+    blocks = visits.join(load, "region").withColumn("block", _dealt("blocks"))
+    return (
+        shards.select(*_CELL, "id", "vector", "radius")
+        .groupBy(_CELL)
+        .cogroup(blocks.select(*_CELL, "id", "vector", "known").groupBy(_CELL))
+        .applyInArrow(partial(_search_cell, k=k, settings=settings), "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+    )
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """In order of id, so that a task gives the same answer however its rows arrive."""
-    rows = rows.sort_by("id")
-    components = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    return rows["id"].to_numpy(), components.reshape(len(rows), -1)
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    return np.hypot.reduce(vectors, axis=1, initial=0.0)
+def _dealt(parts: str) -> Column:
+    """A row's part, out of as many as the column ``parts`` says. Shards and blocks are dealt independently."""
+    return F.pmod(F.xxhash64(F.lit(parts), "id"), F.col(parts))
 
 
-def _gap_to_box(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return ((queries - queries.clip(points.min(axis=0), points.max(axis=0))) ** 2).sum(axis=1)
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+
+def _search_cell(shard: pa.Table, block: pa.Table, *, k: int, settings: SearchSettings) -> pa.Table:
+    if not len(shard) or not len(block):
+        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
+    # In order of id, so that a task gives the same answer however its rows arrive.
+    shard, block, width = shard.sort_by("id"), block.sort_by("id"), shard["dimensions"][0].as_py()
+    vectors, queries = _matrix(shard["vector"], width), _matrix(block["vector"], width)
+    index = ProjectedIndex(shard["id"].to_numpy(), vectors, settings, shard["radius"][0].as_py())
+    query_ids, known = block["id"].to_numpy(), block["known"].to_numpy()
+    parts = [slice(first, first + _WALKING_QUERIES) for first in range(0, len(block), _WALKING_QUERIES)]
+    ids, scores = map(np.vstack, zip(*(index.search(query_ids[part], queries[part], k, known[part]) for part in parts)))
+    filled = scores > -np.inf
+    return pa.table({"query_id": query_ids[filled.nonzero()[0]], "vec_id": ids[filled], "score": scores[filled]})
 
 
-def _squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return (queries**2).sum(axis=1)[:, None] + (points**2).sum(axis=1) - 2 * queries @ points.T
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return np.asarray(pc.list_flatten(lists), np.float64).reshape(len(lists), width)
