@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepledger.functions.dates import play_date
-from stepledger.operators.joins import broadcast_if_small
+from stepledger.operators.salting import MIN_CROWD_ROWS, look_up
 from stepledger.sources.workspace import keeping_last_table, materialize
 
 _ATTEMPT = ["tournament_year", "chart_id", "date_added", "ex", "points"]
@@ -16,24 +16,26 @@ def linked_accounts(submissions: DataFrame) -> DataFrame:
     """Each linked account's ``group_id``, the lowest id it is chained to, and the group's size."""
     groups = connected_groups(account_links(submissions))
     sizes = materialize(groups.groupBy("group_id").agg(F.count("*").alias("group_size")), "group-sizes")
-    return groups.join(broadcast_if_small(sizes), "group_id").select("player_id", "group_id", "group_size")
+    return look_up(groups, sizes, "group_id", "player_id", "inner").select("player_id", "group_id", "group_size")
 
 
 def account_links(submissions: DataFrame) -> DataFrame:
     """Links from each holder of a shared attempt (``high``) to its lowest holder (``low``).
 
-    That connects the same accounts as all pairs of holders would, with one link per holder.
+    That connects the same accounts as all pairs of holders would, with one link per holder. The copies of a much
+    resent attempt differ in no column, so they are dealt out by the partition that they are read from.
     """
     attempts = submissions.dropna(subset=_ATTEMPT)
     shared = materialize(
         attempts.where(play_date(F.col("date_added")).isNotNull())
         .groupBy(_ATTEMPT)
-        .agg(F.min("player_id").alias("low"), F.max("player_id").alias("highest"))
-        .where("low < highest"),
+        .agg(F.min("player_id").alias("low"), F.max("player_id").alias("highest"), F.count("*").alias("copies"))
+        .where((F.col("low") < F.col("highest")) | (F.col("copies") > MIN_CROWD_ROWS)),
         "shared-attempts",
     )
-    holders = attempts.join(broadcast_if_small(shared), _ATTEMPT).selectExpr("player_id AS high", "low")
-    return holders.where("high > low").distinct()
+    sent = attempts.select(*_ATTEMPT, F.col("player_id").alias("high"), F.spark_partition_id().alias("split"))
+    holders = look_up(sent, shared, _ATTEMPT, "split", "inner", counts=shared.select(*_ATTEMPT, "copies"))
+    return holders.where("high > low").select("high", "low").distinct()
 
 
 @keeping_last_table()
@@ -55,18 +57,18 @@ def connected_groups(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each account's higher neighbours at the lowest account that it knows."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    moved = links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    moved = look_up(links, lowest, "low", "high").selectExpr("high", "coalesce(lowest, low) AS low")
     return moved.distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each account and its lower neighbours at the lowest of them."""
-    pointed = links.join(_lowest_neighbours(links), "high")
+    pointed = look_up(links, _lowest_neighbours(links), "high", "low", "inner")
     return pointed.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    # Spark splits a hub's side of a join only if the other side is not itself an aggregate.
+    # Stored, so that its true size decides between a broadcast and a salted join.
     return materialize(links.groupBy("high").agg(F.min("low").alias("lowest")), "lowest-neighbours")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stepledger.models import accounts, forecasts, form, ratings, rivals, segments
 from stepledger.models.points_curve import points_curve
 from stepledger.models.recommendations import ChartRecommender
+from stepledger.operators import salting
 from stepledger.plans import backtests
 from stepledger.queries import models
 from stepledger.queries.inputs import FEED_INPUTS_SQL, Competition
@@ -102,6 +103,15 @@ def test_a_search_for_rivals_that_cannot_finish_says_so(spark, folders):
         rivals.similar_players(Competition(spark, folders["small"]).best_scores, block_players=2, max_passes=6)
 
 
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request, monkeypatch):
+    if request.param == "salted":
+        monkeypatch.setattr(salting, "MIN_CROWD_ROWS", 1)
+        monkeypatch.setattr(accounts, "MIN_CROWD_ROWS", 1)
+        monkeypatch.setattr(salting, "broadcast_if_small", lambda lookup: lookup)
+
+
+@pytest.mark.usefixtures("either_join")
 def test_long_chains_and_hubs_are_grouped_across_batches(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
@@ -115,6 +125,7 @@ def test_long_chains_and_hubs_are_grouped_across_batches(spark):
     assert groups == sorted((member, min(group)) for group in (chain, hub, pair) for member in group)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_own_repeats_and_undated_or_incomplete_attempts_link_nobody(spark):
     feed = [attempt(1), attempt(1), attempt(2, ex=None), attempt(3, ex=None)]
     feed += [attempt(player, date_added="") for player in (4, 5)]
