@@ -5,7 +5,8 @@ child cannot supply goes to its siblings. A shortage reaches an ancestor only wh
 Each leaf then reads its documents in a seeded order, epoch after epoch, until its budget is met.
 
 Only built-in DataFrame operations are used. The plan is made on ids and token counts; the texts then meet a
-table with one row per leaf, so they are not shuffled and no leaf is ever sorted as a whole.
+table with one row per leaf, so they are not shuffled and no leaf is ever sorted as a whole. Where the leaves are
+too many to broadcast, the join is salted, so that a leaf with a large share of the corpus fills no task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,9 +16,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepledger.llm.tables import spare_name, stage
+from stepledger.functions.names import spare_name
+from stepledger.llm.tables import stage
 from stepledger.llm.words import WORD_PATTERN
-from stepledger.operators.joins import broadcast_if_small
+from stepledger.operators.salting import look_up
 from stepledger.sources.workspace import keeping_last_table
 
 # The end of a prefix is narrowed down by this many leading bits of the documents' draws, step by step.
@@ -87,9 +89,9 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     with keeping_last_table():
         sizes = _sizes(docs, recipe, tokens)
         cuts = stage(_cuts(sizes, stage(_leaf_budgets(sizes, recipe), "leaf-budgets"), recipe), "leaf-cuts")
-    cut = spare_name("cut")
-    lookup = broadcast_if_small(cuts).select(F.struct("*").alias(cut))
-    joined = docs.join(lookup, recipe.leaf() == F.col(cut)["leaf"])
+    leaf, cut = spare_name("leaf"), spare_name("cut")
+    lookup = cuts.select(F.col("leaf").alias(leaf), F.struct("whole_epochs", "last").alias(cut))
+    joined = look_up(docs.withColumn(leaf, recipe.leaf()), lookup, leaf, "doc_id", "inner").drop(leaf)
     whole_epochs = F.col(cut)["whole_epochs"]
     in_prefix = F.coalesce(_place(recipe, whole_epochs) <= F.col(cut)["last"], F.lit(False))
     copies = whole_epochs + in_prefix.cast("int")
@@ -147,13 +149,13 @@ def _cuts(sizes: DataFrame, leaf_budgets: DataFrame, recipe: Recipe) -> DataFram
     plans = leaf_budgets.where("budget > 0").selectExpr(
         "leaf", "CAST(budget DIV supply AS INT) AS whole_epochs", "try_mod(budget, supply) AS wanted"
     )
-    placed = sizes.join(broadcast_if_small(plans), "leaf").withColumn("place", _place(recipe, F.col("whole_epochs")))
+    placed = look_up(sizes, plans, "leaf", "doc_id", "inner").withColumn("place", _place(recipe, F.col("whole_epochs")))
     inside = placed
     for bits in _SLICE_BITS:
         leading = F.shiftright("place.draw", 64 - bits)
         last_slices = stage(_where_budget_ends(inside.withColumn("slice", leading), "slice"), "last-slices")
         sliced = placed.drop("wanted").withColumn("slice", leading)
-        inside = sliced.join(broadcast_if_small(last_slices), ["leaf", "slice"])
+        inside = look_up(sliced, last_slices, ["leaf", "slice"], "doc_id", "inner")
     last_places = _where_budget_ends(inside, "place").select("leaf", F.col("place").alias("last"))
     return plans.drop("wanted").join(last_places, "leaf", "left")
 

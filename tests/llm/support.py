@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from stepledger.llm.tables import SCHEMAS
 
@@ -72,3 +73,17 @@ def scattered(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     return configured(spark, settings)
+
+
+def plainly_shuffled(spark):
+    """Sixteen tasks, and no help from Spark against uneven ones."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    return configured(spark, settings)
+
+
+def rows_per_task(result):
+    return [row["count"] for row in records(result.groupBy(F.spark_partition_id()).count())]

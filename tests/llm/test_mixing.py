@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from stepledger.llm import mixing, queries, recipes
 from stepledger.llm.mixing import Level, Recipe, budgets, mix
 from stepledger.llm.tables import read_table
-from tests.llm.support import ODD_TEXTS, corpus, records, stored, words_of
+from stepledger.operators import salting
+from tests.llm.support import ODD_TEXTS, corpus, plainly_shuffled, records, rows_per_task, stored, words_of
 from tests.support import rows
 
 SIZED = "doc_id BIGINT, domain STRING, lang STRING, source STRING, size BIGINT"
@@ -64,6 +65,20 @@ def test_each_leaf_gives_the_shortest_prefix_of_its_epochs(spark, monkeypatch, s
     assert {epoch for _, epoch in expected} == {0, 1, 2}
 
 
+def test_a_hot_leaf_is_split_where_the_leaves_cannot_be_broadcast(spark, monkeypatch):
+    docs = spark.range(0, 9_000, 1, 2).selectExpr("id AS doc_id", "IF(id % 3 = 0, -1, id % 500) AS source")
+    recipe = Recipe([Level("source", {"-1": 250})], corpus_share=0.9)
+    expected = rows(mix(docs, recipe, F.lit(7)))
+    monkeypatch.setattr(salting, "MIN_CROWD_ROWS", 50)
+    monkeypatch.setattr(salting, "broadcast_if_small", lambda table: table)
+
+    mixed = mix(docs, recipe, F.lit(7))
+
+    with plainly_shuffled(spark):
+        assert rows(mixed) == expected
+        assert max(rows_per_task(mixed)) < len(expected) / 6
+
+
 def test_rows_that_share_an_id_are_taken_together(spark):
     docs = corpus(spark, [(number, "one two") for number in [None, *range(9)] for _ in range(2)])
 
