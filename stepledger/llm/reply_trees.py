@@ -3,6 +3,7 @@
 A table of *messages* has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
 A *branch* is the path from a root to one leaf. Branches are found and ranked on ids alone. The texts are
 never stored on the way, and cross the network once, with their tree; only a crowded tree is taken apart.
+All branches of a tree run through its root, so every join of branches to messages is salted where it is crowded.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from stepledger.llm.chat_template import ChatTemplate
 from stepledger.llm.tables import stage
 from stepledger.operators.joins import broadcast_if_small
+from stepledger.operators.salting import Crowds, look_up
 from stepledger.sources.workspace import keeping_last_table
 
 _MESSAGE = ["tree_id", "message_id"]
@@ -92,7 +94,7 @@ def branch_steps(messages: DataFrame) -> DataFrame:
         # Every round ends some jumps of a tree, so any that all remain are going round in loops.
         if n_jumps in (0, before):
             return table.where(F.col("height") < reach).withColumnRenamed("origin", "leaf_id")
-        advanced = table.join(broadcast_if_small(jumps), _MESSAGE)
+        advanced = look_up(table, jumps, _MESSAGE, "origin", "inner")
         further = advanced.select("tree_id", "origin", "above", F.col("height") + reach)
         table, reach = table.where(F.col("height") < reach).union(further), 2 * reach
 
@@ -114,14 +116,14 @@ def _chosen_turns(links: DataFrame, said: DataFrame, spoken: Column, branches_pe
     crowded = broadcast_if_small(stage(large.select("tree_id"), "crowded-trees"))
     # A union and an aggregate instead of a join, which would shuffle the texts by message first.
     both = said.unionByName(wanted, allowMissingColumns=True)
-    parts = both.join(crowded, "tree_id", "anti").repartition("tree_id"), both.join(crowded, "tree_id", "semi")
-    return [
-        part.groupBy(_MESSAGE)
-        .agg(spoken.alias("spoken"), F.collect_list("step").alias("steps"))
-        .select(*_MESSAGE, "steps", F.posexplode("spoken").alias("place", "said"))
-        .select(*_MESSAGE, "place", "said.role", "said.text", F.inline("steps"))
-        for part in parts
-    ]
+    by_tree = both.join(crowded, "tree_id", "anti").repartition("tree_id").groupBy(_MESSAGE)
+    ordinary = by_tree.agg(spoken.alias("spoken"), F.collect_list("step").alias("steps"))
+
+    shared = wanted.join(crowded, "tree_id", "semi")
+    texts = said.join(crowded, "tree_id", "semi").groupBy(_MESSAGE).agg(spoken.alias("spoken"))
+    parts = ordinary.withColumn("step", F.explode("steps")), Crowds.of(shared, *_MESSAGE).join(shared, texts, "step")
+    turns = (part.select(*_MESSAGE, "step", F.posexplode("spoken").alias("place", "said")) for part in parts)
+    return [part.select(*_MESSAGE, "place", "said.role", "said.text", "step.*") for part in turns]
 
 
 def _ranked_branches(steps: DataFrame, messages: DataFrame) -> DataFrame:
@@ -130,7 +132,7 @@ def _ranked_branches(steps: DataFrame, messages: DataFrame) -> DataFrame:
     # Exact sums, so that ties do not depend on the order of the rows.
     mean_score = F.try_avg(F.col("score").try_cast("decimal(28, 9)")).cast("double")
     branches = (
-        steps.join(details, _MESSAGE, "left")
+        look_up(steps, details, _MESSAGE, "leaf_id")
         .groupBy(_BRANCH)
         .agg(
             mean_score.alias("branch_score"),

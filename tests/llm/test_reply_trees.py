@@ -10,7 +10,8 @@ from stepledger.llm import reply_trees
 from stepledger.llm.chat_template import ChatTemplate
 from stepledger.llm.reply_trees import format_best_branches, format_conversations
 from stepledger.llm.tables import SCHEMAS
-from tests.llm.support import ODD_TEXTS, records
+from stepledger.operators import salting
+from tests.llm.support import ODD_TEXTS, plainly_shuffled, records, rows_per_task
 from tests.support import rows
 
 MESSAGES = "tree_id BIGINT, message_id BIGINT, parent_id BIGINT, role STRING, text STRING, score DOUBLE"
@@ -53,6 +54,27 @@ def test_branches_are_those_of_a_walk_from_every_leaf(spark, monkeypatch, branch
     assert rows(result, "tree_id", "branch_rank", "path") == expected
 
 
+def test_a_message_with_thousands_of_replies_fills_no_task(spark, monkeypatch):
+    monkeypatch.setattr(salting, "MIN_CROWD_ROWS", 50)
+    monkeypatch.setattr(salting, "broadcast_if_small", lambda table: table)
+    parts, format_turns = [], reply_trees._format
+
+    def watched(turns, *others):
+        parts.append(turns)
+        return format_turns(turns, *others)
+
+    monkeypatch.setattr(reply_trees, "_format", watched)
+    replies = [(1, number, 1, "assistant", "Yes.", -float(number)) for number in range(2, 3_002)]
+    messages = [(1, 0, None, "system", "Be brief.", None), (1, 1, 0, "user", "Anyone?", None), *replies]
+
+    result = format_best_branches(spark.createDataFrame(messages, MESSAGES), None)
+
+    assert rows(result, "branch_rank", "path") == [(number - 1, [0, 1, number]) for number in range(2, 3_002)]
+    with plainly_shuffled(spark):
+        sizes = rows_per_task(parts[-1])
+    assert sum(sizes) == 3 * len(replies) and max(sizes) < len(replies) / 2
+
+
 def test_orphans_loops_repeats_and_null_ids(spark):
     orphan = [(1, 5, 99, "user", "a", None), (1, 6, 5, None, None, float("nan"))]
     loops = [
