@@ -27,12 +27,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepledger.functions.names import spare_name
 from stepledger.llm.batches import add_columns, map_texts, to_lists, utf8
 from stepledger.llm.components import smallest_reachable
-from stepledger.llm.salting import Crowds, look_up
-from stepledger.llm.tables import spare_name, stage, unrepeated_ids
+from stepledger.llm.tables import stage, unrepeated_ids
 from stepledger.llm.words import Words, bounds_of, sequence_hashes
 from stepledger.operators.joins import broadcast_if_small
+from stepledger.operators.salting import Crowds, look_up
 from stepledger.sources.workspace import keeping_last_table
 
 # The first count covers a prefix's share of the shingle space and this much more. It affects only the cost.

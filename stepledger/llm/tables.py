@@ -1,7 +1,6 @@
 """The corpus tables, intermediate tables, and the tokenizer files."""
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +49,6 @@ def unrepeated_ids(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows = 1").select("doc_id")
 
 
-def spare_name(purpose: str) -> str:
-    """A name for a working column that no column of the caller has."""
-    return f"{purpose}_{uuid.uuid4().hex[:12]}"
-
-
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
