@@ -1,6 +1,7 @@
 """Spark sessions for the command line and for local work. No result depends on these settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +49,17 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
             **(settings or {}),
         }
     )
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting that Spark takes only from the session another value, for the jobs that the block runs."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

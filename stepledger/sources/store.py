@@ -11,8 +11,9 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from functools import reduce
-from itertools import takewhile
+from itertools import accumulate, takewhile
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from stepledger.session import session_setting
 from stepledger.sources.filesystem import Folder
 
 # A keyed table's files are sorted by a hash bucket and cut finely, so that a lookup can skip most of them.
@@ -30,6 +32,8 @@ _FINE_PARQUET = {
     "parquet.bloom.filter.enabled#_bucket": "true",
     "parquet.bloom.filter.expected.ndv#_bucket": str(_BUCKETS),
 }
+# How many seasons' files a task writes side by side. Each buffers one row group.
+_OPEN_SEASON_FILES = 8
 
 
 class Load(NamedTuple):
@@ -182,18 +186,25 @@ class SeasonTable(StoredTable):
             rewritten.update(part.get("seasons", ()))
         return self._combine(current)
 
+    def append(self, rows: DataFrame, load: Load) -> None:
+        with _unsorted_writes(rows.sparkSession):
+            super().append(rows, load)
+
     def compact(self, rows_per_file: int = 5_000_000) -> None:
         """Rewrite the table as one plain Parquet folder, with one file per season and ``rows_per_file`` rows.
 
-        The loads that it has taken stay known. The old folders become ``unused_folders``.
+        Every file has a task of its own, which passes its rows on without holding them. The loads that the
+        table has taken stay known. The old folders become ``unused_folders``.
         """
         commit, rows = self._committed(), self.read()
         sizes = rows.groupBy("tournament_year").count().collect()
-        files = F.create_map(*[F.lit(value) for season, size in sizes for value in (season, 1 + size // rows_per_file)])
-        if sizes:
-            share = F.pmod(F.xxhash64(*rows.columns), files[F.col("tournament_year")])
-            rows = rows.repartition(sum(1 + size // rows_per_file for _, size in sizes), "tournament_year", share)
-        self._commit({**commit, "parts": []}, rows, None)
+        files = {season: 1 + size // rows_per_file for season, size in sizes}
+        if files:
+            first_file = dict(zip(files, accumulate(files.values(), initial=0)))
+            file = _of_season(first_file) + F.pmod(F.xxhash64(*rows.columns), _of_season(files))
+            rows = rows.repartitionById(sum(files.values()), file.cast("int"))
+        with _unsorted_writes(self.spark):
+            self._commit({**commit, "parts": []}, rows, None)
 
     def replace_seasons(self, rows: DataFrame, seasons: Sequence[str]) -> DataFrame:
         """Replace just ``seasons`` with their share of ``rows`` and return the whole table."""
@@ -305,6 +316,15 @@ def store_all(
         return {name: write.result() for name, write in writes.items()}
 
 
+def _unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """By default a task gathers and sorts all its rows by season before it writes any, even of a single season."""
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_SEASON_FILES))
+
+
+def _of_season(values: Mapping[str, int]) -> Column:
+    return F.create_map(*[F.lit(part) for pair in values.items() for part in pair])[F.col("tournament_year")]
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from datetime import date, datetime
 from pathlib import Path
 
@@ -148,3 +149,18 @@ def rows_scanned(result, folder):
 
     result.collect()
     return scanned(result._jdf.queryExecution().executedPlan())
+
+
+def stages_run(spark, action):
+    """Call ``action``, and return Spark's record of each stage that it ran."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    running = context._jsc.sc()
+    running.listenerBus().waitUntilEmpty()
+    jobs = [context.statusTracker().getJobInfo(job) for job in running.statusTracker().getJobIdsForTag(tag)]
+    stages = [running.statusStore().lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
+    return [stage for stage in stages if stage.numCompleteTasks()]

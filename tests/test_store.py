@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stepledger.sources.filesystem import Folder
 from stepledger.sources.store import KeyedTable, Load, SeasonTable, StoredTable, open_table
-from tests.support import rows
+from tests.support import rows, stages_run
 
 
 @pytest.fixture
@@ -83,6 +83,31 @@ def test_rewriting_a_season_leaves_the_files_of_the_others(spark, output, pairs)
     assert len(table.folders()) == 2
 
 
+def test_compacting_never_puts_the_rows_of_several_files_into_one(spark, output):
+    table = SeasonTable(spark, output)
+    before = table.replace(spark.range(1900).selectExpr("IF(id < 1150, 'a', '') AS tournament_year", "id"))
+
+    table.compact(rows_per_file=100)
+
+    files = table.read().groupBy("tournament_year", F.input_file_name()).count()
+    assert rows(files.groupBy("tournament_year").count()) == [("", 8), ("a", 12)]
+    assert max(rows(files, "count")) < (150,)
+    assert rows(table.read()) == rows(before)
+
+
+def test_appending_and_compacting_hold_no_rows_in_memory(spark, output):
+    table = SeasonTable(spark, output)
+    feed = spark.range(3000).selectExpr("string(id % 3) AS tournament_year", "id")
+    settings = spark.conf.getAll
+
+    for step in (lambda: table.append(feed, Load("feed")), table.compact):
+        writes = [stage for stage in stages_run(spark, step) if stage.outputRecords()]
+        assert [(stage.outputRecords(), stage.peakExecutionMemory()) for stage in writes] == [(3000, 0)]
+
+    assert rows(table.read()) == rows(feed)
+    assert spark.conf.getAll == settings
+
+
 def test_season_labels_come_back_unchanged(spark, output, pairs):
     labelled = pairs(("007", 1), ("", 2), ("a/b=c", 3))
     assert rows(SeasonTable(spark, output).replace(labelled)) == rows(labelled)
