@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stepledger.rules import EXPORT_LABELS
+from stepledger.session import session_setting
 from stepledger.sources.export_json import parse_exports
 from stepledger.sources.filesystem import Folder
 from stepledger.sources.landing import watch
@@ -27,6 +28,7 @@ _FILE_NAME = "export-{}_player-{}_season-{}.json"
 _LABELS = r"/export-(-?\d+)_player-(-?\d+)_season-([^/]*)\.json$"
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FILES_PER_SUBFOLDER = 10_000
+_BYTES_PER_BATCH = 2 * 2**20
 
 
 class ExportFolder:
@@ -91,6 +93,8 @@ def write_export_files(exports: DataFrame, folder: str) -> int:
     Spark's writers cannot name files and would need a folder per export, so the tasks write
     through Arrow's file systems. A file is renamed into place once it is whole, and a repeated
     task writes the same names again. A missing body becomes an empty file.
+
+    Bodies reach Python undecoded and in small batches, so a worker holds little more than one export.
     """
     address = Folder(exports.sparkSession, folder).uri().replace("s3a://", "s3://", 1)
 
@@ -105,15 +109,16 @@ def write_export_files(exports: DataFrame, folder: str) -> int:
                     made.add(subfolder)
                 draft = f"{subfolder}/.{uuid.uuid4().hex}"
                 with system.open_output_stream(draft) as stream:
-                    stream.write((body or "").encode())
+                    stream.write(body or b"")
                 name = _FILE_NAME.format(export_id, player_id, quote(season, safe=""))
                 system.move(draft, f"{subfolder}/{name}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
     system, root = FileSystem.from_uri(address)
     system.create_dir(root)
-    written = exports.select(*EXPORT_LABELS, "body").mapInArrow(write, "files BIGINT")
-    return written.agg(F.sum("files")).first()[0] or 0
+    written = exports.select(*EXPORT_LABELS, F.col("body").cast("binary")).mapInArrow(write, "files BIGINT")
+    with session_setting(exports.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BYTES_PER_BATCH)):
+        return written.agg(F.sum("files")).first()[0] or 0
 
 
 def _load_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
