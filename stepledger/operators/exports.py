@@ -78,8 +78,8 @@ def chart_rows(exports: DataFrame) -> DataFrame:
 
     ``is_first_listing`` marks the first entry of each id in its export, and is null without an id.
     """
-    listed = exports.selectExpr(
-        *EXPORT_LABELS, "charts.id AS ids", "posexplode(charts) AS (entry_index, entry)"
+    listed = exports.withColumn("ids", evaluate_once(F.col("charts.id"))).selectExpr(
+        *EXPORT_LABELS, "ids", "posexplode(charts) AS (entry_index, entry)"
     )
     return listed.selectExpr(
         *EXPORT_LABELS,

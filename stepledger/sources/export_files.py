@@ -28,18 +28,26 @@ _FILE_NAME = "export-{}_player-{}_season-{}.json"
 _LABELS = r"/export-(-?\d+)_player-(-?\d+)_season-([^/]*)\.json$"
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FILES_PER_SUBFOLDER = 10_000
+_NAMES_PER_TASK = 5_000
 _BYTES_PER_BATCH = 2 * 2**20
+_SMALL_FILES = {
+    # The default cost of 4 MB for opening a file gives a task at most 32 exports, however small.
+    "spark.sql.files.openCostInBytes": "16k",
+    # By default the driver lists up to 32 subfolders itself, however many files they hold.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1",
+}
 
 
 class ExportFolder:
     """The export files below ``folder``, as listed once when this object is made."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._files = _load_files(spark.read, folder)
-        # Spark's own listing, handed over inside the JVM, so the folder is not listed again.
+        self._files = _packed_files(spark, folder)
+        # Spark's own listing, dealt out to tasks inside the JVM, so the folder is not listed again.
         names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._files._jdf.inputFiles())
-        listing = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-        self._listed = DataFrame(listing.toDF(), spark).toDF("path")
+        text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+        dealt = spark._jsc.sc().parallelize(names, 1 + names.length() // _NAMES_PER_TASK, text.clsTag())
+        self._listed = DataFrame(spark._jsparkSession.createDataset(dealt, text).toDF(), spark).toDF("path")
 
     def read(self) -> DataFrame:
         """Every file, parsed and labelled by its name."""
@@ -125,6 +133,18 @@ def _load_files(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     return reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter="export-*.json")
 
 
+def _packed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files, listed by the executors and packed into tasks by their size rather than their number.
+
+    A scan is split by the settings of the session that listed it, so a copy of the session does the listing.
+    """
+    lister = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in _SMALL_FILES.items():
+        lister.conf.set(name, value)
+    listed = _load_files(lister.read, folder)._jdf.queryExecution().analyzed().relation()
+    return DataFrame(spark._jsparkSession.baseRelationToDataFrame(listed), spark)
+
+
 def _address(uri: str) -> Column:
     """A file's address in one spelling: Spark writes both ``file:/`` and ``file:///``."""
     return F.regexp_replace(uri, "^([^/]*:)///", "$1/").alias("file")

@@ -6,11 +6,14 @@ contradicts its declared type. Spark's JSON parser alone is more forgiving in tw
 * It stops after the first value and accepts a top-level array. The body is therefore parsed inside
   an envelope: as the first of two elements of a list. The list and its second element have a name
   that no upload can know, so a body can neither end the list early nor start it again.
-* It turns anything into text for a STRING field. Text fields are therefore read as VARIANT,
-  checked, and only then cast.
+* It turns anything into text for a STRING field. Where a body may hold anything else there, text fields
+  are therefore read as VARIANT, checked, and only then cast. That is slow, so a search of the body
+  first tells whether it is needed.
 """
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +30,9 @@ _ENTRY = (
     f"topScore: {_SCORE}, scores: ARRAY<{_SCORE}>>"
 )
 _TEXT_FIELDS = ("title", "subtitle", "artist", "pack", "stepartist", "techDescription", "difficulty")
+# A text field can hold another type only if its name stands before such a value, or is spelt with an escape.
+# Patterns that start with a fixed word skip through a text, so several are faster than one with alternatives.
+_SIGNS_OF_OTHER_TYPES = [*[rf'"{name}"\s*+:\s*+[^"n]' for name in (*_TEXT_FIELDS, "dateAdded")], r"\\u00[4-7]"]
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -47,22 +53,30 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     entries = F.col("entries")
     proper = F.forall(_texts(entries), lambda value: value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID"))
     labelled = F.expr(" AND ".join(f"{label} IS NOT NULL" for label in EXPORT_LABELS))
-    charts = F.when(labelled & proper, entries.cast(f"ARRAY<{_ENTRY.format(text='STRING')}>"))
+    entry_type = _ENTRY.format(text="STRING")
+    checked = F.when(proper, entries.cast(f"ARRAY<{entry_type}>"))
+    doubtful = reduce(or_, map(F.col("body").rlike, _SIGNS_OF_OTHER_TYPES))
+    searched = exports.withColumn("doubtful", evaluate_once(doubtful))
+    plain = with_json_entries(searched, entry_type, only=~F.col("doubtful")).withColumnRenamed("entries", "plain")
     return (
-        with_json_entries(exports, _ENTRY.format(text="VARIANT"))
-        .withColumn("charts", evaluate_once(charts))
+        with_json_entries(plain, _ENTRY.format(text="VARIANT"), only=F.col("doubtful"))
+        .withColumn("charts", evaluate_once(F.when(labelled, F.coalesce("plain", checked))))
         .withColumn("body", F.when(F.col("charts").isNull(), F.make_valid_utf8("body")))
-        .drop("entries")
+        .drop("doubtful", "plain", "entries")
     )
 
 
-def with_json_entries(exports: DataFrame, entry_type: str, member: str = "charts") -> DataFrame:
+def with_json_entries(
+    exports: DataFrame, entry_type: str, member: str = "charts", only: Column | None = None
+) -> DataFrame:
     """Add ``entries``: the body's array ``member``, or null unless the whole body parses.
 
-    One leading byte-order mark is ignored.
+    One leading byte-order mark is ignored. With ``only``, other rows are not parsed and get null.
     """
     body = F.when(F.col("body").startswith(BYTE_ORDER_MARK), F.substr("body", F.lit(2))).otherwise(F.col("body"))
     envelope = F.concat(F.lit(f'{{"{_SEAL}": ['), body, F.lit(f', {{"{_SEAL}": true}}]}}'))
+    if only is not None:
+        envelope = F.when(only, envelope)
     schema = f"{_SEAL} ARRAY<STRUCT<{member}: ARRAY<{entry_type}>, {_SEAL}: BOOLEAN>>, corrupt STRING"
     parts = F.col("parsed")[_SEAL]
     whole = F.col("parsed.corrupt").isNull() & (F.size(parts) == 2) & F.get(parts, 1)[_SEAL]

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -20,12 +21,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def staging_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new scratch folder for copies that nothing reads after the block, which removes it."""
+    """A new scratch folder for copies that nothing reads after the block, which removes it.
+
+    Many file systems remove a folder file by file, so its subfolders are removed side by side.
+    """
     folder = scratch_folder(spark, purpose)
     try:
         yield folder
     finally:
-        Folder(spark, folder).remove()
+        made = Folder(spark, folder)
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(Folder.remove, [Folder(spark, f"{folder}/{name}") for name in made.names()]))
+        made.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

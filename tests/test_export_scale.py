@@ -5,8 +5,8 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 
-from stepledger.sources.export_files import write_export_files
-from tests.support import entry, play, table, upload
+from stepledger.sources.export_files import read_export_files, write_export_files
+from tests.support import entry, exports_of, play, rows, stages_run, table, upload
 
 # Made-up titles of 100 KB. One character beyond 16 bits makes Python spend four bytes on each of the others.
 LONG_TITLE = "🎵" + "a" * 100_000
@@ -48,3 +48,30 @@ def test_a_task_holds_only_a_few_of_the_bodies_that_it_writes(spark, tmp_path, l
     assert max(python_peaks()) < 8 * 2**20
     assert [path.read_bytes() for path in tmp_path.rglob("*.json")] == [one["body"].encode() for one in large_uploads]
     assert spark.conf.getAll == settings
+
+
+def test_small_files_share_their_tasks(spark, tmp_path):
+    for number in range(1000):
+        (tmp_path / f"export-{number}_player-1_season-2024.json").write_text('{"charts": []}' if number else "")
+    untuned = spark.newSession()
+    untuned.conf.set("spark.sql.files.openCostInBytes", "4m")
+
+    exports = read_export_files(untuned, str(tmp_path))
+
+    assert max(stage.numTasks() for stage in stages_run(spark, exports.collect)) < 16
+    assert rows(exports, "export_id", "charts") == [(number, [] if number else None) for number in range(1000)]
+    assert exports.sparkSession is untuned and untuned.conf.get("spark.sql.files.openCostInBytes") == "4m"
+
+
+def test_no_spelling_of_a_mistyped_text_escapes_the_check(spark):
+    # Made-up entries, each with another type in a text field.
+    names = ["title", "subtitle", "artist", "pack", "stepartist", "techDescription", "difficulty"]
+    names += [r"\u0074itle", r"tech\u0044escription"]
+    mistyped = [f'{{"{name}"\r\n :\t{value}}}' for name in names for value in ("1", "-0.5", "true", "[]", "{}")]
+    mistyped += ['{"topScore": {"dateAdded": 1}}', '{"scores": [null, {"dateAdded":false}]}']
+    harmless = ['{"title": "1", "pack": null}', r'{"\u0074itle": "1"}', '{"title": "1", "extra": {"title": 2}}']
+    uploads = [upload(number, f'{{"charts": [{one}]}}') for number, one in enumerate(harmless + mistyped)]
+
+    readable = exports_of(spark, uploads).where("charts IS NOT NULL")
+
+    assert rows(readable.select("export_id", "charts.title")) == [(0, ["1"]), (1, ["1"]), (2, ["1"])]
