@@ -17,10 +17,12 @@ def with_chart(rows: DataFrame, charts: DataFrame, *names: str, **renamed: str)
     """Add chart attributes to ``rows``; unknown charts get nulls.
 
     Seasons reuse chart ids, so charts match on the season too, and also on the player if they come
-    from the players' own exports.
+    from the players' own exports. Those are never broadcast: they grow with the players, and Spark's
+    estimate of their size overlooks that every export becomes many rows.
     """
     attributes = chart_attributes(charts, *names, **renamed)
-    return rows.join(broadcast_if_small(attributes), _chart_key(charts), "left")
+    lookup = attributes.hint("merge") if "player_id" in charts.columns else broadcast_if_small(attributes)
+    return rows.join(lookup, _chart_key(charts), "left")
 
 
 def _chart_key(charts: DataFrame) -> list[str]:

@@ -14,6 +14,7 @@ from stepledger.plans.export_jobs import flat_tables
 from stepledger.rules import AS_OF, COUNTING_CHARTS, HARDEST_LEVELS, PLAYER_CHART, PLAYER_SEASON
 from stepledger.sources.export_files import read_export_files
 from stepledger.sources.store import store_all
+from stepledger.sources.workspace import materialize
 
 
 def report_folder(
@@ -69,7 +70,8 @@ def _sections(scores: DataFrame, charts: DataFrame, day: date, levels: Mapping[s
     played = scores.groupBy(PLAYER_CHART).agg(
         F.when(F.bool_or(by_then), peaks(by_then)).alias("by_then"), peaks(F.lit(True)).alias("overall")
     )
-    played = with_chart(played, charts, "title", "level")
+    # Both kinds of section start from these rows, and would each flatten, group and join the exports again.
+    played = materialize(with_chart(played, charts, "title", "level"), "played-charts")
     listed = [*PLAYER_CHART, "title", "level"]
     early = played.where("by_then IS NOT NULL").selectExpr(*listed, "by_then.*", f"'top_{COUNTING_CHARTS}' AS section")
     sliced = played.where(in_level_slices(levels)).select(*listed, "overall.*", F.expr("'level_' || level AS section"))

@@ -6,14 +6,29 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from stepledger.operators.catalog import with_chart
 from stepledger.plans import export_jobs, feed_jobs
-from stepledger.plans.player_reports import report_folder
+from stepledger.plans.player_reports import _sections, report_folder
 from stepledger.plans.season_analysis import OUTPUTS, RECORDS, run_season_analysis
 from stepledger.queries.inputs import Competition
 from stepledger.sources.export_files import read_export_files, write_export_files
 from stepledger.sources.store import SeasonTable, open_table
 from stepledger.sources.tables import season_calendar
-from tests.support import SEASON_ENDS, attempt, drop_stray_files, entry, exports_of, play, rows, table, upload
+from stepledger.sources.workspace import materialize
+from tests.support import (
+    SEASON_ENDS,
+    attempt,
+    chart,
+    drop_stray_files,
+    entry,
+    exports_of,
+    play,
+    rows,
+    scores_of,
+    stages_run,
+    table,
+    upload,
+)
 from tests.two_seasons import ENTRIES_2023, ENTRIES_2024
 
 # The last upload is deliberately cut short.
@@ -171,6 +186,28 @@ def test_a_players_report_is_written_in_reading_order(spark, export_folder, outp
     assert stored("set_aside").read().count() == 4
 
 
+def test_all_sections_of_a_report_come_from_one_pass_over_the_attempts(spark):
+    scores = materialize(scores_of(spark, [attempt(points=points) for points in range(1000)]), "attempts")
+    charts, listed = table(spark, "chart_catalog", [chart(1, level=15)]), []
+
+    def report():
+        listed.extend(rows(_sections(scores, charts, date(2024, 4, 18), {"2024": [15]}), "section", "max_points"))
+
+    # The attempts once, and their one chart for each kind of section.
+    assert sum(stage.inputRecords() for stage in stages_run(spark, report)) == 1000 + 2
+    assert listed == [("level_15", 999), ("top_75", 999)]
+
+
+def test_the_players_own_charts_are_not_broadcast_however_small_their_files(spark):
+    uploads = exports_of(spark, [upload(1, [entry(1, play(), title="Alder")])])
+    flat = export_jobs.flat_tables(uploads, season_calendar(spark, SEASON_ENDS))
+
+    titled = with_chart(flat["scores"], flat["charts"], "title")
+
+    assert "SortMergeJoin [player_id" in titled._jdf.queryExecution().executedPlan().toString()
+    assert rows(titled, "chart_id", "title") == [(1, "Alder")]
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_tidying_leaves_plain_files_even_after_a_stop(spark, output, stopping, after_commit):
     feed = [attempt(season=season, received_at=datetime(2024, month, 1)) for month in (3, 4, 4) for season in "AB"]
