@@ -162,5 +162,5 @@ def stages_run(spark, action):
     running = context._jsc.sc()
     running.listenerBus().waitUntilEmpty()
     jobs = [context.statusTracker().getJobInfo(job) for job in running.statusTracker().getJobIdsForTag(tag)]
-    stages = [running.statusStore().lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
-    return [stage for stage in stages if stage.numCompleteTasks()]
+    stages = [context.statusTracker().getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    return [running.statusStore().lastStageAttempt(one.stageId) for one in stages if one and one.numCompletedTasks]
