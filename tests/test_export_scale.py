@@ -5,8 +5,9 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 
+from stepledger.queries.exports import read_export
 from stepledger.sources.export_files import read_export_files, write_export_files
-from tests.support import entry, exports_of, play, rows, stages_run, table, upload
+from tests.support import entry, exports_of, play, rows, stages_run, table, upload, write_tables
 
 # Made-up titles of 100 KB. One character beyond 16 bits makes Python spend four bytes on each of the others.
 LONG_TITLE = "🎵" + "a" * 100_000
@@ -50,6 +51,13 @@ def test_a_task_holds_only_a_few_of_the_bodies_that_it_writes(spark, tmp_path, l
     assert spark.conf.getAll == settings
 
 
+def test_reading_large_uploads_takes_little_python_memory(spark, tmp_path, large_uploads, python_peaks):
+    entries = read_export(spark, write_tables(tmp_path, exports=large_uploads))
+
+    assert rows(entries, "export_id", "title", "score_count") == [(number, LONG_TITLE, 1) for number in range(200)]
+    assert max(python_peaks()) < 8 * 2**20
+
+
 def test_small_files_share_their_tasks(spark, tmp_path):
     for number in range(1000):
         (tmp_path / f"export-{number}_player-1_season-2024.json").write_text('{"charts": []}' if number else "")
