@@ -10,6 +10,7 @@ the label percent-encoded. Files are read whole and then parsed with the declare
 import uuid
 from collections.abc import Mapping
 from functools import reduce
+from itertools import pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -102,31 +103,42 @@ def write_export_files(exports: DataFrame, folder: str) -> int:
     through Arrow's file systems. A file is renamed into place once it is whole, and a repeated
     task writes the same names again. A missing body becomes an empty file.
 
-    Bodies reach Python undecoded and in small batches, so a worker holds little more than one export.
+    Bodies reach Python undecoded and in small batches, and are written straight from Arrow's buffers,
+    so a worker holds little more than one export.
     """
     address = Folder(exports.sparkSession, folder).uri().replace("s3a://", "s3://", 1)
 
+    def views(values):
+        """Each value of a binary array without nulls, as a view of its buffer. Arrow's own scalars are copies."""
+        _, offsets, data = values.buffers()
+        bounds = memoryview(offsets).cast("q" if pa.types.is_large_binary(values.type) else "i")
+        for start, end in pairwise(bounds[values.offset : values.offset + len(values) + 1]):
+            yield data[start:end]
+
     def write(batches):
         system, root = FileSystem.from_uri(address)
         made = set()
         for batch in batches:
-            for export_id, player_id, season, body in zip(*batch.to_pydict().values()):
+            labels = batch.select(EXPORT_LABELS).to_pydict().values()
+            for export_id, player_id, season, body in zip(*labels, views(batch["body"])):
                 subfolder = f"{root}/{export_id // _FILES_PER_SUBFOLDER}"
                 if subfolder not in made:
                     system.create_dir(subfolder)
                     made.add(subfolder)
                 draft = f"{subfolder}/.{uuid.uuid4().hex}"
                 with system.open_output_stream(draft) as stream:
-                    stream.write(body or b"")
+                    stream.write(body)
                 name = _FILE_NAME.format(export_id, player_id, quote(season, safe=""))
                 system.move(draft, f"{subfolder}/{name}")
-            yield pa.record_batch({"files": [batch.num_rows]})
+            # Building a new array, even of one count, would make Arrow load pandas into every worker.
+            yield batch.select(["export_id"])
 
     system, root = FileSystem.from_uri(address)
     system.create_dir(root)
-    written = exports.select(*EXPORT_LABELS, F.col("body").cast("binary")).mapInArrow(write, "files BIGINT")
+    bodies = exports.select(*EXPORT_LABELS, F.coalesce(F.col("body").cast("binary"), F.lit(b"")).alias("body"))
+    written = bodies.mapInArrow(write, bodies.select("export_id").schema)
     with session_setting(exports.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BYTES_PER_BATCH)):
-        return written.agg(F.sum("files")).first()[0] or 0
+        return written.count()
 
 
 def _load_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

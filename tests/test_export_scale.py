@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from stepledger.queries.exports import read_export
+from stepledger.session import session_setting
 from stepledger.sources.export_files import read_export_files, write_export_files
 from tests.support import entry, exports_of, play, rows, stages_run, table, upload, write_tables
 
@@ -51,6 +52,26 @@ def test_a_task_holds_only_a_few_of_the_bodies_that_it_writes(spark, tmp_path, l
     assert spark.conf.getAll == settings
 
 
+def test_a_body_larger_than_a_batch_is_written_without_a_copy(spark, tmp_path, python_peaks):
+    huge = upload(1, [entry(1, play(), title=LONG_TITLE * 100)])
+
+    assert write_export_files(table(spark, "exports", [huge]), str(tmp_path)) == 1
+
+    assert max(python_peaks()) < 1.1 * len(huge["body"])
+    assert [path.read_bytes() for path in tmp_path.rglob("*.json")] == [huge["body"].encode()]
+
+
+@pytest.mark.parametrize("wide_offsets", ["false", "true"])
+@pytest.mark.parametrize("bodies", [[], [None, None], ["é", None, "", "🎵 {}", None]])
+def test_each_file_gets_its_own_part_of_a_batch(spark, tmp_path, wide_offsets, bodies):
+    exports = table(spark, "exports", [upload(number, body) for number, body in enumerate(bodies)]).coalesce(1)
+
+    with session_setting(spark, "spark.sql.execution.arrow.useLargeVarTypes", wide_offsets):
+        assert write_export_files(exports, str(tmp_path)) == len(bodies)
+
+    assert [path.read_bytes() for path in sorted(tmp_path.rglob("*.json"))] == [(one or "").encode() for one in bodies]
+
+
 def test_reading_large_uploads_takes_little_python_memory(spark, tmp_path, large_uploads, python_peaks):
     entries = read_export(spark, write_tables(tmp_path, exports=large_uploads))
 
