@@ -9,7 +9,7 @@ the label percent-encoded. Files are read whole and then parsed with the declare
 
 import uuid
 from collections.abc import Mapping
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import pairwise
 from urllib.parse import quote
 
@@ -29,6 +29,7 @@ _FILE_NAME = "export-{}_player-{}_season-{}.json"
 _LABELS = r"/export-(-?\d+)_player-(-?\d+)_season-([^/]*)\.json$"
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FILES_PER_SUBFOLDER = 10_000
+_REMEMBERED_SUBFOLDERS = 1_000
 _NAMES_PER_TASK = 5_000
 _BYTES_PER_BATCH = 2 * 2**20
 _SMALL_FILES = {
@@ -117,14 +118,13 @@ def write_export_files(exports: DataFrame, folder: str) -> int:
 
     def write(batches):
         system, root = FileSystem.from_uri(address)
-        made = set()
+        # Ids that lie far apart give every export its own subfolder, so only the latest are remembered.
+        make_subfolder = lru_cache(_REMEMBERED_SUBFOLDERS)(system.create_dir)
         for batch in batches:
             labels = batch.select(EXPORT_LABELS).to_pydict().values()
             for export_id, player_id, season, body in zip(*labels, views(batch["body"])):
                 subfolder = f"{root}/{export_id // _FILES_PER_SUBFOLDER}"
-                if subfolder not in made:
-                    system.create_dir(subfolder)
-                    made.add(subfolder)
+                make_subfolder(subfolder)
                 draft = f"{subfolder}/.{uuid.uuid4().hex}"
                 with system.open_output_stream(draft) as stream:
                     stream.write(body)

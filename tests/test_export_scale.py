@@ -79,6 +79,17 @@ def test_reading_large_uploads_takes_little_python_memory(spark, tmp_path, large
     assert max(python_peaks()) < 8 * 2**20
 
 
+def test_a_task_does_not_remember_every_subfolder_of_scattered_ids(spark, tmp_path, python_peaks):
+    ids = [number * 10**9 for number in range(6000)]
+    tables = write_tables(tmp_path, exports=[upload(export_id, [entry(1)]) for export_id in ids])
+
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "100"):
+        entries = read_export(spark, tables)
+
+    assert max(python_peaks()) < 2**19
+    assert rows(entries, "export_id", "chart_id") == [(export_id, 1) for export_id in ids]
+
+
 def test_small_files_share_their_tasks(spark, tmp_path):
     for number in range(1000):
         (tmp_path / f"export-{number}_player-1_season-2024.json").write_text('{"charts": []}' if number else "")
